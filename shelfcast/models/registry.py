@@ -33,10 +33,27 @@ def save_forecaster(spark: SparkSession, model: Forecaster, path: str, label: st
         model.write(spark, f"{folder}/{kind}")
 
 
-def load_forecaster(spark: SparkSession, path: str) -> Forecaster:
-    """The model saved under ``path``, or the deployed one if ``path`` is a table of releases."""
+def _saved_model(spark: SparkSession, path: str) -> tuple[str, str] | None:
+    """The kind and folder of the model saved under ``path``, if that is what the path holds."""
     for folder in current_folders(spark, path)[-1:]:
-        for kind, model_class in KINDS.items():
+        for kind in KINDS:
             if files.glob(spark, f"{folder}/{kind}"):
-                return model_class.read(spark, f"{folder}/{kind}")
-    return deployed_model(read_parquet(spark, path, RELEASES))
+                return kind, f"{folder}/{kind}"
+    return None
+
+
+def read_releases(spark: SparkSession, path: str) -> DataFrame:
+    """A table of releases; a saved network counts as such a table with one row."""
+    kind, folder = _saved_model(spark, path) or ("lstm", path)
+    if kind != "lstm":
+        raise ValueError(f"{path} holds a {kind} model, but only networks can be released")
+    return read_parquet(spark, folder, RELEASES)
+
+
+def load_forecaster(spark: SparkSession, path: str) -> Forecaster:
+    """The model saved under ``path``, or the deployed one if ``path`` is a table of releases."""
+    saved = _saved_model(spark, path)
+    if saved is None:
+        return deployed_model(read_releases(spark, path))
+    kind, folder = saved
+    return KINDS[kind].read(spark, folder)

@@ -85,6 +85,14 @@ def answer_requests(requests: DataFrame, model: Forecaster, output: str) -> Data
     return answers.read()
 
 
+def answer_payloads(payloads: DataFrame, model: Forecaster, path: str) -> DataFrame:
+    """Answer bare JSON payloads, which have a ``file`` instead of a request id, in one table."""
+    with cached(validate(payloads).drop("body")) as validated:
+        rejected = validated.where(~is_accepted())
+        answers = score_accepted(model, validated).unionByName(rejected, allowMissingColumns=True)
+        return publish(answers.select("file", "store_id", "status", "error", "predicted_units_next_day"), path)
+
+
 def sort_requests(requests: DataFrame, path: str) -> DataFrame:
     """Validate every distinct request and write it, in one pass, to the part "accepted" or "rejected"."""
     outcome = F.when(is_accepted(), "accepted").otherwise("rejected")

@@ -8,8 +8,8 @@ from shelfcast.plans.features import publish_features, read_store_features, run_
 from shelfcast.queries import data
 from shelfcast.schemas import SALE, STORE_SKU
 from shelfcast.session import scratch_folder
-from shelfcast.sources.replay import write_lines
 from shelfcast.sources.tables import publish
+from shelfcast.streaming.replay import write_lines
 
 WEB_SHOP = 0
 

@@ -1,8 +1,8 @@
 """Readers for everything that jobs take in, each under a declared schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.schemas import FEATURES, struct_of
 from shelfcast.sources.tables import current_folders
@@ -54,26 +54,33 @@ def _with_file_names(lines: DataFrame) -> DataFrame:
     return lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line_text"))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path``, as ``file`` and ``line_text``."""
-    return _with_file_names(spark.read.text(_locations(spark, path), recursiveFileLookup=True))
+def read_lines(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
+    """Every line of the text files under ``path``, or each whole file, as ``file`` and ``line_text``."""
+    return _with_file_names(spark.read.text(_locations(spark, path), wholetext=whole_files, recursiveFileLookup=True))
+
+
+def _converted(field: StructField) -> Column:
+    problem = F.format_string(f"feature CSV: {field.name} is not a {field.dataType.simpleString()}: %s", field.name)
+    return F.coalesce(F.col(field.name).try_cast(field.dataType), F.raise_error(problem)).alias(field.name)
 
 
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Feature CSV files, read as text and converted field by field; an unreadable field becomes null.
+    """Feature CSV files, read as text and converted field by field.
 
-    Headers are checked, so files with the columns in another order fail instead of being misread.
+    The feature job writes complete rows. So another header, or an empty or unreadable field, means that the
+    table is damaged, and fails the job rather than shifting a history by a day.
     """
     as_text = struct_of(**dict.fromkeys(FEATURES.names, StringType()))
     text = spark.read.csv(_locations(spark, path), schema=as_text, header=True, enforceSchema=False)
-    return text.select(*(F.col(field.name).try_cast(field.dataType) for field in FEATURES))
+    return text.select(*map(_converted, FEATURES))
 
 
-def read_payloads(spark: SparkSession, path: str) -> DataFrame:
-    """JSON payloads, one to a line, as requests: the ``store_id`` and ``history_end`` named, and the ``body``."""
-    body = F.col("line_text")
-    named = F.from_json(body, "store_id bigint, history_end date")
-    return read_lines(spark, path).select(named.alias("named"), body.alias("body")).select("named.*", "body")
+def read_payloads(spark: SparkSession, path: str, one_per_file: bool = False) -> DataFrame:
+    """JSON payloads, one per line or per file: ``file``, ``body``, and any ``store_id`` and ``history_end``."""
+    bodies = read_lines(spark, path, one_per_file).withColumnRenamed("line_text", "body")
+    return bodies.withColumn("named", F.from_json("body", "store_id bigint, history_end date")).select(
+        "file", "body", "named.*"
+    )
 
 
 def stream_parquet(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
+from shelfcast.functions.calendar import midnight
 from shelfcast.models.forecasting import forecast_tomorrow
 from shelfcast.models.registry import Forecaster
 from shelfcast.operators.cleaning import valid_sales
@@ -46,34 +47,38 @@ def ingest_csv(lines: DataFrame, output: str) -> DataStreamWriter:
     return for_each_batch(parse_lines(lines), output, store)
 
 
-def _as_event_time(date: Column) -> Column:
-    """A date's beginning as an instant, in UTC whatever the session's zone; watermarks need instants."""
-    return F.timestamp_seconds(F.unix_date(date).cast("long") * _SECONDS_PER_DAY)
+def _instant(clock_time: Column) -> Column:
+    """A UTC clock time as the instant that watermarks need. A cast would take it for the session's zone."""
+    date = F.to_date(clock_time)
+    since_midnight = (clock_time - midnight(date)).cast("long")
+    return F.timestamp_seconds(F.unix_date(date).cast("long") * _SECONDS_PER_DAY + since_midnight)
 
 
-def close_days(sales: DataFrame, output: str, grace_days: int = 1) -> list[DataStreamWriter]:
+def close_days(
+    sales: DataFrame, output: str, grace_days: int = 1, landing_delay: str = "0 seconds"
+) -> list[DataStreamWriter]:
     """Append each store-day to ``closed_days`` once its grace has run out, and later rows to ``late_sales``.
 
-    Whether a row is late depends on its own ``received_at`` alone, so batch boundaries do not matter, as long
-    as batches come in order of receipt. The state is one running total per store and open day.
+    Whether a row is late depends on its own ``received_at`` alone, so batch boundaries do not matter. Batches
+    must come in order of receipt; where a file can land after files received later, ``landing_delay`` says by
+    how much, and totals are held back that long. The state is one running total per store and open day.
     """
-    closing_day, arrival_day = F.date_add("date", 1 + grace_days), F.to_date("received_at")
+    closing, arrival = _instant(midnight(F.date_add("date", 1 + grace_days))), _instant(F.col("received_at"))
     valid = valid_sales(sales)
 
-    def timed_by(day: Column, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("closes_at", _as_event_time(day)).withWatermark("closes_at", "0 seconds")
-
     # Days are closed by the clock of receipt, not by their own dates, which a mistyped year would push far
-    # ahead. The second branch carries that clock and no rows; the slower of two watermarks is the query's.
-    on_time = timed_by(closing_day, valid.where(arrival_day < closing_day))
-    clock = timed_by(arrival_day, valid).where(F.col("closes_at").isNull())
-    closed = daily_totals(on_time.unionByName(clock), ["closes_at", "store_id"]).select(*STORE_DAYS.names)
+    # ahead. A query follows the slower of its watermarks, so the second branch carries that clock and no rows.
+    # The first drops its late rows only after its watermark, which therefore never falls behind the clock.
+    timed = valid.withColumn("closes_at", F.greatest(closing, arrival)).withWatermark("closes_at", landing_delay)
+    clock = valid.withColumn("closes_at", arrival).withWatermark("closes_at", landing_delay)
+    on_time = timed.where(F.col("closes_at") > arrival).unionByName(clock.where(F.col("closes_at").isNull()))
+    closed = daily_totals(on_time, ["closes_at", "store_id"]).select(*STORE_DAYS.names)
 
     def appending_to(name: str, rows: DataFrame) -> DataStreamWriter:
         folders = {"path": f"{output}/{name}", "checkpointLocation": f"{output}/checkpoint/{name}"}
         return rows.writeStream.format("parquet").outputMode("append").options(**folders)
 
-    return [appending_to("closed_days", closed), appending_to("late_sales", valid.where(arrival_day >= closing_day))]
+    return [appending_to("closed_days", closed), appending_to("late_sales", valid.where(arrival >= closing))]
 
 
 def refresh_features(sales: DataFrame, output: str) -> DataStreamWriter:
