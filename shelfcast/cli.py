@@ -2,15 +2,20 @@
 
 import argparse
 import datetime
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.models.lstm import deployed_model
+from shelfcast.models.lstm_training import TrainingSettings
 from shelfcast.models.registry import KINDS, load_forecaster, read_releases
+from shelfcast.operators.requests import SHORT_STORE_ERROR, build_payloads
 from shelfcast.plans import cleaning, features, fine_tuning, maintenance, retraining, scoring, training
 from shelfcast.queries.catalog import all_queries
 from shelfcast.schemas import FEATURES, RAW_SALES, REQUESTS
@@ -36,6 +41,8 @@ _OPTIONS = {
     "--output": {"required": True, "help": "where to write"},
     "--format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "format of the feature table"},
     "--kind": {"choices": list(KINDS), "default": "lstm", "help": "kind of forecaster"},
+    "--epochs": {"type": int, "help": "passes of a network over the data; 12 in training, 3 in fine-tuning"},
+    "--store": {"required": True, "type": int, "help": "store id"},
     "--month": {"required": True, "type": _month, "metavar": "YYYY-MM", "help": "month to rebuild"},
     "--load": {"required": True, "help": "unique name of this load; it is applied at most once"},
     "--run-id": {"required": True, "help": "name of this run; give it again to resume"},
@@ -121,16 +128,29 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     maintenance.backfill_month(_sales(spark, args), args.features, args.month)
 
 
-@_command("train", "--features", "--format", "--kind", "--output")
+@_command("train", "--features", "--format", "--kind", "--epochs", "--output")
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train a forecaster, save it with its scalers, and report on the holdout."""
-    return training.train_forecaster(_features(spark, args), args.output, args.kind).report
+    if args.epochs and args.kind != "lstm":
+        raise SystemExit("--epochs applies only to --kind lstm")
+    options = {"settings": TrainingSettings(epochs=args.epochs)} if args.epochs else {}
+    return training.train_forecaster(_features(spark, args), args.output, args.kind, **options).report
 
 
-@_command("fine-tune", "--features", "--format", "--model", "--output")
+@_command("fine-tune", "--features", "--format", "--model", "--epochs", "--output")
 def _fine_tune(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train the deployed network further and save it as a new release; a rerun resumes."""
-    return fine_tuning.fine_tune(_features(spark, args), read_releases(spark, args.model), args.output)
+    settings = replace(fine_tuning.FINE_TUNING, epochs=args.epochs or fine_tuning.FINE_TUNING.epochs)
+    return fine_tuning.fine_tune(_features(spark, args), read_releases(spark, args.model), args.output, settings)
+
+
+@_command("payload", "--features", "--format", "--store")
+def _payload(spark: SparkSession, args: Namespace) -> None:
+    """Print one store's latest 14 feature rows as a JSON scoring request."""
+    built = build_payloads(_features(spark, args).where(F.col("store_id") == args.store)).first()
+    if built is None or built.error:
+        raise SystemExit(built.error if built else SHORT_STORE_ERROR % 0)
+    print(json.dumps(json.loads(built.payload), indent=2))
 
 
 @_command("payloads", "--features", "--format", "--output")
@@ -142,7 +162,7 @@ def _payloads(spark: SparkSession, args: Namespace) -> None:
 @_command("score", "--requests", "--model", "--output")
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a log of requests, writing responses and rejects apart."""
-    requests = inputs.read_parquet(spark, args.requests, REQUESTS)
+    requests = inputs.on_all_cores(inputs.read_parquet(spark, args.requests, REQUESTS))
     return scoring.answer_requests(requests, load_forecaster(spark, args.model), args.output).groupBy("status").count()
 
 

@@ -52,6 +52,21 @@ def month_name(date: Column | str) -> Column:
     return F.substring_index(F.to_date(date).cast("string"), "-", 2)
 
 
+def week_name(date: Column | str) -> Column:
+    """A date's week, named by its Monday as ``yyyy-MM-dd``."""
+    return F.trunc(F.to_date(date), "week").cast("string")
+
+
+def bit_at(position: Column) -> Column:
+    """The integer with only this bit set. ``bit_or`` over it gathers distinct days without a ``distinct`` step."""
+    return F.call_function("shiftleft", F.lit(1), position)
+
+
+def day_bit(date: Column) -> Column:
+    """A date as one of the 31 bits that stand for the days of its month."""
+    return bit_at(F.dayofmonth(date) - 1)
+
+
 def midnight(date: Column) -> Column:
     """The clock time at which a date begins."""
     return date.cast("timestamp_ntz")

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, StringType, StructType
 
 from shelfcast.functions.common import DECIMAL_PATTERN, is_finite, let
-from shelfcast.schemas import FEATURE_NAMES, INTEGER_FEATURES, struct_of
+from shelfcast.schemas import DAY_RECORD, FEATURE_NAMES, INTEGER_FEATURES, struct_of
 
 _STRICT_SYNTAX = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
-_NUMERIC_HISTORY = ArrayType(struct_of(**dict.fromkeys(FEATURE_NAMES, DoubleType())))
 
 
 def _record_type(value_type: DataType) -> StructType:
@@ -50,46 +49,45 @@ def _number_from_text(text: Column) -> Column:
     )
 
 
-def _record_from_text(text: Column) -> Column:
-    def convert(fields: Column) -> Column:
-        return F.struct(*(_number_from_text(fields[f" {name}"]).alias(name) for name in FEATURE_NAMES))
+def _in_feature_order(record: Column) -> Column:
+    return F.array(*(record[f" {name}"] for name in FEATURE_NAMES))
+
 
-    return let(F.from_json(F.when(text.startswith("{"), text), _record_type(StringType())), convert)
+def _record_from_text(text: Column) -> Column:
+    fields = F.from_json(F.when(text.startswith("{"), text), _record_type(StringType()))
+    return F.transform(let(fields, _in_feature_order), _number_from_text)
 
 
-def parse_history(body: Column) -> Column:
-    """The records of a request body as structs of eight doubles, or null if the body is malformed.
+def parse_records(body: Column) -> Column:
+    """The records of a request body, each as eight doubles in feature order, or null if the body is malformed.
 
-    A field is null where it is absent or null, and not finite where its value is not a number. Bodies that
+    A value is null where its field is absent or null, and not finite where it is not a number. Bodies that
     hold plain numbers only are parsed once; the others are taken apart value by value.
     """
-    plain = _history_member(body, ArrayType(_record_type(DoubleType())))
+    plain = F.transform(_history_member(body, ArrayType(_record_type(DoubleType()))), _in_feature_order)
     list_text = let(_history_member(body, StringType()), lambda text: F.when(text.startswith("["), text))
-    converted = F.transform(F.from_json(list_text, ArrayType(StringType())), _record_from_text)
-    return F.coalesce(plain.cast(_NUMERIC_HISTORY), converted)
-
-
-def field_fault(record: Column, name: str) -> Column:
-    """What is wrong with one field of a parsed record, or null if nothing is."""
-    value = record[name]
-    fault = F.when(value.isNull(), "missing").when(~is_finite(value), "not_numeric")
-    if name in INTEGER_FEATURES:
-        fault = fault.when((value != F.rint(value)) | ~value.between(-(2**31), 2**31 - 1), "not_integer")
-    return fault
-
-
-def field_faults(history: Column) -> Column:
-    """Every faulty field of a parsed history, as structs of ``record_no``, ``field`` and ``reason``."""
-
-    def of_record(record: Column, index: Column) -> Column:
-        checks = (
-            F.struct(
-                (index + 1).alias("record_no"),
-                F.lit(name).alias("field"),
-                field_fault(record, name).alias("reason"),
-            )
-            for name in FEATURE_NAMES
+    return F.coalesce(plain, F.transform(F.from_json(list_text, ArrayType(StringType())), _record_from_text))
+
+
+def field_faults(records: Column) -> Column:
+    """Every faulty field of parsed records, as structs of ``record_no``, ``field`` and ``reason``."""
+
+    def check(value: Column, index: Column) -> Column:
+        record_no = (index / len(FEATURE_NAMES) + 1).cast("int")
+        field = F.lit(list(FEATURE_NAMES))[index % len(FEATURE_NAMES)]
+        is_integer = (value == F.rint(value)) & value.between(-(2**31), 2**31 - 1)
+        reason = (
+            F.when(value.isNull(), "missing")
+            .when(~is_finite(value), "not_numeric")
+            .when(~is_integer & field.isin(*INTEGER_FEATURES), "not_integer")
         )
-        return F.filter(F.array(*checks), lambda check: check["reason"].isNotNull())
+        fault = F.struct(record_no.alias("record_no"), field.alias("field"), reason.alias("reason"))
+        return F.when(reason.isNotNull(), fault)
+
+    return F.array_compact(F.transform(F.flatten(records), check))
+
 
-    return F.flatten(F.transform(history, of_record))
+def as_history(records: Column) -> Column:
+    """Parsed records without faults as a typed history."""
+    named = F.transform(records, lambda values: F.struct(*(values[index] for index in range(len(FEATURE_NAMES)))))
+    return named.cast(ArrayType(DAY_RECORD))

@@ -1,23 +1,36 @@
-"""Applying a forecaster to feature rows: the holdout, tomorrow, and several days ahead."""
+"""Applying a forecaster: to requests, to the holdout, to tomorrow, and several days ahead."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.common import computed_once
+from shelfcast.functions.histories import model_inputs
 from shelfcast.models.lstm import LstmForecaster
 from shelfcast.models.registry import Forecaster
 from shelfcast.models.tasks import as_lists, as_matrix, spread
 from shelfcast.operators.evaluation import as_forecasts
 from shelfcast.operators.features import CONTEXT_ROWS
-from shelfcast.operators.sequences import holdout_histories, latest_histories, ready_to_forecast
+from shelfcast.operators.requests import is_accepted, validate
+from shelfcast.operators.sequences import latest_histories, ready_to_forecast, with_histories
+from shelfcast.operators.splits import holdout_with_context
 from shelfcast.schemas import FEATURE_NAMES, INPUT_WIDTH
 
 
+def answer(model: Forecaster, requests: DataFrame) -> DataFrame:
+    """Validate requests and add ``predicted_units_next_day``, null for the rejected, in one pass with no shuffle."""
+    # Rejected requests go through the model with blank inputs, which saves splitting the rows and rejoining them.
+    inputs = F.coalesce(model_inputs(F.col("history")), F.array_repeat(F.lit(0.0), INPUT_WIDTH))
+    predicted = model.predict(validate(requests).withColumn("inputs", computed_once(inputs)))
+    units = F.when(is_accepted(), F.col("prediction"))
+    return predicted.withColumn("predicted_units_next_day", units).drop("inputs", "prediction")
+
+
 def holdout_samples(split: DataFrame) -> DataFrame:
-    """The test targets with their ``inputs``, spread evenly over the cores that will score them."""
-    samples = holdout_histories(split).select("store_id", "date", *FEATURE_NAMES, "inputs")
-    return spread(samples, "store_id", "date")
+    """The test targets with their ``inputs``. Stores are dealt out to the cores before their histories are built."""
+    samples = with_histories(spread(holdout_with_context(split), "store_id"))
+    return samples.select("store_id", "date", *FEATURE_NAMES, "inputs")
 
 
 def forecast_holdout(model: Forecaster, split: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -25,6 +38,11 @@ def forecast_holdout(model: Forecaster, split: DataFrame, keep: tuple[str, ...]
     return as_forecasts(model.predict(holdout_samples(split)), keep=keep)
 
 
+def forecast_past(model: Forecaster, features: DataFrame) -> DataFrame:
+    """As ``forecast_holdout``, but for every feature row that has 14 predecessors."""
+    return as_forecasts(model.predict(with_histories(spread(features, "store_id"))))
+
+
 def forecast_tomorrow(model: Forecaster, latest: DataFrame) -> DataFrame:
     """For each store of ``latest_histories`` with a full history, the units of the day after its last."""
     return model.predict(ready_to_forecast(latest)).select(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.models import network
-from shelfcast.models.lstm_training import TrainingSettings, TrainingState, train_epoch
+from shelfcast.models.lstm_training import TrainingSettings, TrainingState, deal_shards, train_epoch
 from shelfcast.models.scalers import Scalers
 from shelfcast.models.tasks import as_matrix
 from shelfcast.models.training_set import TrainingSet
@@ -21,6 +21,9 @@ from shelfcast.sources.tables import frame_of
 
 log = logging.getLogger(__name__)
 
+# Histories scored at once: few enough for a time step to stay in the CPU's cache.
+_SCORING_BATCH = 128
+
 
 @dataclass(frozen=True, eq=False)
 class LstmForecaster:
@@ -34,7 +37,7 @@ class LstmForecaster:
     def fit(cls, training: TrainingSet, settings: TrainingSettings = TrainingSettings()) -> "LstmForecaster":
         """Train from random weights on all sequences, logging the loss of every epoch."""
         state = TrainingState.starting_from(network.initial_weights(np.random.default_rng(settings.seed)))
-        with cached(training.shards(settings.min_shard_rows, settings.seed)) as shards:
+        with cached(deal_shards(training, settings)) as shards:
             for epoch in range(1, settings.epochs + 1):
                 state, loss = train_epoch(shards, training.scalers, state, epoch, settings)
                 log.info("epoch %d of %d: training loss %.5f", epoch, settings.epochs, loss)
@@ -42,7 +45,10 @@ class LstmForecaster:
 
     def forecast(self, inputs: np.ndarray) -> np.ndarray:
         """Next-day units for a matrix of unscaled flat histories, in double precision and unclipped."""
-        outputs = network.predict(self.weights.astype(np.float64), self.scalers.scale_inputs(inputs))
+        passes, weights, outputs = network.Network(), self.weights.astype(np.float64), np.empty(len(inputs))
+        for start in range(0, len(inputs), _SCORING_BATCH):
+            batch = slice(start, start + _SCORING_BATCH)
+            outputs[batch] = passes.outputs(weights, self.scalers.scale_records(inputs[batch]))
         return self.scalers.to_units(outputs)
 
     def prediction(self, inputs: Column) -> Column:

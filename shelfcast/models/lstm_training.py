@@ -1,9 +1,9 @@
 """Data-parallel training of the recurrent network, by local Adam steps and averaging.
 
-In an epoch every task starts from the same state and runs mini-batch Adam through its own shard, streamed in
-a fresh random order. The resulting weights and moments are then averaged, weighted by shard size (Zinkevich
-et al. 2010; McMahan et al. 2017). An epoch is one ordinary Spark job with no talk between tasks, so a lost
-task is simply run again, and gives the same result.
+In an epoch every task starts from the same state and runs mini-batch Adam through its own shard, in a fresh
+random order. The resulting weights and moments are then averaged, weighted by shard size (Zinkevich et al.
+2010; McMahan et al. 2017). An epoch is one ordinary Spark job with no talk between tasks, so a lost task is
+simply run again, and gives the same result.
 """
 
 from collections.abc import Iterator, Mapping
@@ -13,12 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, LongType
 
-from shelfcast.models import network
+from shelfcast.models.network import Network
 from shelfcast.models.scalers import Scalers
-from shelfcast.models.tasks import scaled_samples, shuffle_key, sum_over_partitions
-from shelfcast.schemas import INPUT_WIDTH, struct_of
+from shelfcast.models.tasks import mini_batches, sum_over_partitions
+from shelfcast.models.training_set import TrainingSet
+from shelfcast.operators.sequences import stretches
+from shelfcast.schemas import struct_of
 
 # Adam's published defaults (Kingma and Ba 2015).
 _MOMENTUM_DECAY = 0.9
@@ -38,12 +41,10 @@ class TrainingSettings:
     learning_rate: float = 1e-3
     dropout: float = 0.2
     seed: int = 42
-    # More shards mean fewer steps in a row, so small data is not spread thinner than this.
-    min_steps_per_epoch: int = 16
-
-    @property
-    def min_shard_rows(self) -> int:
-        return self.batch_size * self.min_steps_per_epoch
+    # Steps that a task takes per epoch. With too few the network learns slowly, so small data is not spread
+    # over all cores; with too many the tasks drift apart, so large data gets more tasks than there are cores.
+    min_steps_per_epoch: int = 32
+    max_steps_per_epoch: int = 1024
 
 
 @dataclass(frozen=True, eq=False)
@@ -79,34 +80,51 @@ class TrainingState:
         return cls(*(np.array(record[name], np.float32) for name in _VECTORS), record["steps"])
 
 
-def _mini_batches(batches: Iterator[pa.RecordBatch], scalers: Scalers, size: int) -> Iterator[np.ndarray]:
-    """Regroup Arrow batches into standardised samples, ``size`` at a time; only the last may be fewer."""
-    waiting = np.empty((0, INPUT_WIDTH + 1), np.float32)
-    for batch in batches:
-        waiting = np.vstack([waiting, scaled_samples(batch, scalers)], dtype=np.float32)
-        while len(waiting) >= size:
-            yield waiting[:size]
-            waiting = waiting[size:]
-    if len(waiting):
-        yield waiting
+def deal_shards(training: TrainingSet, settings: TrainingSettings) -> DataFrame:
+    """The training stretches, dealt out in turn to equal shards, one per partition and each in a fixed order.
+
+    Every shard is a sample of all stores and seasons, so no store, however large, weighs on one task.
+    """
+    steps = settings.min_steps_per_epoch, settings.max_steps_per_epoch
+    count = training.shard_count(*(settings.batch_size * bound for bound in steps))
+    first_shard = F.pmod(F.xxhash64("store_id", F.lit(settings.seed)), F.lit(count))
+    return (
+        stretches(training.rows)
+        .repartitionById(count, (first_shard + F.col("stretch_no")).cast("int"))
+        .sortWithinPartitions(F.xxhash64("store_id", "stretch_no"))
+        .select("records")
+    )
 
 
 def train_epoch(
     shards: DataFrame, scalers: Scalers, start: TrainingState, epoch: int, settings: TrainingSettings
 ) -> tuple[TrainingState, float]:
-    """One pass over all sequences of non-empty ``training_shards``: the new state and the mean batch loss."""
+    """One pass over all sequences of ``deal_shards``: the new state and the mean loss of its mini-batches."""
 
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def train_shard(shard: Iterator[pa.RecordBatch]) -> np.ndarray:
         rng = np.random.default_rng([settings.seed, epoch, TaskContext.get().partitionId()])
-        state, n_samples, loss_sum = start, 0, 0.0
-        for samples in _mini_batches(batches, scalers, settings.batch_size):
-            inputs, targets = samples[:, :-1], samples[:, -1]
+        network, state, n_samples, loss_sum = Network(), start, 0, 0.0
+        for inputs, targets in mini_batches(shard, scalers, settings.batch_size, rng):
             loss, gradient = network.loss_and_gradient(state.weights, inputs, targets, settings.dropout, rng)
             state = state.after_step(gradient, settings.learning_rate)
-            n_samples, loss_sum = n_samples + len(samples), loss_sum + loss * len(samples)
+            n_samples, loss_sum = n_samples + len(targets), loss_sum + loss * len(targets)
         to_average = np.concatenate([[state.steps], state.weights, state.momentum, state.variance])
         return np.concatenate([[n_samples, loss_sum], n_samples * to_average])
 
-    total = sum_over_partitions(shards.sortWithinPartitions(shuffle_key(settings.seed, epoch)), train_shard)
+    total = sum_over_partitions(shards, train_shard)
     (loss, steps), vectors = np.split(total[1:] / total[0], [2])
     return TrainingState(*vectors.astype(np.float32).reshape(len(_VECTORS), -1), round(steps)), float(loss)
+
+
+def mean_loss(shards: DataFrame, scalers: Scalers, weights: np.ndarray, settings: TrainingSettings) -> float:
+    """The mean squared error of the standardised target over all sequences, without dropout."""
+
+    def measure_shard(shard: Iterator[pa.RecordBatch]) -> np.ndarray:
+        network, total = Network(), np.zeros(2)
+        for inputs, targets in mini_batches(shard, scalers, settings.batch_size):
+            errors = network.outputs(weights, inputs) - targets
+            total += len(errors), errors @ errors
+        return total
+
+    n_samples, squared_errors = sum_over_partitions(shards, measure_shard)
+    return float(squared_errors / n_samples)

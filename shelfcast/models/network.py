@@ -1,22 +1,21 @@
-"""The recurrent network's arithmetic on one batch, as tasks run it.
+"""The recurrent network's arithmetic on one mini-batch, as a Spark task runs it.
 
-Weights are one flat vector in the order of ``WEIGHT_SHAPES``, whose type sets the precision. Activations have
-one column per sample, so each gate is a contiguous block and a step is one matrix product.
+Weights are one flat vector in the order of ``WEIGHT_SHAPES``. Activations have one column per sample, so each
+gate is a contiguous block and a time step is one matrix product.
 """
 
 import math
-from collections import deque
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 
-from shelfcast.schemas import HISTORY_ROWS, LSTM_UNITS, WEIGHT_SHAPES
+from shelfcast.schemas import FEATURE_NAMES, HISTORY_ROWS, LSTM_UNITS, WEIGHT_SHAPES
 
 N_WEIGHTS = sum(math.prod(shape) for shape in WEIGHT_SHAPES.values())
 
+Named = dict[str, np.ndarray]
+
 # The gates are input, forget, candidate and output. As sigmoid(x) = tanh(x / 2) / 2 + 1 / 2, one tanh serves
-# all four: gate = slope * tanh(slope * x) + (1 - slope).
+# all four once the rows of the three sigmoid gates are halved.
 _GATE_SLOPES = np.repeat(np.float32([0.5, 0.5, 1.0, 0.5]), LSTM_UNITS)[:, None]
 
 # A step's operand stacks its input, the hidden state before it, and a row of ones for the biases.
@@ -24,15 +23,7 @@ _INPUT = slice(0, -LSTM_UNITS - 1)
 _HIDDEN = slice(-LSTM_UNITS - 1, -1)
 
 
-class _Step(NamedTuple):
-    operand: np.ndarray
-    gates: np.ndarray
-    earlier_cell: np.ndarray | float
-    squashed_cell: np.ndarray
-    hidden: np.ndarray
-
-
-def by_name(weights: np.ndarray) -> dict[str, np.ndarray]:
+def by_name(weights: np.ndarray) -> Named:
     """Shaped views of a flat weight vector."""
     ends = np.cumsum([math.prod(shape) for shape in WEIGHT_SHAPES.values()])
     pieces = np.split(weights, ends[:-1])
@@ -40,109 +31,120 @@ def by_name(weights: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def initial_weights(rng: np.random.Generator) -> np.ndarray:
-    """Matrices that keep the variance of their inputs, and forget gates that start open."""
+    """Random weights from which the weekly pattern is learned in few steps.
+
+    The lower layer starts as a nearly linear, orthogonal recurrence (Henaff et al. 2016), which keeps the days
+    of a history apart instead of blending them. The upper starts with open forget gates, the output near zero.
+    """
     weights = np.zeros(N_WEIGHTS, np.float32)
-    for name, view in by_name(weights).items():
+    named = by_name(weights)
+    for name, view in named.items():
         if "weight" in name:
             view[...] = rng.normal(0.0, view.shape[-1] ** -0.5, view.shape)
-        elif name.startswith("bias_ih"):
-            view[LSTM_UNITS : 2 * LSTM_UNITS] = 1.0
+    rotation, _ = np.linalg.qr(rng.normal(size=(LSTM_UNITS, LSTM_UNITS)))
+    named["weight_hh_l0"][2 * LSTM_UNITS : 3 * LSTM_UNITS] = 1.15 * rotation
+    named["bias_ih_l0"][...] = np.repeat([2.0, -2.0, 0.0, 2.0], LSTM_UNITS)
+    named["bias_ih_l1"][...] = np.repeat([0.0, 1.0, 0.0, 0.0], LSTM_UNITS)
+    named["output_weight"] *= 0.1
     return weights
 
 
-def _layer_matrix(named: dict[str, np.ndarray], layer: str) -> np.ndarray:
-    """A layer's weights and biases side by side, to multiply its stacked input, hidden state and 1."""
-    bias = named[f"bias_ih_{layer}"] + named[f"bias_hh_{layer}"]
-    return np.column_stack([named[f"weight_ih_{layer}"], named[f"weight_hh_{layer}"], bias])
-
-
-def _run_layer(matrix: np.ndarray, inputs: Iterable[np.ndarray]) -> Iterator[_Step]:
-    """A layer's steps, one at a time, so that only training has to keep them."""
-    sloped, hidden, cell = matrix * _GATE_SLOPES, 0.0, 0.0
-    for values in inputs:
-        operand = np.empty((matrix.shape[1], values.shape[1]), matrix.dtype)
-        operand[_INPUT], operand[_HIDDEN], operand[-1] = values, hidden, 1.0
-        gates = sloped @ operand
-        admit, keep, candidate, reveal = gates = np.tanh(gates, out=gates).reshape(4, LSTM_UNITS, -1)
-        for sigmoid in (gates[:2], reveal):
-            sigmoid *= 0.5
-            sigmoid += 0.5
-        earlier_cell, cell = cell, keep * cell + admit * candidate
-        squashed_cell = np.tanh(cell)
-        hidden = reveal * squashed_cell
-        yield _Step(operand, gates, earlier_cell, squashed_cell, hidden)
-
-
-def _run_head(named: dict[str, np.ndarray], hidden: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    dense = np.maximum(named["dense_weight"] @ hidden + named["dense_bias"][:, None], 0)
-    return dense, named["output_weight"] @ dense + named["output_bias"]
-
-
-def _by_step(inputs: np.ndarray) -> np.ndarray:
-    return inputs.T.reshape(HISTORY_ROWS, -1, len(inputs))
-
-
-def predict(weights: np.ndarray, inputs: np.ndarray, batch_size: int = 128) -> np.ndarray:
-    """The output for each row of standardised flat histories, in batches that stay in the CPU's cache."""
-    named, outputs = by_name(weights), np.empty(len(inputs))
-    lower, upper = _layer_matrix(named, "l0"), _layer_matrix(named, "l1")
-    for start in range(0, len(inputs), batch_size):
-        batch = slice(start, start + batch_size)
-        lower_outputs = (step.hidden for step in _run_layer(lower, _by_step(inputs[batch])))
-        (last,) = deque(_run_layer(upper, lower_outputs), maxlen=1)
-        _, outputs[batch] = _run_head(named, last.hidden)
-    return outputs
-
-
-def _backpropagate_layer(
-    matrix: np.ndarray, steps: list[_Step], d_outputs: list, gradient: dict[str, np.ndarray], layer: str
-) -> list[np.ndarray]:
-    """Fill in the layer's part of ``gradient``, and return the loss's derivative by each step's input."""
-    d_matrix, d_gates = np.zeros_like(matrix), np.empty_like(steps[0].gates)
-    d_inputs, d_later_hidden, d_cell = [], 0.0, 0.0
-    for step, d_output in zip(reversed(steps), reversed(d_outputs), strict=True):
-        admit, keep, candidate, reveal = step.gates
-        d_hidden = d_output + d_later_hidden
-        d_cell = d_cell + d_hidden * (reveal - step.hidden * step.squashed_cell)
-        d_candidate = d_cell * admit
-        np.multiply(d_candidate * candidate, 1 - admit, out=d_gates[0])
-        np.multiply(d_candidate, 1 - candidate * candidate, out=d_gates[2])
-        np.multiply(d_hidden * step.hidden, 1 - reveal, out=d_gates[3])
-        d_cell *= keep
-        np.multiply(d_cell * step.earlier_cell, 1 - keep, out=d_gates[1])
-        d_product = d_gates.reshape(len(matrix), -1)
-        d_matrix += d_product @ step.operand.T
-        d_operand = matrix.T @ d_product
-        d_inputs.append(d_operand[_INPUT])
-        d_later_hidden = d_operand[_HIDDEN]
-    gradient[f"weight_ih_{layer}"][...] = d_matrix[:, _INPUT]
-    gradient[f"weight_hh_{layer}"][...] = d_matrix[:, _HIDDEN]
-    gradient[f"bias_ih_{layer}"][...] = gradient[f"bias_hh_{layer}"][...] = d_matrix[:, -1]
-    return d_inputs[::-1]
-
-
-def loss_and_gradient(
-    weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray, dropout: float, rng: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """A batch's mean squared error and its gradient, with ``dropout`` between the two layers."""
-    named, flat_gradient = by_name(weights), np.zeros_like(weights)
-    gradient = by_name(flat_gradient)
-    lower, upper = _layer_matrix(named, "l0"), _layer_matrix(named, "l1")
-    kept = rng.random((HISTORY_ROWS, LSTM_UNITS, len(inputs)), np.float32) >= dropout
-    masks = kept * weights.dtype.type(1 / (1 - dropout))
-
-    lower_steps = list(_run_layer(lower, _by_step(inputs)))
-    upper_steps = list(_run_layer(upper, (step.hidden * mask for step, mask in zip(lower_steps, masks))))
-    last_hidden = upper_steps[-1].hidden
-    dense, outputs = _run_head(named, last_hidden)
-
-    errors = outputs - targets.astype(weights.dtype)
-    d_outputs = errors * (2 / len(errors))
-    d_dense = np.outer(named["output_weight"], d_outputs) * (dense > 0)
-    gradient["output_weight"][...], gradient["output_bias"][...] = dense @ d_outputs, d_outputs.sum()
-    gradient["dense_weight"][...], gradient["dense_bias"][...] = d_dense @ last_hidden.T, d_dense.sum(axis=1)
-
-    d_upper = [0.0] * (HISTORY_ROWS - 1) + [named["dense_weight"].T @ d_dense]
-    d_dropped = _backpropagate_layer(upper, upper_steps, d_upper, gradient, "l1")
-    _backpropagate_layer(lower, lower_steps, [d * mask for d, mask in zip(d_dropped, masks)], gradient, "l0")
-    return float(np.mean(errors * errors)), flat_gradient
+class _Layer:
+    """One LSTM layer, with the activations of its latest forward pass."""
+
+    def __init__(self, name: str, input_size: int, batch_size: int, dtype: np.dtype):
+        self._name = name
+        self._operands = np.zeros((HISTORY_ROWS + 1, input_size + LSTM_UNITS + 1, batch_size), dtype)
+        self._operands[:, -1] = 1.0
+        self._gates = np.empty((HISTORY_ROWS, 4, LSTM_UNITS, batch_size), dtype)
+        self._cells = np.zeros((HISTORY_ROWS + 1, LSTM_UNITS, batch_size), dtype)
+        self._d_operands = np.zeros_like(self._operands)
+        self.inputs, self.outputs = self._operands[:-1, _INPUT], self._operands[1:, _HIDDEN]
+        self.d_inputs = self._d_operands[:-1, _INPUT]
+
+    def _parts(self, named: Named) -> list[np.ndarray]:
+        return [named[f"{part}_{self._name}"] for part in ("weight_ih", "weight_hh", "bias_ih", "bias_hh")]
+
+    def _matrix(self, weights: Named) -> np.ndarray:
+        on_input, on_hidden, input_bias, hidden_bias = self._parts(weights)
+        return np.column_stack([on_input, on_hidden, input_bias + hidden_bias])
+
+    def forward(self, weights: Named) -> None:
+        """Compute ``outputs`` from ``inputs``, starting from zero state."""
+        matrix = self._matrix(weights) * _GATE_SLOPES
+        for step, gates in enumerate(self._gates):
+            np.matmul(matrix, self._operands[step], out=gates.reshape(len(matrix), -1))
+            admit, keep, candidate, reveal = np.tanh(gates, out=gates)
+            for sigmoid in (gates[:2], reveal):
+                sigmoid *= 0.5
+                sigmoid += 0.5
+            cell = np.multiply(keep, self._cells[step], out=self._cells[step + 1])
+            cell += admit * candidate
+            np.multiply(reveal, np.tanh(cell), out=self.outputs[step])
+
+    def backward(self, weights: Named, d_outputs: np.ndarray | list, gradient: Named) -> None:
+        """From the loss's derivative by each output, compute ``d_inputs`` and the layer's part of ``gradient``."""
+        matrix = self._matrix(weights)
+        d_matrix, d_gates, d_cell = np.zeros_like(matrix), np.empty_like(self._gates[0]), self._cells[0].copy()
+        for step in reversed(range(HISTORY_ROWS)):
+            (admit, keep, candidate, reveal), hidden = self._gates[step], self.outputs[step]
+            d_hidden = d_outputs[step] + self._d_operands[step + 1, _HIDDEN]
+            d_cell += d_hidden * (reveal - hidden * np.tanh(self._cells[step + 1]))
+            d_candidate = d_cell * admit
+            np.multiply(d_candidate * candidate, 1 - admit, out=d_gates[0])
+            np.multiply(d_candidate, 1 - candidate * candidate, out=d_gates[2])
+            np.multiply(d_hidden * hidden, 1 - reveal, out=d_gates[3])
+            d_cell *= keep
+            np.multiply(d_cell * self._cells[step], 1 - keep, out=d_gates[1])
+            d_product = d_gates.reshape(len(matrix), -1)
+            d_matrix += d_product @ self._operands[step].T
+            np.matmul(matrix.T, d_product, out=self._d_operands[step])
+        for part, columns in zip(self._parts(gradient), (_INPUT, _HIDDEN, -1, -1)):
+            part[...] = d_matrix[:, columns]
+
+
+class Network:
+    """Runs the passes in the precision of the weights. It keeps its buffers, which are costly to allocate."""
+
+    def __init__(self):
+        self._allocate(0, np.dtype(np.float32))
+
+    def _allocate(self, batch_size: int, dtype: np.dtype) -> None:
+        self._allocated = batch_size, dtype
+        self._lower = _Layer("l0", len(FEATURE_NAMES), batch_size, dtype)
+        self._upper = _Layer("l1", LSTM_UNITS, batch_size, dtype)
+
+    def _forward(self, weights: Named, inputs: np.ndarray, masks: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        if (needed := (len(inputs), weights["output_bias"].dtype)) != self._allocated:
+            self._allocate(*needed)
+        self._lower.inputs[...] = inputs.T.reshape(self._lower.inputs.shape)
+        self._lower.forward(weights)
+        np.multiply(self._lower.outputs, masks, out=self._upper.inputs)
+        self._upper.forward(weights)
+        dense = np.maximum(weights["dense_weight"] @ self._upper.outputs[-1] + weights["dense_bias"][:, None], 0)
+        return dense, weights["output_weight"] @ dense + weights["output_bias"]
+
+    def outputs(self, weights: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """The output for each row of standardised flat histories."""
+        return self._forward(by_name(weights), inputs, 1.0)[1]
+
+    def loss_and_gradient(
+        self, weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray, dropout: float, rng: np.random.Generator
+    ) -> tuple[float, np.ndarray]:
+        """The batch's mean squared error and its gradient, with ``dropout`` between the two layers."""
+        named, flat_gradient = by_name(weights), np.zeros_like(weights)
+        gradient = by_name(flat_gradient)
+        kept = rng.random((HISTORY_ROWS, LSTM_UNITS, len(inputs)), np.float32) >= dropout
+        masks = kept * weights.dtype.type(1 / (1 - dropout))
+        dense, outputs = self._forward(named, inputs, masks)
+
+        errors = outputs - targets.astype(weights.dtype)
+        d_outputs = errors * (2 / len(errors))
+        d_dense = np.outer(named["output_weight"], d_outputs) * (dense > 0)
+        gradient["output_weight"][...] = dense @ d_outputs
+        gradient["output_bias"][...] = d_outputs.sum()
+        gradient["dense_weight"][...] = d_dense @ self._upper.outputs[-1].T
+        gradient["dense_bias"][...] = d_dense.sum(axis=1)
+        self._upper.backward(named, [0.0] * (HISTORY_ROWS - 1) + [named["dense_weight"].T @ d_dense], gradient)
+        self._lower.backward(named, np.multiply(self._upper.d_inputs, masks, out=masks), gradient)
+        return float(np.mean(errors * errors)), flat_gradient

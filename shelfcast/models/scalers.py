@@ -1,6 +1,7 @@
 """Standardisation of the eight features and of the target."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from typing import TypeVar
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from shelfcast.operators.splits import is_train
-from shelfcast.schemas import FEATURE_NAMES, HISTORY_ROWS, struct_of
+from shelfcast.schemas import FEATURE_NAMES, struct_of
 from shelfcast.sources.tables import frame_of
 
 SCALER_ROWS = struct_of(
@@ -50,9 +51,9 @@ class Scalers:
         parameters = zip(FEATURE_NAMES, self.x_mean, self.x_scale, strict=True)
         return {name: (F.col(name) - mean) / scale for name, mean, scale in parameters}
 
-    def scale_inputs(self, inputs: np.ndarray) -> np.ndarray:
-        """Standardise a matrix with one flat history per row."""
-        return (inputs - np.tile(self.x_mean, HISTORY_ROWS)) / np.tile(self.x_scale, HISTORY_ROWS)
+    def scale_records(self, values: np.ndarray) -> np.ndarray:
+        """Standardise a matrix whose rows hold one record each, or several in a row as a flat history does."""
+        return ((values.reshape(-1, len(FEATURE_NAMES)) - self.x_mean) / self.x_scale).reshape(values.shape)
 
     def scale_target(self, units: Values) -> Values:
         """Standardise demand given in units."""
@@ -62,6 +63,11 @@ class Scalers:
         """Map standardised demand back to units."""
         return scaled * self.y_scale + self.y_mean
 
+    def blind_to(self, feature: str) -> "Scalers":
+        """Scalers under which every value of ``feature`` stands for its mean."""
+        scales = (math.inf if name == feature else scale for name, scale in zip(FEATURE_NAMES, self.x_scale))
+        return replace(self, x_scale=tuple(scales))
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per scaler and feature."""
         values = [("x", *row) for row in zip(FEATURE_NAMES, self.x_mean, self.x_scale, strict=True)]

@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.models.scalers import Scalers
-from shelfcast.schemas import INPUT_WIDTH
+from shelfcast.models.scalers import TARGET, Scalers
+from shelfcast.schemas import FEATURE_NAMES, HISTORY_ROWS, INPUT_WIDTH
 from shelfcast.session import task_count
 
 # Partition results are summed on the executors into at most this many before they are collected.
@@ -28,26 +28,33 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def scaled_samples(batch: pa.RecordBatch, scalers: Scalers) -> np.ndarray:
-    """A batch of sequences as a matrix: the standardised inputs, and the standardised target last."""
-    inputs = scalers.scale_inputs(as_matrix(batch["inputs"], INPUT_WIDTH))
-    return np.column_stack([inputs, scalers.scale_target(batch["total_units"].to_numpy())])
+def mini_batches(
+    stretches: Iterator[pa.RecordBatch], scalers: Scalers, size: int, rng: np.random.Generator | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every sequence in a task's ``stretches`` as standardised inputs and targets, up to ``size`` at a time.
+
+    With ``rng``, the sequences of each Arrow batch come in random order.
+    """
+    for batch in stretches:
+        records = as_matrix(batch["records"], len(FEATURE_NAMES))
+        lengths = batch["records"].value_lengths().to_numpy() // len(FEATURE_NAMES)
+        positions = np.arange(len(records)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        target_rows = np.flatnonzero(positions >= HISTORY_ROWS)
+        if rng is not None:
+            rng.shuffle(target_rows)
+        scaled, targets = scalers.scale_records(records), scalers.scale_target(records[:, FEATURE_NAMES.index(TARGET)])
+        for start in range(0, len(target_rows), size):
+            chosen = target_rows[start : start + size]
+            yield scaled[chosen[:, None] + np.arange(-HISTORY_ROWS, 0)].reshape(-1, INPUT_WIDTH), targets[chosen]
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out over all cores by their unique ``keys``, before work that costs far more than a shuffle."""
+    """Deal rows out over all cores by ``keys`` with few rows each, before work that costs far more than a shuffle."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def shuffle_key(*salts: int) -> Column:
-    """A pseudo-random order of sequences that is the same on every run and every retry of a task."""
-    return F.xxhash64("store_id", "date", *map(F.lit, salts))
-
-
-def sum_over_partitions(
-    rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray]
-) -> np.ndarray | None:
-    """The sum of ``summarise(partition)``, a vector of fixed length; None if Spark ran no partition."""
+def sum_over_partitions(rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """The sum of ``summarise(partition)``, a vector of fixed length, over rows of which there is at least one."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"vector": as_lists(summarise(batches).astype(np.float64).reshape(1, -1))})
@@ -59,7 +66,5 @@ def sum_over_partitions(
         .agg(vector_to_array(Summarizer.sum(array_to_vector("vector"))).alias("vector"))
         .toArrow()
     )
-    if partial_sums.num_rows == 0:
-        return None
     vectors = partial_sums.sort_by("slot")["vector"].combine_chunks()
     return as_matrix(vectors, len(vectors[0])).sum(axis=0)

@@ -1,4 +1,4 @@
-"""What a forecaster learns from: the training sequences of a split, their number, and their scalers."""
+"""What a forecaster learns from: feature rows, the number of sequences in them, and their scalers."""
 
 from dataclasses import dataclass
 
@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.common import is_finite
 from shelfcast.models.scalers import Scalers
-from shelfcast.models.tasks import shuffle_key
-from shelfcast.operators.sequences import split_sizes, with_histories
-from shelfcast.operators.splits import is_train
-from shelfcast.session import task_count
+from shelfcast.operators.sequences import sequences_among
 
 
 def is_learnable() -> Column:
@@ -23,24 +20,20 @@ def is_learnable() -> Column:
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """At least one sequence, each with ``inputs`` and its target's ``store_id``, ``date``, ``total_units``."""
+    """Feature ``rows`` that hold ``size`` sequences, at least one: each row with 14 predecessors is a target."""
 
-    sequences: DataFrame
+    rows: DataFrame
     size: int
     scalers: Scalers
 
     @classmethod
-    def of(cls, split: DataFrame, scalers: Scalers | None = None) -> "TrainingSet | None":
-        """From the training rows alone, or None if they hold no sequence. Scalers are fitted unless given."""
-        rows = split.where(is_train() & is_learnable())
-        size = split_sizes(rows).first()["train_sequences"]
-        return cls(with_histories(rows), size, scalers or Scalers.fit(rows)) if size else None
-
-    def shards(self, min_rows: int, seed: int) -> DataFrame:
-        """The sequences dealt into equal random shards: one per core, unless that leaves under ``min_rows``.
-
-        Every shard is a sample of all stores and seasons, so no store, however large, weighs on one task.
-        """
-        count = max(2, min(task_count(self.sequences.sparkSession), self.size // min_rows))
-        samples = self.sequences.select("store_id", "date", "inputs", "total_units")
-        return samples.repartition(count, shuffle_key(seed))
+    def of(cls, train: DataFrame, scalers: Scalers | None = None) -> "TrainingSet | None":
+        """From the rows to learn from, or None if they hold no sequence. Scalers are fitted unless given."""
+        rows = train.where(is_learnable())
+        (size,) = rows.groupBy("store_id").count().agg(F.sum(sequences_among(F.col("count")))).first()
+        return cls(rows, size, scalers or Scalers.fit(rows)) if size else None
+
+    def shard_count(self, smallest: int, largest: int) -> int:
+        """How many tasks share the sequences: one per core, as far as their shares stay within these sizes."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(2, min(cores, self.size // smallest), 1 + self.size // largest)

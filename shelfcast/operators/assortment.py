@@ -1,6 +1,6 @@
-"""What sells where: promotion lifts, and store size told apart from product popularity.
+"""What sells where: promotion lifts, kinds of demand, SKU shares, and store size against product popularity.
 
-Both reduce sales to one row per store and SKU first, so a dominant store or article costs no more than its
+All reduce sales to one row per store and SKU first, so a dominant store or article costs no more than its
 number of partners.
 """
 
@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import valid_sku_sales
+from shelfcast.operators.daily import store_sku_day_totals
+from shelfcast.operators.joins import salted_join
 from shelfcast.session import checkpointed
 
+# The bounds between kinds of demand (Syntetos, Boylan and Croston 2005).
+RARE_DEMAND_INTERVAL = 1.32
+ERRATIC_SQUARED_CV = 0.49
+
 # Sweeps between checkpoints: long enough to save writes, short enough to keep replanning cheap.
 _SWEEPS_PER_CHECKPOINT = 2
 
@@ -39,6 +45,45 @@ def promotion_lifts(sales: DataFrame) -> DataFrame:
     )
 
 
+def demand_patterns(sales: DataFrame) -> DataFrame:
+    """Per store and SKU that ever sold, its ``pattern``: smooth, erratic, intermittent or lumpy.
+
+    It follows from ``mean_interval``, the reported days per day with a sale, and ``squared_cv``, the variance of
+    such days' units over their squared mean. Models built on lags suit the smooth series and fail the lumpy.
+    """
+    sold = F.when(F.col("total_units") > 0, F.col("total_units"))
+    rare, erratic = F.col("mean_interval") >= RARE_DEMAND_INTERVAL, F.col("squared_cv") >= ERRATIC_SQUARED_CV
+    pattern = F.when(rare & erratic, "lumpy").when(rare, "intermittent").when(erratic, "erratic").otherwise("smooth")
+    return (
+        store_sku_day_totals(sales)
+        .groupBy("store_id", "sku_id")
+        .agg(
+            F.count(sold).alias("selling_days"),
+            F.try_divide(F.count("*"), F.count(sold)).alias("mean_interval"),
+            F.try_divide(F.var_pop(sold), F.pow(F.avg(sold), 2)).alias("squared_cv"),
+        )
+        .where(F.col("selling_days") > 0)
+        .withColumn("pattern", pattern)
+    )
+
+
+def split_over_skus(forecasts: DataFrame, sales: DataFrame, recent_days: int = 28) -> DataFrame:
+    """Divide each store's next-day forecast among its SKUs by their ``share`` of its recent units.
+
+    A store's total is easier to forecast than its articles, and SKU forecasts made this way add up to it. Recent
+    are the ``recent_days`` before the latest ``forecast_date``; a store that sold nothing in them gets no rows.
+    ``forecasts`` is read twice and should be a stored table.
+    """
+    first, last = forecasts.agg(F.date_sub(F.max("forecast_date"), recent_days), F.max("last_date")).first()
+    recent = valid_sku_sales(sales).where(F.col("date").between(first, last))
+    pairs = checkpointed(recent.groupBy("store_id", "sku_id").agg(F.sum("units_sold").alias("units")))
+    stores = pairs.groupBy("store_id").agg(F.sum("units").alias("store_units")).where(F.col("store_units") > 0)
+    share = F.col("units") / F.col("store_units")
+    predicted_units = (share * F.greatest("predicted_units_next_day", F.lit(0.0))).alias("predicted_units")
+    joined = salted_join(pairs, stores.join(forecasts, "store_id"), ["store_id"], "sku_id", "inner")
+    return joined.select("store_id", "sku_id", "forecast_date", share.alias("share"), predicted_units)
+
+
 def _solve_for(key: str, pairs: DataFrame) -> DataFrame:
     """The factors of one side, from pairs that carry the other side's current ``factor``."""
     factor = F.try_divide(F.sum("units"), F.sum(F.col("pair_rows") * F.col("factor")))

@@ -129,6 +129,16 @@ def gap_runs(sales: DataFrame) -> DataFrame:
     return gaps.where(F.col("gap_days") > 0)
 
 
+def each_marked_day(months: DataFrame, day_bits: Column) -> DataFrame:
+    """Repeat rows that have a ``month_start`` once for each ``date`` whose ``day_bit`` is set in ``day_bits``."""
+    return (
+        months.where(day_bits != 0)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(30))))
+        .where(F.getbit(day_bits, F.col("offset")) == 1)
+        .select(*months.columns, F.date_add("month_start", "offset").alias("date"))
+    )
+
+
 def latest_rows(days: DataFrame, count: int, keys: Sequence[str] = STORE) -> DataFrame:
     """The ``count`` latest rows of each series. Spark applies the limit on both sides of the shuffle."""
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("date"))

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
+from shelfcast.operators.joins import salted_join
 from shelfcast.operators.regression import fit_lag7_lines, predict_with_lines
 from shelfcast.operators.splits import is_test, is_train, last_date, side_of
 from shelfcast.schemas import HOLDOUT_DAYS, STORE
+from shelfcast.session import checkpointed
 
 
 def as_forecasts(predicted: DataFrame, keys: Sequence[str] = STORE, keep: Sequence[str] = ()) -> DataFrame:
@@ -49,6 +51,12 @@ def errors_by_weekday_and_promotion(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def errors_by_month(forecasts: DataFrame) -> DataFrame:
+    """Errors per calendar month, with the ``bias``: the mean amount by which forecasts were too high."""
+    bias = F.avg(F.col("prediction") - F.col("actual")).alias("bias")
+    return forecasts.groupBy(F.trunc("date", "month").alias("month_start")).agg(*metrics.evaluation_measures(), bias)
+
+
 def naive_intervals(split: DataFrame, coverage_pct: int = 90) -> DataFrame:
     """A band around the naive forecast of each test row, as wide as that share of its store's past errors.
 
@@ -97,16 +105,16 @@ def backtest_lag7_lines(features: DataFrame, folds: int = 6, fold_days: int = HO
 
 
 def served_accuracy(answers: DataFrame, store_days: DataFrame) -> DataFrame:
-    """Per ``forecast_date``, how the answers given to callers compare with what their stores then sold."""
-    served = answers.select(
-        "store_id",
-        F.date_add("history_end", 1).alias("date"),
-        F.col("predicted_units_next_day").alias("prediction"),
-    )
-    actuals = store_days.select("store_id", "date", F.col("total_units").alias("actual"))
+    """Per ``forecast_date``, how the answers given to callers compare with what their stores then sold.
+
+    The log covers weeks and the sales cover years, so its dates are pushed into the scan of the sales.
+    """
+    date, prediction = F.date_add("history_end", 1).alias("date"), F.col("predicted_units_next_day").alias("prediction")
+    served = checkpointed(answers.where(date.isNotNull()).select("request_id", "store_id", date, prediction))
+    first, last = served.agg(F.min("date"), F.max("date")).first()
+    actuals = store_days.where(F.col("date").between(first, last)).withColumnRenamed("total_units", "actual")
     return (
-        served.where(F.col("date").isNotNull())
-        .join(actuals, ["store_id", "date"], "left")
+        salted_join(served, actuals, ["store_id", "date"], "request_id", "left")
         .groupBy(F.col("date").alias("forecast_date"))
         .agg(F.count("*").alias("n_requests"), F.count("actual").alias("n_matched"), *metrics.error_measures())
     )

@@ -6,14 +6,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.functions.calendar import bit_at
+from shelfcast.operators.cleaning import valid_sales
 from shelfcast.operators.daily import in_date_order, latest_rows
 from shelfcast.schemas import FEATURE_NAMES, HISTORY_ROWS, STORE
-from shelfcast.session import checkpointed
 
-# No feature looks further back than this many rows of its series.
-CONTEXT_ROWS = 28
+# How far back the lags and the trailing means reach; no feature needs more context than the longest.
+LAGS = (1, 7)
+MEAN_LENGTHS = (7, 28)
+CONTEXT_ROWS = max(MEAN_LENGTHS)
 # A trading store needs fewer calendar days than this per row, even with Sundays and holidays closed.
 _DAYS_PER_ROW = 2
+# The most store ids that are fetched to filter a scan with.
+_LISTED_STORES = 500
 
 
 def with_features(days: DataFrame, keys: Sequence[str] = STORE) -> DataFrame:
@@ -23,11 +28,8 @@ def with_features(days: DataFrame, keys: Sequence[str] = STORE) -> DataFrame:
     cover as many rows as there are.
     """
     series = in_date_order(keys)
-    lags = {f"lag_{rows}": F.lag("total_units", rows).over(series) for rows in (1, 7)}
-    means = {
-        f"roll_mean_{rows}": F.avg("total_units").over(series.rowsBetween(-rows, -1))
-        for rows in (7, CONTEXT_ROWS)
-    }
+    lags = {f"lag_{rows}": F.lag("total_units", rows).over(series) for rows in LAGS}
+    means = {f"roll_mean_{rows}": F.avg("total_units").over(series.rowsBetween(-rows, -1)) for rows in MEAN_LENGTHS}
     return days.withColumns({"dow": F.dayofweek("date"), "month": F.month("date"), **lags, **means})
 
 
@@ -52,11 +54,42 @@ def ordered_feature_rows(store_days: DataFrame) -> DataFrame:
 def calendar_features(store_days: DataFrame) -> DataFrame:
     """Lags and trailing means by calendar days: an absent day is null to a lag and left out of a mean."""
     by_day = Window.partitionBy("store_id").orderBy(F.unix_date("date"))
-    lags = (F.max("total_units").over(by_day.rangeBetween(-n, -n)).alias(f"lag_{n}") for n in (1, 7))
-    means = (F.avg("total_units").over(by_day.rangeBetween(-n, -1)).alias(f"roll_mean_{n}") for n in (7, 28))
+    lags = (F.max("total_units").over(by_day.rangeBetween(-n, -n)).alias(f"lag_{n}") for n in LAGS)
+    means = (F.avg("total_units").over(by_day.rangeBetween(-n, -1)).alias(f"roll_mean_{n}") for n in MEAN_LENGTHS)
     return store_days.select("store_id", "date", "total_units", *lags, *means)
 
 
+def features_as_known(sales: DataFrame, wait_days: int = 1) -> DataFrame:
+    """``calendar_features`` as they stood when each day was forecast from: ``wait_days`` after it ended.
+
+    Features built afterwards include late sales that no forecast could have seen, and flatter a backtest. Here
+    each arrival of a store-day's sales counts only towards the days on which it was already known. Arrivals are
+    repeated for those days inside their store's partition, so the repeats are never shuffled.
+    """
+    days_late = F.greatest(F.datediff(F.to_date("received_at"), "date") - wait_days, F.lit(0))
+    age = F.col("age")
+
+    def mean_of_days_back(nearest: int, farthest: int) -> Column:
+        within = age.between(nearest, farthest)
+        return F.sum(F.when(within, F.col("units"))) / F.bit_count(F.bit_or(F.when(within, bit_at(age))))
+
+    return (
+        valid_sales(sales)
+        .where(days_late <= CONTEXT_ROWS)
+        .groupBy("store_id", "date", days_late.alias("days_late"))
+        .agg(F.sum("units_sold").alias("units"))
+        .repartition("store_id")
+        .withColumn("age", F.explode(F.sequence("days_late", F.lit(CONTEXT_ROWS))))
+        .groupBy("store_id", F.date_add("date", age).alias("date"))
+        .agg(
+            mean_of_days_back(0, 0).alias("total_units"),
+            *(mean_of_days_back(days, days).alias(f"lag_{days}") for days in LAGS),
+            *(mean_of_days_back(1, days).alias(f"roll_mean_{days}") for days in MEAN_LENGTHS),
+        )
+        .where(F.col("total_units").isNotNull())
+    )
+
+
 def coverage(store_days: DataFrame) -> DataFrame:
     """Per store: its span, the days missing from it, its feature rows, and those whose lags a gap shifts."""
     shifted = F.datediff("date", F.lag("date", 7).over(in_date_order())) != 7
@@ -77,17 +110,23 @@ def coverage(store_days: DataFrame) -> DataFrame:
     )
 
 
+def _of_stores(days: DataFrame, stores: DataFrame) -> DataFrame:
+    """The days of the given stores. A few stores are pushed into the scan as a list; more are joined."""
+    listed = [store_id for (store_id,) in stores.select("store_id").take(_LISTED_STORES + 1)]
+    if len(listed) > _LISTED_STORES:
+        return days.join(stores, "store_id", "left_semi")
+    return days.where(F.col("store_id").isin(listed))
+
+
 def _recent_unless_short(days: DataFrame, horizon: Column, is_short: Column) -> DataFrame:
     """The days from ``horizon`` on, plus the older days of the stores for which those are too few.
 
     ``is_short`` is an aggregate over a store's recent days. It holds for few stores, the new and the
     reopened, so older history is only probed for those, and not read at all if there is none.
     """
-    recent = checkpointed(days.where(F.col("date") >= horizon))
+    recent, older = days.where(F.col("date") >= horizon), days.where(F.col("date") < horizon)
     short_stores = recent.groupBy("store_id").agg(is_short.alias("short")).where("short")
-    if short_stores.isEmpty():
-        return recent
-    return recent.unionByName(days.where(F.col("date") < horizon).join(short_stores, "store_id", "left_semi"))
+    return recent.unionByName(_of_stores(older, short_stores))
 
 
 def days_with_context(days: DataFrame, start: datetime.date) -> DataFrame:

@@ -4,12 +4,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from shelfcast.functions import histories, request_json
-from shelfcast.functions.common import any_of, computed_once
+from shelfcast.functions.common import computed_once
 from shelfcast.operators.sequences import latest_histories
-from shelfcast.schemas import DAY_RECORD, FEATURE_NAMES, HISTORY_ROWS
+from shelfcast.schemas import HISTORY_ROWS
 
 OK = "ok"
 MALFORMED = "malformed"
@@ -37,49 +36,49 @@ def build_payloads(features: DataFrame) -> DataFrame:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``request_id``. Copies are equal, and each task drops its own before the shuffle."""
-    return requests.dropDuplicates(["request_id"])
-
+    """One row per ``request_id``. Copies are equal, and each task drops its own before the shuffle.
 
-def _with_parsed_history(requests: DataFrame) -> DataFrame:
-    return requests.withColumn("history", computed_once(request_json.parse_history(F.col("body"))))
+    Bodies are large and copies are few, so apply it last: then results are shuffled, and bodies are not.
+    """
+    return requests.dropDuplicates(["request_id"])
 
 
 def validate(requests: DataFrame) -> DataFrame:
     """Add each request's ``status``, ``n_records``, ``length_error``, ``error`` and, if ok, ``history``.
 
     A request is malformed before it has an invalid field, and has an invalid field before a wrong length.
+    Only rejected requests keep their ``body``; for the others the history stands in its place.
     """
-
-    def has_fault(record: Column) -> Column:
-        return any_of(request_json.field_fault(record, name).isNotNull() for name in FEATURE_NAMES)
-
-    history, status = F.col("history"), F.col("status")
+    records, faults, status = F.col("records"), F.col("faults"), F.col("status")
     verdict = (
-        F.when(history.isNull(), MALFORMED)
-        .when(F.exists(history, has_fault), INVALID_FIELD)
-        .when(F.size(history) != HISTORY_ROWS, WRONG_LENGTH)
+        F.when(records.isNull(), MALFORMED)
+        .when(F.size(faults) > 0, INVALID_FIELD)
+        .when(F.size(records) != HISTORY_ROWS, WRONG_LENGTH)
         .otherwise(OK)
     )
-    length_error = F.when(status == WRONG_LENGTH, F.format_string(LENGTH_ERROR, F.size(history)))
-    field_errors = F.transform(
-        request_json.field_faults(history),
-        lambda fault: F.format_string(FIELD_ERROR, fault["record_no"], fault["field"], fault["reason"]),
+    length_error = F.when(status == WRONG_LENGTH, F.format_string(LENGTH_ERROR, F.size(records)))
+    fault_texts = F.transform(
+        faults, lambda fault: F.format_string(FIELD_ERROR, fault["record_no"], fault["field"], fault["reason"])
     )
-    error = length_error.when(status == MALFORMED, MALFORMED_ERROR).when(
-        status == INVALID_FIELD, F.array_join(field_errors, "; ")
+    error = (
+        F.when(status == MALFORMED, MALFORMED_ERROR)
+        .when(status == INVALID_FIELD, F.array_join(fault_texts, "; "))
+        .otherwise(length_error)
     )
     return (
-        _with_parsed_history(requests)
+        requests.withColumn("records", computed_once(request_json.parse_records(F.col("body"))))
+        .withColumn("faults", computed_once(request_json.field_faults(records)))
         .withColumn("status", verdict)
         .withColumns(
             {
-                "n_records": F.array_size(history),
+                "n_records": F.array_size(records),
                 "length_error": length_error,
                 "error": error,
-                "history": F.when(status == OK, history.cast(ArrayType(DAY_RECORD))),
+                "history": F.when(status == OK, request_json.as_history(records)),
+                "body": F.when(status != OK, F.col("body")),
             }
         )
+        .drop("records", "faults")
     )
 
 
@@ -89,9 +88,9 @@ def is_accepted() -> Column:
 
 
 def field_errors(requests: DataFrame) -> DataFrame:
-    """One row per request, record and faulty field, with the ``reason``."""
-    faults = request_json.field_faults(F.col("history"))
-    return _with_parsed_history(requests).select("request_id", F.inline(faults))
+    """One row per distinct request, record and faulty field, with the ``reason``."""
+    faults = request_json.field_faults(request_json.parse_records(F.col("body")))
+    return requests.select("request_id", F.inline(faults)).distinct()
 
 
 def history_records(accepted: DataFrame, keep: Sequence[str] = ("store_id",)) -> DataFrame:
@@ -112,6 +111,28 @@ def check_order(accepted: DataFrame) -> DataFrame:
     return accepted.withColumns(breaks).select("request_id", *breaks, verdict.alias("verdict"))
 
 
+def retries(requests: DataFrame) -> DataFrame:
+    """Each question that was asked under several request ids: the same store, history end and body.
+
+    Many attempts within seconds point to a caller that times out. Bodies are compared by their SHA-256 digest,
+    so none is shuffled; requests without a body are left out.
+    """
+    question = ("store_id", "history_end", "body_digest")
+    digested = requests.where(F.col("body").isNotNull()).withColumn("body_digest", F.sha2("body", 256))
+    return (
+        distinct_requests(digested.select("request_id", *question, "received_at"))
+        .groupBy(*question)
+        .agg(
+            F.min("request_id").alias("first_request_id"),
+            F.count("*").alias("n_attempts"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
+        )
+        .where(F.col("n_attempts") > 1)
+        .drop("body_digest")
+    )
+
+
 def input_drift(accepted: DataFrame, z_scores: Mapping[str, Column]) -> DataFrame:
     """Per day of receipt and feature, how far the values sent lie from what a scaler was fitted on.
 

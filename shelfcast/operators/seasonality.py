@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions import calendar
 from shelfcast.operators.cleaning import valid_sales
+from shelfcast.operators.daily import each_marked_day
 from shelfcast.operators.regression import fit_per_store
 from shelfcast.session import checkpointed
 
@@ -44,21 +45,18 @@ def project_sku_demand(sales: DataFrame, days_ahead: int = 7) -> DataFrame:
     The base is the series' units over the summed factors of its distinct selling days. Those days are noted
     as one bit each in a monthly aggregate, so sales are read and shuffled once, with no ``distinct`` step.
     """
-    day_bit = F.expr("shiftleft(1, dayofmonth(date) - 1)")
+    selling_days = F.bit_or(calendar.day_bit(F.col("date"))).alias("day_bits")
     months = checkpointed(
         valid_sales(sales)
         .groupBy("store_id", "sku_id", F.trunc("date", "month").alias("month_start"))
-        .agg(F.sum("units_sold").alias("units"), F.bit_or(day_bit).alias("day_bits"), F.max("date").alias("last"))
+        .agg(F.sum("units_sold").alias("units"), selling_days, F.max("date").alias("last"))
     )
     first_year, last_date = months.agg(F.year(F.min("month_start")), F.max("last")).first()
     factor = calendar.demand_factor(F.col("date"), F.lit(first_year).cast("int"))
 
     units_per_selling_day = F.col("units") / F.bit_count("day_bits")
     bases = (
-        months.where(F.col("sku_id").isNotNull())
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.dayofmonth("last") - 1)))
-        .where(F.getbit("day_bits", F.col("offset")) == 1)
-        .withColumn("date", F.date_add("month_start", "offset"))
+        each_marked_day(months.where(F.col("sku_id").isNotNull()), F.col("day_bits"))
         .groupBy("store_id", "sku_id")
         .agg((F.sum(units_per_selling_day) / F.sum(factor)).alias("base"))
     )

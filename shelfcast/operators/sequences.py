@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.histories import model_inputs
 from shelfcast.operators.daily import in_date_order, latest_rows
-from shelfcast.operators.splits import holdout_with_context, is_test, is_train
+from shelfcast.operators.splits import is_test, is_train
 from shelfcast.schemas import FEATURE_NAMES, HISTORY_ROWS
 
+# Sequences per stretch: whole weeks, and few enough that every store is spread over many training tasks.
+STRETCH_TARGETS = 28
+
 
 def with_histories(features: DataFrame) -> DataFrame:
     """The feature rows that have 14 predecessors in their store, each as the target of those 14.
@@ -32,9 +35,23 @@ def with_histories(features: DataFrame) -> DataFrame:
     return with_windows.where(F.col("start_date").isNotNull())
 
 
-def holdout_histories(split: DataFrame) -> DataFrame:
-    """The test targets of ``with_histories``, without building the histories of the training period."""
-    return with_histories(holdout_with_context(split).drop("role"))
+def stretches(features: DataFrame) -> DataFrame:
+    """The sequences of ``with_histories`` in a ninth of the space, for tasks to cut out as they need them.
+
+    Each store's series is cut into numbered stretches of at most 14 + 28 rows, whose features stand in the flat
+    array ``records``. Neighbours overlap by 14 rows, so every sequence lies within exactly one stretch.
+    """
+    position = F.col("position")
+    as_target, as_context = (F.floor(row / STRETCH_TARGETS) for row in (position - HISTORY_ROWS, position))
+    in_order = F.sort_array(F.collect_list(F.struct(position, F.array(*FEATURE_NAMES).alias("record"))))
+    return (
+        features.withColumn("position", F.row_number().over(in_date_order()) - 1)
+        .withColumn("stretch_no", F.explode(F.sequence(as_target, as_context)))
+        .groupBy("store_id", "stretch_no")
+        .agg(F.count("*").alias("n_rows"), F.flatten(in_order["record"]).alias("records"))
+        .where(F.col("n_rows") > HISTORY_ROWS)
+        .drop("n_rows")
+    )
 
 
 def latest_histories(features: DataFrame, length: int = HISTORY_ROWS) -> DataFrame:
@@ -73,21 +90,19 @@ def count_sequences(split: DataFrame) -> DataFrame:
     )
 
 
-def split_sizes(split: DataFrame) -> DataFrame:
-    """One row: ``train_rows``, ``test_rows``, ``train_sequences`` and ``n``, the number of test sequences.
+def sequences_among(n_rows: Column) -> Column:
+    """How many sequences a series of ``n_rows`` holds: all but its first 14 rows are targets."""
+    return F.greatest(n_rows - HISTORY_ROWS, F.lit(0))
 
-    All but a store's first 14 rows are targets, so counts per store are enough and nothing is sorted.
-    """
-    train, test = F.col("train"), F.col("test")
-
-    def targets(rows: Column) -> Column:
-        return F.greatest(rows - HISTORY_ROWS, F.lit(0))
 
+def split_sizes(split: DataFrame) -> DataFrame:
+    """One row: ``train_rows``, ``test_rows``, ``train_sequences`` and ``n``, the number of test sequences."""
+    train, test = F.col("train"), F.col("test")
     sizes = {
         "train_rows": train,
         "test_rows": test,
-        "train_sequences": targets(train),
-        "n": targets(train + test) - targets(train),
+        "train_sequences": sequences_among(train),
+        "n": sequences_among(train + test) - sequences_among(train),
     }
     return (
         split.groupBy("store_id")

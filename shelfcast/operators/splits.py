@@ -22,19 +22,29 @@ def side_of(cutoff: Column) -> Column:
 
 
 def is_train() -> Column:
-    """Whether a row with a ``split`` trains."""
-    return F.col("split") == TRAIN
+    """Whether a row with a ``cutoff`` trains. Unlike a test of ``split``, this can be pushed into a scan."""
+    return F.col("date") <= F.col("cutoff")
 
 
 def is_test() -> Column:
-    """Whether a row with a ``split`` is held out."""
-    return F.col("split") == TEST
+    """Whether a row with a ``cutoff`` is held out."""
+    return F.col("date") > F.col("cutoff")
+
+
+def split_at(features: DataFrame, cutoff: Column) -> DataFrame:
+    """Add the given ``cutoff``, and each row's ``split`` under it."""
+    return features.withColumn("cutoff", cutoff).withColumn("split", side_of(F.col("cutoff")))
 
 
 def with_split(features: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
     """Add ``cutoff`` and ``split``, holding out the last ``holdout_days`` of the whole table."""
-    cutoff = F.date_sub(last_date(features), holdout_days)
-    return features.withColumn("cutoff", cutoff).withColumn("split", side_of(F.col("cutoff")))
+    return split_at(features, F.date_sub(last_date(features), holdout_days))
+
+
+def with_fixed_split(features: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
+    """As ``with_split``, for a stored table that is read repeatedly: the cutoff is found now and reaches its scans."""
+    (cutoff,) = features.agg(F.date_sub(F.max("date"), holdout_days)).first()
+    return split_at(features, F.lit(cutoff).cast("date"))
 
 
 def with_split_per_store(features: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:

@@ -1,16 +1,16 @@
 """Continuing to train the deployed model on current sales, one saved epoch at a time."""
 
 import logging
-from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
+from shelfcast.models import lstm_training
 from shelfcast.models.lstm import LstmForecaster, deployed_model
-from shelfcast.models.lstm_training import STATE_COLUMNS, TrainingSettings, TrainingState, train_epoch
+from shelfcast.models.lstm_training import STATE_COLUMNS, TrainingSettings, TrainingState
 from shelfcast.models.training_set import TrainingSet
-from shelfcast.operators.splits import with_split
+from shelfcast.operators.splits import is_train, with_fixed_split
 from shelfcast.schemas import RELEASES, struct_of
 from shelfcast.session import cached
 from shelfcast.sources.tables import Table, frame_of
@@ -23,27 +23,23 @@ LOSSES = struct_of(epoch=IntegerType(), n_sequences=LongType(), start_loss=Doubl
 _EPOCHS = struct_of(LOSSES, STATE_COLUMNS)
 
 
-def mean_loss(model: LstmForecaster, sequences: DataFrame) -> float:
-    """The mean squared error of the standardised target, with the model predicting as it does in service."""
-    error = (F.col("prediction") - F.col("total_units")) / model.scalers.y_scale
-    return model.predict(sequences).agg(F.avg(F.pow(error, 2))).first()[0]
-
-
-def _run_epochs(base: LstmForecaster, training: TrainingSet, epochs: Table, settings: TrainingSettings):
-    """Train and save the epochs that ``epochs`` lacks, and return the state after the last."""
-    with cached(training.shards(settings.min_shard_rows, settings.seed)) as shards:
-        saved = epochs.read().orderBy(F.desc("epoch")).first()
+def _run_epochs(base: LstmForecaster, training: TrainingSet, epochs: Table, settings: TrainingSettings) -> np.ndarray:
+    """Train and save the epochs that ``epochs`` lacks, and return the weights after the last."""
+    with cached(lstm_training.deal_shards(training, settings)) as shards:
+        saved = epochs.read_latest().first()
         if saved is None:
-            finished, start_loss, state = 0, mean_loss(base, shards), TrainingState.starting_from(base.weights)
+            finished, state = 0, TrainingState.starting_from(base.weights)
+            # The bar to beat is measured in double precision, in which the release serves.
+            start_loss = lstm_training.mean_loss(shards, base.scalers, base.weights.astype(np.float64), settings)
         else:
-            finished, start_loss, state = saved.epoch, saved.start_loss, TrainingState.from_record(saved)
+            finished, state, start_loss = saved.epoch, TrainingState.from_record(saved), saved.start_loss
         for epoch in range(finished + 1, settings.epochs + 1):
-            state, _ = train_epoch(shards, base.scalers, state, epoch, settings)
-            loss = mean_loss(replace(base, weights=state.weights), shards)
+            state, _ = lstm_training.train_epoch(shards, base.scalers, state, epoch, settings)
+            loss = lstm_training.mean_loss(shards, base.scalers, state.weights, settings)
             losses = {"epoch": epoch, "n_sequences": training.size, "start_loss": start_loss, "loss": loss}
             epochs.append(frame_of(epochs.spark, _EPOCHS, losses | state.to_record()), f"epoch-{epoch}")
             log.info("epoch %(epoch)d: loss %(loss).5f, from %(start_loss).5f", losses)
-    return state
+    return state.weights
 
 
 def fine_tune(
@@ -57,8 +53,8 @@ def fine_tune(
     spark, base = features.sparkSession, deployed_model(releases)
     model_id = base.model_id + 1
     epochs = Table(spark, f"{output}/epochs/{model_id}", _EPOCHS)
-    training = TrainingSet.of(with_split(features), base.scalers)
+    training = TrainingSet.of(with_fixed_split(features).where(is_train()), base.scalers)
     if training is not None:
-        tuned = LstmForecaster(base.scalers, _run_epochs(base, training, epochs, settings).weights, model_id)
+        tuned = LstmForecaster(base.scalers, _run_epochs(base, training, epochs, settings), model_id)
         Table(spark, f"{output}/releases", RELEASES).append(tuned.to_release(spark), f"model-{model_id}")
     return epochs.read().select(*LOSSES.names)

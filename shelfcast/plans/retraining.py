@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType
 
+from shelfcast.models.forecasting import answer
 from shelfcast.models.registry import load_forecaster
-from shelfcast.operators.requests import validate
+from shelfcast.operators.requests import is_accepted
 from shelfcast.plans.features import publish_features
-from shelfcast.plans.scoring import publish_payloads, score_accepted
+from shelfcast.plans.scoring import publish_payloads
 from shelfcast.plans.training import train_forecaster
 from shelfcast.schemas import FEATURES, HISTORY_ROWS, struct_of
 from shelfcast.sources.inputs import read_payloads
@@ -24,9 +25,9 @@ STORE_FORECASTS = struct_of(
 
 def _score_payloads(spark: SparkSession, output: str) -> DataFrame:
     """Send the written payloads the way of any request: parse, validate, and score with the saved model."""
-    requests = validate(read_payloads(spark, f"{output}/payloads"))
+    model, payloads = load_forecaster(spark, f"{output}/model"), read_payloads(spark, f"{output}/payloads")
     recent_total = F.aggregate("history.total_units", F.lit(0.0), lambda total, units: total + units)
-    answers = score_accepted(load_forecaster(spark, f"{output}/model"), requests)
+    answers = answer(model, payloads).where(is_accepted())
     return answers.withColumns({"last_date": F.col("history_end"), "recent_mean": recent_total / HISTORY_ROWS})
 
 

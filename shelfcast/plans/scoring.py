@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
 from shelfcast.functions.calendar import month_name
-from shelfcast.functions.histories import model_inputs
-from shelfcast.models.forecasting import forecast_tomorrow
+from shelfcast.models.forecasting import answer, forecast_tomorrow
 from shelfcast.models.lstm import LstmForecaster
 from shelfcast.models.registry import Forecaster
 from shelfcast.operators.requests import build_payloads, distinct_requests, is_accepted, validate
@@ -53,12 +52,6 @@ def publish_payloads(features: DataFrame, output: str, label: str = "") -> DataF
     return payloads
 
 
-def score_accepted(model: Forecaster, validated: DataFrame) -> DataFrame:
-    """The accepted requests, each with ``predicted_units_next_day``."""
-    accepted = validated.where(is_accepted()).withColumn("inputs", model_inputs(F.col("history")))
-    return model.predict(accepted).withColumnRenamed("prediction", "predicted_units_next_day")
-
-
 class AnswerTables:
     """Where answers go: ``responses`` with their forecast, ``rejects`` with their error text and body."""
 
@@ -71,32 +64,30 @@ class AnswerTables:
         return self.responses.read().unionByName(self.rejects.read(), allowMissingColumns=True)
 
 
-def validate_for_storage(requests: DataFrame) -> DataFrame:
-    """Validated requests in their smallest form: the accepted keep their records, the rejected their body."""
-    return validate(requests).withColumn("body", F.when(~is_accepted(), F.col("body")))
+def answers_to_store(model: Forecaster, requests: DataFrame) -> DataFrame:
+    """Each request's answer with the columns of both ``AnswerTables``, which is far less than the request."""
+    return answer(model, requests).select(*REJECTS.names, "predicted_units_next_day", "received_at")
 
 
 def answer_requests(requests: DataFrame, model: Forecaster, output: str) -> DataFrame:
     """Answer every distinct request with a forecast or a rejection, parsing each body once."""
-    answers = AnswerTables(requests.sparkSession, output)
-    with cached(validate_for_storage(distinct_requests(requests))) as validated:
-        answers.responses.replace(score_accepted(model, validated))
-        answers.rejects.replace(validated.where(~is_accepted()))
-    return answers.read()
+    tables = AnswerTables(requests.sparkSession, output)
+    with cached(distinct_requests(answers_to_store(model, requests))) as answers:
+        tables.responses.replace(answers.where(is_accepted()))
+        tables.rejects.replace(answers.where(~is_accepted()))
+    return tables.read()
 
 
 def answer_payloads(payloads: DataFrame, model: Forecaster, path: str) -> DataFrame:
     """Answer bare JSON payloads, which have a ``file`` instead of a request id, in one table."""
-    with cached(validate(payloads).drop("body")) as validated:
-        rejected = validated.where(~is_accepted())
-        answers = score_accepted(model, validated).unionByName(rejected, allowMissingColumns=True)
-        return publish(answers.select("file", "store_id", "status", "error", "predicted_units_next_day"), path)
+    answers = answer(model, payloads)
+    return publish(answers.select("file", "store_id", "status", "error", "predicted_units_next_day"), path)
 
 
 def sort_requests(requests: DataFrame, path: str) -> DataFrame:
     """Validate every distinct request and write it, in one pass, to the part "accepted" or "rejected"."""
     outcome = F.when(is_accepted(), "accepted").otherwise("rejected")
-    return publish(validate_for_storage(distinct_requests(requests)), path, part_of=outcome)
+    return publish(distinct_requests(validate(requests)), path, part_of=outcome)
 
 
 def publish_next_day_forecasts(features: DataFrame, model: LstmForecaster, output: str) -> DataFrame:

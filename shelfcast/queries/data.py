@@ -7,7 +7,7 @@ from shelfcast.operators.daily import store_day_totals
 from shelfcast.operators.features import feature_rows
 from shelfcast.schemas import CSV_LINES, RAW_SALES, RELEASES, REQUESTS
 from shelfcast.session import scratch_folder
-from shelfcast.sources.inputs import read_parquet
+from shelfcast.sources.inputs import on_all_cores, read_parquet
 from shelfcast.sources.tables import publish
 
 
@@ -18,12 +18,12 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the CSV files that franchise stores deliver."""
-    return read_parquet(spark, f"{data_dir}/sales_csv_lines.parquet", CSV_LINES)
+    return on_all_cores(read_parquet(spark, f"{data_dir}/sales_csv_lines.parquet", CSV_LINES))
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of scoring requests, copies included."""
-    return read_parquet(spark, f"{data_dir}/predict_requests.parquet", REQUESTS)
+    return on_all_cores(read_parquet(spark, f"{data_dir}/predict_requests.parquet", REQUESTS))
 
 
 def releases(spark: SparkSession, data_dir: str) -> DataFrame:

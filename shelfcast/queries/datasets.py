@@ -38,7 +38,7 @@ def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tail of the whole ordered training table, showing how few stores it gives context."""
-    return splits.training_tail(splits.with_split(data.stored_features(spark, data_dir)))
+    return splits.training_tail(splits.with_fixed_split(data.stored_features(spark, data_dir)))
 
 
 def scaler_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def scaler_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All feature rows standardised with the training scalers, and their totals mapped back."""
-    return standardise_split(splits.with_split(data.stored_features(spark, data_dir)))
+    return standardise_split(splits.with_fixed_split(data.stored_features(spark, data_dir)))
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,3 +44,8 @@ def promo_lift_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_store_sku_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A size for each store and a popularity for each SKU, whose product explains regular sales."""
     return assortment.store_and_sku_factors(data.sales(spark, data_dir))
+
+
+def sku_demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each store-SKU series is smooth, erratic, intermittent or lumpy, and so how well it can be forecast."""
+    return assortment.demand_patterns(data.sales(spark, data_dir))

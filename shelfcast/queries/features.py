@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.daily import fill_gaps, gap_runs, store_sku_day_totals
-from shelfcast.operators.features import calendar_features, coverage, feature_rows
+from shelfcast.operators.features import calendar_features, coverage, feature_rows, features_as_known
+from shelfcast.operators.repairs import repaired_totals
 from shelfcast.plans.features import publish_features, read_store_features, run_csv_feature_job, run_feature_job
 from shelfcast.queries import data
 from shelfcast.schemas import SALE, STORE_SKU
@@ -19,6 +20,11 @@ def store_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(data.store_days(spark, data_dir), f"{scratch_folder(spark)}/store_days")
 
 
+def repaired_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand per store and day with the rows that cleaning drops estimated from the rest of their month."""
+    return repaired_totals(data.sales(spark, data_dir))
+
+
 def store_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature job: the eight model features of each store and day, as published."""
     return publish_features(data.sales(spark, data_dir), f"{scratch_folder(spark)}/features")
@@ -74,6 +80,11 @@ def calendar_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar_features(data.store_days(spark, data_dir))
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar lags and means from only the sales that had arrived a day after each day, for honest backtests."""
+    return features_as_known(data.sales(spark, data_dir))
+
+
 def sku_calendar_spine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day on which a store had a SKU on sale, with its units or zero."""
     dense = fill_gaps(store_sku_day_totals(data.sales(spark, data_dir)), STORE_SKU)

@@ -1,14 +1,13 @@
 """Forecasts of the deployed model, and how good they and their alternatives are."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfcast.models.forecasting import forecast_days_ahead, forecast_holdout
-from shelfcast.models.selection import compare_releases
-from shelfcast.operators import evaluation, sketches
-from shelfcast.operators.requests import distinct_requests, validate
+from shelfcast.models.forecasting import answer, forecast_days_ahead, forecast_holdout, forecast_past
+from shelfcast.models.selection import compare_releases, rank_features
+from shelfcast.operators import assortment, evaluation, sketches
+from shelfcast.operators.requests import distinct_requests, is_accepted
 from shelfcast.operators.splits import is_test, with_split
-from shelfcast.plans.scoring import publish_next_day_forecasts, score_accepted
+from shelfcast.plans.scoring import publish_next_day_forecasts
 from shelfcast.queries import data
 from shelfcast.session import scratch_folder
 from shelfcast.sources.tables import publish
@@ -24,6 +23,11 @@ def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_next_day_forecasts(data.features(spark, data_dir), model, scratch_folder(spark))
 
 
+def forecast_sku_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly store forecast divided among each store's SKUs, by their share of the last four weeks."""
+    return assortment.split_over_skus(forecast_next_day(spark, data_dir), data.sales(spark, data_dir))
+
+
 def recursive_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven days ahead per store, by feeding the deployed model its own forecasts."""
     return forecast_days_ahead(data.serving_model(spark, data_dir), data.features(spark, data_dir))
@@ -44,6 +48,17 @@ def error_by_weekday_promo(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.errors_by_weekday_and_promotion(_deployed_holdout(spark, data_dir, ("dow", "any_promo")))
 
 
+def monthly_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployed model's error and bias in every month of the history, to see whether it is ageing."""
+    forecasts = forecast_past(data.serving_model(spark, data_dir), data.features(spark, data_dir))
+    return evaluation.errors_by_month(forecasts)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the deployed model's holdout error grows without each of the eight features."""
+    return rank_features(data.serving_model(spark, data_dir), with_split(data.features(spark, data_dir)))
+
+
 def compare_model_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every release on the same holdout, to decide which should serve."""
     return compare_releases(data.releases(spark, data_dir), with_split(data.features(spark, data_dir)))
@@ -51,11 +66,8 @@ def compare_model_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def served_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers that callers got, against what their stores then sold, per day."""
-    requests = data.requests(spark, data_dir)
-    answers = score_accepted(data.serving_model(spark, data_dir), validate(distinct_requests(requests)))
-    # The log covers weeks and the sales cover years, so its dates are pushed into the scan of the sales.
-    first, last = requests.agg(F.date_add(F.min("history_end"), 1), F.date_add(F.max("history_end"), 1)).first()
-    return evaluation.served_accuracy(answers, data.store_days(spark, data_dir).where(F.col("date").between(first, last)))
+    answers = answer(data.serving_model(spark, data_dir), data.requests(spark, data_dir))
+    return evaluation.served_accuracy(distinct_requests(answers.where(is_accepted())), data.store_days(spark, data_dir))
 
 
 def naive_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,7 @@ from shelfcast.sources.inputs import read_feature_csv
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    distinct = requests.distinct_requests(data.requests(spark, data_dir))
-    return requests.validate(distinct).where(requests.is_accepted())
+    return requests.validate(data.requests(spark, data_dir)).where(requests.is_accepted())
 
 
 def build_predict_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,19 +36,25 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly which field of which record a caller left out or mistyped."""
-    return requests.field_errors(requests.distinct_requests(data.requests(spark, data_dir)))
+    return requests.field_errors(data.requests(spark, data_dir))
 
 
 def request_history_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily records of accepted requests as a typed table."""
-    return requests.history_records(_accepted(spark, data_dir))
+    return requests.history_records(requests.distinct_requests(_accepted(spark, data_dir)))
 
 
 def request_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether accepted requests really hold consecutive days, oldest first; scoring takes it on trust."""
-    return requests.check_order(_accepted(spark, data_dir))
+    return requests.distinct_requests(requests.check_order(_accepted(spark, data_dir)))
 
 
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each day's scoring inputs lie from what the deployed scalers were fitted on."""
-    return requests.input_drift(_accepted(spark, data_dir), data.serving_model(spark, data_dir).scalers.z_scores())
+    z_scores = data.serving_model(spark, data_dir).scalers.z_scores()
+    return requests.input_drift(requests.distinct_requests(_accepted(spark, data_dir)), z_scores)
+
+
+def request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that callers sent again under a new id, and over what time."""
+    return requests.retries(data.requests(spark, data_dir))

@@ -62,6 +62,9 @@ REQUESTS = struct_of(
 STORE_DAY_KEY = struct_of(store_id=LongType(), date=DateType())
 STORE_DAYS = struct_of(STORE_DAY_KEY, total_units=DoubleType(), any_promo=IntegerType(), n_rows=LongType())
 FEATURES = struct_of(STORE_DAY_KEY, DAY_RECORD)
+EVALUATION = struct_of(
+    n=LongType(), **dict.fromkeys(("mae", "rmse", "mape", "naive_mae", "improvement_pct"), DoubleType())
+)
 
 # The released network: two LSTM layers of 64 units with four gates each, 32 ReLU units, one output.
 LSTM_UNITS = 64

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.schemas import FEATURES, struct_of
-from shelfcast.sources.tables import current_folders
+from shelfcast.sources.tables import as_declared, current_folders
 
 # Stored types that can be read as a declared type without loss.
 _READABLE_AS = {
@@ -42,12 +42,18 @@ def _locations(spark: SparkSession, path: str) -> list[str]:
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The declared columns of a published table or of plain Parquet files.
 
-    The files' own schema is checked first, because Spark would read an absent column as all null, and
-    cleaning would then drop every row without a word.
+    The files' own schema is checked, because Spark would fill an absent column with nulls, and cleaning
+    would then drop every row without a word.
     """
-    locations = _locations(spark, path)
-    check_columns(spark.read.parquet(*locations).schema, schema, path)
-    return spark.read.schema(schema).parquet(*locations)
+    stored = spark.read.parquet(*_locations(spark, path))
+    check_columns(stored.schema, schema, path)
+    return as_declared(stored, schema)
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan whose rows are costly to parse, but only if it is too small to give every core a split."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def _with_file_names(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ what a retention job may remove. A table has one writer at a time.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -32,6 +33,9 @@ _LABEL = r"[A-Za-z0-9_.-]*"
 _WRITE_NAME = re.compile(rf"(\d+)-(replace|patch|append)-?({_LABEL})")
 _FORMAT_OPTIONS = {"csv": {"header": "true"}}
 
+# From the stored rows and the new ones, the rows to store.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class Write(NamedTuple):
     """One write folder of a table."""
@@ -51,12 +55,14 @@ def _finished_writes(spark: SparkSession, path: str) -> list[Write]:
     return _parse_writes([dirname(marker) for marker in files.glob(spark, f"{path}/*/{_FINISHED}")])
 
 
-def _data_folders(spark: SparkSession, writes: list[Write]) -> Iterator[tuple[str, str]]:
-    """Pairs of part name and folder, oldest write first. An undivided write is a part of its own."""
+def _data_folders(spark: SparkSession, path: str, writes: list[Write]) -> Iterator[tuple[Write, str, str]]:
+    """Each folder of rows with its write and its part, oldest first. An undivided write has the part ""."""
+    parts = defaultdict(dict)
+    for folder in files.glob(spark, f"{path}/*/{_PART}=*") if writes else ():
+        parts[dirname(folder)][basename(folder).removeprefix(f"{_PART}=")] = folder
     for write in writes:
-        parts = [] if write.mode == "append" else files.glob(spark, f"{write.folder}/{_PART}=*")
-        for folder in parts or [write.folder]:
-            yield basename(folder).removeprefix(f"{_PART}="), folder
+        for part, folder in parts.get(write.folder, {"": write.folder}).items():
+            yield write, part, folder
 
 
 def current_writes(spark: SparkSession, path: str) -> list[Write]:
@@ -73,15 +79,19 @@ def has_write(spark: SparkSession, path: str, label: str) -> bool:
 
 def current_folders(spark: SparkSession, path: str, parts: Collection[str] | None = None) -> list[str]:
     """The folders of plain files that hold a table's rows now, or those of the given parts."""
-    newest = dict(_data_folders(spark, current_writes(spark, path)))
-    return [folder for part, folder in newest.items() if parts is None or part in parts]
+    current = defaultdict(list)
+    for write, part, folder in _data_folders(spark, path, current_writes(spark, path)):
+        if write.mode != "append":
+            current[part].clear()
+        current[part].append(folder)
+    return [folder for part, folders in current.items() if parts is None or part in parts for folder in folders]
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders whose rows later writes have replaced."""
     current = set(current_folders(spark, path))
-    written = _data_folders(spark, _finished_writes(spark, path))
-    return [folder for _, folder in written if folder not in current]
+    written = _data_folders(spark, path, _finished_writes(spark, path))
+    return [folder for _, _, folder in written if folder not in current]
 
 
 @contextmanager
@@ -95,6 +105,11 @@ def new_write(spark: SparkSession, path: str, mode: str = "replace", label: str
     files.touch(spark, f"{folder}/{_FINISHED}")
 
 
+def as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, in its order and types. Unlike ``DataFrame.to``, it fails if one is missing."""
+    return rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in schema))
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table under ``path`` with a declared schema.
@@ -120,8 +135,11 @@ class Table:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows as of now, unaffected by later writes. A table that was never written is empty."""
-        reader = self.spark.read.format(self.file_format).schema(self.schema).options(**self._options)
-        return reader.load(current_folders(self.spark, self.path, parts))
+        return self._load(current_folders(self.spark, self.path, parts))
+
+    def read_latest(self) -> DataFrame:
+        """The rows of the latest write alone, such as the newest entry of a log."""
+        return self._load([write.folder for write in current_writes(self.spark, self.path)[-1:]])
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -130,9 +148,7 @@ class Table:
         return self.read()
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows`` to an undivided table, unless it has this label already."""
-        if self.part_of is not None:
-            raise ValueError(f"{self.path} is divided into parts; use upsert")
+        """Add ``rows`` to the table, unless it has this label already."""
         if not self.has(label):
             with new_write(self.spark, self.path, "append", label) as folder:
                 self._write(rows, folder)
@@ -147,9 +163,7 @@ class Table:
             for part in parts:
                 files.make_folder(self.spark, f"{folder}/{_PART}={part}")
 
-    def upsert(
-        self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = ""
-    ) -> None:
+    def upsert(self, rows: DataFrame, combine: Combine, label: str = "") -> None:
         """Store ``combine(stored, rows)``, rewriting only the parts that ``rows`` touch.
 
         A label makes it happen at most once, which matters where ``combine`` adds up.
@@ -167,8 +181,11 @@ class Table:
     def _options(self) -> dict[str, str]:
         return _FORMAT_OPTIONS.get(self.file_format, {})
 
+    def _load(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.load(folders, self.file_format, self.schema, **self._options)
+
     def _write(self, rows: DataFrame, folder: str) -> None:
-        rows = rows.select(*(rows[field.name].cast(field.dataType) for field in self.schema))
+        rows = as_declared(rows, self.schema)
         divided = self.part_of is not None
         if divided:
             rows = rows.withColumn(_PART, self.part_of)
@@ -182,7 +199,7 @@ def publish(rows: DataFrame, path: str, label: str = "", **layout) -> DataFrame:
     return Table(rows.sparkSession, path, rows.schema, **layout).replace(rows, label)
 
 
-def replacing_keys(*keys: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
+def replacing_keys(*keys: str) -> Combine:
     """The usual way to combine in an upsert: a new row takes the place of the stored row with its key."""
     return lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new)
 

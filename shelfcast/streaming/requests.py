@@ -2,18 +2,21 @@
 
 A copy of a request may come at any time, so no watermark could bound the state of a streaming
 ``dropDuplicates``, and that operator would also send all copies of one id to one task. Instead each batch
-folds its own copies before the shuffle, and is then checked against the ids already written.
+folds its own copies before the shuffle, and is then checked against a table of the ids already ``seen``. A
+copy carries its original's time of receipt, so a batch reads only its own weeks of that table.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
-from shelfcast.functions.calendar import hour_start, month_name
+from shelfcast.functions.calendar import hour_start, month_name, week_name
 from shelfcast.models.registry import Forecaster
 from shelfcast.operators.requests import distinct_requests, is_accepted, validate
-from shelfcast.plans.scoring import AnswerTables, score_accepted, validate_for_storage
+from shelfcast.plans.scoring import AnswerTables, answers_to_store
 from shelfcast.schemas import struct_of
 from shelfcast.session import cached
 from shelfcast.sources.tables import Table
@@ -22,25 +25,34 @@ from shelfcast.streaming.batches import for_each_batch
 HOURLY_OUTCOMES = struct_of(
     hour_start=TimestampNTZType(), status=StringType(), n_requests=LongType(), share=DoubleType()
 )
+_SEEN = struct_of(request_id=LongType(), received_at=TimestampNTZType())
+
+
+def _once_per_request(stream: DataFrame, output: str, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
+    """As ``for_each_batch``, but ``handle`` gets one row for each request that no earlier batch held."""
+    seen = Table(stream.sparkSession, f"{output}/seen", _SEEN, week_name("received_at"), cluster_by=("request_id",))
 
+    def handle_new(batch: DataFrame, label: str) -> None:
+        with cached(distinct_requests(batch)) as distinct:
+            request_id = F.col("request_id")
+            weeks, low, high = distinct.agg(F.collect_set(seen.part_of), F.min(request_id), F.max(request_id)).first()
+            new = distinct.join(seen.read(weeks).where(request_id.between(low, high)), "request_id", "left_anti")
+            handle(new, label)
+            # The ids go last: a batch repeated after a stop between the writes must find the same requests new.
+            seen.append(new, label)
 
-def _not_yet_in(seen: DataFrame, batch: DataFrame) -> DataFrame:
-    """The batch's distinct new requests. Ids rise with time, so their range skips most of ``seen``'s files."""
-    low, high = batch.agg(F.min("request_id"), F.max("request_id")).first()
-    candidates = seen.select("request_id").where(F.col("request_id").between(low, high))
-    return distinct_requests(batch).join(candidates, "request_id", "left_anti")
+    return for_each_batch(stream, output, handle_new)
 
 
 def answer_stream(requests: DataFrame, model: Forecaster, output: str) -> DataStreamWriter:
     """Validate and score requests as they arrive, appending to the ``AnswerTables`` under ``output``."""
-    answers = AnswerTables(requests.sparkSession, output)
+    tables = AnswerTables(requests.sparkSession, output)
 
-    def answer(batch: DataFrame, label: str) -> None:
-        with cached(validate_for_storage(_not_yet_in(answers.read(), batch))) as validated:
-            answers.responses.append(score_accepted(model, validated), label)
-            answers.rejects.append(validated.where(~is_accepted()), label)
+    def store(answers: DataFrame, label: str) -> None:
+        tables.responses.append(answers.where(is_accepted()), label)
+        tables.rejects.append(answers.where(~is_accepted()), label)
 
-    return for_each_batch(requests, output, answer)
+    return _once_per_request(answers_to_store(model, requests), output, store)
 
 
 def hourly_outcomes(spark: SparkSession, output: str) -> Table:
@@ -48,10 +60,10 @@ def hourly_outcomes(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/hourly_outcomes", HOURLY_OUTCOMES, part_of=month_name("hour_start"))
 
 
-def _add_outcomes(stored: DataFrame, outcomes: DataFrame) -> DataFrame:
+def _add_outcomes(stored: DataFrame, counts: DataFrame) -> DataFrame:
     return (
         stored.drop("share")
-        .unionByName(outcomes.select("hour_start", "status", F.lit(1).alias("n_requests")))
+        .unionByName(counts)
         .groupBy("hour_start", "status")
         .agg(F.sum("n_requests").alias("n_requests"))
         .withColumn("share", F.col("n_requests") / F.sum("n_requests").over(Window.partitionBy("hour_start")))
@@ -59,16 +71,11 @@ def _add_outcomes(stored: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def count_outcomes(requests: DataFrame, output: str) -> DataStreamWriter:
-    """Add each batch's new requests to ``hourly_outcomes``, and their ids to ``counted``."""
+    """Add each batch's new requests to ``hourly_outcomes``."""
     hourly = hourly_outcomes(requests.sparkSession, output)
-    counted = Table(requests.sparkSession, f"{output}/counted", struct_of(request_id=LongType()))
+    hour = hour_start(F.col("received_at")).alias("hour_start")
 
-    def count(batch: DataFrame, label: str) -> None:
-        validated = validate(_not_yet_in(counted.read(), batch))
-        hour = hour_start(F.col("received_at")).alias("hour_start")
-        # The ids go last: a batch repeated after a stop between the writes must find the same requests new.
-        with cached(validated.select("request_id", hour, "status")) as outcomes:
-            hourly.upsert(outcomes, _add_outcomes, label)
-            counted.append(outcomes, label)
+    def count(outcomes: DataFrame, label: str) -> None:
+        hourly.upsert(outcomes.groupBy(hour, "status").agg(F.count("*").alias("n_requests")), _add_outcomes, label)
 
-    return for_each_batch(requests, output, count)
+    return _once_per_request(validate(requests).select(*_SEEN.names, "status"), output, count)

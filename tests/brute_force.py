@@ -107,7 +107,8 @@ def days_ahead(release: dict, rows: list[dict], days: int = 7) -> list[dict]:
     for _ in range(days):
         totals, date = [row["total_units"] for row in rows], rows[-1]["date"] + dt.timedelta(days=1)
         units = max(score(release, [matrix(rows[-14:])])[0], 0.0)
-        values = [units, 0, weekday(date), date.month, totals[-1], totals[-7], np.mean(totals[-7:]), np.mean(totals[-28:])]
+        means = np.mean(totals[-7:]), np.mean(totals[-28:])
+        values = [units, 0, weekday(date), date.month, totals[-1], totals[-7], *means]
         rows.append({"date": date, **dict(zip(FIELDS, values))})
     return rows[-days:]
 

@@ -72,6 +72,9 @@ def awkward_sales() -> list[dict]:
         *(row for length in (1, 7, 8, 20, 21, 22) for row in series(100 + length, range(90, 90 + length))),
         *(sale(n, 20, 5.0) for n in range(320, end)),  # constant
         *(sale(n, 21, 0.0, sku=777, promo=n % 2) for n in range(320, end)),  # sells nothing
+        *(sale(n, 28, [0.0, 1.0, 0.0, 40.0][n % 4]) for n in range(6)),  # lumpy
+        *(sale(n, 28, [0.0, 2.0][n % 2], sku=101) for n in range(6)),  # intermittent
+        *(sale(n, 28, [1.0, 30.0][n % 2], sku=102) for n in range(6)),  # erratic
         *(sale(n, 22, -1.0) for n in range(10)),  # only bad rows
         *(sale(n, 23, 3.0, promo=None) for n in range(400, end)),  # never a promotion flag
         *(sale(n, 24, 1.0 + n % 5, promo=0 if n < 180 or n > 424 else None) for n in range(100, end)),
@@ -147,7 +150,8 @@ MALFORMED_LINES = [
 
 def file_lines(file_id: int, texts: Iterable[str], line_numbers: Iterable[int] | None = None) -> list[dict]:
     numbered = zip(line_numbers or range(1, 2**31), texts)
-    return [{"file_id": file_id, "line_no": no, "line_text": text, "received_at": moment(file_id)} for no, text in numbered]
+    file = {"file_id": file_id, "received_at": moment(file_id)}
+    return [file | {"line_no": number, "line_text": text} for number, text in numbered]
 
 
 def csv_texts(sales: Iterable[dict]) -> list[str]:
@@ -231,18 +235,24 @@ def awkward_bodies() -> list[str | None]:
 
 
 def request(request_id: int, body: str | None, store=1, history_end=None, received=None) -> dict:
-    received = received or moment(400, request_id / 5)
-    return {"request_id": request_id, "store_id": store, "history_end": history_end, "body": body, "received_at": received}
+    return {
+        "request_id": request_id,
+        "store_id": store,
+        "history_end": history_end,
+        "body": body,
+        "received_at": received or moment(400, request_id / 5),
+    }
 
 
 def awkward_requests() -> list[dict]:
     # The log runs through the night on which New York's clocks skip an hour.
-    start = dt.datetime(2024, 3, 9, 20)
+    start, step = dt.datetime(2024, 3, 9, 20), dt.timedelta(minutes=10)
     rows = [
-        request(n, body, [0, 1, None, 999][n % 4], None if n % 7 == 6 else day(78 + n % 5), start + n * dt.timedelta(minutes=10))
+        request(n, body, [0, 1, None, 999][n % 4], None if n % 7 == 6 else day(78 + n % 5), start + n * step)
         for n, body in enumerate(awkward_bodies())
     ]
-    return rows + rows[::9] + [rows[0]] * 70
+    retries = [row | {"request_id": -1 - n, "received_at": row["received_at"] + step} for n, row in enumerate(rows[:8])]
+    return rows + retries + rows[::9] + [rows[0]] * 70
 
 
 def release(model_id: int) -> dict:

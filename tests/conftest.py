@@ -8,12 +8,17 @@ from pyspark.sql import SparkSession
 from tests import builders
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", default="sf0.001", help="the folder under TEST_DATA_DIR to run the queries on")
+
+
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, because no result may depend on the session's zone.
+    # A failed task is tried again, as on a cluster. The zone has daylight saving, which no result may depend on.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .appName("shelfcast-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -27,9 +32,9 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    """The smallest of the provided data folders."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_dir(pytestconfig) -> str:
+    """One of the provided data folders, by default the smallest."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("--sample"))
 
 
 @pytest.fixture(scope="session")

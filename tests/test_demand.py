@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -24,14 +25,16 @@ def test_seasonal_curves(spark, data_dir):
         design = np.column_stack([np.ones(len(days)), years, np.sin(angles), np.cos(angles), weekends])
         solution = np.linalg.pinv(design) @ totals
         estimates = [*solution, np.sqrt(np.mean((totals - design @ solution) ** 2))]
-        unique = np.linalg.matrix_rank(design) == 5
-        expected.append({"store_id": store, "n_days": len(days), **dict(zip(names, estimates if unique else [None] * 6))})
+        if np.linalg.matrix_rank(design) < 5:
+            estimates = [None] * len(names)
+        expected.append({"store_id": store, "n_days": len(days), **dict(zip(names, estimates))})
     assert_same_rows(demand.fit_seasonal_curve(spark, data_dir), expected, tolerance=1e-8)
 
 
 def test_store_and_sku_factors(spark, data_dir):
-    rows = [row for row in rows_of(run_sql("clean_sales", data_dir)) if row["sku_id"] is not None and row["promo_flag"] == 0]
-    groups = {"store": brute.grouped(rows, lambda row: row["store_id"]), "sku": brute.grouped(rows, lambda row: row["sku_id"])}
+    clean = rows_of(run_sql("clean_sales", data_dir))
+    rows = [row for row in clean if row["sku_id"] is not None and row["promo_flag"] == 0]
+    groups = {kind: brute.grouped(rows, itemgetter(f"{kind}_id")) for kind in ("store", "sku")}
     factors = {("sku", sku): 1.0 for sku in groups["sku"]}
     for kind, other in [("store", "sku"), ("sku", "store")] * 10:
         for entity, own in groups[kind].items():
@@ -44,6 +47,16 @@ def test_store_and_sku_factors(spark, data_dir):
     assert_same_rows(demand.fit_store_sku_factors(spark, data_dir), expected)
 
 
+def test_each_kind_of_demand_is_recognised(spark, awkward_dir):
+    patterns = demand.sku_demand_patterns(spark, awkward_dir).where("store_id IN (20, 21, 28)")
+    assert sorted(patterns.select("store_id", "sku_id", "pattern").collect()) == [
+        (20, 100, "smooth"),
+        (28, 100, "lumpy"),
+        (28, 101, "intermittent"),
+        (28, 102, "erratic"),
+    ]
+
+
 def assert_quantiles(row: dict, values: list[float], *percents: int) -> None:
     ordered, slack = np.sort(values), 0.005 * len(values) + 1
     assert row["n"] == len(values)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+
 from shelfcast.models.lstm import LstmForecaster
 from shelfcast.operators.daily import store_day_totals
 from shelfcast.operators.features import feature_rows
@@ -11,7 +13,7 @@ from shelfcast.sources.inputs import read_payloads
 from shelfcast.sources.tables import current_folders
 from tests import brute_force as brute
 from tests import builders
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 REPORT = ("n", "mae", "rmse", "mape", "naive_mae", "improvement_pct")
 
@@ -59,6 +61,23 @@ def test_nightly_forecasts_accumulate_without_duplicates(spark, tmp_path):
     assert short_stores.collect() == [(2, 5, builders.day(11))]
 
 
+def test_sku_forecasts_share_out_the_store_forecast(spark, data_dir):
+    stores = {row["store_id"]: row for row in next_day_forecasts(data_dir)}
+    last = max(row["last_date"] for row in stores.values())
+    clean = rows_of(run_sql("clean_sales", data_dir))
+    recent = [row for row in clean if row["sku_id"] is not None and 0 <= (last - row["date"]).days < 28]
+    expected = []
+    for store, rows in brute.by_store(recent).items():
+        if store not in stores or not (store_units := sum(row["units_sold"] for row in rows)):
+            continue
+        for sku, own in brute.grouped(rows, lambda row: row["sku_id"]).items():
+            share = sum(row["units_sold"] for row in own) / store_units
+            key = {"store_id": store, "sku_id": sku, "forecast_date": stores[store]["forecast_date"]}
+            units = share * max(stores[store]["predicted_units_next_day"], 0.0)
+            expected.append(key | {"share": share, "predicted_units": units})
+    assert_same_rows(forecasts.forecast_sku_next_day(spark, data_dir), expected)
+
+
 def test_week_ahead(spark, data_dir):
     release = brute.deployed(data_dir)
     expected = [
@@ -84,14 +103,37 @@ def test_errors_by_store(spark, data_dir):
 
 def test_errors_by_weekday_and_promotion(spark, data_dir):
     rows = brute.holdout_forecasts(data_dir, brute.deployed(data_dir), "dow", "any_promo")
-    with_subtotals = [row | dict.fromkeys(blank) for row in rows for blank in ([], ["dow"], ["any_promo"], ["dow", "any_promo"])]
+    totalled_over = ([], ["dow"], ["any_promo"], ["dow", "any_promo"])
+    with_subtotals = [row | dict.fromkeys(blank) for row in rows for blank in totalled_over]
+    names = ("n", "mean_actual", "mean_prediction", "mae", "naive_mae")
     expected = [
-        {"dow": dow, "any_promo": promo, **brute.measures(group, "n", "mean_actual", "mean_prediction", "mae", "naive_mae")}
+        {"dow": dow, "any_promo": promo, **brute.measures(group, *names)}
         for (dow, promo), group in brute.grouped(with_subtotals, lambda row: (row["dow"], row["any_promo"])).items()
     ]
     assert_same_rows(forecasts.error_by_weekday_promo(spark, data_dir), expected)
 
 
+def test_errors_by_month(spark, data_dir):
+    targets = brute.sequences(data_dir)
+    rows = brute.forecast_rows(targets, brute.score(brute.deployed(data_dir), [row["history"] for row in targets]))
+    expected = []
+    for month, group in brute.grouped(rows, lambda row: row["date"].replace(day=1)).items():
+        bias = sum(row["prediction"] - row["actual"] for row in group) / len(group)
+        expected.append({"month_start": month, **brute.measures(group, *REPORT), "bias": bias})
+    assert_same_rows(forecasts.monthly_model_error(spark, data_dir), expected)
+
+
+def test_feature_importance(spark, data_dir):
+    release, targets = brute.deployed(data_dir), brute.sequences_in(data_dir, "test")
+    whole, expected = brute.measures(brute.holdout_forecasts(data_dir, release), "mae"), []
+    for index, name in enumerate(brute.FIELDS):
+        histories = np.array([target["history"] for target in targets])
+        histories[:, :, index] = release["x_mean"][index]
+        blind = brute.measures(brute.forecast_rows(targets, brute.score(release, histories)), "n", "mae")
+        expected.append({"feature": name, **blind, "mae_increase": blind["mae"] - whole["mae"]})
+    assert_same_rows(forecasts.feature_importance(spark, data_dir), expected)
+
+
 def release_comparison(data_dir: str) -> list[dict]:
     entries = [
         {"model_id": release["model_id"], **brute.measures(brute.holdout_forecasts(data_dir, release), *REPORT)}

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from shelfcast.models.scalers import Scalers
 from shelfcast.operators.cleaning import invalid_sales, valid_sales
 from shelfcast.operators.daily import store_day_totals
-from shelfcast.operators.features import feature_rows, features_affected_by
+from shelfcast.operators.features import calendar_features, feature_rows, features_affected_by, features_as_known
+from shelfcast.operators.repairs import repaired_totals
 from shelfcast.operators.revisions import feature_changes, reconcile
 from shelfcast.plans.cleaning import publish_clean_sales, sales_table, upsert_latest_sales
 from shelfcast.plans.features import publish_features, publish_monthly_features, run_csv_feature_job, run_feature_job
@@ -98,7 +99,7 @@ def test_one_month_of_clean_sales_can_be_read_alone(spark, tmp_path):
 
 
 def test_scalers_use_the_population_deviation_and_load_back_unchanged(spark, tmp_path):
-    rows = [record | {"total_units": units, "lag_1": 0.1} for record, units in zip(builders.records(3), (1.0, 2.0, 4.0))]
+    rows = [record | {"total_units": 2.0**n, "lag_1": 0.1} for n, record in enumerate(builders.records(3))]
     scalers = Scalers.fit(frame(spark, rows, FEATURES))
     assert scalers.y_scale == scalers.x_scale[0] == pytest.approx(1.247219129)
     assert scalers.x_scale[3:5] == (1.0, 1.0)
@@ -122,8 +123,36 @@ def test_a_late_sale_reaches_its_day_and_the_28_rows_after_it(spark):
     assert sorted(affected.select("store_id", "date").collect()) == [(1, builders.day(n)) for n in range(100, 129)]
 
 
+def test_context_is_found_for_more_reopened_stores_than_are_listed(spark):
+    stores = range(520)
+    old = [sale(n, store, units=n + 1.0) for store in stores for n in range(7)]
+    load = [sale(300, store) for store in stores]
+    affected = features_affected_by(store_day_totals(frame(spark, old + load)), store_day_totals(frame(spark, load)))
+    assert sorted(affected.select("store_id", "lag_7", "roll_mean_28").collect()) == [(n, 1, 4) for n in stores]
+
+
+def test_features_as_known_differ_from_the_final_ones_only_until_a_late_sale_arrives(spark):
+    sales = frame(spark, [*series(1, range(60)), sale(20, units=900.0, received=builders.moment(25))])
+    known, final = features_as_known(sales).collect(), calendar_features(store_day_totals(sales)).collect()
+    assert sorted(row.date for row in set(final) - set(known)) == [builders.day(n) for n in range(20, 24)]
+
+
+def test_repair_estimates_a_lost_day_but_not_one_that_was_sent_again(spark):
+    wednesday, thursday, friday = 0, 1, 2
+    units = [(wednesday, 19.0), (thursday, 19.0), (thursday, -1.0), (friday, NAN)]
+    sales = [sale(number, units=value) for number, value in units]
+    repaired = repaired_totals(frame(spark, sales)).orderBy("date").select("repaired_skus", "total_units")
+    assert repaired.collect() == [(0, 19.0), (0, 19.0), (1, 25.0)]
+
+
 SPARSE_SALES = st.lists(
-    st.builds(sale, st.integers(0, 300), st.integers(1, 2), st.sampled_from([0.0, 2.5, -1.0]), promo=st.sampled_from([0, 1, None])),
+    st.builds(
+        sale,
+        day_number=st.integers(0, 300),
+        store=st.integers(1, 2),
+        units=st.sampled_from([0.0, 2.5, -1.0]),
+        promo=st.sampled_from([0, 1, None]),
+    ),
     max_size=4,
 )
 

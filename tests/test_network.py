@@ -1,14 +1,17 @@
-"""The network's arithmetic and its optimiser."""
+"""The network's arithmetic, its optimiser, and how sequences reach the tasks that train it."""
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models import network
 from shelfcast.models.lstm import LstmForecaster
-from shelfcast.models.lstm_training import TrainingState
-from shelfcast.models.tasks import sum_over_partitions
-from shelfcast.schemas import WEIGHT_SHAPES
+from shelfcast.models.lstm_training import TrainingSettings, TrainingState, deal_shards
+from shelfcast.models.scalers import Scalers
+from shelfcast.models.tasks import mini_batches, sum_over_partitions
+from shelfcast.models.training_set import TrainingSet
+from shelfcast.schemas import FEATURES, WEIGHT_SHAPES
 from tests import brute_force as brute
 from tests import builders
 
@@ -29,11 +32,41 @@ def test_gradient_matches_finite_differences(name, dropout):
     network.by_name(step)[name][...] = rng.normal(0, 1e-6, WEIGHT_SHAPES[name])
 
     def at(point):
-        return network.loss_and_gradient(point, inputs, targets, dropout, np.random.default_rng(1))
+        return network.Network().loss_and_gradient(point, inputs, targets, dropout, np.random.default_rng(1))
 
     assert (at(weights + step)[0] - at(weights - step)[0]) / 2 == pytest.approx(at(weights)[1] @ step, rel=1e-5)
 
 
+def test_reused_buffers_carry_nothing_from_one_batch_to_the_next():
+    rng = np.random.default_rng(0)
+    weights, used = network.initial_weights(rng), network.Network()
+    for size in (5, 5, 3):
+        batch = rng.normal(size=(size, 112)), rng.normal(size=size)
+        gradients = [each.loss_and_gradient(weights, *batch, 0.0, rng)[1] for each in (used, network.Network())]
+        assert np.array_equal(*gradients)
+
+
+def test_shards_hold_every_sequence_once_and_about_equally_many(spark):
+    rows = [
+        {"store_id": length, "date": builders.day(2 * number), **record}
+        for length in (1, 14, 15, 41, 42, 43, 700)
+        for number, record in enumerate(builders.records(length, seed=length))
+    ]
+    series = [brute.matrix(own) for own in brute.by_store(rows).values()]
+    expected = [[*values[n - 14 : n].ravel(), values[n, 0]] for values in series for n in range(14, len(values))]
+
+    unscaled = Scalers((0.0,) * 8, (1.0,) * 8, 0.0, 1.0)
+    training = TrainingSet.of(builders.frame(spark, rows, FEATURES), unscaled)
+    shards = deal_shards(training, TrainingSettings(batch_size=32, max_steps_per_epoch=5))
+    numbered, found = shards.withColumn("shard", F.spark_partition_id()).toArrow(), []
+    for shard in range(5):
+        stretches = numbered.filter(pc.field("shard") == shard).to_batches()
+        samples = np.vstack([np.column_stack(batch) for batch in mini_batches(stretches, unscaled, 32)])
+        assert 0.1 < len(samples) / training.size < 0.3
+        found += samples.tolist()
+    assert sorted(found) == sorted(expected)
+
+
 def test_adam_moves_by_the_learning_rate_under_a_steady_gradient():
     state = TrainingState.starting_from(np.zeros(3, np.float32))
     for _ in range(5):

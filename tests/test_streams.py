@@ -128,18 +128,19 @@ def test_late_sale_revises_only_its_stores_forecast(spark, tmp_path):
     assert after[1].predicted_units_next_day == pytest.approx(brute.score(release, [brute.matrix(rows[-14:])])[0])
 
 
-def test_each_request_is_answered_once_however_late_its_copy(spark, tmp_path):
+@pytest.mark.parametrize("table", ["/rejects/", "/seen/"])
+def test_each_request_is_answered_once_however_late_its_copy(spark, tmp_path, table):
     landing = Landing(spark, tmp_path, REQUESTS)
     writer = requests.answer_stream(landing.stream, LstmForecaster.from_release(builders.release(1)), landing.output)
     landing.add(request(1, GOOD_BODY), request(1, GOOD_BODY), request(9, None))
     run_streams(spark, [writer])
     landing.add(request(1, GOOD_BODY), request(9, None), request(5, GOOD_BODY), request(6, "{}"))
-    stop_then_resume(spark, writer, "/rejects/")
+    stop_then_resume(spark, writer, table)
     answers = AnswerTables(spark, landing.output).read().select("request_id", "status")
     assert sorted(answers.collect()) == [(1, "ok"), (5, "ok"), (6, "malformed"), (9, "malformed")]
 
 
-@pytest.mark.parametrize("table", ["/hourly_outcomes/", "/counted/"])
+@pytest.mark.parametrize("table", ["/hourly_outcomes/", "/seen/"])
 def test_each_request_is_counted_once_however_late_its_copy(spark, tmp_path, table):
     landing = Landing(spark, tmp_path, REQUESTS)
     writer = requests.count_outcomes(landing.stream, landing.output)
@@ -175,9 +176,11 @@ def test_online_release_survives_a_stop_and_is_the_model_that_won(spark, empty_d
 
     (trial,), (release,) = rows_of(trainer.trials()), rows_of(trainer.releases.read())
     assert (trial["trained_through"], trial["released_model_id"], release["model_id"]) == (day(75), 12, 12)
-    recent = [row for row in brute.sequences(builders.write_data_folder(tmp_path / "all", sales=history)) if row["date"] > day(75)]
+    sequences = brute.sequences(builders.write_data_folder(tmp_path / "all", sales=history))
+    recent = [row for row in sequences if row["date"] > day(75)]
     forecasts = brute.forecast_rows(recent, brute.score(release, [row["history"] for row in recent]))
-    assert brute.measures(forecasts, "n", "mae") == pytest.approx({"n": trial["n_recent"], "mae": trial["candidate_mae"]})
+    reported = {"n": trial["n_recent"], "mae": trial["candidate_mae"]}
+    assert brute.measures(forecasts, "n", "mae") == pytest.approx(reported)
 
 
 def test_candidate_that_does_worse_is_not_released(spark, empty_dir, tmp_path):

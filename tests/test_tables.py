@@ -80,6 +80,13 @@ def test_labelled_upsert_happens_once_until_the_table_is_replaced(spark, monthly
     assert add_load() == 1
 
 
+def test_appends_add_to_their_parts_until_a_part_is_replaced(spark, monthly):
+    monthly.append(builders.frame(spark, [JANUARY, FEBRUARY]), "load-1")
+    assert_same_rows(monthly.read(["2024-01"]), [JANUARY, JANUARY])
+    monthly.replace_parts(builders.frame(spark, [JANUARY]), ["2024-01"])
+    assert_same_rows(monthly.read(), [DECEMBER, JANUARY, FEBRUARY])
+
+
 def test_replaced_part_without_rows_is_emptied(spark, monthly):
     monthly.replace_parts(builders.frame(spark, [FEBRUARY]), ["2024-01"])
     assert_same_rows(monthly.read(), [DECEMBER])
