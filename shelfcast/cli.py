@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from shelfcast.models.lstm import deployed_model
 from shelfcast.models.lstm_training import TrainingSettings
@@ -48,6 +49,9 @@ _OPTIONS = {
     "--run-id": {"required": True, "help": "name of this run; give it again to resume"},
     "--one-per-file": {"action": "store_true", "help": "each file is one payload, rather than each line"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, as in '5 minutes'; otherwise catch up and stop"},
+    "--max-files": {"type": int, "metavar": "N", "help": "take at most this many files per batch"},
+    "--grace-days": {"type": int, "default": 1, "help": "days after its end for which a day stays open"},
+    "--landing-delay": {"default": "0 seconds", "help": "how long a file may land after files received later"},
     "--save-to": {"metavar": "PATH", "help": "also write the whole result here"},
     "--superseded": {"action": "store_true", "help": "list the folders that are no longer read instead"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see the command 'queries'"},
@@ -82,6 +86,12 @@ def _build_features(spark: SparkSession, args: Namespace) -> DataFrame:
     return features.run_feature_job(_sales(spark, args), args.output, args.format).summary
 
 
+@_command("monthly-features", "--sales", "--output")
+def _build_monthly_features(spark: SparkSession, args: Namespace) -> None:
+    """Write the feature table divided by month, the layout that backfill works on."""
+    features.publish_monthly_features(_sales(spark, args), args.output)
+
+
 @_command("csv-features", "--input", "--output")
 def _build_csv_features(spark: SparkSession, args: Namespace) -> DataFrame:
     """Turn a folder of sales CSV files into feature CSV files, quarantining unusable lines."""
@@ -186,49 +196,55 @@ def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     return retraining.run_all_stages(_sales(spark, args), args.output, args.run_id, args.kind)
 
 
-@_command("stream-ingest", "--input", "--output", "--every")
+_STREAM_OPTIONS = ("--input", "--output", "--every", "--max-files")
+
+
+def _arriving(spark: SparkSession, args: Namespace, schema: StructType) -> DataFrame:
+    return inputs.stream_parquet(spark, args.input, schema, args.max_files)
+
+
+@_command("stream-ingest", *_STREAM_OPTIONS)
 def _stream_ingest(spark: SparkSession, args: Namespace) -> list[DataStreamWriter]:
     """Take in sales CSV files as they land."""
-    return [sales_streams.ingest_csv(inputs.stream_lines(spark, args.input), args.output)]
+    return [sales_streams.ingest_csv(inputs.stream_lines(spark, args.input, args.max_files), args.output)]
 
 
-@_command("stream-close-days", "--input", "--output", "--every")
+@_command("stream-close-days", *_STREAM_OPTIONS, "--grace-days", "--landing-delay")
 def _stream_close_days(spark: SparkSession, args: Namespace) -> list[DataStreamWriter]:
-    """Emit each store's daily total once, after a day of grace."""
-    return sales_streams.close_days(inputs.stream_parquet(spark, args.input, RAW_SALES), args.output)
+    """Emit each store's daily total once, after its days of grace."""
+    return sales_streams.close_days(_arriving(spark, args, RAW_SALES), args.output, args.grace_days, args.landing_delay)
 
 
-@_command("stream-features", "--input", "--output", "--every")
+@_command("stream-features", *_STREAM_OPTIONS)
 def _stream_features(spark: SparkSession, args: Namespace) -> list[DataStreamWriter]:
     """Keep the store-day and feature tables current as sales land."""
-    return [sales_streams.refresh_features(inputs.stream_parquet(spark, args.input, RAW_SALES), args.output)]
+    return [sales_streams.refresh_features(_arriving(spark, args, RAW_SALES), args.output)]
 
 
-@_command("stream-forecast", "--input", "--model", "--output", "--every")
+@_command("stream-forecast", "--model", *_STREAM_OPTIONS)
 def _stream_forecast(spark: SparkSession, args: Namespace) -> list[DataStreamWriter]:
     """Keep a live next-day forecast per store as sales land."""
-    sales = inputs.stream_parquet(spark, args.input, RAW_SALES)
-    return [sales_streams.refresh_forecasts(sales, load_forecaster(spark, args.model), args.output)]
+    model = load_forecaster(spark, args.model)
+    return [sales_streams.refresh_forecasts(_arriving(spark, args, RAW_SALES), model, args.output)]
 
 
-@_command("stream-retrain", "--input", "--model", "--output", "--every")
+@_command("stream-retrain", "--model", *_STREAM_OPTIONS)
 def _stream_retrain(spark: SparkSession, args: Namespace) -> list[DataStreamWriter]:
     """Keep training the deployed network as sales land, releasing it when it does better."""
-    trainer = OnlineTrainer(read_releases(spark, args.model), args.output)
-    return [trainer.writer(inputs.stream_parquet(spark, args.input, RAW_SALES))]
+    return [OnlineTrainer(read_releases(spark, args.model), args.output).writer(_arriving(spark, args, RAW_SALES))]
 
 
-@_command("stream-score", "--input", "--model", "--output", "--every")
+@_command("stream-score", "--model", *_STREAM_OPTIONS)
 def _stream_score(spark: SparkSession, args: Namespace) -> list[DataStreamWriter]:
     """Answer requests as they land, each once."""
-    requests = inputs.stream_parquet(spark, args.input, REQUESTS)
-    return [request_streams.answer_stream(requests, load_forecaster(spark, args.model), args.output)]
+    model = load_forecaster(spark, args.model)
+    return [request_streams.answer_stream(_arriving(spark, args, REQUESTS), model, args.output)]
 
 
-@_command("stream-outcomes", "--input", "--output", "--every")
+@_command("stream-outcomes", *_STREAM_OPTIONS)
 def _stream_outcomes(spark: SparkSession, args: Namespace) -> list[DataStreamWriter]:
     """Count accepted and rejected requests per hour as they land."""
-    return [request_streams.count_outcomes(inputs.stream_parquet(spark, args.input, REQUESTS), args.output)]
+    return [request_streams.count_outcomes(_arriving(spark, args, REQUESTS), args.output)]
 
 
 @_command("query", "name", "--data", "--save-to")

@@ -27,10 +27,14 @@ def answer(model: Forecaster, requests: DataFrame) -> DataFrame:
     return predicted.withColumn("predicted_units_next_day", units).drop("inputs", "prediction")
 
 
+def _samples(features: DataFrame) -> DataFrame:
+    samples = with_histories(features).select("store_id", "date", *FEATURE_NAMES, "inputs")
+    return spread(samples, "store_id", "date")
+
+
 def holdout_samples(split: DataFrame) -> DataFrame:
-    """The test targets with their ``inputs``. Stores are dealt out to the cores before their histories are built."""
-    samples = with_histories(spread(holdout_with_context(split), "store_id"))
-    return samples.select("store_id", "date", *FEATURE_NAMES, "inputs")
+    """The test targets with their ``inputs``, spread over all cores. No history of the training period is built."""
+    return _samples(holdout_with_context(split))
 
 
 def forecast_holdout(model: Forecaster, split: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -40,7 +44,7 @@ def forecast_holdout(model: Forecaster, split: DataFrame, keep: tuple[str, ...]
 
 def forecast_past(model: Forecaster, features: DataFrame) -> DataFrame:
     """As ``forecast_holdout``, but for every feature row that has 14 predecessors."""
-    return as_forecasts(model.predict(with_histories(spread(features, "store_id"))))
+    return as_forecasts(model.predict(_samples(features)))
 
 
 def forecast_tomorrow(model: Forecaster, latest: DataFrame) -> DataFrame:

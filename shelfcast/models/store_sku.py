@@ -1,35 +1,40 @@
-"""One model for all store-SKU series, a Spark ML linear regression on a row's own lags and means.
+"""One model for all store-SKU series: per weekday, a linear blend of a row's own lags and means.
 
 Every term is proportional to the series' demand and there is no intercept, so the same weights suit a slow
-article and a best seller, and a series that is new in the holdout needs no fit of its own.
+article and a best seller, and a series that is new in the holdout needs no fit of its own. The model is a table
+of at most seven rows, and both fitting and predicting stay in generated code.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
+from shelfcast.schemas import struct_of
+from shelfcast.sources.tables import frame_of
 
-def _with_terms(rows: DataFrame) -> DataFrame:
-    """Recent demand, and the four-week level once per weekday, so that each weekday has its own factor."""
-    by_weekday = (F.when(F.col("dow") == dow, F.col("roll_mean_28")).otherwise(0.0) for dow in range(1, 8))
-    return rows.withColumn("terms", array_to_vector(F.array("lag_1", "lag_7", "roll_mean_7", *by_weekday)))
+TERMS = ("lag_1", "lag_7", "roll_mean_7", "roll_mean_28")
+WEEKDAY_WEIGHTS = struct_of(dow=IntegerType(), weights=ArrayType(DoubleType()))
 
+# Where the data says little, the weights stay near these: the four-week mean alone.
+_PRIOR_WEIGHTS = np.array([0.0, 0.0, 0.0, 1.0])
 
-def fit_store_sku_model(train: DataFrame) -> LinearRegressionModel:
-    """Solve the normal equations in one pass. Weights of 1 / level keep best sellers from ruling the fit."""
-    regression = LinearRegression(
-        featuresCol="terms",
-        labelCol="total_units",
-        weightCol="weight",
-        fitIntercept=False,
-        solver="normal",
-        regParam=1e-6,
-    )
-    return regression.fit(_with_terms(train).withColumn("weight", 1 / (1 + F.col("roll_mean_28"))))
 
+def fit_store_sku_model(train: DataFrame) -> DataFrame:
+    """Solve each weekday's normal equations, summed in one pass. Dividing by the level tames best sellers."""
+    level = 1 + F.col("roll_mean_28")
+    sums = (F.sum(F.col(a) * F.col(b) / level) for a in TERMS for b in (*TERMS, "total_units"))
+    weekdays = []
+    for dow, values in train.groupBy("dow").agg(F.array(*sums)).collect():
+        products = np.reshape(values, (len(TERMS), -1))
+        weights = np.linalg.lstsq(products[:, :-1] + np.eye(len(TERMS)), products[:, -1] + _PRIOR_WEIGHTS)[0]
+        weekdays.append({"dow": dow, "weights": weights})
+    return frame_of(train.sparkSession, WEEKDAY_WEIGHTS, *weekdays)
 
-def predict_store_sku(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
+
+def predict_store_sku(model: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``prediction``, never below 0, to store-SKU feature rows."""
-    prediction = F.greatest("prediction", F.lit(0.0)).alias("prediction")
-    return model.transform(_with_terms(rows)).select(*rows.columns, prediction)
+    weights = F.coalesce("weights", F.lit(_PRIOR_WEIGHTS))
+    blend = sum(weights[index] * F.col(term) for index, term in enumerate(TERMS))
+    prediction = F.greatest(blend, F.lit(0.0)).alias("prediction")
+    return rows.join(F.broadcast(model), "dow", "left").select(*rows.columns, prediction)

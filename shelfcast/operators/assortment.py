@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import valid_sku_sales
 from shelfcast.operators.daily import store_sku_day_totals
-from shelfcast.operators.joins import salted_join
+from shelfcast.operators.joins import join_lookup
 from shelfcast.session import checkpointed
 
 # The bounds between kinds of demand (Syntetos, Boylan and Croston 2005).
@@ -80,7 +80,7 @@ def split_over_skus(forecasts: DataFrame, sales: DataFrame, recent_days: int = 2
     stores = pairs.groupBy("store_id").agg(F.sum("units").alias("store_units")).where(F.col("store_units") > 0)
     share = F.col("units") / F.col("store_units")
     predicted_units = (share * F.greatest("predicted_units_next_day", F.lit(0.0))).alias("predicted_units")
-    joined = salted_join(pairs, stores.join(forecasts, "store_id"), ["store_id"], "sku_id", "inner")
+    joined = join_lookup(pairs, stores.join(forecasts, "store_id"), ["store_id"], "sku_id")
     return joined.select("store_id", "sku_id", "forecast_date", share.alias("share"), predicted_units)
 
 
@@ -95,8 +95,8 @@ def _solve_for(key: str, pairs: DataFrame) -> DataFrame:
 def store_and_sku_factors(sales: DataFrame, sweeps: int = 10) -> DataFrame:
     """Model regular sales as a store factor times a SKU factor, by iterative proportional fitting.
 
-    SKU factors start at 1. Each sweep solves for the stores and then for the SKUs. Factors stay in
-    DataFrames, and Spark broadcasts them only when their measured size allows it.
+    SKU factors start at 1. Each sweep solves for the stores and then for the SKUs. Factors stay in DataFrames,
+    and a side is broadcast only if it was counted to be small.
     """
     pairs = checkpointed(
         valid_sku_sales(sales)
@@ -104,16 +104,22 @@ def store_and_sku_factors(sales: DataFrame, sweeps: int = 10) -> DataFrame:
         .groupBy("store_id", "sku_id")
         .agg(F.count("*").alias("pair_rows"), F.sum("units_sold").alias("units"))
     )
+    n_stores, n_skus = pairs.agg(F.count_distinct("store_id"), F.count_distinct("sku_id")).first()
+
+    def skus_given(stores: DataFrame) -> DataFrame:
+        return _solve_for("sku_id", join_lookup(pairs, stores, ["store_id"], "sku_id", lookup_rows=n_stores))
+
+    def stores_given(skus: DataFrame) -> DataFrame:
+        return _solve_for("store_id", join_lookup(pairs, skus, ["sku_id"], "store_id", lookup_rows=n_skus))
+
     stores = _solve_for("store_id", pairs.withColumn("factor", F.lit(1.0)))
     for sweep in range(2, sweeps + 1):
-        skus = _solve_for("sku_id", pairs.join(stores, "store_id"))
-        stores = _solve_for("store_id", pairs.join(skus, "sku_id"))
+        stores = stores_given(skus_given(stores))
         if sweep % _SWEEPS_PER_CHECKPOINT == 0:
             stores = checkpointed(stores)
-    skus = _solve_for("sku_id", pairs.join(stores, "store_id"))
 
     def labelled(factors: DataFrame, kind: str) -> DataFrame:
         entity = F.col(f"{kind}_id").alias("entity_id")
         return factors.select(F.lit(kind).alias("kind"), entity, "n_rows", "factor")
 
-    return labelled(stores, "store").unionByName(labelled(skus, "sku"))
+    return labelled(stores, "store").unionByName(labelled(skus_given(stores), "sku"))

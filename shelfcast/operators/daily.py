@@ -60,17 +60,18 @@ def totals_over_sources(table_sales: DataFrame, file_sales: DataFrame) -> DataFr
     return daily_totals(valid_sales(from_table.unionByName(from_files)), STORE, *counts).drop("n_rows")
 
 
-def tally_store_days(sales: DataFrame) -> DataFrame:
+def tally_store_days(sales: DataFrame, *apart: Column) -> DataFrame:
     """Store-day totals that also account for what cleaning drops, from a single pass over the sales.
 
     Every store and date that occurs has a row, null ones too. Beside the totals of its valid rows stand
-    ``dropped_rows``, and ``promo_lost``: the day's only promotion rows were among the dropped.
+    ``dropped_rows``, and ``promo_lost``: the day's only promotion rows were among the dropped. Rows that
+    differ in a column of ``apart`` are tallied separately.
     """
     valid = F.col("valid")
     promoted = F.col("promo_flag").eqNullSafe(1)
     return (
         sales.withColumn("valid", is_valid_sale())
-        .groupBy("store_id", "date")
+        .groupBy("store_id", "date", *apart)
         .agg(
             F.sum(F.when(valid, F.col("units_sold"))).alias("total_units"),
             F.max(F.when(valid, F.col("promo_flag"))).alias("any_promo"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import metrics
-from shelfcast.operators.joins import salted_join
+from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.regression import fit_lag7_lines, predict_with_lines
 from shelfcast.operators.splits import is_test, is_train, last_date, side_of
 from shelfcast.schemas import HOLDOUT_DAYS, STORE
@@ -114,7 +114,7 @@ def served_accuracy(answers: DataFrame, store_days: DataFrame) -> DataFrame:
     first, last = served.agg(F.min("date"), F.max("date")).first()
     actuals = store_days.where(F.col("date").between(first, last)).withColumnRenamed("total_units", "actual")
     return (
-        salted_join(served, actuals, ["store_id", "date"], "request_id", "left")
+        join_lookup(served, actuals, ["store_id", "date"], "request_id", "left")
         .groupBy(F.col("date").alias("forecast_date"))
         .agg(F.count("*").alias("n_requests"), F.count("actual").alias("n_matched"), *metrics.error_measures())
     )

@@ -5,15 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most rows of a few numbers each that are broadcast, some tens of megabytes.
+BROADCAST_ROWS = 1_000_000
+
 _SALTS = 16
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str) -> DataFrame:
-    """An inner or left join of ``rows`` with a ``lookup`` that has one row per key.
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    lookup_rows: int | None = None,
+) -> DataFrame:
+    """An inner, left or semi join of ``rows`` with a narrow ``lookup`` that has one row per key.
 
-    The rows of each key are split 16 ways by their value of ``spread_by``, and the lookup is repeated to match.
-    Adaptive execution splits further what is still too large, or broadcasts a lookup that it measures as small.
+    A lookup whose counted ``lookup_rows`` are few is broadcast, and ``rows`` stay where they are. Otherwise the rows
+    of each key are split 16 ways by their value of ``spread_by``, and the lookup is repeated to match; adaptive
+    execution splits further what is still too large.
     """
+    if lookup_rows is not None and lookup_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
     repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions import csv_lines
 from shelfcast.functions.common import all_of, computed_once
 from shelfcast.functions.validity import is_valid_sale, rejection_reason
+from shelfcast.operators.joins import join_lookup
 from shelfcast.schemas import SALE
 from shelfcast.session import checkpointed
 
@@ -36,10 +37,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _with_sale(lines.where(~csv_lines.is_skipped(F.col("line_text"))))
 
 
-def unusable_lines(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that give no valid sale, as they came and with the ``reason``."""
+def quarantine_entry() -> Column:
+    """For a parsed line that gives no valid sale, its ``file``, ``line_text`` and ``reason``; otherwise null."""
     reason = F.when(F.col("malformed"), MALFORMED_LINE).otherwise(rejection_reason())
-    return parsed.where(~is_valid_sale()).withColumn("reason", reason).drop("malformed", *SALE.names)
+    return F.when(~is_valid_sale(), F.struct("file", "line_text", reason.alias("reason")))
+
+
+def unusable_lines(parsed: DataFrame) -> DataFrame:
+    """The quarantine entries of parsed lines."""
+    return parsed.where(~is_valid_sale()).select(quarantine_entry().alias("entry")).select("entry.*")
 
 
 def _fingerprint(position: Column) -> Column:
@@ -90,14 +96,14 @@ def audit_files(lines: DataFrame) -> DataFrame:
     """
     counted = checkpointed(_count_lines(lines))
     with_holes = counted.where("has_holes")
-    if not with_holes.isEmpty():
-        renumbered = _renumbered_fingerprints(lines.join(with_holes, "file_id", "left_semi"))
-        corrected = with_holes.drop("fingerprint").join(renumbered, "file_id")
+    if n_files := with_holes.count():
+        their_lines = join_lookup(lines, with_holes.select("file_id"), ["file_id"], "line_no", "left_semi", n_files)
+        corrected = with_holes.drop("fingerprint").join(_renumbered_fingerprints(their_lines), "file_id")
         counted = counted.where(~F.col("has_holes")).unionByName(corrected)
     content = ["n_lines", "fingerprint"]
     originals = counted.groupBy(*content).agg(F.min("file_id").alias("original"), F.count("*").alias("copies"))
     return (
-        counted.join(originals.where(F.col("copies") > 1), content, "left")
+        join_lookup(counted, originals.where(F.col("copies") > 1), content, "file_id", "left")
         .withColumn("duplicate_of", F.when(F.col("original") < F.col("file_id"), F.col("original")))
         .select(*counted.drop("has_holes", "fingerprint").columns, "duplicate_of")
     )

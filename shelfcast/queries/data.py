@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.models.lstm import LstmForecaster, deployed_model
 from shelfcast.operators.daily import store_day_totals
 from shelfcast.operators.features import feature_rows
-from shelfcast.schemas import CSV_LINES, RAW_SALES, RELEASES, REQUESTS
+from shelfcast.schemas import CSV_LINES, FEATURES, RAW_SALES, RELEASES, REQUESTS
 from shelfcast.session import scratch_folder
 from shelfcast.sources.inputs import on_all_cores, read_parquet
-from shelfcast.sources.tables import publish
+from shelfcast.sources.tables import Table
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +48,4 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows written as a table, so that queries with several actions scan the sales only once."""
-    return publish(features(spark, data_dir), f"{scratch_folder(spark)}/features")
+    return Table(spark, f"{scratch_folder(spark)}/features", FEATURES).replace(features(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.schemas import FEATURES, struct_of
@@ -89,11 +90,16 @@ def read_payloads(spark: SparkSession, path: str, one_per_file: bool = False) ->
     )
 
 
-def stream_parquet(spark: SparkSession, landing: str, schema: StructType) -> DataFrame:
-    """The rows of Parquet files as they land anywhere under a folder."""
-    return spark.readStream.schema(schema).parquet(landing, recursiveFileLookup=True)
+def _landing_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
 
 
-def stream_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """The lines of text files as they land anywhere under a folder, as ``file`` and ``line_text``."""
-    return _with_file_names(spark.readStream.text(landing, recursiveFileLookup=True))
+def stream_parquet(spark: SparkSession, landing: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """The rows of Parquet files as they land anywhere under a folder; a backlog comes ``max_files`` at a time."""
+    return _landing_reader(spark, max_files).schema(schema).parquet(landing)
+
+
+def stream_lines(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+    """As ``stream_parquet``, for the lines of text files, as ``file`` and ``line_text``."""
+    return _with_file_names(_landing_reader(spark, max_files).text(landing))

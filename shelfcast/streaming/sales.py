@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
-from shelfcast.functions.calendar import midnight
 from shelfcast.models.forecasting import forecast_tomorrow
 from shelfcast.models.registry import Forecaster
 from shelfcast.operators.cleaning import valid_sales
@@ -49,9 +48,7 @@ def ingest_csv(lines: DataFrame, output: str) -> DataStreamWriter:
 
 def _instant(clock_time: Column) -> Column:
     """A UTC clock time as the instant that watermarks need. A cast would take it for the session's zone."""
-    date = F.to_date(clock_time)
-    since_midnight = (clock_time - midnight(date)).cast("long")
-    return F.timestamp_seconds(F.unix_date(date).cast("long") * _SECONDS_PER_DAY + since_midnight)
+    return F.timestamp_seconds((clock_time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long"))
 
 
 def close_days(
@@ -63,8 +60,8 @@ def close_days(
     must come in order of receipt; where a file can land after files received later, ``landing_delay`` says by
     how much, and totals are held back that long. The state is one running total per store and open day.
     """
-    closing, arrival = _instant(midnight(F.date_add("date", 1 + grace_days))), _instant(F.col("received_at"))
-    valid = valid_sales(sales)
+    closing = F.timestamp_seconds((F.unix_date("date").cast("long") + 1 + grace_days) * _SECONDS_PER_DAY)
+    valid, arrival = valid_sales(sales), _instant(F.col("received_at"))
 
     # Days are closed by the clock of receipt, not by their own dates, which a mistyped year would push far
     # ahead. A query follows the slower of its watermarks, so the second branch carries that clock and no rows.

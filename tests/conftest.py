@@ -31,6 +31,21 @@ def spark():
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings until the test ends."""
+    changed = []
+
+    def change(values: dict[str, str]) -> None:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir(pytestconfig) -> str:
     """One of the provided data folders, by default the smallest."""

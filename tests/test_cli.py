@@ -101,10 +101,10 @@ def test_fine_tuned_release_can_answer_requests(work):
     ("command", "table", "rows"),
     [
         ("clean --sales @sales", "out/clean", len(SALES)),
+        ("monthly-features --sales @sales", "out", FEATURE_ROWS),
         ("spoil --sales @sales", "out/answer_key", len(SALES)),
         ("merge-sales --sales @sales", "out", len(SALES)),
         ("retrain --sales @sales --kind linear --run-id monday", "out/forecasts", 2),
-        ("stream-ingest --input @csv", "out/clean", len(SALES)),
         ("stream-features --input @sales", "out/features", FEATURE_ROWS),
         ("stream-forecast --input @sales --model @data/model_releases.parquet", "out/forecasts", 2),
         ("stream-retrain --input @sales --model @data/model_releases.parquet", "out/trials", 1),
@@ -117,9 +117,16 @@ def test_command_writes_its_table(work, command, table, rows):
     assert work.read(table).count() == rows
 
 
-def test_days_are_closed(work):
-    work.run("stream-close-days --input @sales --output @out")
-    assert work.spark.read.parquet(f"{work.folder}/out/closed_days").count() == len(SALES) - 2 * 2
+def test_days_are_closed_after_the_given_grace(work):
+    work.run("stream-close-days --input @sales --grace-days 3 --output @out")
+    assert work.spark.read.parquet(f"{work.folder}/out/closed_days").count() == len(SALES) - 2 * 4
+
+
+def test_a_backlog_is_taken_in_several_batches(work):
+    work.put("csv/2.csv", builders.csv_texts([LATE_SALE])[0])
+    work.run("stream-ingest --input @csv --max-files 1 --output @out")
+    assert len(current_folders(work.spark, f"{work.folder}/out/clean")) == 2
+    assert work.read("out/clean").count() == len(SALES) + 1
 
 
 def test_named_query_is_saved_in_the_folders_that_are_listed(work, capsys):

@@ -53,13 +53,10 @@ def test_first_feature_row_counts_rows_across_a_gap(spark):
     assert features_of(spark, seven_days + a_sunday).collect() == [(1, dt.date(2023, 12, 31), 8, 0, 1, 12, 7, 1, 4, 4)]
 
 
-def test_feature_files_are_in_order_and_a_rerun_replaces_them(spark, tmp_path):
+def test_feature_files_are_in_order_and_a_rerun_replaces_them(spark, configure, tmp_path):
     publish_features(frame(spark, series(99, range(20))), str(tmp_path))
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        publish_features(frame(spark, builders.chain_sales(12, 20)[::-1]), str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    publish_features(frame(spark, builders.chain_sales(12, 20)[::-1]), str(tmp_path))
     files = data_files(spark, str(tmp_path), ".parquet")
     keys = [(row["store_id"], row["date"]) for path in files for row in pq.read_table(path).to_pylist()]
     assert len(files) > 1 and keys == [(store, builders.day(n)) for store in range(12) for n in range(7, 20)]
@@ -74,20 +71,20 @@ def test_csv_job_reads_real_files_and_quarantines_bad_lines(spark, tmp_path):
     sales, source = series(10, range(12)) + series(9, range(12)), tmp_path / "in"
     texts = builders.csv_texts(sales)
     (source / "late").mkdir(parents=True)
-    # The two bad lines are made up for the test.
-    (source / "a.csv").write_bytes("\r\n".join([builders.HEADER, *texts[:15], "junk", ""]).encode("utf-8-sig"))
+    # The bad lines are made up for the test.
+    (source / "a.csv").write_bytes("\r\n".join([builders.HEADER, *texts[:15], "junk", "junk", ""]).encode("utf-8-sig"))
     (source / "late" / "b.csv").write_text("\n".join([*texts[15:], "", builders.HEADER, "2024-01-01,9,1,-1,0"]))
 
     run = run_csv_feature_job(spark, str(source), f"{tmp_path}/out")
     assert_same_rows(run.result, features_of(spark, sales), tolerance=0)
-    assert run.summary.collect() == [(26, 2, 2 / 26, 2, 10)]
+    assert run.summary.collect() == [(27, 3, 3 / 27, 2, 10)]
     files = data_files(spark, f"{tmp_path}/out/features", ".csv")
     written = [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
     assert list(written[0]) == FEATURES.names and [row["store_id"] for row in written] == ["9"] * 5 + ["10"] * 5
     quarantine = spark.read.parquet(*current_folders(spark, f"{tmp_path}/out/quarantine")).collect()
-    assert sorted((Path(row.file).name, row.line_text, row.reason) for row in quarantine) == [
-        ("a.csv", "junk", "malformed"),
-        ("b.csv", "2024-01-01,9,1,-1,0", "negative_units"),
+    assert sorted((Path(row.file).name, row.line_text, row.reason, row.copies) for row in quarantine) == [
+        ("a.csv", "junk", "malformed", 2),
+        ("b.csv", "2024-01-01,9,1,-1,0", "negative_units", 1),
     ]
 
 

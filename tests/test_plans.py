@@ -8,17 +8,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.models.forecasting import holdout_samples
 from shelfcast.models.lstm import LstmForecaster
 from shelfcast.models.lstm_training import TrainingSettings, TrainingState, deal_shards, train_epoch
 from shelfcast.models.training_set import TrainingSet
 from shelfcast.operators.daily import store_day_totals
 from shelfcast.operators.features import days_with_context, feature_rows, ordered_feature_rows
-from shelfcast.operators.joins import salted_join
+from shelfcast.operators.joins import BROADCAST_ROWS, join_lookup
 from shelfcast.operators.requests import distinct_requests
-from shelfcast.operators.splits import is_train, with_fixed_split
+from shelfcast.operators.splits import is_train, with_fixed_split, with_split
 from shelfcast.plans.features import run_feature_job
 from shelfcast.plans.scoring import answers_to_store
-from shelfcast.queries import data, datasets, features, forecasts, requests
+from shelfcast.queries import data, datasets, demand, features, forecasts, requests, sales
 from tests import builders
 from tests.comparing import assert_same_rows, run_sql
 
@@ -67,6 +68,11 @@ def test_latest_rows_are_limited_before_they_are_gathered(spark, awkward_dir):
     assert "WindowGroupLimit" in executed_plan(forecasts.recursive_week_forecast(spark, awkward_dir))
 
 
+def test_holdout_is_scored_on_all_cores_however_few_its_bytes(spark, awkward_dir):
+    samples = holdout_samples(with_split(data.features(spark, awkward_dir)))
+    assert samples.select(F.spark_partition_id()).distinct().count() >= 8
+
+
 def test_requests_are_parsed_once_and_scored_before_their_copies_are_shuffled(spark, awkward_dir):
     model, log = data.serving_model(spark, awkward_dir), data.requests(spark, awkward_dir)
     plan = executed_plan(distinct_requests(answers_to_store(model, log)))
@@ -79,16 +85,24 @@ def test_filtering_on_status_does_not_parse_again(spark, awkward_dir):
     assert sum("from_json" in step for step in plan.splitlines()) == 1
 
 
-def test_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
-    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") > 2, 0).when(F.col("id") > 0, F.col("id")))
-    lookup = spark.range(2).select(F.col("id").alias("key"), F.lit("found").alias("value")).hint("merge")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        joined = salted_join(rows, lookup, ["key"], "id", "left").withColumn("task", F.spark_partition_id()).toArrow()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
-    assert (joined.num_rows, joined["value"].null_count) == (30_000, 2)
-    assert np.bincount(joined["task"]).max() < 10_000
+@pytest.mark.parametrize(("counted", "broadcast"), [(2, True), (BROADCAST_ROWS + 1, False), (None, False)])
+def test_lookup_is_broadcast_only_if_counted_small_and_a_hot_key_is_spread(spark, configure, counted, broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    key = F.when(F.col("id") > 2, 0).when(F.col("id") > 0, F.col("id"))
+    rows = spark.range(30_000, numPartitions=8).withColumn("key", key)
+    lookup = spark.range(2).select(F.col("id").alias("key"), F.lit("found").alias("value"))
+    joined = join_lookup(rows, lookup, ["key"], "id", "left", counted).withColumn("task", F.spark_partition_id())
+    assert ("BroadcastHashJoin" in executed_plan(joined)) == broadcast
+    result = joined.toArrow()
+    assert (result.num_rows, result["value"].null_count) == (30_000, 2)
+    assert np.bincount(result["task"]).max() < 10_000
+
+
+@pytest.mark.parametrize("query", [demand.fit_store_sku_factors, sales.sales_file_audit])
+def test_result_is_the_same_when_lookups_are_too_large_to_broadcast(spark, awkward_dir, monkeypatch, query):
+    with_broadcasts = query(spark, awkward_dir)
+    monkeypatch.setattr("shelfcast.operators.joins.BROADCAST_ROWS", 0)
+    assert_same_rows(query(spark, awkward_dir), with_broadcasts)
 
 
 def failing_once(rows: DataFrame) -> DataFrame:
