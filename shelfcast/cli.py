@@ -144,7 +144,10 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.epochs and args.kind != "lstm":
         raise SystemExit("--epochs applies only to --kind lstm")
     options = {"settings": TrainingSettings(epochs=args.epochs)} if args.epochs else {}
-    return training.train_forecaster(_features(spark, args), args.output, args.kind, **options).report
+    report = training.train_forecaster(_features(spark, args), args.output, args.kind, **options).report
+    if report.first().train_sequences == 0:
+        raise SystemExit("no store has a sequence before the holdout, so no model was saved")
+    return report
 
 
 @_command("fine-tune", "--features", "--format", "--model", "--epochs", "--output")

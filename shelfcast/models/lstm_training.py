@@ -112,6 +112,8 @@ def train_epoch(
         return np.concatenate([[n_samples, loss_sum], n_samples * to_average])
 
     total = sum_over_partitions(shards, train_shard)
+    if not np.isfinite(total).all():
+        raise FloatingPointError(f"training diverged in epoch {epoch}")
     (loss, steps), vectors = np.split(total[1:] / total[0], [2])
     return TrainingState(*vectors.astype(np.float32).reshape(len(_VECTORS), -1), round(steps)), float(loss)
 

@@ -13,56 +13,86 @@ from shelfcast.sources.tables import publish
 
 
 def split_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature row's side of the one cutoff that holds out the last 60 days."""
+    """Each feature row's side of the one cutoff that holds out the last 60 days.
+
+    ``split`` is train up to and including ``cutoff``, and test after it. The two sides are written apart.
+    """
     split = splits.with_split(data.features(spark, data_dir))
     rows = split.select("store_id", "date", "total_units", "cutoff", "split")
     return publish(rows, f"{scratch_folder(spark)}/split", part_of=F.col("split"))
 
 
 def split_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feature row's side if every store holds out its own last 60 days."""
+    """Each feature row's side if every store holds out its own last 60 days.
+
+    ``differs_from_global`` marks the rows that one cutoff for all stores would put on the other side.
+    """
     split = splits.with_split_per_store(data.features(spark, data_dir))
     return split.select("store_id", "date", "cutoff", "split", "differs_from_global")
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, stores and dates on each side of the cutoff."""
+    """Rows, stores and dates on each side of the cutoff.
+
+    One row per side that has rows, as a check before training.
+    """
     return splits.summarise_split(splits.with_split(data.features(spark, data_dir)))
 
 
 def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A test set that stands alone: the test rows and each store's 14 rows before them."""
+    """A test set that stands alone: the test rows and each store's 14 rows before them.
+
+    Feature rows as they are, with the ``role`` test or context.
+    """
     holdout = splits.holdout_with_context(splits.with_split(data.features(spark, data_dir)))
     return holdout.select(*FEATURES.names, "role")
 
 
 def feature_table_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tail of the whole ordered training table, showing how few stores it gives context."""
+    """The tail of the whole ordered training table, showing how few stores it gives context.
+
+    The last 14 x stores training rows in order of store and date, numbered by ``rank_from_end``.
+    """
     return splits.training_tail(splits.with_fixed_split(data.stored_features(spark, data_dir)))
 
 
 def scaler_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and scale of each feature and of the target, from training rows only."""
+    """The mean and scale of each feature and of the target, from training rows only.
+
+    Eight rows for ``scaler`` x and one for y. The scale is the population deviation, or 1 for a constant.
+    """
     return publish_scalers(data.features(spark, data_dir), f"{scratch_folder(spark)}/scalers")
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All feature rows standardised with the training scalers, and their totals mapped back."""
+    """All feature rows standardised with the training scalers, and their totals mapped back.
+
+    One row per feature row, with a ``z_`` column per feature; ``restored_units`` shows that scaling loses nothing.
+    """
     return standardise_split(splits.with_fixed_split(data.stored_features(spark, data_dir)))
 
 
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every 14 consecutive rows of a store, with the next row's demand as target."""
+    """Every 14 consecutive rows of a store, with the next row's demand as target.
+
+    One row per store and ``target_date``, with the unscaled ``history`` oldest first and the target's ``split``.
+    """
     samples = sequences.with_histories(splits.with_split(data.features(spark, data_dir)))
     named = samples.withColumnsRenamed({"date": "target_date", "total_units": "target"})
     return named.select("store_id", "target_date", "start_date", "end_date", "history", "target", "split")
 
 
 def flat_scaled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model-ready set: each history as 112 standardised numbers, with its standardised target."""
+    """The model-ready set: each history as 112 standardised numbers, with its standardised target.
+
+    ``inputs`` holds record after record, oldest first. Train and test are written apart, beside the scalers.
+    """
     return export_training_set(data.stored_features(spark, data_dir), scratch_folder(spark))
 
 
 def sequence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and sequences per store and split, the grain at which a leak into the test set shows."""
+    """Rows and sequences per store and split, the grain at which a leak into the test set shows.
+
+    One row per store and split. A store with 14 training rows has as many test sequences as test rows.
+    """
     return sequences.count_sequences(splits.with_split(data.features(spark, data_dir)))

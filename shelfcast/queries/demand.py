@@ -7,45 +7,73 @@ from shelfcast.queries import data
 
 
 def season_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The planning calendar's factors for every day, beside what the chain really sold."""
+    """The planning calendar's factors for every day, beside what the chain really sold.
+
+    One row per day of the sales period, with the ``annual``, ``weekly`` and ``trend`` factors and ``chain_units``.
+    """
     return seasonality.chain_calendar(data.sales(spark, data_dir))
 
 
 def deseasonalised_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's daily level once season, weekend and growth are divided out."""
+    """Each store's daily level once season, weekend and growth are divided out.
+
+    One row per store-day: ``level`` is ``total_units`` over the day's planning ``factor``.
+    """
     return seasonality.deseasonalise(data.store_days(spark, data_dir))
 
 
 def expected_sku_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole units to expect per store and SKU on each day of the coming week."""
+    """Whole units to expect per store and SKU on each day of the coming week.
+
+    Seven rows per store and SKU: its ``base`` level times each day's planning factor, with halves going to even.
+    """
     return seasonality.project_sku_demand(data.sales(spark, data_dir))
 
 
 def weekday_indices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's demand per weekday, relative to its mean."""
+    """Each store's demand per weekday, relative to its mean.
+
+    One row per store and ``dow`` on which it traded; a ``weekday_index`` of 1.25 is a quarter above its mean day.
+    """
     return seasonality.weekday_pattern(data.store_days(spark, data_dir))
 
 
 def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's months against the same months a year before."""
+    """Each store's months against the same months a year before.
+
+    One row per store and month. Means are per trading day; ``growth_factor`` is null without sales a year before.
+    """
     return seasonality.yearly_growth(data.store_days(spark, data_dir))
 
 
 def fit_seasonal_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trend, annual wave and weekend effect of each store with a year of trade."""
+    """The trend, annual wave and weekend effect of each store with a year of trade.
+
+    One row of least-squares coefficients per store, in units per day, with the ``rmse`` of the fit. They are null
+    where the store's days cannot tell the terms apart.
+    """
     return seasonality.seasonal_curves(data.store_days(spark, data_dir))
 
 
 def promo_lift_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more of each SKU sells on promotion than on regular days in the same stores."""
+    """How much more of each SKU sells on promotion than on regular days in the same stores.
+
+    One row per SKU, over the stores that sold it both ways. ``lift`` is ``promo_units`` over ``baseline_units``.
+    """
     return assortment.promotion_lifts(data.sales(spark, data_dir))
 
 
 def fit_store_sku_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A size for each store and a popularity for each SKU, whose product explains regular sales."""
+    """A size for each store and a popularity for each SKU, whose product explains regular sales.
+
+    One row per store and one per SKU, told apart by ``kind``, with the ``factor`` after ten sweeps of fitting.
+    """
     return assortment.store_and_sku_factors(data.sales(spark, data_dir))
 
 
 def sku_demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each store-SKU series is smooth, erratic, intermittent or lumpy, and so how well it can be forecast."""
+    """Whether each store-SKU series is smooth, erratic, intermittent or lumpy, and so how well it can be forecast.
+
+    One row per store and SKU that ever sold, with its ``pattern`` and the two measures that decide it.
+    """
     return assortment.demand_patterns(data.sales(spark, data_dir))

@@ -16,77 +16,122 @@ WEB_SHOP = 0
 
 
 def store_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean demand per store and day, the series behind every feature."""
+    """Clean demand per store and day, the series behind every feature.
+
+    One row per store and date with a valid sale: ``total_units``, ``any_promo`` and the ``n_rows`` behind them.
+    """
     return publish(data.store_days(spark, data_dir), f"{scratch_folder(spark)}/store_days")
 
 
 def repaired_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demand per store and day with the rows that cleaning drops estimated from the rest of their month."""
+    """Demand per store and day with the rows that cleaning drops estimated from the rest of their month.
+
+    One row per store and date, whose ``total_units`` are its ``kept_units`` plus its ``estimated_units``.
+    """
     return repaired_totals(data.sales(spark, data_dir))
 
 
 def store_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature job: the eight model features of each store and day, as published."""
+    """The feature job: the eight model features of each store and day, as published.
+
+    One row per store and date from the store's eighth day of sales on, except days without any promotion flag. Lags
+    and means count the store's rows and leave out the day itself.
+    """
     return publish_features(data.sales(spark, data_dir), f"{scratch_folder(spark)}/features")
 
 
 def feature_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature job's closing counts: rows read and dropped, stores and feature rows made."""
+    """The feature job's closing counts: rows read and dropped, stores and feature rows made.
+
+    Always one row. ``n_stores`` counts only the stores that have a feature row.
+    """
     return run_feature_job(data.sales(spark, data_dir), f"{scratch_folder(spark)}/features").summary
 
 
 def csv_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature job from sales CSV files to feature CSV files."""
+    """The feature job from sales CSV files to feature CSV files.
+
+    The delivered lines are laid out as files and the job runs on those. Returns the rows of the files that it wrote,
+    which have the columns of ``store_day_features``.
+    """
     folder = scratch_folder(spark)
     source = write_lines(data.csv_lines(spark, data_dir), f"{folder}/delivered")
     return run_csv_feature_job(spark, source, folder).result
 
 
 def store_feature_lookup(spark: SparkSession, data_dir: str, store_id: int = WEB_SHOP) -> DataFrame:
-    """One store's whole series, fetched from the published feature table."""
+    """One store's whole series, fetched from the published feature table.
+
+    A store without feature rows gives an empty result.
+    """
     path = f"{scratch_folder(spark)}/features"
     publish_features(data.sales(spark, data_dir), path)
     return read_store_features(spark, path, store_id)
 
 
 def store_sku_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature job with one series per store and SKU."""
+    """The feature job with one series per store and SKU.
+
+    One row per store, SKU and date, under the rules of ``store_day_features``. Sales without a SKU are left out.
+    """
     features = feature_rows(store_sku_day_totals(data.sales(spark, data_dir)), STORE_SKU)
     return publish(features, f"{scratch_folder(spark)}/store_sku_features")
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete each store's series is, and how many of its lags gaps have shifted."""
+    """How complete each store's series is, and how many of its lags gaps have shifted.
+
+    One row per store. ``can_forecast`` says whether it has the 14 feature rows that a forecast needs.
+    """
     return coverage(data.store_days(spark, data_dir))
 
 
 def missing_day_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gaps in each store's series, telling closures from days lost in cleaning."""
+    """The gaps in each store's series, telling closures from days lost in cleaning.
+
+    One row per unbroken run of absent days between two days of sales. ``rejected_rows`` is 0 for a closure.
+    """
     return gap_runs(data.sales(spark, data_dir))
 
 
 def gap_filled_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's series with zero demand on its absent days."""
+    """Each store's series with zero demand on its absent days.
+
+    One row per store and calendar day from its first sale to its last; added days are marked ``filled``.
+    """
     return fill_gaps(data.store_days(spark, data_dir))
 
 
 def gap_filled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model features on series in which absent days count as zero demand."""
+    """The model features on series in which absent days count as zero demand.
+
+    With no gaps left, ``lag_7`` is always the same weekday. Added days are marked ``filled``.
+    """
     return feature_rows(fill_gaps(data.store_days(spark, data_dir)), keep=["filled"])
 
 
 def calendar_window_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lags and trailing means by calendar days, which gaps cannot shift."""
+    """Lags and trailing means by calendar days, which gaps cannot shift.
+
+    One row per store-day. A lag is null if its day is absent, and a mean covers only the days that are present.
+    """
     return calendar_features(data.store_days(spark, data_dir))
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar lags and means from only the sales that had arrived a day after each day, for honest backtests."""
+    """Calendar lags and means from only the sales that had arrived a day after each day, for honest backtests.
+
+    It has the columns of ``calendar_window_features``, and equals it when no sale is late. A day of which nothing had
+    arrived by then has no row.
+    """
     return features_as_known(data.sales(spark, data_dir))
 
 
 def sku_calendar_spine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every day on which a store had a SKU on sale, with its units or zero."""
+    """Every day on which a store had a SKU on sale, with its units or zero.
+
+    One row per store, SKU and day from the pair's first sale to its last; added days are marked ``filled``.
+    """
     dense = fill_gaps(store_sku_day_totals(data.sales(spark, data_dir)), STORE_SKU)
     as_sales = dense.withColumnsRenamed({"total_units": "units_sold", "any_promo": "promo_flag"})
     return as_sales.select(*SALE.names, "filled")

@@ -18,78 +18,124 @@ def _deployed_holdout(spark: SparkSession, data_dir: str, keep: tuple[str, ...]
 
 
 def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly forecast: every store's latest 14 days, scored by the deployed model."""
+    """The nightly forecast: every store's latest 14 days, scored by the deployed model.
+
+    One row per store with 14 feature rows, for the day after its ``last_date``. Shorter stores are reported apart.
+    """
     model = data.serving_model(spark, data_dir)
     return publish_next_day_forecasts(data.features(spark, data_dir), model, scratch_folder(spark))
 
 
 def forecast_sku_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly store forecast divided among each store's SKUs, by their share of the last four weeks."""
+    """The nightly store forecast divided among each store's SKUs, by their share of the last four weeks.
+
+    One row per store and SKU with recent sales; a store's ``predicted_units`` add up to its forecast, or to 0 if that
+    is negative.
+    """
     return assortment.split_over_skus(forecast_next_day(spark, data_dir), data.sales(spark, data_dir))
 
 
 def recursive_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seven days ahead per store, by feeding the deployed model its own forecasts."""
+    """Seven days ahead per store, by feeding the deployed model its own forecasts.
+
+    One row per store and ``horizon``. The coming days are taken to have no promotion, and no forecast is below 0.
+    """
     return forecast_days_ahead(data.serving_model(spark, data_dir), data.features(spark, data_dir))
 
 
 def deployed_holdout_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deployed model's forecast for every holdout day, beside the actual and the naive one."""
+    """The deployed model's forecast for every holdout day, beside the actual and the naive one.
+
+    One row per test row that has 14 predecessors in its store.
+    """
     return publish(_deployed_holdout(spark, data_dir), f"{scratch_folder(spark)}/holdout")
 
 
 def store_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deployed model's holdout errors per store, and where it loses to the naive forecast."""
+    """The deployed model's holdout errors per store, and where it loses to the naive forecast.
+
+    One row per store; it loses where ``mae_ratio`` is above 1.
+    """
     return evaluation.errors_by_store(_deployed_holdout(spark, data_dir))
 
 
 def error_by_weekday_promo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deployed model's holdout error and bias by weekday and promotion, with subtotals."""
+    """The deployed model's holdout error and bias by weekday and promotion, with subtotals.
+
+    One row per ``dow`` and ``any_promo`` of the forecast day; null in either stands for all.
+    """
     return evaluation.errors_by_weekday_and_promotion(_deployed_holdout(spark, data_dir, ("dow", "any_promo")))
 
 
 def monthly_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deployed model's error and bias in every month of the history, to see whether it is ageing."""
+    """The deployed model's error and bias in every month of the history, to see whether it is ageing.
+
+    Every sequence of every store is scored. One row per month; a positive ``bias`` means forecasts were too high.
+    """
     forecasts = forecast_past(data.serving_model(spark, data_dir), data.features(spark, data_dir))
     return evaluation.errors_by_month(forecasts)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much the deployed model's holdout error grows without each of the eight features."""
+    """How much the deployed model's holdout error grows without each of the eight features.
+
+    One row per ``feature``, with the ``mae_increase`` when the model sees only that feature's mean.
+    """
     return rank_features(data.serving_model(spark, data_dir), with_split(data.features(spark, data_dir)))
 
 
 def compare_model_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every release on the same holdout, to decide which should serve."""
+    """Every release on the same holdout, to decide which should serve.
+
+    One row of errors per ``model_id``; ``best`` marks the least mean absolute error, the newer release in a tie.
+    """
     return compare_releases(data.releases(spark, data_dir), with_split(data.features(spark, data_dir)))
 
 
 def served_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers that callers got, against what their stores then sold, per day."""
+    """The answers that callers got, against what their stores then sold, per day.
+
+    One row per ``forecast_date``. Errors cover the ``n_matched`` requests whose store has sales on that day.
+    """
     answers = answer(data.serving_model(spark, data_dir), data.requests(spark, data_dir))
     return evaluation.served_accuracy(distinct_requests(answers.where(is_accepted())), data.store_days(spark, data_dir))
 
 
 def naive_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdout errors of repeating last week, the bar for every model."""
+    """The holdout errors of repeating last week, the bar for every model.
+
+    Always one row: the number of test rows, and the MAE, RMSE and MAPE of ``lag_7`` on them.
+    """
     return evaluation.baseline_errors(with_split(data.features(spark, data_dir)).where(is_test()))
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 90% band around the naive forecast from each store's past errors, and whether it held."""
+    """A 90% band around the naive forecast from each store's past errors, and whether it held.
+
+    One row per test row, with ``low``, ``high`` and ``covered``; null for a store without training rows.
+    """
     return evaluation.naive_intervals(with_split(data.features(spark, data_dir)))
 
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how large the naive forecast's errors are in each month, typically and at worst."""
+    """About how large the naive forecast's errors are in each month, typically and at worst.
+
+    One row per month over all stores, with the exact ``mae`` and the estimated ``p50`` and ``p95``.
+    """
     return sketches.naive_error_quantiles(data.features(spark, data_dir))
 
 
 def lag7_evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The holdout errors of the per-store lag-7 lines, and their gain over naive."""
+    """The holdout errors of the per-store lag-7 lines, and their gain over naive.
+
+    Always one row, over the forecasts of ``forecast_lag7``.
+    """
     return evaluation.evaluate(evaluation.lag7_forecasts(with_split(data.features(spark, data_dir))))
 
 
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lag-7 lines refitted at six earlier cutoffs, to see whether their gain holds across seasons."""
+    """The lag-7 lines refitted at six earlier cutoffs, to see whether their gain holds across seasons.
+
+    One row of errors per ``fold``, which trains up to its ``cutoff`` and is tested on the next 60 days.
+    """
     return evaluation.backtest_lag7_lines(data.features(spark, data_dir))

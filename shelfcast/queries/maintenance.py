@@ -16,14 +16,21 @@ WEEK_HOURS = 168
 
 
 def verify_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Last week's feature table reconciled, row by row, with a recomputation from all sales."""
+    """Last week's feature table reconciled, row by row, with a recomputation from all sales.
+
+    One row per store, counting the rows that are missing, extra or different; it ``agrees`` if there are none.
+    """
     sales, folder = data.sales(spark, data_dir), scratch_folder(spark)
     old, _ = split_by_arrival(sales, WEEK_HOURS)
     return verify_features(sales, publish_features(old, f"{folder}/features"), f"{folder}/report").result
 
 
 def incremental_feature_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts and updates that this week's sales make in last week's feature table."""
+    """The inserts and updates that this week's sales make in last week's feature table.
+
+    One row per changed store and date, with its new features and the ``action``. A late sale also changes the lags
+    and means of up to 28 later rows.
+    """
     old, new = split_by_arrival(data.sales(spark, data_dir), WEEK_HOURS)
     tables = FeatureTables(spark, scratch_folder(spark))
     tables.rebuild(old)
@@ -31,7 +38,10 @@ def incremental_feature_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_feature_month(spark: SparkSession, data_dir: str, month: datetime.date | None = None) -> DataFrame:
-    """Last week's feature table with one month rebuilt, by default the one before its latest."""
+    """Last week's feature table with one month rebuilt, by default the one before its latest.
+
+    Returns the whole table. The other months stay as they were stored, even where they are stale.
+    """
     sales, path = data.sales(spark, data_dir), f"{scratch_folder(spark)}/features"
     old, _ = split_by_arrival(sales, WEEK_HOURS)
     stored = publish_monthly_features(old, path)
@@ -40,7 +50,10 @@ def backfill_feature_month(spark: SparkSession, data_dir: str, month: datetime.d
 
 
 def merge_latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per date, store and SKU, after this week's resends and corrections have replaced older ones."""
+    """One row per date, store and SKU, after this week's resends and corrections have replaced older ones.
+
+    The row received last wins; between rows received together, more units and then a higher flag do.
+    """
     old, new = split_by_arrival(data.sales(spark, data_dir), WEEK_HOURS)
     path = f"{scratch_folder(spark)}/latest_sales"
     upsert_latest_sales(old, path)

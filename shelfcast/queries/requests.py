@@ -15,46 +15,72 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_predict_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's latest 14 rows of the feature CSV as a JSON scoring request."""
+    """Each store's latest 14 rows of the feature CSV as a JSON scoring request.
+
+    One row per store, with its ``history`` and the ``payload`` text, or with an ``error`` if it has too few rows.
+    """
     folder = scratch_folder(spark)
     publish_features(data.sales(spark, data_dir), f"{folder}/features", file_format="csv")
     return publish_payloads(read_feature_csv(spark, f"{folder}/features"), folder)
 
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged request answered by the deployed model, or rejected."""
+    """Every logged request answered by the deployed model, or rejected.
+
+    One row per ``request_id``, with the ``status`` of ``validate_requests`` and, if that is ok, the forecast.
+    """
     model = data.serving_model(spark, data_dir)
     answers = answer_requests(data.requests(spark, data_dir), model, scratch_folder(spark))
     return answers.select("request_id", "store_id", "status", "predicted_units_next_day")
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the service accepts each request, and if not, why."""
+    """Whether the service accepts each request, and if not, why.
+
+    One row per ``request_id``. ``status`` is malformed, invalid_field, wrong_length or ok, whichever applies first.
+    """
     stored = sort_requests(data.requests(spark, data_dir), f"{scratch_folder(spark)}/requests")
     return stored.select("request_id", "status", "n_records", "length_error")
 
 
 def request_field_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly which field of which record a caller left out or mistyped."""
+    """Exactly which field of which record a caller left out or mistyped.
+
+    One row per request, ``record_no`` and ``field``; the ``reason`` is missing, not_numeric or not_integer.
+    """
     return requests.field_errors(data.requests(spark, data_dir))
 
 
 def request_history_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily records of accepted requests as a typed table."""
+    """The daily records of accepted requests as a typed table.
+
+    14 rows per request, numbered in the order given. Numbers that came as text or booleans are converted.
+    """
     return requests.history_records(requests.distinct_requests(_accepted(spark, data_dir)))
 
 
 def request_order_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether accepted requests really hold consecutive days, oldest first; scoring takes it on trust."""
+    """Whether accepted requests really hold consecutive days, oldest first; scoring takes it on trust.
+
+    One row per accepted request, with its breaks in weekdays and lags and the ``verdict``: oldest_first, newest_first
+    or irregular.
+    """
     return requests.distinct_requests(requests.check_order(_accepted(spark, data_dir)))
 
 
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each day's scoring inputs lie from what the deployed scalers were fitted on."""
+    """How far each day's scoring inputs lie from what the deployed scalers were fitted on.
+
+    One row per ``request_date`` and ``feature``. Inputs like the training data have ``mean_z`` near 0 and ``rms_z``
+    near 1.
+    """
     z_scores = data.serving_model(spark, data_dir).scalers.z_scores()
     return requests.input_drift(requests.distinct_requests(_accepted(spark, data_dir)), z_scores)
 
 
 def request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests that callers sent again under a new id, and over what time."""
+    """The requests that callers sent again under a new id, and over what time.
+
+    One row per question with more than one attempt, named by its ``first_request_id``.
+    """
     return requests.retries(data.requests(spark, data_dir))

@@ -10,62 +10,105 @@ from shelfcast.session import scratch_folder
 
 
 def parse_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered CSV line with its five typed values, or marked as malformed."""
+    """Each delivered CSV line with its five typed values, or marked as malformed.
+
+    Headers and empty lines are left out. A ``malformed`` line has five nulls; a readable one keeps its values even if
+    cleaning would drop them.
+    """
     parsed = sales_files.parse_lines(data.csv_lines(spark, data_dir))
     return parsed.select("file_id", "line_no", "malformed", *SALE.names)
 
 
 def sales_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What became of every line of each delivered file, and which files came twice."""
+    """What became of every line of each delivered file, and which files came twice.
+
+    One row per ``file_id``, whose skipped, malformed, invalid and valid lines add up to ``n_lines``. ``duplicate_of``
+    names the first file with the same lines in the same order.
+    """
     return sales_files.audit_files(data.csv_lines(spark, data_dir))
 
 
 def union_sales_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store-day totals over the sales table and the delivered files together."""
+    """Store-day totals over the sales table and the delivered files together.
+
+    One row per store and date. ``table_rows`` and ``file_rows`` tell how many valid rows came from each source; a
+    sale that is in both counts twice.
+    """
     file_sales = sales_files.parse_lines(data.csv_lines(spark, data_dir))
     return daily.totals_over_sources(data.sales(spark, data_dir), file_sales)
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales rows that pass cleaning, published by month."""
+    """The sales rows that pass cleaning, published by month.
+
+    Rows are unchanged and repeats stay, so with ``rejected_sales`` they make up the raw table exactly.
+    """
     return cleaning.publish_clean_sales(data.sales(spark, data_dir), f"{scratch_folder(spark)}/clean")
 
 
 def rejected_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine: each sales row that cleaning drops, and why."""
+    """The quarantine: each sales row that cleaning drops, and why.
+
+    ``reason`` is missing_key, missing_units or negative_units, whichever applies first.
+    """
     return cleaning.publish_quarantine(data.sales(spark, data_dir), f"{scratch_folder(spark)}/quarantine")
 
 
 def store_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which stores send bad data: their rows by the cause for dropping them."""
+    """Which stores send bad data: their rows by the cause for dropping them.
+
+    One row per store, and one for the rows that name none, with the ``dropped_ratio`` to rank them by.
+    """
     return quality.quality_by_store(data.sales(spark, data_dir))
 
 
 def understated_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store-days whose total or promotion mark suffers from cleaning."""
+    """The store-days whose total or promotion mark suffers from cleaning.
+
+    One row per store and date that loses a row. ``total_units`` is null if nothing is left, and ``promo_lost`` says
+    that only dropped rows were on promotion.
+    """
     return quality.understated_days(data.sales(spark, data_dir))
 
 
 def repeated_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each date, store and SKU that was reported more than once and so inflates its day."""
+    """Each date, store and SKU that was reported more than once and so inflates its day.
+
+    ``n_versions`` is 1 for plain resends, and more where the units or the promotion flag differ.
+    """
     return quality.repeated_keys(data.sales(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days sales take to arrive, and so when a day's total can be trusted."""
+    """How many days sales take to arrive, and so when a day's total can be trusted.
+
+    One row per ``delay_days`` from a sale's date to its receipt, with the ``cumulative_share`` of rows that are in by
+    then and the store-days whose last row comes with that delay.
+    """
     return quality.arrival_delays(data.sales(spark, data_dir))
 
 
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean sales with exactly 0.2% spoiled at random, written as CSV to rehearse cleaning on."""
+    """Clean sales with exactly 0.2% spoiled at random, written as CSV to rehearse cleaning on.
+
+    Returns the answer key: every valid sale with its ``original_units`` and its ``defect``, which is negative,
+    missing or null. The same sales always give the same draw.
+    """
     return cleaning.publish_spoiled_sales(data.sales(spark, data_dir), scratch_folder(spark))
 
 
 def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many stores, SKUs and series are active, per month and overall."""
+    """About how many stores, SKUs and series are active, per month and overall.
+
+    One row per ``period``, a month or "all". Row counts are exact; the others have a standard error below 1%.
+    """
     return sketches.active_series_counts(data.sales(spark, data_dir))
 
 
 def approx_sku_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how much of each SKU a store sells on a typical day and on a peak day."""
+    """About how much of each SKU a store sells on a typical day and on a peak day.
+
+    One row per SKU, with its exact count and maximum. ``p50``, ``p95`` and ``p99`` are values that occur, within
+    0.05% of the wanted rank.
+    """
     return sketches.sku_sales_quantiles(data.sales(spark, data_dir))

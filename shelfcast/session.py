@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +11,30 @@ from shelfcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A sales row takes only a few bytes on disk, so Spark's smallest partitions would leave most cores idle on one
+# night's load. The two sizes are lower bounds, which large inputs never meet.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 
-def build_session(app_name: str) -> SparkSession:
-    """A session for command-line runs. Master, memory and partition counts come from ``spark-submit``."""
-    return (
+
+def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with ``SQL_DEFAULTS``, unless ``settings`` or ``spark-submit`` say otherwise."""
+    spark = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=dict(settings or {}))
         .getOrCreate()
     )
+    given = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def task_count(spark: SparkSession) -> int:

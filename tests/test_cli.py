@@ -90,6 +90,13 @@ def test_verification_fails_until_the_stale_months_are_rebuilt(work):
     work.run("verify --sales @sales --features @tables/features --output @verified")
 
 
+def test_training_fails_when_there_is_nothing_to_learn_from(work):
+    work.put("young/1.parquet", builders.as_arrow(builders.chain_sales(1, 40), RAW_SALES))
+    work.run("features --sales @young --output @features")
+    with pytest.raises(SystemExit, match="no model was saved"):
+        work.run("train --features @features --output @trained")
+
+
 def test_fine_tuned_release_can_answer_requests(work):
     work.run("features --sales @sales --output @features")
     work.run("fine-tune --features @features --model @data/model_releases.parquet --epochs 1 --output @tuned")
