@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.models.scalers import TARGET, Scalers
 from shelfcast.schemas import FEATURE_NAMES, HISTORY_ROWS, INPUT_WIDTH
-from shelfcast.session import task_count
+from shelfcast.session import core_count
 
 # Partition results are summed on the executors into at most this many before they are collected.
 _PARTIAL_SUMS = 32
@@ -50,7 +50,7 @@ def mini_batches(
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over all cores by their unique ``keys``, before work that costs far more than a shuffle."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(core_count(rows.sparkSession), *keys)
 
 
 def sum_over_partitions(rows: DataFrame, summarise: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:

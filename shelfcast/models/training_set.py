@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.common import is_finite
 from shelfcast.models.scalers import Scalers
 from shelfcast.operators.sequences import sequences_among
+from shelfcast.session import core_count
 
 
 def is_learnable() -> Column:
@@ -35,5 +36,4 @@ class TrainingSet:
 
     def shard_count(self, smallest: int, largest: int) -> int:
         """How many tasks share the sequences: one per core, as far as their shares stay within these sizes."""
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return max(2, min(cores, self.size // smallest), 1 + self.size // largest)
+        return max(2, min(core_count(self.rows.sparkSession), self.size // smallest), 1 + self.size // largest)

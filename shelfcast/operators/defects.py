@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfcast.operators.cleaning import valid_sales
 from shelfcast.operators.ranking import values_at_ranks
 from shelfcast.schemas import SALE
-from shelfcast.session import cached, task_count
+from shelfcast.session import cached, core_count
 
 # One row in 500 is spoiled: half of them with units of -1, the others with no units.
 ROWS_PER_DEFECT = 500
@@ -26,7 +26,7 @@ def _with_tickets(distinct_rows: DataFrame, seed: int, copies_per_block: int) ->
     many = (
         distinct_rows.where(last_copy >= copies_per_block)
         .withColumn("block_start", F.explode(F.sequence(F.lit(0), last_copy, F.lit(copies_per_block))))
-        .repartition(task_count(distinct_rows.sparkSession), *SALE.names, "block_start")
+        .repartition(core_count(distinct_rows.sparkSession), *SALE.names, "block_start")
     )
     block_end = F.least(F.col("block_start") + (copies_per_block - 1), last_copy)
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 # A sales row takes only a few bytes on disk, so Spark's smallest partitions would leave most cores idle on one
 # night's load. The two sizes are lower bounds, which large inputs never meet.
@@ -37,9 +38,15 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for work whose cost is computation, which adaptive execution would size by bytes alone."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def core_count(spark: SparkSession) -> int:
+    """Partitions for work whose cost is computation, which adaptive execution would size by bytes alone.
+
+    Under dynamic allocation most executors may be yet to come, so the shuffle partitions stand in for their cores.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,13 +75,24 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _persist_with_adaptive_partitions(rows: DataFrame) -> None:
+    """Otherwise a cached plan keeps every shuffle partition, and a small batch is written as that many files."""
+    conf = rows.sparkSession.conf
+    before = conf.get(_ADAPTIVE_CACHE_SETTING)
+    conf.set(_ADAPTIVE_CACHE_SETTING, "true")
+    try:
+        rows.persist()
+    finally:
+        conf.set(_ADAPTIVE_CACHE_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions of one block; lost partitions are recomputed."""
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    _persist_with_adaptive_partitions(rows)
     try:
         yield rows
     finally:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.schemas import FEATURES, struct_of
+from shelfcast.session import core_count
 from shelfcast.sources.tables import as_declared, current_folders
 
 # Stored types that can be read as a declared type without loss.
@@ -53,7 +54,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Deal out a scan whose rows are costly to parse, but only if it is too small to give every core a split."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(scan.sparkSession)
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 

@@ -9,7 +9,7 @@ from shelfcast.models.forecasting import forecast_tomorrow
 from shelfcast.models.registry import Forecaster
 from shelfcast.operators.cleaning import valid_sales
 from shelfcast.operators.daily import add_store_days, daily_totals, store_day_totals
-from shelfcast.operators.features import latest_features_of
+from shelfcast.operators.incremental import latest_features_of
 from shelfcast.operators.sales_files import parse_lines, unusable_lines
 from shelfcast.operators.sequences import latest_histories
 from shelfcast.plans.maintenance import FeatureTables, store_day_table

@@ -34,16 +34,16 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""
-    changed = []
+    before = {}
 
     def change(values: dict[str, str]) -> None:
         for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name))
             spark.conf.set(name, value)
-            changed.append(name)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        spark.conf.set(name, value)
 
 
 @pytest.fixture(scope="session")

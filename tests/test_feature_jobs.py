@@ -11,8 +11,9 @@ from hypothesis import strategies as st
 
 from shelfcast.models.scalers import Scalers
 from shelfcast.operators.cleaning import invalid_sales, valid_sales
-from shelfcast.operators.daily import store_day_totals
-from shelfcast.operators.features import calendar_features, feature_rows, features_affected_by, features_as_known
+from shelfcast.operators.daily import latest_rows, store_day_totals
+from shelfcast.operators.features import calendar_features, feature_rows, features_as_known
+from shelfcast.operators.incremental import features_affected_by, latest_features_of
 from shelfcast.operators.repairs import repaired_totals
 from shelfcast.operators.revisions import feature_changes, reconcile
 from shelfcast.plans.cleaning import publish_clean_sales, sales_table, upsert_latest_sales
@@ -120,6 +121,16 @@ def test_a_late_sale_reaches_its_day_and_the_28_rows_after_it(spark):
     assert sorted(affected.select("store_id", "date").collect()) == [(1, builders.day(n)) for n in range(100, 129)]
 
 
+def test_stragglers_of_a_large_load_are_worked_in_too(spark):
+    old = builders.chain_sales(6, 300) + series(9, range(40))
+    load = [sale(n, store) for store in range(1, 6) for n in range(300, 400)] + [sale(20, 1), sale(30, 9)]
+    store_days, changed_days = (store_day_totals(frame(spark, sales)) for sales in (old + load, load))
+    stored, current = features_of(spark, old), features_of(spark, old + load)
+    affected = features_affected_by(store_days, changed_days)
+    assert_same_rows(feature_changes(stored, affected), feature_changes(stored, current))
+    assert_same_rows(latest_features_of(store_days, changed_days), latest_rows(current.where("store_id > 0"), 14))
+
+
 def test_context_is_found_for_more_reopened_stores_than_are_listed(spark):
     stores = range(520)
     old = [sale(n, store, units=n + 1.0) for store in stores for n in range(7)]

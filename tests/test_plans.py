@@ -13,13 +13,15 @@ from shelfcast.models.lstm import LstmForecaster
 from shelfcast.models.lstm_training import TrainingSettings, TrainingState, deal_shards, train_epoch
 from shelfcast.models.training_set import TrainingSet
 from shelfcast.operators.daily import store_day_totals
-from shelfcast.operators.features import days_with_context, feature_rows, ordered_feature_rows
+from shelfcast.operators.features import feature_rows, ordered_feature_rows
+from shelfcast.operators.incremental import days_with_context, features_affected_by
 from shelfcast.operators.joins import BROADCAST_ROWS, join_lookup
 from shelfcast.operators.requests import distinct_requests
 from shelfcast.operators.splits import is_train, with_fixed_split, with_split
 from shelfcast.plans.features import run_feature_job
-from shelfcast.plans.scoring import answers_to_store
+from shelfcast.plans.scoring import answer_requests, answers_to_store
 from shelfcast.queries import data, datasets, demand, features, forecasts, requests, sales
+from shelfcast.session import core_count
 from tests import builders
 from tests.comparing import assert_same_rows, run_sql
 
@@ -64,13 +66,19 @@ def test_older_history_is_read_only_for_the_stores_that_need_it(spark, awkward_d
     assert "GreaterThanOrEqual(date," in recent and "In(store_id" in older
 
 
+def test_one_very_late_sale_does_not_widen_the_read_for_all_stores(spark, awkward_dir):
+    load = [builders.sale(429, store) for store in range(300)] + [builders.sale(30, 3)]
+    affected = features_affected_by(data.store_days(spark, awkward_dir), store_day_totals(builders.frame(spark, load)))
+    assert f"GreaterThanOrEqual(date,{builders.day(429 - 56)})" in pushed_filters(affected)[0]
+
+
 def test_latest_rows_are_limited_before_they_are_gathered(spark, awkward_dir):
     assert "WindowGroupLimit" in executed_plan(forecasts.recursive_week_forecast(spark, awkward_dir))
 
 
 def test_holdout_is_scored_on_all_cores_however_few_its_bytes(spark, awkward_dir):
     samples = holdout_samples(with_split(data.features(spark, awkward_dir)))
-    assert samples.select(F.spark_partition_id()).distinct().count() >= 8
+    assert samples.select(F.spark_partition_id()).distinct().count() >= min(8, core_count(spark))
 
 
 def test_requests_are_parsed_once_and_scored_before_their_copies_are_shuffled(spark, awkward_dir):
@@ -105,6 +113,13 @@ def test_result_is_the_same_when_lookups_are_too_large_to_broadcast(spark, awkwa
     assert_same_rows(query(spark, awkward_dir), with_broadcasts)
 
 
+def test_a_small_load_makes_one_file_per_table_whatever_the_shuffle_width(spark, configure, awkward_dir, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "500"})
+    answers = answer_requests(data.requests(spark, awkward_dir), data.serving_model(spark, awkward_dir), str(tmp_path))
+    assert len(answers.inputFiles()) == 2
+    assert spark.conf.get("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning") == "false"
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows from tasks whose first attempt fails after it has handed them all on."""
 
