@@ -17,14 +17,16 @@ from shelfcast.models.lstm import deployed_model
 from shelfcast.models.lstm_training import TrainingSettings
 from shelfcast.models.registry import KINDS, load_forecaster, read_releases
 from shelfcast.operators.requests import SHORT_STORE_ERROR, build_payloads
+from shelfcast.operators.sales_files import parse_lines
 from shelfcast.plans import cleaning, features, fine_tuning, maintenance, retraining, scoring, training
 from shelfcast.queries.catalog import all_queries
-from shelfcast.schemas import FEATURES, RAW_SALES, REQUESTS
+from shelfcast.schemas import FEATURES, RAW_SALES, REQUESTS, SALE
 from shelfcast.session import build_session
 from shelfcast.sources import inputs, tables
 from shelfcast.streaming import requests as request_streams
 from shelfcast.streaming import sales as sales_streams
 from shelfcast.streaming.batches import run_streams
+from shelfcast.streaming.replay import DELIVERIES, Replay
 from shelfcast.streaming.retraining import OnlineTrainer
 
 
@@ -33,7 +35,8 @@ def _month(text: str) -> datetime.date:
 
 
 _OPTIONS = {
-    "--sales": {"required": True, "help": "sales as Parquet"},
+    "--sales": {"required": True, "help": "sales table or files"},
+    "--sales-format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "format of the sales"},
     "--input": {"required": True, "help": "folder of input files"},
     "--features": {"required": True, "help": "feature table"},
     "--requests": {"required": True, "help": "request log as Parquet"},
@@ -52,6 +55,7 @@ _OPTIONS = {
     "--max-files": {"type": int, "metavar": "N", "help": "take at most this many files per batch"},
     "--grace-days": {"type": int, "default": 1, "help": "days after its end for which a day stays open"},
     "--landing-delay": {"default": "0 seconds", "help": "how long a file may land after files received later"},
+    "--deliveries": {"type": int, "default": DELIVERIES, "help": "parts to cut the table into, on the first call"},
     "--save-to": {"metavar": "PATH", "help": "also write the whole result here"},
     "--superseded": {"action": "store_true", "help": "list the folders that are no longer read instead"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see the command 'queries'"},
@@ -71,7 +75,9 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 
 
 def _sales(spark: SparkSession, args: Namespace) -> DataFrame:
-    return inputs.read_parquet(spark, args.sales, RAW_SALES)
+    if args.sales_format == "csv":
+        return parse_lines(inputs.read_lines(spark, args.sales)).select(*SALE.names)
+    return inputs.read_parquet(spark, args.sales, SALE)
 
 
 def _features(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -80,13 +86,13 @@ def _features(spark: SparkSession, args: Namespace) -> DataFrame:
     return inputs.read_parquet(spark, args.features, FEATURES)
 
 
-@_command("features", "--sales", "--output", "--format")
+@_command("features", "--sales", "--sales-format", "--output", "--format")
 def _build_features(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean sales, total them per store and day, and write the feature table."""
     return features.run_feature_job(_sales(spark, args), args.output, args.format).summary
 
 
-@_command("monthly-features", "--sales", "--output")
+@_command("monthly-features", "--sales", "--sales-format", "--output")
 def _build_monthly_features(spark: SparkSession, args: Namespace) -> None:
     """Write the feature table divided by month, the layout that backfill works on."""
     features.publish_monthly_features(_sales(spark, args), args.output)
@@ -101,17 +107,18 @@ def _build_csv_features(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("clean", "--sales", "--output")
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Write the valid sales by month, and the others to a quarantine."""
-    cleaning.publish_clean_sales(_sales(spark, args), f"{args.output}/clean")
-    cleaning.publish_quarantine(_sales(spark, args), f"{args.output}/quarantine")
+    sales = inputs.read_parquet(spark, args.sales, RAW_SALES)
+    cleaning.publish_clean_sales(sales, f"{args.output}/clean")
+    cleaning.publish_quarantine(sales, f"{args.output}/quarantine")
 
 
-@_command("spoil", "--sales", "--output")
+@_command("spoil", "--sales", "--sales-format", "--output")
 def _spoil(spark: SparkSession, args: Namespace) -> None:
     """Write sales CSV files with one known defect in 500 rows, to rehearse cleaning."""
     cleaning.publish_spoiled_sales(_sales(spark, args), args.output)
 
 
-@_command("verify", "--sales", "--features", "--format", "--output")
+@_command("verify", "--sales", "--sales-format", "--features", "--format", "--output")
 def _verify(spark: SparkSession, args: Namespace) -> None:
     """Reconcile a feature table with a recomputation from sales; fail if any store disagrees."""
     report = features.verify_features(_sales(spark, args), _features(spark, args), args.output).result
@@ -119,7 +126,7 @@ def _verify(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"{disagreeing} stores disagree; see {args.output}")
 
 
-@_command("merge-features", "--sales", "--load", "--output")
+@_command("merge-features", "--sales", "--sales-format", "--load", "--output")
 def _merge_features(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add a load of sales to the monthly store-day and feature tables, creating them if need be."""
     changes = maintenance.FeatureTables(spark, args.output).merge_and_list_changes(_sales(spark, args), args.load)
@@ -129,10 +136,10 @@ def _merge_features(spark: SparkSession, args: Namespace) -> DataFrame:
 @_command("merge-sales", "--sales", "--output")
 def _merge_sales(spark: SparkSession, args: Namespace) -> None:
     """Upsert a load of sales into a table with one row per date, store and SKU."""
-    cleaning.upsert_latest_sales(_sales(spark, args), args.output)
+    cleaning.upsert_latest_sales(inputs.read_parquet(spark, args.sales, RAW_SALES), args.output)
 
 
-@_command("backfill", "--sales", "--features", "--month")
+@_command("backfill", "--sales", "--sales-format", "--features", "--month")
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild one month of a monthly feature table from sales."""
     maintenance.backfill_month(_sales(spark, args), args.features, args.month)
@@ -193,7 +200,7 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
     scoring.publish_next_day_forecasts(_features(spark, args), model, args.output)
 
 
-@_command("retrain", "--sales", "--kind", "--run-id", "--output")
+@_command("retrain", "--sales", "--sales-format", "--kind", "--run-id", "--output")
 def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run all stages, restartably: features, training, payloads and forecasts."""
     return retraining.run_all_stages(_sales(spark, args), args.output, args.run_id, args.kind)
@@ -250,6 +257,17 @@ def _stream_outcomes(spark: SparkSession, args: Namespace) -> list[DataStreamWri
     return [request_streams.count_outcomes(_arriving(spark, args, REQUESTS), args.output)]
 
 
+@_command("replay", "--input", "--deliveries", "--output")
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Let the next part of stored sales or requests land, in order of receipt, to rehearse a stream on past data."""
+    replay = Replay(spark, args.output)
+    if not replay.is_staged():
+        replay = Replay.of_rows(spark.read.parquet(args.input), args.output, args.deliveries)
+    if not replay.deliver_next():
+        raise SystemExit("every delivery has landed")
+    print(replay.landing)
+
+
 @_command("query", "name", "--data", "--save-to")
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query over a data folder."""

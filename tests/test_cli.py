@@ -54,6 +54,7 @@ def work(spark, tmp_path) -> Workspace:
 
 def test_from_csv_files_to_answered_payloads(work):
     work.run("csv-features --input @csv --output @built")
+    work.run("verify --sales @csv --sales-format csv --features @built/features --format csv --output @verified")
     work.run("verify --sales @sales --features @built/features --format csv --output @verified")
     work.run("train --features @built/features --format csv --epochs 1 --output @trained")
     work.run("payloads --features @built/features --format csv --output @made")
@@ -112,7 +113,6 @@ def test_fine_tuned_release_can_answer_requests(work):
         ("spoil --sales @sales", "out/answer_key", len(SALES)),
         ("merge-sales --sales @sales", "out", len(SALES)),
         ("retrain --sales @sales --kind linear --run-id monday", "out/forecasts", 2),
-        ("stream-features --input @sales", "out/features", FEATURE_ROWS),
         ("stream-forecast --input @sales --model @data/model_releases.parquet", "out/forecasts", 2),
         ("stream-retrain --input @sales --model @data/model_releases.parquet", "out/trials", 1),
         ("stream-score --input @requests --model @data/model_releases.parquet", "out/responses", 1),
@@ -129,6 +129,17 @@ def test_days_are_closed_after_the_given_grace(work):
     assert work.spark.read.parquet(f"{work.folder}/out/closed_days").count() == len(SALES) - 2 * 4
 
 
+def test_a_stream_can_be_rehearsed_on_past_sales(work):
+    counts = []
+    for _ in range(2):
+        work.run("replay --input @sales --deliveries 2 --output @replay")
+        work.run("stream-features --input @replay/landing --output @out")
+        counts.append(work.read("out/features").count())
+    assert 0 < counts[0] < counts[1] == FEATURE_ROWS
+    with pytest.raises(SystemExit, match="every delivery"):
+        work.run("replay --input @sales --output @replay")
+
+
 def test_a_backlog_is_taken_in_several_batches(work):
     work.put("csv/2.csv", builders.csv_texts([LATE_SALE])[0])
     work.run("stream-ingest --input @csv --max-files 1 --output @out")

@@ -75,6 +75,15 @@ def test_csv_files_are_taken_in_once(spark, tmp_path):
     ]
 
 
+def test_streams_that_keep_running_all_end_when_one_fails(spark, tmp_path):
+    landing = Landing(spark, tmp_path, RAW_SALES)
+    landing.add(sale(0))
+    writers = [sales.refresh_features(landing.stream, f"{landing.output}/{name}") for name in ("sound", "failing")]
+    with stop_at("/failing/"), pytest.raises(StreamingQueryException):
+        run_streams(spark, writers, every="1 second")
+    assert spark.streams.active == []
+
+
 def test_days_close_by_the_clock_of_receipt_across_restarts(spark, tmp_path):
     landing = Landing(spark, tmp_path, RAW_SALES)
 
