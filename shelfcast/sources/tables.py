@@ -30,7 +30,7 @@ from shelfcast.sources import files
 _FINISHED = "_FINISHED"
 _PART = "part"
 _LABEL = r"[A-Za-z0-9_.-]*"
-_WRITE_NAME = re.compile(rf"(\d+)-(replace|patch|append)-?({_LABEL})")
+_WRITE_NAME = re.compile(rf"(\d{{6,}})-(replace|patch|append)(?:-|$)({_LABEL})")
 _FORMAT_OPTIONS = {"csv": {"header": "true"}}
 
 # From the stored rows and the new ones, the rows to store.
@@ -51,6 +51,10 @@ def _parse_writes(folders: list[str]) -> list[Write]:
     return sorted(Write(int(name[1]), name[2], name[3], folder) for name, folder in named if name)
 
 
+def _begun_writes(spark: SparkSession, path: str) -> list[Write]:
+    return _parse_writes(files.glob(spark, f"{path}/[0-9]*-*"))
+
+
 def _finished_writes(spark: SparkSession, path: str) -> list[Write]:
     return _parse_writes([dirname(marker) for marker in files.glob(spark, f"{path}/*/{_FINISHED}")])
 
@@ -87,11 +91,22 @@ def current_folders(spark: SparkSession, path: str, parts: Collection[str] | Non
     return [folder for part, folders in current.items() if parts is None or part in parts for folder in folders]
 
 
+def input_folders(spark: SparkSession, path: str) -> list[str]:
+    """Where to read ``path``, which may name a table or plain files."""
+    if not _begun_writes(spark, path):
+        return [path]
+    folders = current_folders(spark, path)
+    if not folders:
+        raise FileNotFoundError(f"{path} has no finished write")
+    return folders
+
+
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders whose rows later writes have replaced."""
-    current = set(current_folders(spark, path))
-    written = _data_folders(spark, path, _finished_writes(spark, path))
-    return [folder for _, _, folder in written if folder not in current]
+    """The folders of replaced parts, and of replaced or abandoned writes. Current writes stay for their labels."""
+    writes, current = current_writes(spark, path), set(current_folders(spark, path))
+    earlier = {write for write in _begun_writes(spark, path) if writes and write.number < writes[-1].number}
+    parts = [folder for _, part, folder in _data_folders(spark, path, writes) if part and folder not in current]
+    return [write.folder for write in sorted(earlier - set(writes))] + parts
 
 
 @contextmanager
@@ -99,7 +114,7 @@ def new_write(spark: SparkSession, path: str, mode: str = "replace", label: str
     """Name an unused folder to write to, and mark it finished if the block ends without an error."""
     if not re.fullmatch(_LABEL, label):
         raise ValueError(f"a label may hold only letters, digits, '.', '_' and '-', got {label!r}")
-    number = 1 + max((write.number for write in _parse_writes(files.glob(spark, f"{path}/*"))), default=0)
+    number = 1 + max((write.number for write in _begun_writes(spark, path)), default=0)
     folder = f"{path}/{number:06d}-{mode}" + (f"-{label}" if label else "")
     yield folder
     files.touch(spark, f"{folder}/{_FINISHED}")

@@ -1,5 +1,7 @@
 """Writing and reading tables, input checks, and the shared scratch folder."""
 
+import shutil
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -11,8 +13,8 @@ from shelfcast.functions.calendar import month_name
 from shelfcast.schemas import FEATURES, RAW_SALES
 from shelfcast.session import scratch_folder, shared_folder
 from shelfcast.sources import files
-from shelfcast.sources.inputs import SchemaError, read_feature_csv, read_parquet
-from shelfcast.sources.tables import Table, current_folders, replacing_keys, superseded_folders
+from shelfcast.sources.inputs import SchemaError, read_feature_csv, read_lines, read_parquet
+from shelfcast.sources.tables import Table, current_folders, publish, replacing_keys, superseded_folders
 from tests import builders
 from tests.comparing import assert_same_rows
 from tests.stopping import Stopped, stop_at
@@ -54,6 +56,27 @@ def test_unfinished_write_is_never_read(spark, plain):
     assert_same_rows(plain.read(), [DECEMBER, JANUARY])
 
 
+def test_table_whose_only_write_was_stopped_is_not_taken_for_plain_files(spark, tmp_path):
+    with stop_at("replace"), pytest.raises(Stopped):
+        publish(builders.frame(spark, [DECEMBER]), f"{tmp_path}/sales", file_format="csv")
+    with pytest.raises(FileNotFoundError, match="no finished write"):
+        read_lines(spark, f"{tmp_path}/sales")
+
+
+def test_removing_superseded_folders_keeps_the_rows_and_the_labels(spark, monthly):
+    def add_load(label: str) -> None:
+        monthly.upsert(builders.frame(spark, [DECEMBER, JANUARY]), lambda stored, new: stored.union(new), label)
+
+    with stop_at("load-1"), pytest.raises(Stopped):
+        add_load("load-1")
+    for label in ("load-1", "load-2", "load-3", "load-4", "load-1"):
+        add_load(label)
+        for folder in superseded_folders(spark, monthly.path):
+            shutil.rmtree(folder.removeprefix("file:"))
+    assert_same_rows(monthly.read(), [DECEMBER, JANUARY] * 5)
+    assert len(list(Path(monthly.path).rglob("*.parquet"))) == len(monthly.read().inputFiles())
+
+
 def test_writing_leaves_other_files_under_the_path_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     Table(spark, str(tmp_path), RAW_SALES).replace(builders.frame(spark, [DECEMBER]))
