@@ -98,7 +98,7 @@ class _Layer:
             np.multiply(d_cell * self._cells[step], 1 - keep, out=d_gates[1])
             d_product = d_gates.reshape(len(matrix), -1)
             d_matrix += d_product @ self._operands[step].T
-            np.matmul(matrix.T, d_product, out=self._d_operands[step])
+            np.matmul(matrix.T[:-1], d_product, out=self._d_operands[step, :-1])
         for part, columns in zip(self._parts(gradient), (_INPUT, _HIDDEN, -1, -1)):
             part[...] = d_matrix[:, columns]
 

@@ -59,12 +59,10 @@ def sum_over_partitions(rows: DataFrame, summarise: Callable[[Iterator[pa.Record
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"vector": as_lists(summarise(batches).astype(np.float64).reshape(1, -1))})
 
-    partial_sums = (
-        rows.mapInArrow(emit, "vector array<double>")
-        .withColumn("slot", F.spark_partition_id() % _PARTIAL_SUMS)
-        .groupBy("slot")
-        .agg(vector_to_array(Summarizer.sum(array_to_vector("vector"))).alias("vector"))
-        .toArrow()
-    )
-    vectors = partial_sums.sort_by("slot")["vector"].combine_chunks()
+    partial_sums = rows.mapInArrow(emit, "vector array<double>").withColumn("slot", F.spark_partition_id())
+    # Only cached rows can be asked for their number of partitions without running their shuffles twice.
+    if not rows.is_cached or rows.rdd.getNumPartitions() > _PARTIAL_SUMS:
+        summed = vector_to_array(Summarizer.sum(array_to_vector("vector"))).alias("vector")
+        partial_sums = partial_sums.groupBy((F.col("slot") % _PARTIAL_SUMS).alias("slot")).agg(summed)
+    vectors = partial_sums.toArrow().sort_by("slot")["vector"].combine_chunks()
     return as_matrix(vectors, len(vectors[0])).sum(axis=0)

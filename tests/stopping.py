@@ -1,4 +1,4 @@
-"""Stopping a job at its worst moment: after a write's files exist, before the write is marked finished."""
+"""Harming a job at its worst moment: after a write's files exist, before the write is marked finished."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,3 +23,24 @@ def stop_at(*path_pieces: str) -> Iterator[None]:
 
     with mock.patch.object(files, "touch", mark_or_stop):
         yield
+
+
+def lose_executor_data(spark) -> None:
+    """Discard what lost executors take with them: every shuffle output and every cached partition."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
+@contextmanager
+def losing_executors() -> Iterator[None]:
+    """Within the block, all executor data is lost at every write."""
+    mark_finished = files.touch
+
+    def lose_and_mark(spark, path: str) -> None:
+        lose_executor_data(spark)
+        mark_finished(spark, path)
+
+    with mock.patch.object(files, "touch", lose_and_mark):
+        yield

@@ -1,4 +1,4 @@
-"""The physical plans that the jobs' cost at scale rests on, and their results when tasks are run again."""
+"""The physical plans that the jobs' cost at scale rests on, and their results when tasks or executors are lost."""
 
 import re
 
@@ -21,9 +21,11 @@ from shelfcast.operators.splits import is_train, with_fixed_split, with_split
 from shelfcast.plans.features import run_feature_job
 from shelfcast.plans.scoring import answer_requests, answers_to_store
 from shelfcast.queries import data, datasets, demand, features, forecasts, requests, sales
+from shelfcast.queries.catalog import all_queries
 from shelfcast.session import core_count
 from tests import builders
 from tests.comparing import assert_same_rows, run_sql
+from tests.stopping import lose_executor_data, losing_executors
 
 
 def executed_plan(rows: DataFrame) -> str:
@@ -143,3 +145,31 @@ def test_an_epoch_gives_the_same_weights_when_its_shards_are_rebuilt_and_its_tas
     shards, start = deal_shards(TrainingSet.of(rows), settings), TrainingState.starting_from(model.weights)
     smooth, repeated = (train_epoch(each, model.scalers, start, 1, settings) for each in (shards, failing_once(shards)))
     assert np.array_equal(smooth[0].weights, repeated[0].weights) and smooth[1] == repeated[1]
+
+
+def test_losing_executor_data_makes_spark_compute_it_again(spark):
+    runs = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.range(1, numSlices=1).map(lambda _: runs.add(1)).repartition(1).cache()
+    assert (rows.count(), rows.count(), runs.value) == (1, 1, 1)
+    lose_executor_data(spark)
+    assert (rows.count(), runs.value) == (1, 2)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "csv_feature_job",
+        "inject_defects",
+        "fit_store_sku_factors",
+        "feature_table_tail",
+        "incremental_feature_merge",
+        "fine_tune_lstm",
+        "stream_score_requests",
+    ],
+)
+def test_result_survives_the_loss_of_all_executor_data(spark, awkward_dir, name):
+    query = all_queries()[name]
+    with losing_executors():
+        result = query(spark, awkward_dir)
+    lose_executor_data(spark)
+    assert_same_rows(result, query(spark, awkward_dir))
