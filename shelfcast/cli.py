@@ -57,9 +57,7 @@ _OPTIONS = {
     "--landing-delay": {"default": "0 seconds", "help": "how long a file may land after files received later"},
     "--deliveries": {"type": int, "default": DELIVERIES, "help": "parts to cut the table into, on the first call"},
     "--save-to": {"metavar": "PATH", "help": "also write the whole result here"},
-    "--superseded": {"action": "store_true", "help": "list the folders that are no longer read instead"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see the command 'queries'"},
-    "table": {"help": "path of a table that a job wrote"},
 }
 
 Command = Callable[[SparkSession, Namespace], object]
@@ -275,14 +273,6 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return tables.publish(result, args.save_to) if args.save_to else result
 
 
-@_command("folders", "table", "--superseded")
-def _folders(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of plain files that a table consists of, for other tools to read."""
-    find = tables.superseded_folders if args.superseded else tables.current_folders
-    for folder in find(spark, args.table):
-        print(folder)
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)

@@ -16,6 +16,9 @@ YEARLY_GROWTH = 0.05
 # Friday, Saturday and Sunday, where Sunday is day 1.
 WEEKEND_DOWS = (6, 7, 1)
 
+# The partition column of tables that are divided by month.
+MONTH_PART = "year_month"
+
 
 def is_weekend(dow: Column) -> Column:
     """Whether a day of the week has weekend trade."""
@@ -52,9 +55,9 @@ def month_name(date: Column | str) -> Column:
     return F.substring_index(F.to_date(date).cast("string"), "-", 2)
 
 
-def week_name(date: Column | str) -> Column:
-    """A date's week, named by its Monday as ``yyyy-MM-dd``."""
-    return F.trunc(F.to_date(date), "week").cast("string")
+def day_name(date: Column | str) -> Column:
+    """The day of a date or clock time as ``yyyy-MM-dd``."""
+    return F.to_date(date).cast("string")
 
 
 def bit_at(position: Column) -> Column:

@@ -17,7 +17,7 @@ from shelfcast.models.tasks import as_matrix
 from shelfcast.models.training_set import TrainingSet
 from shelfcast.schemas import INPUT_WIDTH, RELEASES, WEIGHT_SHAPES
 from shelfcast.session import cached
-from shelfcast.sources.tables import frame_of
+from shelfcast.sources.tables import frame_of, publish
 
 log = logging.getLogger(__name__)
 
@@ -87,8 +87,8 @@ class LstmForecaster:
         return cls(Scalers(x_mean, x_scale, release["y_mean"], release["y_scale"]), weights, release["model_id"])
 
     def write(self, spark: SparkSession, folder: str) -> None:
-        """Save the model in a new folder, as a releases table of one row."""
-        self.to_release(spark).write.parquet(folder)
+        """Save the model in a folder of its own, as a releases table of one row."""
+        publish(self.to_release(spark), folder)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "LstmForecaster":

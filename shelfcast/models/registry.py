@@ -3,14 +3,14 @@
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType
 
 from shelfcast.models.linear import LinearForecaster
 from shelfcast.models.lstm import LstmForecaster, deployed_model
 from shelfcast.models.trees import TreeForecaster
-from shelfcast.schemas import RELEASES
-from shelfcast.sources import files
+from shelfcast.schemas import RELEASES, struct_of
 from shelfcast.sources.inputs import read_parquet
-from shelfcast.sources.tables import current_folders, new_write
+from shelfcast.sources.tables import Table, frame_of
 
 
 class Forecaster(Protocol):
@@ -20,26 +20,39 @@ class Forecaster(Protocol):
         """Add ``prediction``, in units, to rows whose ``inputs`` hold an unscaled flat history."""
 
     def write(self, spark: SparkSession, folder: str) -> None:
-        """Save the model, with any scalers, in a new folder."""
+        """Save the model, with any scalers, in a folder of its own."""
 
 
 KINDS = {"lstm": LstmForecaster, "linear": LinearForecaster, "trees": TreeForecaster}
 
 
+def _saved_kind(spark: SparkSession, path: str) -> Table:
+    return Table(spark, f"{path}/kind", struct_of(kind=StringType()))
+
+
 def save_forecaster(spark: SparkSession, model: Forecaster, path: str, label: str = "") -> None:
-    """Make ``model`` the one saved under ``path``. Its weights and scalers appear together or not at all."""
+    """Make ``model`` the one saved under ``path``. Its kind is named last, so half a model is never loaded."""
     (kind,) = (name for name, model_class in KINDS.items() if isinstance(model, model_class))
-    with new_write(spark, path, label=label) as folder:
-        model.write(spark, f"{folder}/{kind}")
+    saved_kind = _saved_kind(spark, path)
+    if saved_kind.exists():
+        saved_kind.replace(frame_of(spark, saved_kind.schema))
+    model.write(spark, f"{path}/{kind}")
+    saved_kind.replace(frame_of(spark, saved_kind.schema, {"kind": kind}), label)
+
+
+def has_forecaster(spark: SparkSession, path: str, label: str) -> bool:
+    """Whether the model under ``path`` is the one that was saved with this label."""
+    return _saved_kind(spark, path).has(label)
 
 
 def _saved_model(spark: SparkSession, path: str) -> tuple[str, str] | None:
     """The kind and folder of the model saved under ``path``, if that is what the path holds."""
-    for folder in current_folders(spark, path)[-1:]:
-        for kind in KINDS:
-            if files.glob(spark, f"{folder}/{kind}"):
-                return kind, f"{folder}/{kind}"
-    return None
+    saved_kind = _saved_kind(spark, path)
+    if not saved_kind.exists():
+        return None
+    for (kind,) in saved_kind.read().collect():
+        return kind, f"{path}/{kind}"
+    raise FileNotFoundError(f"saving the model under {path} was not finished")
 
 
 def read_releases(spark: SparkSession, path: str) -> DataFrame:

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.calendar import month_name
 from shelfcast.operators.cleaning import invalid_sales, valid_sales
 from shelfcast.operators.defects import spoiled_sales
 from shelfcast.operators.revisions import latest_versions
 from shelfcast.schemas import RAW_SALES, SALE
-from shelfcast.sources.tables import Table, publish
+from shelfcast.sources.tables import Table, by_month, publish
 
 
 def sales_table(spark: SparkSession, path: str) -> Table:
     """A table of sales rows, divided by trading month."""
-    return Table(spark, path, RAW_SALES, part_of=month_name("date"))
+    return Table(spark, path, RAW_SALES, by_month("date"))
 
 
 def publish_clean_sales(sales: DataFrame, path: str) -> DataFrame:

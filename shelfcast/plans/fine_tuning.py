@@ -1,6 +1,7 @@
 """Continuing to train the deployed model on current sales, one saved epoch at a time."""
 
 import logging
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -25,14 +26,15 @@ _EPOCHS = struct_of(LOSSES, STATE_COLUMNS)
 
 def _run_epochs(base: LstmForecaster, training: TrainingSet, epochs: Table, settings: TrainingSettings) -> np.ndarray:
     """Train and save the epochs that ``epochs`` lacks, and return the weights after the last."""
+    finished = next(epoch for epoch in count() if not epochs.has(f"epoch-{epoch + 1}"))
+    saved = epochs.read_appended(f"epoch-{finished}").first() if finished else None
     with cached(lstm_training.deal_shards(training, settings)) as shards:
-        saved = epochs.read_latest().first()
         if saved is None:
-            finished, state = 0, TrainingState.starting_from(base.weights)
+            state = TrainingState.starting_from(base.weights)
             # The bar to beat is measured in double precision, in which the release serves.
             start_loss = lstm_training.mean_loss(shards, base.scalers, base.weights.astype(np.float64), settings)
         else:
-            finished, state, start_loss = saved.epoch, TrainingState.from_record(saved), saved.start_loss
+            state, start_loss = TrainingState.from_record(saved), saved.start_loss
         for epoch in range(finished + 1, settings.epochs + 1):
             state, _ = lstm_training.train_epoch(shards, base.scalers, state, epoch, settings)
             loss = lstm_training.mean_loss(shards, base.scalers, state.weights, settings)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType
 
 from shelfcast.models.forecasting import answer
-from shelfcast.models.registry import load_forecaster
+from shelfcast.models.registry import has_forecaster, load_forecaster
 from shelfcast.operators.requests import is_accepted
 from shelfcast.plans.features import publish_features
 from shelfcast.plans.scoring import publish_payloads
@@ -53,6 +53,6 @@ def run_all_stages(sales: DataFrame, output: str, run_id: str, kind: str = "line
         publish_payloads(features, output, run_id)
     forecasts = Table(spark, f"{output}/forecasts", STORE_FORECASTS)
     if is_due("forecasts"):
-        trained = has_write(spark, f"{output}/model", run_id)
+        trained = has_forecaster(spark, f"{output}/model", run_id)
         forecasts.replace(_score_payloads(spark, output) if trained else frame_of(spark, STORE_FORECASTS), run_id)
     return forecasts.read()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType
 
-from shelfcast.functions.calendar import month_name
 from shelfcast.models.forecasting import answer, forecast_tomorrow
 from shelfcast.models.lstm import LstmForecaster
 from shelfcast.models.registry import Forecaster
@@ -14,7 +13,7 @@ from shelfcast.operators.requests import build_payloads, distinct_requests, is_a
 from shelfcast.operators.sequences import latest_histories
 from shelfcast.schemas import HISTORY_ROWS, struct_of
 from shelfcast.session import cached, checkpointed
-from shelfcast.sources.tables import Table, publish, replacing_keys
+from shelfcast.sources.tables import Parts, Table, by_month, publish, replacing_keys
 
 log = logging.getLogger(__name__)
 
@@ -87,7 +86,7 @@ def answer_payloads(payloads: DataFrame, model: Forecaster, path: str) -> DataFr
 def sort_requests(requests: DataFrame, path: str) -> DataFrame:
     """Validate every distinct request and write it, in one pass, to the part "accepted" or "rejected"."""
     outcome = F.when(is_accepted(), "accepted").otherwise("rejected")
-    return publish(distinct_requests(validate(requests)), path, part_of=outcome)
+    return publish(distinct_requests(validate(requests)), path, parts=Parts("outcome", outcome))
 
 
 def publish_next_day_forecasts(features: DataFrame, model: LstmForecaster, output: str) -> DataFrame:
@@ -95,7 +94,7 @@ def publish_next_day_forecasts(features: DataFrame, model: LstmForecaster, outpu
 
     Returns the whole table, which keeps the forecasts of earlier nights; a rerun replaces its own.
     """
-    table = Table(features.sparkSession, f"{output}/forecasts", FORECASTS, part_of=month_name("forecast_date"))
+    table = Table(features.sparkSession, f"{output}/forecasts", FORECASTS, by_month("forecast_date"))
     with cached(latest_histories(features)) as latest:
         forecasts = forecast_tomorrow(model, latest).withColumn("model_id", F.lit(model.model_id))
         table.upsert(forecasts, replacing_keys("store_id", "forecast_date"))

@@ -9,7 +9,7 @@ from shelfcast.plans.training import export_training_set, publish_scalers
 from shelfcast.queries import data
 from shelfcast.schemas import FEATURES
 from shelfcast.session import scratch_folder
-from shelfcast.sources.tables import publish
+from shelfcast.sources.tables import Parts, publish
 
 
 def split_assign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def split_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     split = splits.with_split(data.features(spark, data_dir))
     rows = split.select("store_id", "date", "total_units", "cutoff", "split")
-    return publish(rows, f"{scratch_folder(spark)}/split", part_of=F.col("split"))
+    return publish(rows, f"{scratch_folder(spark)}/split", parts=Parts("subset", F.col("split")))
 
 
 def split_per_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,10 +14,22 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def contents(spark: SparkSession, path: str) -> list[str]:
+    """The paths in a folder, or that of a file itself; none if there is neither."""
+    system, location = _resolve(spark, path)
+    return [status.getPath().toString() for status in system.listStatus(location)] if system.exists(location) else []
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, location = _resolve(spark, path)
+    return system.exists(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which must not exist yet."""
+    """Create an empty file, unless it exists."""
     system, location = _resolve(spark, path)
-    system.create(location, False).close()
+    system.createNewFile(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -7,7 +7,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.schemas import FEATURES, struct_of
 from shelfcast.session import core_count
-from shelfcast.sources.tables import as_declared, input_folders
+from shelfcast.sources import files
+from shelfcast.sources.tables import as_declared
 
 # Stored types that can be read as a declared type without loss.
 _READABLE_AS = {
@@ -36,13 +37,20 @@ def check_columns(found: StructType, declared: StructType, source: str) -> None:
         raise SchemaError(f"{source}: {'; '.join(faults)}")
 
 
+def _finished(spark: SparkSession, path: str) -> str:
+    """Refuse a folder that Spark is writing or was stopped in, which would read as empty or incomplete."""
+    if files.exists(spark, f"{path}/_temporary") and not files.exists(spark, f"{path}/_SUCCESS"):
+        raise FileNotFoundError(f"{path} has no finished write")
+    return path
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The declared columns of a published table or of plain Parquet files.
+    """The declared columns of the Parquet files at ``path``.
 
     The files' own schema is checked, because Spark would fill an absent column with nulls, and cleaning
     would then drop every row without a word.
     """
-    stored = spark.read.parquet(*input_folders(spark, path))
+    stored = spark.read.parquet(_finished(spark, path))
     check_columns(stored.schema, schema, path)
     return as_declared(stored, schema)
 
@@ -59,7 +67,7 @@ def _with_file_names(lines: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
     """Every line of the text files under ``path``, or each whole file, as ``file`` and ``line_text``."""
-    lines = spark.read.text(input_folders(spark, path), wholetext=whole_files, recursiveFileLookup=True)
+    lines = spark.read.text(_finished(spark, path), wholetext=whole_files, recursiveFileLookup=True)
     return _with_file_names(lines)
 
 
@@ -75,7 +83,7 @@ def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     table is damaged, and fails the job rather than shifting a history by a day.
     """
     as_text = struct_of(**dict.fromkeys(FEATURES.names, StringType()))
-    text = spark.read.csv(input_folders(spark, path), schema=as_text, header=True, enforceSchema=False)
+    text = spark.read.csv(_finished(spark, path), schema=as_text, header=True, enforceSchema=False)
     return text.select(*map(_converted, FEATURES))
 
 

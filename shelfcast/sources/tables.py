@@ -1,123 +1,65 @@
-"""Output tables that a stop, a retry or a rerun cannot harm.
+"""Output tables: plain folders of files, written and replaced by Spark's own writer, that any tool can open.
 
-Each write goes to a new numbered folder under the table's path, and counts once it is marked finished::
-
-    features/000001-replace/part=2025-11/
-    features/000001-replace/part=2025-12/
-    features/000002-patch-batch-7/part=2025-12/      <- readers take December from here
-
-So readers never see half a write, a job may read the table that it is updating, and the label in the folder
-name tells whether a load was applied before. Nothing is ever deleted here; ``superseded_folders`` lists
-what a retention job may remove. A table has one writer at a time.
+Jobs that must apply a load exactly once leave an empty file with its label under ``_loads``, which readers skip.
+A table has one writer at a time.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
-from posixpath import basename, dirname
+from posixpath import basename
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from shelfcast.functions.calendar import MONTH_PART, day_name, month_name
+from shelfcast.schemas import struct_of
 from shelfcast.session import cached
 from shelfcast.sources import files
 
-_FINISHED = "_FINISHED"
-_PART = "part"
-_LABEL = r"[A-Za-z0-9_.-]*"
-_WRITE_NAME = re.compile(rf"(\d{{6,}})-(replace|patch|append)(?:-|$)({_LABEL})")
+_WRITER_LEFTOVERS = r"_SUCCESS|_temporary|_loads|\.spark-staging-.*|\..*\.crc"
+_PENDING = "_pending-"
 _FORMAT_OPTIONS = {"csv": {"header": "true"}}
 
 # From the stored rows and the new ones, the rows to store.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-class Write(NamedTuple):
-    """One write folder of a table."""
-
-    number: int
-    mode: str
-    label: str
-    folder: str
+class Parts(NamedTuple):
+    """How a table is divided into folders: the ``name`` of its partition column, and that column's text ``value``."""
 
+    name: str
+    value: Column
 
-def _parse_writes(folders: list[str]) -> list[Write]:
-    named = ((_WRITE_NAME.fullmatch(basename(folder)), folder) for folder in folders)
-    return sorted(Write(int(name[1]), name[2], name[3], folder) for name, folder in named if name)
 
+def by_month(column: str) -> Parts:
+    """One folder per calendar month of a date or time column."""
+    return Parts(MONTH_PART, month_name(column))
 
-def _begun_writes(spark: SparkSession, path: str) -> list[Write]:
-    return _parse_writes(files.glob(spark, f"{path}/[0-9]*-*"))
 
+def by_day(column: str) -> Parts:
+    """One folder per day of a date or time column."""
+    return Parts("day", day_name(column))
 
-def _finished_writes(spark: SparkSession, path: str) -> list[Write]:
-    return _parse_writes([dirname(marker) for marker in files.glob(spark, f"{path}/*/{_FINISHED}")])
 
+def in_one_part() -> Parts:
+    """For a small table that is upserted as a whole."""
+    return Parts("version", F.lit("current"))
 
-def _data_folders(spark: SparkSession, path: str, writes: list[Write]) -> Iterator[tuple[Write, str, str]]:
-    """Each folder of rows with its write and its part, oldest first. An undivided write has the part ""."""
-    parts = defaultdict(dict)
-    for folder in files.glob(spark, f"{path}/*/{_PART}=*") if writes else ():
-        parts[dirname(folder)][basename(folder).removeprefix(f"{_PART}=")] = folder
-    for write in writes:
-        for part, folder in parts.get(write.folder, {"": write.folder}).items():
-            yield write, part, folder
 
-
-def current_writes(spark: SparkSession, path: str) -> list[Write]:
-    """The finished writes that make up a table: the latest full one and all after it."""
-    writes = _finished_writes(spark, path)
-    start = max((index for index, write in enumerate(writes) if write.mode == "replace"), default=0)
-    return writes[start:]
+def _marker(path: str, label: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
+        raise ValueError(f"a label may hold only letters, digits, '.', '_' and '-', got {label!r}")
+    return f"{path}/_loads/_done-{label}"
 
 
 def has_write(spark: SparkSession, path: str, label: str) -> bool:
-    """Whether a finished write with this label is among those that make up a table."""
-    return any(write.label == label for write in current_writes(spark, path))
-
-
-def current_folders(spark: SparkSession, path: str, parts: Collection[str] | None = None) -> list[str]:
-    """The folders of plain files that hold a table's rows now, or those of the given parts."""
-    current = defaultdict(list)
-    for write, part, folder in _data_folders(spark, path, current_writes(spark, path)):
-        if write.mode != "append":
-            current[part].clear()
-        current[part].append(folder)
-    return [folder for part, folders in current.items() if parts is None or part in parts for folder in folders]
-
-
-def input_folders(spark: SparkSession, path: str) -> list[str]:
-    """Where to read ``path``, which may name a table or plain files."""
-    if not _begun_writes(spark, path):
-        return [path]
-    folders = current_folders(spark, path)
-    if not folders:
-        raise FileNotFoundError(f"{path} has no finished write")
-    return folders
-
-
-def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders of replaced parts, and of replaced or abandoned writes. Current writes stay for their labels."""
-    writes, current = current_writes(spark, path), set(current_folders(spark, path))
-    earlier = {write for write in _begun_writes(spark, path) if writes and write.number < writes[-1].number}
-    parts = [folder for _, part, folder in _data_folders(spark, path, writes) if part and folder not in current]
-    return [write.folder for write in sorted(earlier - set(writes))] + parts
-
-
-@contextmanager
-def new_write(spark: SparkSession, path: str, mode: str = "replace", label: str = "") -> Iterator[str]:
-    """Name an unused folder to write to, and mark it finished if the block ends without an error."""
-    if not re.fullmatch(_LABEL, label):
-        raise ValueError(f"a label may hold only letters, digits, '.', '_' and '-', got {label!r}")
-    number = 1 + max((write.number for write in _begun_writes(spark, path)), default=0)
-    folder = f"{path}/{number:06d}-{mode}" + (f"-{label}" if label else "")
-    yield folder
-    files.touch(spark, f"{folder}/{_FINISHED}")
+    """Whether a table reflects the write with this label. Replacing the table forgets all earlier labels."""
+    return files.exists(spark, _marker(path, label))
 
 
 def as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -127,86 +69,128 @@ def as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table under ``path`` with a declared schema.
-
-    ``part_of`` divides it: a string expression, such as a row's month, whose values can be read and replaced
-    alone. ``cluster_by`` spends a shuffle on gathering each part into well-sized files in that order.
-    """
+    """The table at ``path``. ``cluster_by`` spends a shuffle on well-sized files in that order within each part."""
 
     spark: SparkSession
     path: str
     schema: StructType
-    part_of: Column | None = None
+    parts: Parts | None = None
     cluster_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(current_writes(self.spark, self.path))
+        """Whether anything was ever written here."""
+        return files.exists(self.spark, self.path)
 
     def has(self, label: str) -> bool:
         """Whether the table already reflects the write with this label."""
         return has_write(self.spark, self.path, label)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows as of now, unaffected by later writes. A table that was never written is empty."""
-        return self._load(current_folders(self.spark, self.path, parts))
+        """All rows, or those of some parts, for which no other is listed. A table that was never written is empty."""
+        folders = [self.path] if parts is None else [self._folder_of(part) for part in parts]
+        return self._load(folders, self.schema)
+
+    def scan(self) -> DataFrame:
+        """All rows with the partition column, so that filters on it skip folders."""
+        return self._load([self.path], struct_of(self.schema, **{self.parts.name: StringType()}))
 
-    def read_latest(self) -> DataFrame:
-        """The rows of the latest write alone, such as the newest entry of a log."""
-        return self._load([write.folder for write in current_writes(self.spark, self.path)[-1:]])
+    def read_appended(self, label: str) -> DataFrame:
+        """The rows that were appended under one label."""
+        return self._load([f"{self.path}/load={label}"], self.schema)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        with new_write(self.spark, self.path, "replace", label) as folder:
-            self._write(rows, folder)
+        self._check_is_own()
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
+        self._mark(label)
         return self.read()
 
+    def add(self, rows: DataFrame) -> None:
+        """Add ``rows`` to their parts. After a stop they may be added again, so this suits sets of keys."""
+        self._write(rows, "append")
+
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add ``rows`` to the table, unless it has this label already."""
+        """Add ``rows`` to an undivided table in a folder of their own, unless it has this label already."""
         if not self.has(label):
-            with new_write(self.spark, self.path, "append", label) as folder:
-                self._write(rows, folder)
-
-    def replace_parts(self, rows: DataFrame, parts: Collection[str], label: str = "") -> None:
-        """Make ``rows`` the content of the given parts. Those without rows are emptied; others stay."""
-        base = current_writes(self.spark, self.path)[:1]
-        if self.part_of is None or any(files.glob(self.spark, f"{write.folder}/part-*") for write in base):
-            raise ValueError(f"{self.path} is not divided into parts")
-        with new_write(self.spark, self.path, "patch", label) as folder:
-            self._write(rows.where(self.part_of.isin(list(parts))), folder)
-            for part in parts:
-                files.make_folder(self.spark, f"{folder}/{_PART}={part}")
+            self._overwrite_folder(rows, f"{self.path}/load={label}")
+            self._mark(label)
+
+    def replace_part(self, rows: DataFrame, part: str) -> None:
+        """Make those of ``rows`` that belong to one part its content, even if there are none."""
+        self._check_is_own()
+        self.recover()
+        self._overwrite_folder(self._arranged(rows.where(self.parts.value == part)), self._folder_of(part))
 
     def upsert(self, rows: DataFrame, combine: Combine, label: str = "") -> None:
-        """Store ``combine(stored, rows)``, rewriting only the parts that ``rows`` touch.
+        """Store ``combine(stored, rows)``, rewriting only the parts that ``rows`` touch, and once per label.
 
-        A label makes it happen at most once, which matters where ``combine`` adds up.
+        The result is staged in full before it replaces what it was made from. So after a stop at any point, the
+        next upsert either starts afresh or finishes the copy.
         """
+        self.recover()
         if label and self.has(label):
             return
         with cached(rows):
-            if self.part_of is None:
-                self.replace(combine(self.read(), rows), label)
-            else:
-                parts = [part for (part,) in rows.select(self.part_of).distinct().collect()]
-                self.replace_parts(combine(self.read(parts), rows), parts, label)
+            touched = [part for (part,) in rows.select(self.parts.value).distinct().collect()]
+            self._overwrite_folder(combine(self.read(touched), rows), self._staging)
+        files.touch(self.spark, f"{self._staging}/{_PENDING}{label}")
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish an upsert whose result is staged, if there is one."""
+        for pending in files.glob(self.spark, f"{self._staging}/{_PENDING}*"):
+            staged = self._load([self._staging], self.schema)
+            self._write(staged, "overwrite", partitionOverwriteMode="dynamic")
+            self._mark(basename(pending).removeprefix(_PENDING))
+            self._overwrite_folder(staged.limit(0), self._staging)
+
+    @property
+    def _staging(self) -> str:
+        return f"{self.path}/_loads/staged"
 
     @property
     def _options(self) -> dict[str, str]:
         return _FORMAT_OPTIONS.get(self.file_format, {})
 
-    def _load(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.load(folders, self.file_format, self.schema, **self._options)
+    def _check_is_own(self) -> None:
+        """Spark empties a folder before it overwrites it, so only an earlier version of this table may be there."""
+        data = rf"{self.parts.name}=.*" if self.parts else rf"part-\d+-.*\.{self.file_format}"
+        found = [path for path in files.contents(self.spark, self.path) if not _is_named(path, _WRITER_LEFTOVERS)]
+        if foreign := [basename(path) for path in found if not _is_named(path, data)]:
+            raise FileExistsError(f"{self.path} holds {foreign[0]}, which is no part of this table")
+        if found and self.file_format == "parquet" and self.spark.read.parquet(found[0]).columns != self.schema.names:
+            raise FileExistsError(f"{self.path} holds a table with other columns")
+
+    def _folder_of(self, part: str) -> str:
+        return f"{self.path}/{self.parts.name}={part}"
+
+    def _mark(self, label: str) -> None:
+        if label:
+            files.touch(self.spark, _marker(self.path, label))
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _load(self, folders: list[str], schema: StructType) -> DataFrame:
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        return self.spark.read.load(present, self.file_format, schema, **self._options).select(*schema.names)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         rows = as_declared(rows, self.schema)
-        divided = self.part_of is not None
-        if divided:
-            rows = rows.withColumn(_PART, self.part_of)
-            if self.cluster_by:
-                rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, *self.cluster_by)
-        rows.write.save(folder, self.file_format, partitionBy=_PART if divided else None, **self._options)
+        if self.parts is None:
+            return rows
+        name, value = self.parts
+        rows = rows.withColumn(name, value)
+        return rows.hint("rebalance", name).sortWithinPartitions(name, *self.cluster_by) if self.cluster_by else rows
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
+        divided_by = self.parts.name if self.parts else None
+        self._arranged(rows).write.save(self.path, self.file_format, mode, divided_by, **self._options, **options)
+
+    def _overwrite_folder(self, rows: DataFrame, folder: str) -> None:
+        as_declared(rows, self.schema).write.save(folder, self.file_format, "overwrite", **self._options)
+
+
+def _is_named(path: str, pattern: str) -> bool:
+    return bool(re.fullmatch(pattern, basename(path)))
 
 
 def publish(rows: DataFrame, path: str, label: str = "", **layout) -> DataFrame:
@@ -219,6 +203,11 @@ def replacing_keys(*keys: str) -> Combine:
     return lambda stored, new: stored.join(new, list(keys), "left_anti").unionByName(new)
 
 
+def replacing_all(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The way to combine for a job's own state, which unlike an output could not be rebuilt if a stop lost it."""
+    return new
+
+
 def frame_of(spark: SparkSession, schema: StructType, *records: Mapping[str, object]) -> DataFrame:
     """A few records of a report or a model, as a DataFrame that is written as one file."""
     columns = pa.Table.from_pylist(list(records), to_arrow_schema(schema))

@@ -3,7 +3,7 @@
 A copy of a request may come at any time, so no watermark could bound the state of a streaming
 ``dropDuplicates``, and that operator would also send all copies of one id to one task. Instead each batch
 folds its own copies before the shuffle, and is then checked against a table of the ids already ``seen``. A
-copy carries its original's time of receipt, so a batch reads only its own weeks of that table.
+copy carries its original's time of receipt, so a batch reads only its own days of that table.
 """
 
 from collections.abc import Callable
@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 
-from shelfcast.functions.calendar import hour_start, month_name, week_name
+from shelfcast.functions.calendar import hour_start
 from shelfcast.models.registry import Forecaster
 from shelfcast.operators.requests import distinct_requests, is_accepted, validate
 from shelfcast.plans.scoring import AnswerTables, answers_to_store
 from shelfcast.schemas import struct_of
 from shelfcast.session import cached
-from shelfcast.sources.tables import Table
+from shelfcast.sources.tables import Table, by_day, by_month
 from shelfcast.streaming.batches import for_each_batch
 
 HOURLY_OUTCOMES = struct_of(
@@ -30,16 +30,17 @@ _SEEN = struct_of(request_id=LongType(), received_at=TimestampNTZType())
 
 def _once_per_request(stream: DataFrame, output: str, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """As ``for_each_batch``, but ``handle`` gets one row for each request that no earlier batch held."""
-    seen = Table(stream.sparkSession, f"{output}/seen", _SEEN, week_name("received_at"), cluster_by=("request_id",))
+    seen = Table(stream.sparkSession, f"{output}/seen", _SEEN, by_day("received_at"), cluster_by=("request_id",))
 
     def handle_new(batch: DataFrame, label: str) -> None:
         with cached(distinct_requests(batch)) as distinct:
             request_id = F.col("request_id")
-            weeks, low, high = distinct.agg(F.collect_set(seen.part_of), F.min(request_id), F.max(request_id)).first()
-            new = distinct.join(seen.read(weeks).where(request_id.between(low, high)), "request_id", "left_anti")
+            spans = F.collect_set(seen.parts.value), F.min(request_id), F.max(request_id)
+            days, low, high = distinct.agg(*spans).first()
+            new = distinct.join(seen.read(days).where(request_id.between(low, high)), "request_id", "left_anti")
             handle(new, label)
             # The ids go last: a batch repeated after a stop between the writes must find the same requests new.
-            seen.append(new, label)
+            seen.add(new)
 
     return for_each_batch(stream, output, handle_new)
 
@@ -57,7 +58,7 @@ def answer_stream(requests: DataFrame, model: Forecaster, output: str) -> DataSt
 
 def hourly_outcomes(spark: SparkSession, output: str) -> Table:
     """The table that ``count_outcomes`` keeps: requests per hour and status, and their share of the hour."""
-    return Table(spark, f"{output}/hourly_outcomes", HOURLY_OUTCOMES, part_of=month_name("hour_start"))
+    return Table(spark, f"{output}/hourly_outcomes", HOURLY_OUTCOMES, by_month("hour_start"))
 
 
 def _add_outcomes(stored: DataFrame, counts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfcast.operators.sequences import latest_histories
 from shelfcast.plans.maintenance import FeatureTables, store_day_table
 from shelfcast.schemas import SALE, STORE_DAYS, struct_of
 from shelfcast.session import cached
-from shelfcast.sources.tables import Table, replacing_keys
+from shelfcast.sources.tables import Table, in_one_part, replacing_keys
 from shelfcast.streaming.batches import for_each_batch
 
 QUARANTINED_LINES = struct_of(file=StringType(), line_text=StringType(), reason=StringType())
@@ -88,7 +88,7 @@ def refresh_features(sales: DataFrame, output: str) -> DataStreamWriter:
 
 def live_forecasts(spark: SparkSession, output: str) -> Table:
     """The table that ``refresh_forecasts`` keeps: one next-day forecast per store."""
-    return Table(spark, f"{output}/forecasts", LIVE_FORECASTS)
+    return Table(spark, f"{output}/forecasts", LIVE_FORECASTS, in_one_part())
 
 
 def refresh_forecasts(sales: DataFrame, model: Forecaster, output: str) -> DataStreamWriter:
@@ -99,7 +99,7 @@ def refresh_forecasts(sales: DataFrame, model: Forecaster, output: str) -> DataS
     def rescore(batch: DataFrame, label: str) -> None:
         with cached(store_day_totals(batch)) as new_days:
             store_days.upsert(new_days, add_store_days, label)
-            latest = latest_histories(latest_features_of(store_days.read(), new_days))
+            latest = latest_histories(latest_features_of(store_days.scan(), new_days))
             revised = forecast_tomorrow(model, latest).select(*LIVE_FORECASTS.names)
             forecasts.upsert(revised, replacing_keys("store_id"), label)
 

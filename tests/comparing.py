@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -26,6 +27,11 @@ def rows_of(result: DataFrame | pa.Table | Iterable[dict]) -> list[dict]:
     return result.to_pylist() if isinstance(result, pa.Table) else list(result)
 
 
+def data_files(table: Path | str) -> list[Path]:
+    """The files of rows anywhere under a table's path. Every write names its files anew."""
+    return sorted(Path(table).rglob("part-*"))
+
+
 def _sort_key(row: dict):
     """Exact columns first, so that floating-point noise cannot pair up the wrong rows."""
     values = [row[name] for name in sorted(row)]

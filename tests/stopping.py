@@ -1,31 +1,37 @@
-"""Harming a job at its worst moment: after a write's files exist, before the write is marked finished."""
+"""Harming a job at its worst moment: after a write's files are in place, and before anything records that."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from unittest import mock
 
-from shelfcast.sources import files
+from pyspark.sql import DataFrameWriter, SparkSession
 
 
 class Stopped(Exception):
     """Stands for the loss of the application."""
 
 
-@contextmanager
-def stop_at(*path_pieces: str) -> Iterator[None]:
-    """Within the block, any write whose folder contains all the pieces fails just before it would count."""
-    mark_finished = files.touch
+def _after_each_write(harm: Callable[[str], None]) -> AbstractContextManager:
+    save = DataFrameWriter.save
 
-    def mark_or_stop(spark, path: str) -> None:
-        if all(piece in path for piece in path_pieces):
+    def save_then_harm(writer, path: str, *args, **options) -> None:
+        save(writer, path, *args, **options)
+        harm(path)
+
+    return mock.patch.object(DataFrameWriter, "save", save_then_harm)
+
+
+def stop_at(path_piece: str) -> AbstractContextManager:
+    """Within the block, a job stops after it writes to a folder with this in its path; staging counts only if named."""
+
+    def stop(path: str) -> None:
+        if path_piece in f"{path}/" and path.endswith("/staged") == ("staged" in path_piece):
             raise Stopped(path)
-        mark_finished(spark, path)
 
-    with mock.patch.object(files, "touch", mark_or_stop):
-        yield
+    return _after_each_write(stop)
 
 
-def lose_executor_data(spark) -> None:
+def lose_executor_data(spark: SparkSession) -> None:
     """Discard what lost executors take with them: every shuffle output and every cached partition."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
@@ -33,14 +39,6 @@ def lose_executor_data(spark) -> None:
         environment.blockManager().master().removeRdd(rdd_id, True)
 
 
-@contextmanager
-def losing_executors() -> Iterator[None]:
+def losing_executors(spark: SparkSession) -> AbstractContextManager:
     """Within the block, all executor data is lost at every write."""
-    mark_finished = files.touch
-
-    def lose_and_mark(spark, path: str) -> None:
-        lose_executor_data(spark)
-        mark_finished(spark, path)
-
-    with mock.patch.object(files, "touch", lose_and_mark):
-        yield
+    return _after_each_write(lambda path: lose_executor_data(spark))

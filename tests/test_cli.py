@@ -11,7 +11,6 @@ import pytest
 from shelfcast import cli
 from shelfcast.queries.catalog import all_queries
 from shelfcast.schemas import RAW_SALES, REQUESTS
-from shelfcast.sources.tables import current_folders
 from tests import builders
 from tests.comparing import assert_same_rows
 
@@ -44,7 +43,7 @@ class Workspace:
         cli.run(self.spark, cli.build_parser().parse_args(words))
 
     def read(self, table: str):
-        return self.spark.read.parquet(*current_folders(self.spark, f"{self.folder}/{table}"))
+        return self.spark.read.parquet(f"{self.folder}/{table}")
 
 
 @pytest.fixture
@@ -143,15 +142,13 @@ def test_a_stream_can_be_rehearsed_on_past_sales(work):
 def test_a_backlog_is_taken_in_several_batches(work):
     work.put("csv/2.csv", builders.csv_texts([LATE_SALE])[0])
     work.run("stream-ingest --input @csv --max-files 1 --output @out")
-    assert len(current_folders(work.spark, f"{work.folder}/out/clean")) == 2
+    assert work.read("out/clean").select("load").distinct().count() == 2
     assert work.read("out/clean").count() == len(SALES) + 1
 
 
-def test_named_query_is_saved_in_the_folders_that_are_listed(work, capsys):
+def test_named_query_is_saved_at_the_path_given(work):
     work.run("query store_daily --data @data --save-to @saved")
-    capsys.readouterr()
-    work.run("folders @saved")
-    assert work.spark.read.parquet(*capsys.readouterr().out.split()).count() == len(SALES)
+    assert work.read("saved").count() == len(SALES)
 
 
 def test_queries_are_listed_with_their_purpose(capsys):

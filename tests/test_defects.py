@@ -57,7 +57,7 @@ def test_draw_is_fair_to_copies_and_depends_only_on_the_seed(spark):
 
 def test_cleaning_the_spoiled_files_drops_just_the_defects(spark, tmp_path):
     publish_spoiled_sales(builders.frame(spark, builders.chain_sales(5, 300)), str(tmp_path))
-    written = tmp_path.glob("sales_csv/*/*.csv")
+    written = tmp_path.glob("sales_csv/*.csv")
     lines = [row for path in written for row in csv.DictReader(path.read_text().splitlines())]
     assert ",".join(lines[0]) == builders.HEADER
     assert sorted(row["units_sold"] for row in lines if not row["units_sold"][:1].isdigit()) == ["", "", "-1.0"]

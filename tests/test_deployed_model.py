@@ -10,7 +10,6 @@ from shelfcast.operators.features import feature_rows
 from shelfcast.plans.scoring import answer_payloads, publish_next_day_forecasts, publish_payloads
 from shelfcast.queries import data, forecasts, streams
 from shelfcast.sources.inputs import read_payloads
-from shelfcast.sources.tables import current_folders
 from tests import brute_force as brute
 from tests import builders
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -57,7 +56,7 @@ def test_nightly_forecasts_accumulate_without_duplicates(spark, tmp_path):
         features = feature_rows(store_day_totals(builders.frame(spark, sales)))
         table = publish_next_day_forecasts(features, model, str(tmp_path))
     assert sorted(table.select("store_id", "forecast_date").collect()) == [(1, builders.day(31)), (1, builders.day(32))]
-    short_stores = spark.read.parquet(*current_folders(spark, f"{tmp_path}/short_stores"))
+    short_stores = spark.read.parquet(f"{tmp_path}/short_stores")
     assert short_stores.collect() == [(2, 5, builders.day(11))]
 
 

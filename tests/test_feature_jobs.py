@@ -20,10 +20,10 @@ from shelfcast.plans.cleaning import publish_clean_sales, sales_table, upsert_la
 from shelfcast.plans.features import publish_features, publish_monthly_features, run_csv_feature_job, run_feature_job
 from shelfcast.plans.maintenance import FeatureTables, backfill_month
 from shelfcast.schemas import FEATURES
-from shelfcast.sources.tables import current_folders, publish
+from shelfcast.sources.tables import publish
 from tests import builders
 from tests.builders import INFINITY, NAN, frame, sale, series
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, data_files, rows_of, run_sql
 from tests.stopping import Stopped, stop_at
 
 
@@ -31,11 +31,6 @@ def features_of(spark, sales: list[dict]):
     return feature_rows(store_day_totals(frame(spark, sales)))
 
 
-def data_files(spark, table: str, suffix: str) -> list[Path]:
-    (folder,) = current_folders(spark, table)
-    return sorted(Path(folder.removeprefix("file:")).glob(f"*{suffix}"))
-
-
 def test_cleaning_keeps_zero_and_infinity_and_gives_the_first_reason(spark):
     kept = [sale(0, units=0.0), sale(0, units=INFINITY), sale(0, sku=None, promo=None)]
     dropped = [
@@ -58,7 +53,7 @@ def test_feature_files_are_in_order_and_a_rerun_replaces_them(spark, configure,
     publish_features(frame(spark, series(99, range(20))), str(tmp_path))
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     publish_features(frame(spark, builders.chain_sales(12, 20)[::-1]), str(tmp_path))
-    files = data_files(spark, str(tmp_path), ".parquet")
+    files = data_files(tmp_path)
     keys = [(row["store_id"], row["date"]) for path in files for row in pq.read_table(path).to_pylist()]
     assert len(files) > 1 and keys == [(store, builders.day(n)) for store in range(12) for n in range(7, 20)]
 
@@ -76,13 +71,14 @@ def test_csv_job_reads_real_files_and_quarantines_bad_lines(spark, tmp_path):
     (source / "a.csv").write_bytes("\r\n".join([builders.HEADER, *texts[:15], "junk", "junk", ""]).encode("utf-8-sig"))
     (source / "late" / "b.csv").write_text("\n".join([*texts[15:], "", builders.HEADER, "2024-01-01,9,1,-1,0"]))
 
-    run = run_csv_feature_job(spark, str(source), f"{tmp_path}/out")
+    for _ in range(2):
+        run = run_csv_feature_job(spark, str(source), f"{tmp_path}/out")
     assert_same_rows(run.result, features_of(spark, sales), tolerance=0)
     assert run.summary.collect() == [(27, 3, 3 / 27, 2, 10)]
-    files = data_files(spark, f"{tmp_path}/out/features", ".csv")
+    files = data_files(f"{tmp_path}/out/features")
     written = [row for path in files for row in csv.DictReader(path.read_text().splitlines())]
     assert list(written[0]) == FEATURES.names and [row["store_id"] for row in written] == ["9"] * 5 + ["10"] * 5
-    quarantine = spark.read.parquet(*current_folders(spark, f"{tmp_path}/out/quarantine")).collect()
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine").collect()
     assert sorted((Path(row.file).name, row.line_text, row.reason, row.copies) for row in quarantine) == [
         ("a.csv", "junk", "malformed", 2),
         ("b.csv", "2024-01-01,9,1,-1,0", "negative_units", 1),
@@ -90,7 +86,9 @@ def test_csv_job_reads_real_files_and_quarantines_bad_lines(spark, tmp_path):
 
 
 def test_one_month_of_clean_sales_can_be_read_alone(spark, tmp_path):
+    publish_clean_sales(frame(spark, [sale(20), sale(50)]), str(tmp_path))
     publish_clean_sales(frame(spark, [sale(0), sale(20), sale(21, units=None)]), str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == 2
     january = sales_table(spark, str(tmp_path)).read(["2024-01"])
     assert_same_rows(january, [sale(20)])
     assert all("2024-01" in path for path in january.inputFiles())
@@ -191,12 +189,12 @@ def test_backfill_reaches_far_back_and_touches_one_month(spark, tmp_path):
     old = series(1, [*range(30), *range(380, 440)])
     everything, path = old + [sale(29, units=500.0), sale(385, units=500.0)], str(tmp_path)
     stored = rows_of(publish_monthly_features(frame(spark, old), path))
-    other_months = [folder for folder in current_folders(spark, path) if "2025-01" not in folder]
+    other_months = [file for file in data_files(path) if "2025-01" not in file.parent.name]
     expected = [row for row in stored if f"{row['date']:%Y-%m}" != "2025-01"]
     expected += [row for row in rows_of(features_of(spark, everything)) if f"{row['date']:%Y-%m}" == "2025-01"]
     for _ in range(2):
         assert_same_rows(backfill_month(frame(spark, everything), path, dt.date(2025, 1, 17)), expected)
-    assert set(other_months) < set(current_folders(spark, path))
+    assert set(other_months) < set(data_files(path))
 
 
 def test_latest_sales_do_not_depend_on_the_loads(spark, awkward_dir, tmp_path):

@@ -19,6 +19,7 @@ from shelfcast.operators.joins import BROADCAST_ROWS, join_lookup
 from shelfcast.operators.requests import distinct_requests
 from shelfcast.operators.splits import is_train, with_fixed_split, with_split
 from shelfcast.plans.features import run_feature_job
+from shelfcast.plans.maintenance import store_day_table
 from shelfcast.plans.scoring import answer_requests, answers_to_store
 from shelfcast.queries import data, datasets, demand, features, forecasts, requests, sales
 from shelfcast.queries.catalog import all_queries
@@ -34,9 +35,9 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
-def pushed_filters(rows: DataFrame) -> list[str]:
+def pushed_filters(rows: DataFrame, kind: str = "PushedFilters") -> list[str]:
     formatted = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-    return re.findall(r"PushedFilters: \[(.*)]", formatted)
+    return re.findall(rf"{kind}: \[(.*)]", formatted)
 
 
 def test_feature_job_has_one_window_and_shuffles_only_totals(spark, awkward_dir):
@@ -74,6 +75,14 @@ def test_one_very_late_sale_does_not_widen_the_read_for_all_stores(spark, awkwar
     assert f"GreaterThanOrEqual(date,{builders.day(429 - 56)})" in pushed_filters(affected)[0]
 
 
+def test_refreshing_features_opens_only_the_recent_months(spark, tmp_path):
+    table = store_day_table(spark, str(tmp_path))
+    table.replace(store_day_totals(builders.frame(spark, builders.chain_sales(2, 300))))
+    affected = features_affected_by(table.scan(), store_day_totals(builders.frame(spark, [builders.sale(299)])))
+    (months,) = pushed_filters(affected, "PartitionFilters")
+    assert f">= {builders.day(299 - 56):%Y-%m}" in months
+
+
 def test_latest_rows_are_limited_before_they_are_gathered(spark, awkward_dir):
     assert "WindowGroupLimit" in executed_plan(forecasts.recursive_week_forecast(spark, awkward_dir))
 
@@ -169,7 +178,7 @@ def test_losing_executor_data_makes_spark_compute_it_again(spark):
 )
 def test_result_survives_the_loss_of_all_executor_data(spark, awkward_dir, name):
     query = all_queries()[name]
-    with losing_executors():
+    with losing_executors(spark):
         result = query(spark, awkward_dir)
     lose_executor_data(spark)
     assert_same_rows(result, query(spark, awkward_dir))

@@ -1,6 +1,7 @@
 """Streams under restarts, stops in the middle of a batch, and copies that arrive late."""
 
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,9 @@ from shelfcast.plans.scoring import AnswerTables
 from shelfcast.queries import data
 from shelfcast.queries.streams import stream_online_retrain
 from shelfcast.schemas import RAW_SALES, REQUESTS, STORE_DAYS
+from shelfcast.sources import files
 from shelfcast.sources.inputs import stream_lines, stream_parquet
+from shelfcast.sources.tables import Table, by_month, replacing_keys
 from shelfcast.streaming import requests, sales
 from shelfcast.streaming.batches import run_streams
 from shelfcast.streaming.replay import Replay
@@ -75,6 +78,26 @@ def test_csv_files_are_taken_in_once(spark, tmp_path):
     ]
 
 
+def test_a_late_batch_lists_no_more_than_an_early_one(spark, tmp_path):
+    log = Table(spark, f"{tmp_path}/log", RAW_SALES)
+    merged = Table(spark, f"{tmp_path}/merged", RAW_SALES, by_month("date"))
+    listed_by_spark = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+
+    def paths_listed_in_batch(number: int) -> int:
+        rows, before, listed = builders.frame(spark, [sale(number % 10)]), listed_by_spark.getCount(), []
+
+        def counting(list_paths):
+            return lambda *args: listed.extend(found := list_paths(*args)) or found
+
+        with mock.patch.multiple(files, glob=counting(files.glob), contents=counting(files.contents)):
+            log.append(rows, f"batch-{number}")
+            merged.upsert(rows, lambda *both: replacing_keys("date")(*both).coalesce(1), f"batch-{number}")
+        return len(listed) + listed_by_spark.getCount() - before
+
+    counts = [paths_listed_in_batch(number) for number in range(51)]
+    assert 0 < counts[50] <= counts[3] and log.read().count() == 51
+
+
 def test_streams_that_keep_running_all_end_when_one_fails(spark, tmp_path):
     landing = Landing(spark, tmp_path, RAW_SALES)
     landing.add(sale(0))

@@ -4,19 +4,19 @@ import shutil
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import month_name
 from shelfcast.schemas import FEATURES, RAW_SALES
 from shelfcast.session import scratch_folder, shared_folder
 from shelfcast.sources import files
 from shelfcast.sources.inputs import SchemaError, read_feature_csv, read_lines, read_parquet
-from shelfcast.sources.tables import Table, current_folders, publish, replacing_keys, superseded_folders
+from shelfcast.sources.tables import Table, by_month, publish, replacing_keys
 from tests import builders
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, data_files
 from tests.stopping import Stopped, stop_at
 
 DECEMBER, JANUARY, FEBRUARY = builders.sale(0), builders.sale(20), builders.sale(50)
@@ -29,7 +29,7 @@ def plain(spark, tmp_path):
 
 @pytest.fixture
 def monthly(spark, tmp_path):
-    table = Table(spark, f"{tmp_path}/monthly", RAW_SALES, part_of=month_name("date"))
+    table = Table(spark, f"{tmp_path}/monthly", RAW_SALES, by_month("date"))
     table.replace(builders.frame(spark, [DECEMBER, JANUARY]))
     return table
 
@@ -38,64 +38,90 @@ def test_unwritten_table_is_empty(plain):
     assert not plain.exists() and plain.read().collect() == [] and plain.read().schema == RAW_SALES
 
 
-def test_replacing_hides_the_old_rows_but_not_from_a_reader_under_way(spark, plain):
-    earlier = plain.replace(builders.frame(spark, [DECEMBER]))
-    plain.replace(builders.frame(spark, [JANUARY]))
-    assert_same_rows(plain.read(), [JANUARY])
-    assert_same_rows(read_parquet(spark, plain.path, RAW_SALES), [JANUARY])
-    assert_same_rows(earlier, [DECEMBER])
+def adding(stored, new):
+    return stored.union(new)
 
 
-def test_unfinished_write_is_never_read(spark, plain):
+def assert_any_reader_finds(table: Table, expected: list[dict]) -> None:
+    assert_same_rows(table.read(), expected)
+    assert_same_rows(table.spark.read.parquet(table.path).select(*RAW_SALES.names), expected)
+    assert_same_rows(pq.read_table(table.path, columns=RAW_SALES.names), expected)
+    assert sum(pq.read_metadata(path).num_rows for path in data_files(table.path)) == len(expected)
+
+
+def test_replacing_leaves_nothing_of_the_old_rows(spark, configure, plain, monthly):
+    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
     plain.replace(builders.frame(spark, [DECEMBER]))
+    for table in (plain, monthly):
+        table.replace(builders.frame(spark, [JANUARY]), "run-2")
+        assert_any_reader_finds(table, [JANUARY])
+
+
+def test_stopped_append_counts_once_when_repeated(spark, plain):
+    plain.append(builders.frame(spark, [DECEMBER]), "load-1")
     with stop_at("load-2"), pytest.raises(Stopped):
         plain.append(builders.frame(spark, [JANUARY]), "load-2")
-    assert_same_rows(plain.read(), [DECEMBER])
-    for _ in range(2):
-        plain.append(builders.frame(spark, [JANUARY]), "load-2")
-    assert_same_rows(plain.read(), [DECEMBER, JANUARY])
+    assert not plain.has("load-2")
+    for rows in ([JANUARY], [FEBRUARY]):
+        plain.append(builders.frame(spark, rows), "load-2")
+    assert_any_reader_finds(plain, [DECEMBER, JANUARY])
+    assert_same_rows(plain.read_appended("load-2"), [JANUARY])
 
 
 def test_table_whose_only_write_was_stopped_is_not_taken_for_plain_files(spark, tmp_path):
-    with stop_at("replace"), pytest.raises(Stopped):
-        publish(builders.frame(spark, [DECEMBER]), f"{tmp_path}/sales", file_format="csv")
+    (tmp_path / "sales" / "_temporary").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="no finished write"):
         read_lines(spark, f"{tmp_path}/sales")
+    assert publish(builders.frame(spark, [DECEMBER]), f"{tmp_path}/sales").count() == 1
 
 
-def test_removing_superseded_folders_keeps_the_rows_and_the_labels(spark, monthly):
-    def add_load(label: str) -> None:
-        monthly.upsert(builders.frame(spark, [DECEMBER, JANUARY]), lambda stored, new: stored.union(new), label)
+@pytest.mark.parametrize("moment", ["/staged/", "/monthly/"])
+def test_stopped_upsert_counts_once_whichever_load_comes_next(spark, monthly, moment):
+    with stop_at(moment), pytest.raises(Stopped):
+        monthly.upsert(builders.frame(spark, [DECEMBER, JANUARY]), adding, "load-1")
+    for label in ("load-2", "load-1", "load-1"):
+        monthly.upsert(builders.frame(spark, [DECEMBER, JANUARY]), adding, label)
+    assert_any_reader_finds(monthly, [DECEMBER, JANUARY] * 3)
 
-    with stop_at("load-1"), pytest.raises(Stopped):
-        add_load("load-1")
-    for label in ("load-1", "load-2", "load-3", "load-4", "load-1"):
-        add_load(label)
-        for folder in superseded_folders(spark, monthly.path):
-            shutil.rmtree(folder.removeprefix("file:"))
-    assert_same_rows(monthly.read(), [DECEMBER, JANUARY] * 5)
-    assert len(list(Path(monthly.path).rglob("*.parquet"))) == len(monthly.read().inputFiles())
 
+def test_part_that_was_lost_in_the_middle_of_its_exchange_comes_back(spark, monthly):
+    with stop_at("/monthly/"), pytest.raises(Stopped):
+        monthly.upsert(builders.frame(spark, [JANUARY]), adding)
+    shutil.rmtree(Path(monthly.path, "year_month=2024-01"))
+    monthly.recover()
+    assert_any_reader_finds(monthly, [DECEMBER, JANUARY, JANUARY])
 
-def test_writing_leaves_other_files_under_the_path_alone(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
-    Table(spark, str(tmp_path), RAW_SALES).replace(builders.frame(spark, [DECEMBER]))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+def test_folder_with_other_files_or_another_table_is_never_replaced(spark, plain, tmp_path):
+    rows = plain.replace(builders.frame(spark, [DECEMBER]))
+    with pytest.raises(FileExistsError, match="other columns"):
+        publish(rows.select("date"), plain.path)
+    Path(plain.path, "notes.txt").write_text("keep me")
+    for path in (plain.path, str(tmp_path)):
+        with pytest.raises(FileExistsError, match="no part of this table"):
+            publish(rows, path)
+    assert Path(plain.path, "notes.txt").read_text() == "keep me" and rows.count() == 1
+
+
+def test_single_file_is_never_replaced(spark, tmp_path):
+    (tmp_path / "sales.parquet").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        publish(builders.frame(spark, [DECEMBER]), f"{tmp_path}/sales.parquet")
+    assert (tmp_path / "sales.parquet").read_text() == "keep me"
 
 
 def test_upsert_rewrites_only_the_parts_it_touches(spark, monthly):
-    december, january = current_folders(spark, monthly.path)
+    december, january = data_files(monthly.path)
     corrected = JANUARY | {"units_sold": 9.0}
     monthly.upsert(builders.frame(spark, [corrected, FEBRUARY]), replacing_keys("date", "store_id"))
-    assert_same_rows(monthly.read(), [DECEMBER, corrected, FEBRUARY])
+    assert_any_reader_finds(monthly, [DECEMBER, corrected, FEBRUARY])
     assert_same_rows(monthly.read(["2024-01"]), [corrected])
-    assert december in current_folders(spark, monthly.path)
-    assert superseded_folders(spark, monthly.path) == [january]
+    assert december.exists() and not january.exists()
 
 
 def test_labelled_upsert_happens_once_until_the_table_is_replaced(spark, monthly):
     def add_load():
-        monthly.upsert(builders.frame(spark, [JANUARY]), lambda stored, new: stored.union(new), "load-1")
+        monthly.upsert(builders.frame(spark, [JANUARY]), adding, "load-1")
         return monthly.read().count()
 
     assert [add_load(), add_load()] == [3, 3]
@@ -103,22 +129,22 @@ def test_labelled_upsert_happens_once_until_the_table_is_replaced(spark, monthly
     assert add_load() == 1
 
 
-def test_appends_add_to_their_parts_until_a_part_is_replaced(spark, monthly):
-    monthly.append(builders.frame(spark, [JANUARY, FEBRUARY]), "load-1")
+def test_added_rows_join_their_parts_until_a_part_is_replaced(spark, monthly):
+    monthly.add(builders.frame(spark, [JANUARY, FEBRUARY]))
     assert_same_rows(monthly.read(["2024-01"]), [JANUARY, JANUARY])
-    monthly.replace_parts(builders.frame(spark, [JANUARY]), ["2024-01"])
-    assert_same_rows(monthly.read(), [DECEMBER, JANUARY, FEBRUARY])
+    monthly.replace_part(builders.frame(spark, [JANUARY]), "2024-01")
+    assert_any_reader_finds(monthly, [DECEMBER, JANUARY, FEBRUARY])
 
 
 def test_replaced_part_without_rows_is_emptied(spark, monthly):
-    monthly.replace_parts(builders.frame(spark, [FEBRUARY]), ["2024-01"])
-    assert_same_rows(monthly.read(), [DECEMBER])
+    monthly.replace_part(builders.frame(spark, [FEBRUARY]), "2024-01")
+    assert_any_reader_finds(monthly, [DECEMBER])
 
 
 def test_parts_of_a_table_written_whole_cannot_be_replaced(spark, plain):
     plain.replace(builders.frame(spark, [DECEMBER]))
-    with pytest.raises(ValueError, match="not divided"):
-        Table(spark, plain.path, RAW_SALES, part_of=month_name("date")).replace_parts(plain.read(), ["2023-12"])
+    with pytest.raises(FileExistsError, match="no part of this table"):
+        Table(spark, plain.path, RAW_SALES, by_month("date")).replace_part(plain.read(), "2023-12")
 
 
 def test_label_cannot_leave_the_table(spark, plain):
