@@ -7,8 +7,9 @@ number of partners.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.common import is_finite
 from shelfcast.operators.cleaning import valid_sku_sales
-from shelfcast.operators.daily import store_sku_day_totals
+from shelfcast.operators.daily import in_date_order, store_day_totals, store_sku_day_totals
 from shelfcast.operators.joins import join_lookup
 from shelfcast.session import checkpointed
 
@@ -45,25 +46,40 @@ def promotion_lifts(sales: DataFrame) -> DataFrame:
     )
 
 
+def _with_trading_days(series: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add ``trading_days``: how many days from a series' ``first`` to its ``last`` its store has sales for."""
+    numbered = checkpointed(store_day_totals(sales).select("store_id", "date", F.row_number().over(in_date_order())))
+    n_days = numbered.count()
+    for end in ("first", "last"):
+        lookup = numbered.toDF("store_id", end, f"{end}_no")
+        series = join_lookup(series, lookup, ["store_id", end], "sku_id", lookup_rows=n_days)
+    return series.withColumn("trading_days", F.col("last_no") - F.col("first_no") + 1)
+
+
 def demand_patterns(sales: DataFrame) -> DataFrame:
     """Per store and SKU that ever sold, its ``pattern``: smooth, erratic, intermittent or lumpy.
 
-    It follows from ``mean_interval``, the reported days per day with a sale, and ``squared_cv``, the variance of
-    such days' units over their squared mean. Models built on lags suit the smooth series and fail the lumpy.
+    It follows from ``mean_interval``, the store's trading days within the series' span per day with a sale, and
+    ``squared_cv``, the variance of such days' units over their squared mean. So a day without a row is a day without
+    demand, unless the store was closed. Models built on lags suit the smooth series and fail the lumpy.
     """
     sold = F.when(F.col("total_units") > 0, F.col("total_units"))
-    rare, erratic = F.col("mean_interval") >= RARE_DEMAND_INTERVAL, F.col("squared_cv") >= ERRATIC_SQUARED_CV
-    pattern = F.when(rare & erratic, "lumpy").when(rare, "intermittent").when(erratic, "erratic").otherwise("smooth")
-    return (
+    series = (
         store_sku_day_totals(sales)
         .groupBy("store_id", "sku_id")
         .agg(
             F.count(sold).alias("selling_days"),
-            F.try_divide(F.count("*"), F.count(sold)).alias("mean_interval"),
             F.try_divide(F.var_pop(sold), F.pow(F.avg(sold), 2)).alias("squared_cv"),
+            F.min("date").alias("first"),
+            F.max("date").alias("last"),
         )
-        .where(F.col("selling_days") > 0)
-        .withColumn("pattern", pattern)
+    )
+    rare, erratic = F.col("mean_interval") >= RARE_DEMAND_INTERVAL, F.col("squared_cv") >= ERRATIC_SQUARED_CV
+    pattern = F.when(rare & erratic, "lumpy").when(rare, "intermittent").when(erratic, "erratic").otherwise("smooth")
+    return (
+        _with_trading_days(series.where(F.col("selling_days") > 0), sales)
+        .withColumn("mean_interval", F.col("trading_days") / F.col("selling_days"))
+        .select("store_id", "sku_id", "selling_days", "mean_interval", "squared_cv", pattern.alias("pattern"))
     )
 
 
@@ -71,17 +87,26 @@ def split_over_skus(forecasts: DataFrame, sales: DataFrame, recent_days: int = 2
     """Divide each store's next-day forecast among its SKUs by their ``share`` of its recent units.
 
     A store's total is easier to forecast than its articles, and SKU forecasts made this way add up to it. Recent
-    are the ``recent_days`` before the latest ``forecast_date``; a store that sold nothing in them gets no rows.
-    ``forecasts`` is read twice and should be a stored table.
+    are the ``recent_days`` up to the store's own ``last_date``. Where their units give no shares, being zero or
+    infinite, the whole forecast goes to a null ``sku_id``. ``forecasts`` is read repeatedly and should be stored.
     """
-    first, last = forecasts.agg(F.date_sub(F.max("forecast_date"), recent_days), F.max("last_date")).first()
-    recent = valid_sku_sales(sales).where(F.col("date").between(first, last))
-    pairs = checkpointed(recent.groupBy("store_id", "sku_id").agg(F.sum("units_sold").alias("units")))
-    stores = pairs.groupBy("store_id").agg(F.sum("units").alias("store_units")).where(F.col("store_units") > 0)
-    share = F.col("units") / F.col("store_units")
+    n_stores, first = forecasts.agg(F.count("*"), F.date_sub(F.min("last_date"), recent_days - 1)).first()
+    dated = valid_sku_sales(sales).where(F.col("date") >= first)
+    pairs = checkpointed(
+        join_lookup(dated, forecasts.select("store_id", "last_date"), ["store_id"], "date", lookup_rows=n_stores)
+        .where(F.datediff("last_date", "date").between(0, recent_days - 1))
+        .groupBy("store_id", "sku_id")
+        .agg(F.sum("units_sold").alias("units"))
+    )
+    stores = forecasts.join(pairs.groupBy("store_id").agg(F.sum("units").alias("store_units")), "store_id", "left")
+    store_units = F.coalesce("store_units", F.lit(0.0))
+    has_shares = (store_units > 0) & is_finite(store_units)
+    divided = join_lookup(pairs, stores.where(has_shares), ["store_id"], "sku_id", lookup_rows=n_stores)
+    share = F.when(has_shares, F.try_divide("units", store_units)).otherwise(1.0)
     predicted_units = (share * F.greatest("predicted_units_next_day", F.lit(0.0))).alias("predicted_units")
-    joined = join_lookup(pairs, stores.join(forecasts, "store_id"), ["store_id"], "sku_id")
-    return joined.select("store_id", "sku_id", "forecast_date", share.alias("share"), predicted_units)
+    return divided.unionByName(stores.where(~has_shares), allowMissingColumns=True).select(
+        "store_id", "sku_id", "forecast_date", share.alias("share"), predicted_units
+    )
 
 
 def _solve_for(key: str, pairs: DataFrame) -> DataFrame:

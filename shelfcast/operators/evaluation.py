@@ -112,9 +112,10 @@ def served_accuracy(answers: DataFrame, store_days: DataFrame) -> DataFrame:
     date, prediction = F.date_add("history_end", 1).alias("date"), F.col("predicted_units_next_day").alias("prediction")
     served = checkpointed(answers.where(date.isNotNull()).select("request_id", "store_id", date, prediction))
     first, last = served.agg(F.min("date"), F.max("date")).first()
-    actuals = store_days.where(F.col("date").between(first, last)).withColumnRenamed("total_units", "actual")
+    sold = store_days.where(F.col("date").between(first, last))
+    actuals = checkpointed(sold.select("store_id", "date", F.col("total_units").alias("actual")))
     return (
-        join_lookup(served, actuals, ["store_id", "date"], "request_id", "left")
+        join_lookup(served, actuals, ["store_id", "date"], "request_id", "left", actuals.count())
         .groupBy(F.col("date").alias("forecast_date"))
         .agg(F.count("*").alias("n_requests"), F.count("actual").alias("n_matched"), *metrics.error_measures())
     )

@@ -27,10 +27,10 @@ def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_sku_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly store forecast divided among each store's SKUs, by their share of the last four weeks.
+    """The nightly store forecast divided among each store's SKUs, by their share of its last four weeks.
 
     One row per store and SKU with recent sales; a store's ``predicted_units`` add up to its forecast, or to 0 if that
-    is negative.
+    is negative. A store whose recent sales give no shares has one row, with a null ``sku_id``.
     """
     return assortment.split_over_skus(forecast_next_day(spark, data_dir), data.sales(spark, data_dir))
 

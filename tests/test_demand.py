@@ -14,6 +14,13 @@ from tests import builders
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
+def test_days_without_a_row_make_demand_intermittent_unless_the_store_was_closed(spark, tmp_path):
+    open_days = [n for n in range(300) if builders.day(n).weekday() != 6]
+    rows = [builders.sale(n) for n in open_days] + [builders.sale(n, sku=101) for n in open_days[::30]]
+    patterns = demand.sku_demand_patterns(spark, builders.write_data_folder(tmp_path, sales=rows)).orderBy("sku_id")
+    assert patterns.select("mean_interval", "pattern").collect() == [(1, "smooth"), (241 / 9, "intermittent")]
+
+
 def test_seasonal_curves(spark, data_dir):
     names, expected = ["intercept", "yearly_trend", "sin_weight", "cos_weight", "weekend_effect", "rmse"], []
     for store, days in brute.by_store(rows_of(run_sql("store_daily", data_dir))).items():

@@ -1,6 +1,7 @@
 """Forecasts and reports of released models, against the textbook network."""
 
 import datetime as dt
+from collections import Counter
 
 import numpy as np
 
@@ -61,22 +62,25 @@ def test_nightly_forecasts_accumulate_without_duplicates(spark, tmp_path):
 
 
 def test_sku_forecasts_share_out_the_store_forecast(spark, data_dir):
-    stores = {row["store_id"]: row for row in next_day_forecasts(data_dir)}
-    last = max(row["last_date"] for row in stores.values())
-    clean = rows_of(run_sql("clean_sales", data_dir))
-    recent = [row for row in clean if row["sku_id"] is not None and 0 <= (last - row["date"]).days < 28]
-    expected = []
-    for store, rows in brute.by_store(recent).items():
-        if store not in stores or not (store_units := sum(row["units_sold"] for row in rows)):
-            continue
-        for sku, own in brute.grouped(rows, lambda row: row["sku_id"]).items():
-            share = sum(row["units_sold"] for row in own) / store_units
-            key = {"store_id": store, "sku_id": sku, "forecast_date": stores[store]["forecast_date"]}
-            units = share * max(stores[store]["predicted_units_next_day"], 0.0)
-            expected.append(key | {"share": share, "predicted_units": units})
+    sales, expected = brute.by_store(rows_of(run_sql("clean_sales", data_dir))), []
+    for store in next_day_forecasts(data_dir):
+        units = Counter()
+        for row in sales[store["store_id"]]:
+            if row["sku_id"] is not None and 0 <= (store["last_date"] - row["date"]).days < 28:
+                units[row["sku_id"]] += row["units_sold"]
+        shares = {sku: sold / units.total() for sku, sold in units.items()} if units.total() else {None: 1.0}
+        (key,), forecast = brute.only([store], "store_id", "forecast_date"), max(store["predicted_units_next_day"], 0.0)
+        expected += [key | {"sku_id": sku, "share": s, "predicted_units": s * forecast} for sku, s in shares.items()]
     assert_same_rows(forecasts.forecast_sku_next_day(spark, data_dir), expected)
 
 
+def test_no_store_loses_its_sku_forecasts_to_a_mistyped_year_or_an_infinite_sale(spark, tmp_path):
+    odd = [builders.sale(4000, 0), builders.sale(35, 1, builders.INFINITY)]
+    folder = builders.write_data_folder(tmp_path, sales=builders.chain_sales(4, 40) + odd)
+    shares = forecasts.forecast_sku_next_day(spark, folder).select("store_id", "sku_id", "share")
+    assert sorted(shares.collect()) == [(0, 100, 1), (1, None, 1), (2, 100, 1), (3, 100, 1)]
+
+
 def test_week_ahead(spark, data_dir):
     release = brute.deployed(data_dir)
     expected = [
