@@ -1,15 +1,12 @@
 """Spoiling clean sales on purpose, to rehearse cleaning at full size against a known answer."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import valid_sales
 from shelfcast.operators.ranking import values_at_ranks
 from shelfcast.schemas import SALE
-from shelfcast.session import cached, core_count
+from shelfcast.session import checkpointed, core_count
 
 # One row in 500 is spoiled: half of them with units of -1, the others with no units.
 ROWS_PER_DEFECT = 500
@@ -36,37 +33,50 @@ def _with_tickets(distinct_rows: DataFrame, seed: int, copies_per_block: int) ->
     )
 
 
-@contextmanager
+def _last_tickets(rows: DataFrame, rows_per_defect: int) -> dict[str, int]:
+    """The highest ticket that draws each defect, exactly.
+
+    Tickets are spread evenly, so one pass counts the rows and keeps twice the share of low tickets that is needed.
+    Only in a tiny table can those be too few, and then the range is widened.
+    """
+    ticket, span = F.col("ticket"), 2**65 // rows_per_defect
+    while True:
+        low = F.when(ticket <= min(span - 2**63, 2**63 - 1), ticket).alias("ticket")
+        counts = checkpointed(rows.groupBy(low).count())
+        n_rows, n_low = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(ticket)).first()
+        n_defects = n_rows // rows_per_defect
+        if n_low >= n_defects:
+            break
+        span = 8 * span + 1
+    ranks = {name: rank for name, rank in (("missing", n_defects), ("negative", n_defects // 2)) if rank}
+    tickets = counts.dropna().select(F.explode(F.array_repeat(ticket, F.col("count").cast("int"))).alias("ticket"))
+    return dict(zip(ranks, values_at_ranks(tickets, "ticket", list(ranks.values()))))
+
+
+def spoil_lowest_tickets(rows: DataFrame, rows_per_defect: int = ROWS_PER_DEFECT) -> DataFrame:
+    """Spoil the units of exactly one row in ``rows_per_defect``, and add ``original_units`` and ``defect``.
+
+    The rows with the lowest ``ticket``, a 64-bit hash, are drawn. ``rows`` are computed twice and never held.
+    """
+    defect = F.lit(None).cast("string")
+    for name, last_ticket in _last_tickets(rows, rows_per_defect).items():
+        defect = F.when(F.col("ticket") <= last_ticket, name).otherwise(defect)
+    units = F.when(defect.isNull(), F.col("units_sold")).when(defect == "negative", NEGATIVE_UNITS)
+    return rows.withColumns({"original_units": F.col("units_sold"), "units_sold": units, "defect": defect})
+
+
 def spoiled_sales(
     sales: DataFrame,
     rows_per_defect: int = ROWS_PER_DEFECT,
     seed: int = 42,
     copies_per_block: int = COPIES_PER_BLOCK,
-) -> Iterator[DataFrame]:
+) -> DataFrame:
     """The valid sales with exactly one in ``rows_per_defect`` spoiled, and ``original_units`` and ``defect``.
 
-    The rows with the lowest tickets are spoiled. A ticket depends only on the seed, the row's values and its
-    number among equal rows, so the draw is the same for any row order, partitioning or task retry. The sales
-    are shuffled once and held while the block runs, so write the result inside it.
+    A ticket depends only on the seed, the row's values and its number among equal rows, so the draw is the same for
+    any row order, partitioning or task retry.
     """
-    with cached(valid_sales(sales).groupBy(*SALE.names).count()) as distinct_rows:
-        (n_rows,) = distinct_rows.agg(F.sum("count")).first()
-        n_defects = (n_rows or 0) // rows_per_defect
-        last_ranks = {"missing": n_defects, "negative": n_defects // 2}
-        last_ranks = {name: rank for name, rank in last_ranks.items() if rank > 0}
-
-        rows = _with_tickets(distinct_rows, seed, copies_per_block)
-        defect = F.lit(None).cast("string")
-        for name, last_ticket in zip(last_ranks, values_at_ranks(rows, "ticket", list(last_ranks.values()))):
-            defect = F.when(F.col("ticket") <= last_ticket, name).otherwise(defect)
-
-        units = F.when(defect.isNull(), F.col("units_sold")).when(defect == "negative", NEGATIVE_UNITS)
-        yield rows.select(
-            "date",
-            "store_id",
-            "sku_id",
-            "promo_flag",
-            F.col("units_sold").alias("original_units"),
-            units.alias("units_sold"),
-            defect.alias("defect"),
-        )
+    rows = _with_tickets(valid_sales(sales).groupBy(*SALE.names).count(), seed, copies_per_block)
+    return spoil_lowest_tickets(rows, rows_per_defect).select(
+        "date", "store_id", "sku_id", "promo_flag", "original_units", "units_sold", "defect"
+    )

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators.cleaning import invalid_sales, valid_sales
+from shelfcast.operators.cleaning import invalid_sales, valid_sales, valid_sku_sales
 from shelfcast.operators.defects import spoiled_sales
 from shelfcast.operators.revisions import latest_versions
-from shelfcast.schemas import RAW_SALES, SALE
-from shelfcast.sources.tables import Table, by_month, publish
+from shelfcast.schemas import RAW_SALES, SALE, STORE_SKU
+from shelfcast.sources.tables import Table, by_day, by_month, publish
+
+_FIRST_LOAD = "first-load"
 
 
 def sales_table(spark: SparkSession, path: str) -> Table:
@@ -24,21 +26,25 @@ def publish_quarantine(sales: DataFrame, path: str) -> DataFrame:
     return publish(invalid_sales(sales), path)
 
 
-def upsert_latest_sales(sales: DataFrame, path: str) -> DataFrame:
-    """Merge a load into the table with one row per date, store and SKU, rewriting only the months it touches.
+def latest_sales_table(spark: SparkSession, path: str) -> Table:
+    """The table with one row per date, store and SKU. It is divided by day, so a late sale rewrites only its own."""
+    return Table(spark, path, RAW_SALES, by_day("date"), cluster_by=STORE_SKU)
+
+
+def upsert_latest_sales(sales: DataFrame, path: str) -> None:
+    """Merge a load into the ``latest_sales_table``, reading and rewriting only the days that it touches.
 
     Resends and corrections replace rather than add, so loads may come in any order, or twice.
     """
-    table = sales_table(sales.sparkSession, path)
-    if not table.exists():
-        return table.replace(latest_versions(sales))
-    table.upsert(latest_versions(sales), lambda stored, new: latest_versions(stored.unionByName(new)))
-    return table.read()
+    table = latest_sales_table(sales.sparkSession, path)
+    if table.has(_FIRST_LOAD):
+        table.upsert(valid_sku_sales(sales), lambda stored, new: latest_versions(stored.unionByName(new)))
+    else:
+        table.replace(latest_versions(sales), _FIRST_LOAD)
 
 
 def publish_spoiled_sales(sales: DataFrame, output: str) -> DataFrame:
     """Write sales with known defects to ``sales_csv``, and return the ``answer_key`` that names them."""
-    with spoiled_sales(sales) as spoiled:
-        answer_key = publish(spoiled, f"{output}/answer_key")
+    answer_key = publish(spoiled_sales(sales), f"{output}/answer_key")
     publish(answer_key.select(*SALE.names), f"{output}/sales_csv", file_format="csv")
     return answer_key

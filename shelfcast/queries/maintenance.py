@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.revisions import split_by_arrival
-from shelfcast.plans.cleaning import upsert_latest_sales
+from shelfcast.plans.cleaning import latest_sales_table, upsert_latest_sales
 from shelfcast.plans.features import publish_features, publish_monthly_features, verify_features
 from shelfcast.plans.maintenance import FeatureTables, backfill_month
 from shelfcast.queries import data
@@ -57,4 +57,5 @@ def merge_latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = split_by_arrival(data.sales(spark, data_dir), WEEK_HOURS)
     path = f"{scratch_folder(spark)}/latest_sales"
     upsert_latest_sales(old, path)
-    return upsert_latest_sales(new, path)
+    upsert_latest_sales(new, path)
+    return latest_sales_table(spark, path).read()

@@ -4,6 +4,7 @@ import csv
 import random
 from collections import Counter
 from itertools import accumulate
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,8 +22,8 @@ KEYS = ("date", "store_id", "sku_id", "promo_flag")
 
 
 def spoil(sales, **options) -> list[dict]:
-    with spoiled_sales(sales, **options) as spoiled:
-        return rows_of(spoiled)
+    with mock.patch.object(type(sales), "persist", side_effect=AssertionError("sales must not be held")):
+        return rows_of(spoiled_sales(sales, **options))
 
 
 def test_exactly_one_row_in_500_is_spoiled_and_nothing_else_changes(spark, data_dir):

@@ -16,7 +16,7 @@ from shelfcast.operators.features import calendar_features, feature_rows, featur
 from shelfcast.operators.incremental import features_affected_by, latest_features_of
 from shelfcast.operators.repairs import repaired_totals
 from shelfcast.operators.revisions import feature_changes, reconcile
-from shelfcast.plans.cleaning import publish_clean_sales, sales_table, upsert_latest_sales
+from shelfcast.plans.cleaning import latest_sales_table, publish_clean_sales, sales_table, upsert_latest_sales
 from shelfcast.plans.features import publish_features, publish_monthly_features, run_csv_feature_job, run_feature_job
 from shelfcast.plans.maintenance import FeatureTables, backfill_month
 from shelfcast.schemas import FEATURES
@@ -200,5 +200,12 @@ def test_backfill_reaches_far_back_and_touches_one_month(spark, tmp_path):
 def test_latest_sales_do_not_depend_on_the_loads(spark, awkward_dir, tmp_path):
     sales = builders.awkward_sales()
     for load in (sales[::2], sales[1::2], sales[::3]):
-        table = upsert_latest_sales(frame(spark, load), str(tmp_path))
-    assert_same_rows(table, run_sql("merge_latest_sales", awkward_dir))
+        upsert_latest_sales(frame(spark, load), str(tmp_path))
+    assert_same_rows(latest_sales_table(spark, str(tmp_path)).read(), run_sql("merge_latest_sales", awkward_dir))
+
+
+def test_a_late_sale_rewrites_only_its_day(spark, tmp_path):
+    upsert_latest_sales(frame(spark, builders.chain_sales(2, 20)), str(tmp_path))
+    before = set(data_files(tmp_path))
+    upsert_latest_sales(frame(spark, [sale(3, units=9.0, received=builders.moment(30))]), str(tmp_path))
+    assert {file.parent.name for file in before ^ set(data_files(tmp_path))} == {f"day={builders.day(3)}"}
