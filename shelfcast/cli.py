@@ -26,6 +26,7 @@ from shelfcast.sources import inputs, tables
 from shelfcast.streaming import requests as request_streams
 from shelfcast.streaming import sales as sales_streams
 from shelfcast.streaming.batches import run_streams
+from shelfcast.streaming.closing import DayCloser
 from shelfcast.streaming.replay import DELIVERIES, Replay
 from shelfcast.streaming.retraining import OnlineTrainer
 
@@ -217,10 +218,12 @@ def _stream_ingest(spark: SparkSession, args: Namespace) -> list[DataStreamWrite
     return [sales_streams.ingest_csv(inputs.stream_lines(spark, args.input, args.max_files), args.output)]
 
 
-@_command("stream-close-days", *_STREAM_OPTIONS, "--grace-days", "--landing-delay")
+@_command("stream-close-days", "--input", "--output", "--every", "--grace-days", "--landing-delay")
 def _stream_close_days(spark: SparkSession, args: Namespace) -> list[DataStreamWriter]:
     """Emit each store's daily total once, after its days of grace."""
-    return sales_streams.close_days(_arriving(spark, args, RAW_SALES), args.output, args.grace_days, args.landing_delay)
+    # Every batch takes all that has landed. The first files of a delivery would close days for the rest of it.
+    sales = inputs.stream_parquet(spark, args.input, RAW_SALES)
+    return [DayCloser(spark, args.output, args.grace_days, args.landing_delay).writer(sales)]
 
 
 @_command("stream-features", *_STREAM_OPTIONS)

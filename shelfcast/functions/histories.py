@@ -1,15 +1,32 @@
 """Expressions over a history: an array of daily records, oldest first."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfcast.schemas import FEATURE_NAMES
+from shelfcast.functions.common import is_finite
+from shelfcast.schemas import FEATURE_NAMES, PAST_DEMAND
+
+
+def finite_features(feature: Callable[[str], Column] = F.col) -> dict[str, Column]:
+    """A record's features as every model sees them, in fitting and in predicting alike.
+
+    Cleaning lets infinite units pass, and one would ruin every weight. So a demand that is not finite gives way to
+    the record's longest mean or lag that is, or else to 0.
+    """
+
+    def if_finite(name: str) -> Column:
+        return F.when(is_finite(feature(name)), feature(name))
+
+    stand_in = F.coalesce(*map(if_finite, reversed(PAST_DEMAND)), F.lit(0.0))
+    demand = {name: F.coalesce(if_finite(name), stand_in) for name in ("total_units", *PAST_DEMAND)}
+    return {name: demand.get(name, feature(name)) for name in FEATURE_NAMES}
 
 
 def model_inputs(history: Column) -> Column:
     """A history as the flat array of doubles that forecasters take: record after record, in feature order."""
-    as_numbers = F.transform(history, lambda day: F.array(*(day[name] for name in FEATURE_NAMES)))
-    return F.flatten(as_numbers)
+    return F.flatten(F.transform(history, lambda day: F.array(*finite_features(day.getField).values())))
 
 
 def request_body(history: Column) -> Column:

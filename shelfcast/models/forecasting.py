@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.common import computed_once
-from shelfcast.functions.histories import model_inputs
+from shelfcast.functions.histories import finite_features, model_inputs
 from shelfcast.models.lstm import LstmForecaster
 from shelfcast.models.registry import Forecaster
 from shelfcast.models.tasks import as_lists, as_matrix, spread
 from shelfcast.operators.evaluation import as_forecasts
 from shelfcast.operators.features import CONTEXT_ROWS
-from shelfcast.operators.requests import is_accepted, validate
+from shelfcast.operators.requests import validate
 from shelfcast.operators.sequences import latest_histories, ready_to_forecast, with_histories
 from shelfcast.operators.splits import holdout_with_context
 from shelfcast.schemas import FEATURE_NAMES, INPUT_WIDTH
@@ -20,16 +20,13 @@ from shelfcast.schemas import FEATURE_NAMES, INPUT_WIDTH
 
 def answer(model: Forecaster, requests: DataFrame) -> DataFrame:
     """Validate requests and add ``predicted_units_next_day``, null for the rejected, in one pass with no shuffle."""
-    # Rejected requests go through the model with blank inputs, which saves splitting the rows and rejoining them.
-    inputs = F.coalesce(model_inputs(F.col("history")), F.array_repeat(F.lit(0.0), INPUT_WIDTH))
-    predicted = model.predict(validate(requests).withColumn("inputs", computed_once(inputs)))
-    units = F.when(is_accepted(), F.col("prediction"))
-    return predicted.withColumn("predicted_units_next_day", units).drop("inputs", "prediction")
+    predicted = model.predict(validate(requests).withColumn("inputs", computed_once(model_inputs(F.col("history")))))
+    return predicted.withColumnRenamed("prediction", "predicted_units_next_day").drop("inputs")
 
 
 def _samples(features: DataFrame) -> DataFrame:
-    samples = with_histories(features).select("store_id", "date", *FEATURE_NAMES, "inputs")
-    return spread(samples, "store_id", "date")
+    samples = with_histories(features, F.array(*finite_features().values()))
+    return spread(samples.select("store_id", "date", *FEATURE_NAMES, "inputs"), "store_id", "date")
 
 
 def holdout_samples(split: DataFrame) -> DataFrame:

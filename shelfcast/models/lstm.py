@@ -36,8 +36,8 @@ class LstmForecaster:
     @classmethod
     def fit(cls, training: TrainingSet, settings: TrainingSettings = TrainingSettings()) -> "LstmForecaster":
         """Train from random weights on all sequences, logging the loss of every epoch."""
-        state = TrainingState.starting_from(network.initial_weights(np.random.default_rng(settings.seed)))
-        with cached(deal_shards(training, settings)) as shards:
+        state = TrainingState.starting_from(network.initial_weights(np.random.default_rng(settings.seed)), settings)
+        with cached(deal_shards(training, state, settings)) as shards:
             for epoch in range(1, settings.epochs + 1):
                 state, loss = train_epoch(shards, training.scalers, state, epoch, settings)
                 log.info("epoch %d of %d: training loss %.5f", epoch, settings.epochs, loss)
@@ -52,11 +52,13 @@ class LstmForecaster:
         return self.scalers.to_units(outputs)
 
     def prediction(self, inputs: Column) -> Column:
-        """``forecast`` as a column expression, run on Arrow batches."""
+        """``forecast`` as a column expression, run on Arrow batches. Null inputs are skipped and give null."""
 
         @F.arrow_udf("double")
         def lstm_forecast(histories: pa.Array) -> pa.Array:
-            return pa.array(self.forecast(as_matrix(histories, INPUT_WIDTH)))
+            is_null, units = histories.is_null().to_numpy(zero_copy_only=False), np.zeros(len(histories))
+            units[~is_null] = self.forecast(as_matrix(histories, INPUT_WIDTH))
+            return pa.array(units, mask=is_null)
 
         return lstm_forecast(inputs)
 

@@ -29,7 +29,9 @@ _VARIANCE_DECAY = 0.999
 _EPSILON = 1e-8
 
 _VECTORS = ("weights", "momentum", "variance")
-STATE_COLUMNS = struct_of(**dict.fromkeys(_VECTORS, ArrayType(FloatType())), steps=LongType())
+STATE_COLUMNS = struct_of(
+    **dict.fromkeys(_VECTORS, ArrayType(FloatType())), steps=LongType(), sequences_per_shard=LongType()
+)
 
 
 @dataclass(frozen=True)
@@ -41,25 +43,25 @@ class TrainingSettings:
     learning_rate: float = 1e-3
     dropout: float = 0.2
     seed: int = 42
-    # Steps that a task takes per epoch. With too few the network learns slowly, so small data is not spread
-    # over all cores; with too many the tasks drift apart, so large data gets more tasks than there are cores.
-    min_steps_per_epoch: int = 32
-    max_steps_per_epoch: int = 1024
+    # What one task learns from between two averagings. With too few sequences the network learns slowly, and with
+    # too many the tasks drift apart. It shapes the model, so a saved state keeps the value that it began with.
+    sequences_per_shard: int = 16_384
 
 
 @dataclass(frozen=True, eq=False)
 class TrainingState:
-    """The weights and Adam's moments: all that is needed to go on training."""
+    """The weights, Adam's moments and the size of the shards: all that is needed to go on training."""
 
     weights: np.ndarray
     momentum: np.ndarray
     variance: np.ndarray
     steps: int
+    sequences_per_shard: int
 
     @classmethod
-    def starting_from(cls, weights: np.ndarray) -> "TrainingState":
+    def starting_from(cls, weights: np.ndarray, settings: TrainingSettings = TrainingSettings()) -> "TrainingState":
         """The state before any step."""
-        return cls(weights, np.zeros_like(weights), np.zeros_like(weights), 0)
+        return cls(weights, np.zeros_like(weights), np.zeros_like(weights), 0, settings.sequences_per_shard)
 
     def after_step(self, gradient: np.ndarray, learning_rate: float) -> "TrainingState":
         """The state after one Adam update."""
@@ -68,7 +70,7 @@ class TrainingState:
         variance = _VARIANCE_DECAY * self.variance + (1 - _VARIANCE_DECAY) * gradient * gradient
         spread = np.sqrt(variance / (1 - _VARIANCE_DECAY**steps)) + _EPSILON
         weights = self.weights - learning_rate / (1 - _MOMENTUM_DECAY**steps) * momentum / spread
-        return TrainingState(weights, momentum, variance, steps)
+        return TrainingState(weights, momentum, variance, steps, self.sequences_per_shard)
 
     def to_record(self) -> dict[str, object]:
         """The state as a row of ``STATE_COLUMNS``."""
@@ -77,22 +79,22 @@ class TrainingState:
     @classmethod
     def from_record(cls, record: Mapping[str, object]) -> "TrainingState":
         """The inverse of ``to_record``."""
-        return cls(*(np.array(record[name], np.float32) for name in _VECTORS), record["steps"])
+        vectors = (np.array(record[name], np.float32) for name in _VECTORS)
+        return cls(*vectors, record["steps"], record["sequences_per_shard"])
 
 
-def deal_shards(training: TrainingSet, settings: TrainingSettings) -> DataFrame:
+def deal_shards(training: TrainingSet, state: TrainingState, settings: TrainingSettings) -> DataFrame:
     """The training stretches, dealt out in turn to equal shards, one per partition and each in a fixed order.
 
     Every shard is a sample of all stores and seasons, so no store, however large, weighs on one task.
     """
-    steps = settings.min_steps_per_epoch, settings.max_steps_per_epoch
-    count = training.shard_count(*(settings.batch_size * bound for bound in steps))
+    count = training.shard_count(state.sequences_per_shard)
     first_shard = F.pmod(F.xxhash64("store_id", F.lit(settings.seed)), F.lit(count))
     return (
         stretches(training.rows)
         .repartitionById(count, (first_shard + F.col("stretch_no")).cast("int"))
         .sortWithinPartitions(F.xxhash64("store_id", "stretch_no"))
-        .select("records")
+        .select("records", "is_target")
     )
 
 
@@ -115,7 +117,8 @@ def train_epoch(
     if not np.isfinite(total).all():
         raise FloatingPointError(f"training diverged in epoch {epoch}")
     (loss, steps), vectors = np.split(total[1:] / total[0], [2])
-    return TrainingState(*vectors.astype(np.float32).reshape(len(_VECTORS), -1), round(steps)), float(loss)
+    averages = vectors.astype(np.float32).reshape(len(_VECTORS), -1)
+    return TrainingState(*averages, round(steps), start.sequences_per_shard), float(loss)
 
 
 def mean_loss(shards: DataFrame, scalers: Scalers, weights: np.ndarray, settings: TrainingSettings) -> float:

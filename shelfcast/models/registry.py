@@ -17,7 +17,7 @@ class Forecaster(Protocol):
     """What the training and scoring jobs need of a model."""
 
     def predict(self, histories: DataFrame) -> DataFrame:
-        """Add ``prediction``, in units, to rows whose ``inputs`` hold an unscaled flat history."""
+        """Add ``prediction``, in units, to rows whose ``inputs`` hold an unscaled flat history; null for null."""
 
     def write(self, spark: SparkSession, folder: str) -> None:
         """Save the model, with any scalers, in a folder of its own."""

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
-from shelfcast.schemas import struct_of
+from shelfcast.functions.histories import finite_features
+from shelfcast.operators.sequences import with_finite_features
+from shelfcast.schemas import PAST_DEMAND, struct_of
 from shelfcast.sources.tables import frame_of
 
-TERMS = ("lag_1", "lag_7", "roll_mean_7", "roll_mean_28")
+TERMS = PAST_DEMAND
 WEEKDAY_WEIGHTS = struct_of(dow=IntegerType(), weights=ArrayType(DoubleType()))
 
 # Where the data says little, the weights stay near these: the four-week mean alone.
@@ -25,7 +27,7 @@ def fit_store_sku_model(train: DataFrame) -> DataFrame:
     level = 1 + F.col("roll_mean_28")
     sums = (F.sum(F.col(a) * F.col(b) / level) for a in TERMS for b in (*TERMS, "total_units"))
     weekdays = []
-    for dow, values in train.groupBy("dow").agg(F.array(*sums)).collect():
+    for dow, values in with_finite_features(train).groupBy("dow").agg(F.array(*sums)).collect():
         products = np.reshape(values, (len(TERMS), -1))
         weights = np.linalg.lstsq(products[:, :-1] + np.eye(len(TERMS)), products[:, -1] + _PRIOR_WEIGHTS)[0]
         weekdays.append({"dow": dow, "weights": weights})
@@ -34,7 +36,7 @@ def fit_store_sku_model(train: DataFrame) -> DataFrame:
 
 def predict_store_sku(model: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``prediction``, never below 0, to store-SKU feature rows."""
-    weights = F.coalesce("weights", F.lit(_PRIOR_WEIGHTS))
-    blend = sum(weights[index] * F.col(term) for index, term in enumerate(TERMS))
+    weights, features = F.coalesce("weights", F.lit(_PRIOR_WEIGHTS)), finite_features()
+    blend = sum(weights[index] * features[term] for index, term in enumerate(TERMS))
     prediction = F.greatest(blend, F.lit(0.0)).alias("prediction")
     return rows.join(F.broadcast(model), "dow", "left").select(*rows.columns, prediction)

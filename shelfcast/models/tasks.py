@@ -39,7 +39,8 @@ def mini_batches(
         records = as_matrix(batch["records"], len(FEATURE_NAMES))
         lengths = batch["records"].value_lengths().to_numpy() // len(FEATURE_NAMES)
         positions = np.arange(len(records)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        target_rows = np.flatnonzero(positions >= HISTORY_ROWS)
+        is_target = batch["is_target"].flatten().to_numpy(zero_copy_only=False)
+        target_rows = np.flatnonzero(is_target & (positions >= HISTORY_ROWS))
         if rng is not None:
             rng.shuffle(target_rows)
         scaled, targets = scalers.scale_records(records), scalers.scale_target(records[:, FEATURE_NAMES.index(TARGET)])

@@ -1,39 +1,44 @@
 """What a forecaster learns from: feature rows, the number of sequences in them, and their scalers."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.common import is_finite
 from shelfcast.models.scalers import Scalers
-from shelfcast.operators.sequences import sequences_among
-from shelfcast.session import core_count
-
-
-def is_learnable() -> Column:
-    """Whether a feature row is finite. Cleaning lets infinite units pass, and one would ruin every weight.
-
-    The lags and the short mean lie within the long mean's rows, so two columns decide it.
-    """
-    return is_finite(F.col("total_units") + F.col("roll_mean_28"))
+from shelfcast.operators.daily import in_date_order
+from shelfcast.operators.sequences import sequences_among, with_finite_features
+from shelfcast.schemas import HISTORY_ROWS
 
 
 @dataclass(frozen=True, eq=False)
 class TrainingSet:
-    """Feature ``rows`` that hold ``size`` sequences, at least one: each row with 14 predecessors is a target."""
+    """Finite feature ``rows`` that hold ``size`` sequences, at least one.
+
+    A sequence's target is a row that has 14 predecessors and ``is_target``. No row is ever taken out of a series,
+    which would splice histories across the hole.
+    """
 
     rows: DataFrame
     size: int
     scalers: Scalers
 
     @classmethod
-    def of(cls, train: DataFrame, scalers: Scalers | None = None) -> "TrainingSet | None":
-        """From the rows to learn from, or None if they hold no sequence. Scalers are fitted unless given."""
-        rows = train.where(is_learnable())
-        (size,) = rows.groupBy("store_id").count().agg(F.sum(sequences_among(F.col("count")))).first()
+    def of(cls, train: DataFrame, scalers: Scalers | None = None, only: Column | None = None) -> "TrainingSet | None":
+        """From the rows to learn from, or None if they hold no sequence. Scalers are fitted unless given.
+
+        With ``only``, the rows that do not meet it serve as history but not as targets.
+        """
+        rows = with_finite_features(train)
+        if only is None:
+            rows = rows.withColumn("is_target", F.lit(True))
+            (size,) = rows.groupBy("store_id").count().agg(F.sum(sequences_among(F.col("count")))).first()
+        else:
+            rows = rows.withColumn("is_target", only & (F.row_number().over(in_date_order()) > HISTORY_ROWS))
+            size = rows.where("is_target").count()
         return cls(rows, size, scalers or Scalers.fit(rows)) if size else None
 
-    def shard_count(self, smallest: int, largest: int) -> int:
-        """How many tasks share the sequences: one per core, as far as their shares stay within these sizes."""
-        return max(2, min(core_count(self.rows.sparkSession), self.size // smallest), 1 + self.size // largest)
+    def shard_count(self, sequences_per_shard: int) -> int:
+        """How many tasks share the sequences. The cluster's size has no say in it, as it would change the model."""
+        return max(2, math.ceil(self.size / sequences_per_shard))

@@ -7,7 +7,7 @@ Each takes the split of the row that it precedes, which is why no training day c
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.histories import model_inputs
+from shelfcast.functions.histories import finite_features, model_inputs
 from shelfcast.operators.daily import in_date_order, latest_rows
 from shelfcast.operators.splits import is_test, is_train
 from shelfcast.schemas import FEATURE_NAMES, HISTORY_ROWS
@@ -16,12 +16,19 @@ from shelfcast.schemas import FEATURE_NAMES, HISTORY_ROWS
 STRETCH_TARGETS = 28
 
 
-def with_histories(features: DataFrame) -> DataFrame:
+def with_finite_features(features: DataFrame) -> DataFrame:
+    """The same rows, with ``finite_features`` in place of their own."""
+    return features.withColumns(finite_features())
+
+
+def with_histories(features: DataFrame, record: Column | None = None) -> DataFrame:
     """The feature rows that have 14 predecessors in their store, each as the target of those 14.
 
     They come as ``history`` (records) and as ``inputs`` (112 unscaled numbers), oldest first, bounded by
-    ``start_date`` and ``end_date``. Spark computes only the forms that are selected.
+    ``start_date`` and ``end_date``. Spark computes only the forms that are selected. A ``record``, if given, is the
+    array that stands for a row in ``inputs``.
     """
+    record = F.array(*FEATURE_NAMES) if record is None else record
     series = in_date_order()
     preceding = series.rowsBetween(-HISTORY_ROWS, -1)
     with_windows = features.withColumns(
@@ -29,7 +36,7 @@ def with_histories(features: DataFrame) -> DataFrame:
             "start_date": F.lag("date", HISTORY_ROWS).over(series),
             "end_date": F.lag("date").over(series),
             "history": F.collect_list(F.struct(*FEATURE_NAMES)).over(preceding),
-            "inputs": F.flatten(F.collect_list(F.array(*FEATURE_NAMES)).over(preceding)),
+            "inputs": F.flatten(F.collect_list(record).over(preceding)),
         }
     )
     return with_windows.where(F.col("start_date").isNotNull())
@@ -39,18 +46,18 @@ def stretches(features: DataFrame) -> DataFrame:
     """The sequences of ``with_histories`` in a ninth of the space, for tasks to cut out as they need them.
 
     Each store's series is cut into numbered stretches of at most 14 + 28 rows, whose features stand in the flat
-    array ``records``. Neighbours overlap by 14 rows, so every sequence lies within exactly one stretch.
+    array ``records``. Neighbours overlap by 14 rows, so every sequence lies within exactly one stretch. The rows'
+    flags ``is_target`` stand in an array of that name.
     """
     position = F.col("position")
     as_target, as_context = (F.floor(row / STRETCH_TARGETS) for row in (position - HISTORY_ROWS, position))
-    in_order = F.sort_array(F.collect_list(F.struct(position, F.array(*FEATURE_NAMES).alias("record"))))
+    in_order = F.sort_array(F.collect_list(F.struct(position, F.array(*FEATURE_NAMES).alias("record"), "is_target")))
     return (
         features.withColumn("position", F.row_number().over(in_date_order()) - 1)
         .withColumn("stretch_no", F.explode(F.sequence(as_target, as_context)))
         .groupBy("store_id", "stretch_no")
-        .agg(F.count("*").alias("n_rows"), F.flatten(in_order["record"]).alias("records"))
-        .where(F.col("n_rows") > HISTORY_ROWS)
-        .drop("n_rows")
+        .agg(F.flatten(in_order["record"]).alias("records"), in_order["is_target"].alias("is_target"))
+        .where(F.array_contains(F.slice("is_target", HISTORY_ROWS + 1, STRETCH_TARGETS), True))
     )
 
 

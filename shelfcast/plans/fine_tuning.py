@@ -28,13 +28,13 @@ def _run_epochs(base: LstmForecaster, training: TrainingSet, epochs: Table, sett
     """Train and save the epochs that ``epochs`` lacks, and return the weights after the last."""
     finished = next(epoch for epoch in count() if not epochs.has(f"epoch-{epoch + 1}"))
     saved = epochs.read_appended(f"epoch-{finished}").first() if finished else None
-    with cached(lstm_training.deal_shards(training, settings)) as shards:
+    state = TrainingState.from_record(saved) if saved else TrainingState.starting_from(base.weights, settings)
+    with cached(lstm_training.deal_shards(training, state, settings)) as shards:
         if saved is None:
-            state = TrainingState.starting_from(base.weights)
             # The bar to beat is measured in double precision, in which the release serves.
             start_loss = lstm_training.mean_loss(shards, base.scalers, base.weights.astype(np.float64), settings)
         else:
-            state, start_loss = TrainingState.from_record(saved), saved.start_loss
+            start_loss = saved.start_loss
         for epoch in range(finished + 1, settings.epochs + 1):
             state, _ = lstm_training.train_epoch(shards, base.scalers, state, epoch, settings)
             loss = lstm_training.mean_loss(shards, base.scalers, state.weights, settings)

@@ -8,7 +8,8 @@ from pyspark.sql.types import DateType, DoubleType, LongType
 
 from shelfcast.models.forecasting import answer
 from shelfcast.models.registry import has_forecaster, load_forecaster
-from shelfcast.operators.requests import is_accepted
+from shelfcast.operators.daily import latest_rows
+from shelfcast.operators.sequences import with_finite_features
 from shelfcast.plans.features import publish_features
 from shelfcast.plans.scoring import publish_payloads
 from shelfcast.plans.training import train_forecaster
@@ -23,12 +24,13 @@ STORE_FORECASTS = struct_of(
 )
 
 
-def _score_payloads(spark: SparkSession, output: str) -> DataFrame:
+def _score_payloads(features: DataFrame, output: str) -> DataFrame:
     """Send the written payloads the way of any request: parse, validate, and score with the saved model."""
+    spark = features.sparkSession
     model, payloads = load_forecaster(spark, f"{output}/model"), read_payloads(spark, f"{output}/payloads")
-    recent_total = F.aggregate("history.total_units", F.lit(0.0), lambda total, units: total + units)
-    answers = answer(model, payloads).where(is_accepted())
-    return answers.withColumns({"last_date": F.col("history_end"), "recent_mean": recent_total / HISTORY_ROWS})
+    recent = F.max("date").alias("last_date"), F.avg("total_units").alias("recent_mean")
+    stores = latest_rows(features, HISTORY_ROWS).groupBy("store_id").agg(*recent)
+    return answer(model, payloads).join(stores, "store_id")
 
 
 def run_all_stages(sales: DataFrame, output: str, run_id: str, kind: str = "linear") -> DataFrame:
@@ -50,9 +52,9 @@ def run_all_stages(sales: DataFrame, output: str, run_id: str, kind: str = "line
     if is_due("report"):
         train_forecaster(features, output, kind, run_id)
     if is_due("payloads"):
-        publish_payloads(features, output, run_id)
+        publish_payloads(with_finite_features(features), output, run_id)
     forecasts = Table(spark, f"{output}/forecasts", STORE_FORECASTS)
     if is_due("forecasts"):
         trained = has_forecaster(spark, f"{output}/model", run_id)
-        forecasts.replace(_score_payloads(spark, output) if trained else frame_of(spark, STORE_FORECASTS), run_id)
+        forecasts.replace(_score_payloads(features, output) if trained else frame_of(spark, STORE_FORECASTS), run_id)
     return forecasts.read()

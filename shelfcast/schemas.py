@@ -42,6 +42,7 @@ DAY_RECORD = struct_of(
 )
 FEATURE_NAMES = tuple(DAY_RECORD.names)
 INTEGER_FEATURES = tuple(field.name for field in DAY_RECORD if field.dataType == IntegerType())
+PAST_DEMAND = ("lag_1", "lag_7", "roll_mean_7", "roll_mean_28")
 INPUT_WIDTH = HISTORY_ROWS * len(FEATURE_NAMES)
 
 SALE = struct_of(

@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructType
 
@@ -46,11 +45,6 @@ def by_day(column: str) -> Parts:
     return Parts("day", day_name(column))
 
 
-def in_one_part() -> Parts:
-    """For a small table that is upserted as a whole."""
-    return Parts("version", F.lit("current"))
-
-
 def _marker(path: str, label: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
         raise ValueError(f"a label may hold only letters, digits, '.', '_' and '-', got {label!r}")
@@ -126,13 +120,13 @@ class Table:
         """Store ``combine(stored, rows)``, rewriting only the parts that ``rows`` touch, and once per label.
 
         The result is staged in full before it replaces what it was made from. So after a stop at any point, the
-        next upsert either starts afresh or finishes the copy.
+        next upsert either starts afresh or finishes the copy. An undivided table must be written by upserts alone.
         """
         self.recover()
         if label and self.has(label):
             return
         with cached(rows):
-            touched = [part for (part,) in rows.select(self.parts.value).distinct().collect()]
+            touched = [part for (part,) in rows.select(self.parts.value).distinct().collect()] if self.parts else None
             self._overwrite_folder(combine(self.read(touched), rows), self._staging)
         files.touch(self.spark, f"{self._staging}/{_PENDING}{label}")
         self.recover()
@@ -141,7 +135,10 @@ class Table:
         """Finish an upsert whose result is staged, if there is one."""
         for pending in files.glob(self.spark, f"{self._staging}/{_PENDING}*"):
             staged = self._load([self._staging], self.schema)
-            self._write(staged, "overwrite", partitionOverwriteMode="dynamic")
+            if self.parts:
+                self._write(staged, "overwrite", partitionOverwriteMode="dynamic")
+            else:
+                self._overwrite_folder(staged, f"{self.path}/version=current")
             self._mark(basename(pending).removeprefix(_PENDING))
             self._overwrite_folder(staged.limit(0), self._staging)
 

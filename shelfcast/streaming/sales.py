@@ -1,28 +1,25 @@
-"""Streams of sales: taking in CSV files, closing days, and keeping features and forecasts current."""
+"""Streams of sales: taking in CSV files, and keeping features and forecasts current."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 
 from shelfcast.models.forecasting import forecast_tomorrow
 from shelfcast.models.registry import Forecaster
 from shelfcast.operators.cleaning import valid_sales
-from shelfcast.operators.daily import add_store_days, daily_totals, store_day_totals
+from shelfcast.operators.daily import add_store_days, store_day_totals
 from shelfcast.operators.incremental import latest_features_of
 from shelfcast.operators.sales_files import parse_lines, unusable_lines
 from shelfcast.operators.sequences import latest_histories
 from shelfcast.plans.maintenance import FeatureTables, store_day_table
-from shelfcast.schemas import SALE, STORE_DAYS, struct_of
+from shelfcast.schemas import SALE, struct_of
 from shelfcast.session import cached
-from shelfcast.sources.tables import Table, in_one_part, replacing_keys
+from shelfcast.sources.tables import Table, replacing_keys
 from shelfcast.streaming.batches import for_each_batch
 
 QUARANTINED_LINES = struct_of(file=StringType(), line_text=StringType(), reason=StringType())
 LIVE_FORECASTS = struct_of(store_id=LongType(), last_date=DateType(), predicted_units_next_day=DoubleType())
 
-_SECONDS_PER_DAY = 86_400
-
 
 def ingested_sales(spark: SparkSession, output: str) -> Table:
     """The clean table that ``ingest_csv`` appends to."""
@@ -46,38 +43,6 @@ def ingest_csv(lines: DataFrame, output: str) -> DataStreamWriter:
     return for_each_batch(parse_lines(lines), output, store)
 
 
-def _instant(clock_time: Column) -> Column:
-    """A UTC clock time as the instant that watermarks need. A cast would take it for the session's zone."""
-    return F.timestamp_seconds((clock_time - F.lit("1970-01-01").cast("timestamp_ntz")).cast("long"))
-
-
-def close_days(
-    sales: DataFrame, output: str, grace_days: int = 1, landing_delay: str = "0 seconds"
-) -> list[DataStreamWriter]:
-    """Append each store-day to ``closed_days`` once its grace has run out, and later rows to ``late_sales``.
-
-    Whether a row is late depends on its own ``received_at`` alone, so batch boundaries do not matter. Batches
-    must come in order of receipt; where a file can land after files received later, ``landing_delay`` says by
-    how much, and totals are held back that long. The state is one running total per store and open day.
-    """
-    closing = F.timestamp_seconds((F.unix_date("date").cast("long") + 1 + grace_days) * _SECONDS_PER_DAY)
-    valid, arrival = valid_sales(sales), _instant(F.col("received_at"))
-
-    # Days are closed by the clock of receipt, not by their own dates, which a mistyped year would push far
-    # ahead. A query follows the slower of its watermarks, so the second branch carries that clock and no rows.
-    # The first drops its late rows only after its watermark, which therefore never falls behind the clock.
-    timed = valid.withColumn("closes_at", F.greatest(closing, arrival)).withWatermark("closes_at", landing_delay)
-    clock = valid.withColumn("closes_at", arrival).withWatermark("closes_at", landing_delay)
-    on_time = timed.where(F.col("closes_at") > arrival).unionByName(clock.where(F.col("closes_at").isNull()))
-    closed = daily_totals(on_time, ["closes_at", "store_id"]).select(*STORE_DAYS.names)
-
-    def appending_to(name: str, rows: DataFrame) -> DataStreamWriter:
-        folders = {"path": f"{output}/{name}", "checkpointLocation": f"{output}/checkpoint/{name}"}
-        return rows.writeStream.format("parquet").outputMode("append").options(**folders)
-
-    return [appending_to("closed_days", closed), appending_to("late_sales", valid.where(arrival >= closing))]
-
-
 def refresh_features(sales: DataFrame, output: str) -> DataStreamWriter:
     """Merge each batch into the ``FeatureTables`` under ``output``.
 
@@ -88,7 +53,7 @@ def refresh_features(sales: DataFrame, output: str) -> DataStreamWriter:
 
 def live_forecasts(spark: SparkSession, output: str) -> Table:
     """The table that ``refresh_forecasts`` keeps: one next-day forecast per store."""
-    return Table(spark, f"{output}/forecasts", LIVE_FORECASTS, in_one_part())
+    return Table(spark, f"{output}/forecasts", LIVE_FORECASTS)
 
 
 def refresh_forecasts(sales: DataFrame, model: Forecaster, output: str) -> DataStreamWriter:

@@ -151,7 +151,8 @@ def test_feature_job_counts_the_rows_of_a_repeated_task_once(spark, awkward_dir,
 def test_an_epoch_gives_the_same_weights_when_its_shards_are_rebuilt_and_its_tasks_repeated(spark):
     model, settings = LstmForecaster.from_release(builders.release(1)), TrainingSettings(batch_size=32)
     rows = feature_rows(store_day_totals(builders.frame(spark, builders.chain_sales(3, 120))))
-    shards, start = deal_shards(TrainingSet.of(rows), settings), TrainingState.starting_from(model.weights)
+    start = TrainingState.starting_from(model.weights)
+    shards = deal_shards(TrainingSet.of(rows), start, settings)
     smooth, repeated = (train_epoch(each, model.scalers, start, 1, settings) for each in (shards, failing_once(shards)))
     assert np.array_equal(smooth[0].weights, repeated[0].weights) and smooth[1] == repeated[1]
 

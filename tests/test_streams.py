@@ -13,19 +13,20 @@ from shelfcast.plans.maintenance import FeatureTables
 from shelfcast.plans.scoring import AnswerTables
 from shelfcast.queries import data
 from shelfcast.queries.streams import stream_online_retrain
-from shelfcast.schemas import RAW_SALES, REQUESTS, STORE_DAYS
+from shelfcast.schemas import RAW_SALES, REQUESTS
 from shelfcast.sources import files
 from shelfcast.sources.inputs import stream_lines, stream_parquet
 from shelfcast.sources.tables import Table, by_month, replacing_keys
 from shelfcast.streaming import requests, sales
 from shelfcast.streaming.batches import run_streams
+from shelfcast.streaming.closing import DayCloser
 from shelfcast.streaming.replay import Replay
 from shelfcast.streaming.retraining import OnlineTrainer
 from tests import brute_force as brute
 from tests import builders
 from tests.builders import day, moment, request, sale, series
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.stopping import stop_at
+from tests.stopping import Stopped, stop_at
 
 GOOD_BODY = builders.body_of(builders.records())
 
@@ -109,28 +110,41 @@ def test_streams_that_keep_running_all_end_when_one_fails(spark, tmp_path):
 
 def test_days_close_by_the_clock_of_receipt_across_restarts(spark, tmp_path):
     landing = Landing(spark, tmp_path, RAW_SALES)
+    closer = DayCloser(spark, landing.output)
 
-    def closed_after(*rows: dict) -> list[tuple]:
+    def closed_after(stopped_in: str, *rows: dict) -> list[tuple]:
         landing.add(*rows)
-        run_streams(spark, sales.close_days(landing.stream, landing.output))
-        closed = spark.read.schema(STORE_DAYS).parquet(f"{landing.output}/closed_days")
-        return sorted(closed.select("date", "total_units").collect())
+        stop_then_resume(spark, closer.writer(landing.stream), stopped_in)
+        return sorted(closer.closed_days.read().select("date", "total_units").collect())
 
     mistyped_year, invalid = sale(366, received=moment(0)), sale(0, units=-1.0, received=moment(30))
-    assert closed_after(sale(0), mistyped_year, invalid) == []
-    assert closed_after(sale(0, units=2.0, received=moment(1, 23.9)), sale(1)) == []
+    assert closed_after("/clock/", sale(0), mistyped_year, invalid) == []
+    assert closed_after("/open_days/", sale(0, units=2.0, received=moment(1, 23.9)), sale(1)) == []
     late = sale(0, units=4.0, received=moment(2, 0))
-    assert closed_after(late) == [(day(0), 3.0)]
-    assert closed_after(sale(3)) == [(day(0), 3.0), (day(1), 1.0)]
-    assert_same_rows(spark.read.parquet(f"{landing.output}/late_sales"), [late])
+    assert closed_after("/late_sales/", late) == [(day(0), 3.0)]
+    assert closed_after("/closed_days/", sale(3)) == [(day(0), 3.0), (day(1), 1.0)]
+    assert_same_rows(closer.late_sales.read(), [late | {"reason": "received_late"}])
 
 
 def test_landing_delay_keeps_a_day_open_for_a_file_that_was_overtaken(spark, tmp_path):
     landing = Landing(spark, tmp_path, RAW_SALES)
+    closer = DayCloser(spark, landing.output, landing_delay="1 hour")
     for row in (sale(1, received=moment(2, 0.5)), sale(0, received=moment(1, 23.9)), sale(1, received=moment(2, 1))):
         landing.add(row)
-        run_streams(spark, sales.close_days(landing.stream, landing.output, landing_delay="1 hour"))
-    assert spark.read.parquet(f"{landing.output}/closed_days").collect() == [(1, day(0), 1.0, 0, 1)]
+        run_streams(spark, [closer.writer(landing.stream)])
+    assert closer.closed_days.read().collect() == [(1, day(0), 1.0, 0, 1)]
+
+
+def test_every_valid_sale_is_accounted_for_when_a_delivery_is_split_over_batches(spark, tmp_path):
+    landing = Landing(spark, tmp_path, RAW_SALES)
+    for store in range(3):
+        landing.add(*series(store, range(10)), sale(0, store, received=moment(5)), sale(0, store, units=-1.0))
+    closer = DayCloser(spark, landing.output)
+    run_streams(spark, [closer.writer(stream_parquet(spark, str(landing.folder), RAW_SALES, max_files=1))])
+
+    counted = [sum(row.n_rows for row in table.read().collect()) for table in (closer.closed_days, closer.open_days)]
+    set_aside = dict(closer.late_sales.read().groupBy("reason").count().collect())
+    assert (counted, set_aside) == ([8, 6], {"received_late": 3, "landed_late": 16})
 
 
 def test_feature_refresh_survives_a_stop_between_its_two_tables(spark, tmp_path):
@@ -192,7 +206,7 @@ def test_online_training_learns_each_day_once_and_releases_only_winners(spark, s
     trials = sorted(rows_of(stream_online_retrain(spark, sample_dir)), key=lambda trial: trial["trial_no"])
     learned = [row for row in brute.sequences(sample_dir) if row["date"] <= trials[-1]["trained_through"]]
     assert len(trials) == 3
-    assert 0.99 * len(learned) < sum(trial["n_train"] for trial in trials) <= len(learned)
+    assert sum(trial["n_train"] for trial in trials) == len(learned)
     serving = brute.deployed(sample_dir)["model_id"]
     for trial in trials:
         wins = trial["candidate_mae"] < trial["serving_mae"]
@@ -200,6 +214,20 @@ def test_online_training_learns_each_day_once_and_releases_only_winners(spark, s
         serving += wins
 
 
+def test_days_that_arrive_late_are_learned_once_too(spark, empty_dir, tmp_path):
+    trainer = OnlineTrainer(data.releases(spark, empty_dir), str(tmp_path))
+    trainer.take(builders.frame(spark, series(0, (n for n in range(90) if n != 50))), "first")
+    late = builders.frame(spark, [*series(1, range(60)), sale(50, 0), sale(51, 0)])
+    with stop_at("/learned/"), pytest.raises(Stopped):
+        trainer.take(late, "late")
+    trainer.take(late, "late")
+    trainer.take(builders.frame(spark, [sale(30, 1), sale(90, 0)]), "next")
+
+    warm_up = 7 + 14
+    trials = trainer.trials().orderBy("trial_no").select("trained_through", "n_train")
+    assert trials.collect() == [(day(75), 75 - warm_up), (day(75), 60 - warm_up + 1), (day(76), 1)]
+
+
 def test_online_release_survives_a_stop_and_is_the_model_that_won(spark, empty_dir, tmp_path):
     landing, history = Landing(spark, tmp_path, RAW_SALES), builders.chain_sales(3, 90)
     trainer = OnlineTrainer(data.releases(spark, empty_dir), landing.output)
