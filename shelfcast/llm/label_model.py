@@ -13,7 +13,7 @@ BAD, GOOD, ABSTAIN = 0, 1, 2
 # Imagined votes on bad and on good documents. They keep the two classes meaning just that in a corpus that has
 # only one of them, and leave room for kinds of junk that are rare.
 _PRIOR_VOTES = np.array([[0.6, 0.4], [0.01, 0.99]])
-_PRIOR_SHARE = 0.01
+_PRIOR_SHARE = 0.003
 _MAX_ROUNDS = 500
 _TOLERANCE = 1e-7
 
