@@ -17,8 +17,7 @@ from shelfcast.models.lstm import deployed_model
 from shelfcast.models.lstm_training import TrainingSettings
 from shelfcast.models.registry import KINDS, load_forecaster, read_releases
 from shelfcast.operators.requests import SHORT_STORE_ERROR, build_payloads
-from shelfcast.operators.sales_files import parse_lines
-from shelfcast.plans import cleaning, features, fine_tuning, maintenance, retraining, scoring, training
+from shelfcast.plans import cleaning, features, fine_tuning, loading, maintenance, retraining, scoring, training
 from shelfcast.queries.catalog import all_queries
 from shelfcast.schemas import FEATURES, RAW_SALES, REQUESTS, SALE
 from shelfcast.session import build_session
@@ -37,7 +36,7 @@ def _month(text: str) -> datetime.date:
 
 _OPTIONS = {
     "--sales": {"required": True, "help": "sales table or files"},
-    "--sales-format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "format of the sales"},
+    "--sales-format": {"choices": ["parquet", "csv"], "default": "parquet", "help": "CSV is read by its headers"},
     "--input": {"required": True, "help": "folder of input files"},
     "--features": {"required": True, "help": "feature table"},
     "--requests": {"required": True, "help": "request log as Parquet"},
@@ -75,7 +74,7 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 
 def _sales(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.sales_format == "csv":
-        return parse_lines(inputs.read_lines(spark, args.sales)).select(*SALE.names)
+        return loading.read_sales_by_header(spark, args.sales).select(*SALE.names)
     return inputs.read_parquet(spark, args.sales, SALE)
 
 
@@ -111,6 +110,26 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
     cleaning.publish_quarantine(sales, f"{args.output}/quarantine")
 
 
+@_command("publish", "--sales", "--output")
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Replace clean_sales, features and features_csv under a folder, as plain files for other tools."""
+    paths = (f"{args.output}/{name}" for name in ("clean_sales", "features", "features_csv"))
+    features.publish_for_other_tools(inputs.read_parquet(spark, args.sales, RAW_SALES), *paths)
+
+
+@_command("import-sales", "--input", "--output")
+def _import_sales(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load sales CSV files of any column order into one typed table."""
+    imported = loading.import_sales(spark, args.input, args.output)
+    return imported.groupBy("header").agg(F.count("*").alias("lines"), F.count("unreadable_line").alias("unreadable"))
+
+
+@_command("generate", "--sales", "--sales-format", "--output")
+def _generate(spark: SparkSession, args: Namespace) -> None:
+    """Write four years of synthetic sales CSV for the stores and SKUs that occur in some sales."""
+    loading.generate_history(_sales(spark, args), args.output)
+
+
 @_command("spoil", "--sales", "--sales-format", "--output")
 def _spoil(spark: SparkSession, args: Namespace) -> None:
     """Write sales CSV files with one known defect in 500 rows, to rehearse cleaning."""

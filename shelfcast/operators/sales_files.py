@@ -17,13 +17,14 @@ MALFORMED_LINE = "malformed"
 _BLOCK_BITS = 16
 
 
-def _with_sale(lines: DataFrame) -> DataFrame:
+def with_sale(lines: DataFrame, column: str = "line_text") -> DataFrame:
+    """Add ``malformed`` and the five sales columns, as read from ``column``."""
     texts = {field.name: F.col("texts")[index] for index, field in enumerate(SALE)}
     values = {field.name: texts[field.name].try_cast(field.dataType) for field in SALE}
     fits = all_of((texts[name] == "") | value.isNotNull() for name, value in values.items())
     sale = F.when(fits, F.struct(*(value.alias(name) for name, value in values.items())))
     return (
-        lines.withColumn("texts", csv_lines.field_texts(F.col("line_text")))
+        lines.withColumn("texts", csv_lines.field_texts(F.col(column)))
         .withColumn("sale", computed_once(sale))
         .select(*lines.columns, F.col("sale").isNull().alias("malformed"), "sale.*")
     )
@@ -34,7 +35,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A malformed line has five nulls, so cleaning drops it like any row without a store.
     """
-    return _with_sale(lines.where(~csv_lines.is_skipped(F.col("line_text"))))
+    return with_sale(lines.where(~csv_lines.is_skipped(F.col("line_text"))))
 
 
 def quarantine_entry() -> Column:
@@ -72,7 +73,7 @@ def _count_lines(lines: DataFrame) -> DataFrame:
     skipped, malformed, valid = csv_lines.is_skipped(F.col("line_text")), F.col("malformed"), is_valid_sale()
     first_header = F.min(F.when(F.col("line_text") == csv_lines.HEADER, F.col("line_no")))
     return (
-        _with_sale(lines)
+        with_sale(lines)
         .groupBy("file_id")
         .agg(
             F.count("*").alias("n_lines"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.forecasting import answer, forecast_days_ahead, forecast_holdout, forecast_past
+from shelfcast.models.hindsight import RUN_HOUR, replay_nightly_runs
 from shelfcast.models.selection import compare_releases, rank_features
 from shelfcast.operators import assortment, evaluation, sketches
 from shelfcast.operators.requests import distinct_requests, is_accepted
@@ -43,6 +44,15 @@ def recursive_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_days_ahead(data.serving_model(spark, data_dir), data.features(spark, data_dir))
 
 
+def replay_nightly_forecasts(spark: SparkSession, data_dir: str, run_hour: int = RUN_HOUR) -> DataFrame:
+    """Every past day forecast from only the sales received by that morning, to show what late uploads cost.
+
+    One row per store and date, with the ``prediction`` of its run and the ``hindsight_prediction`` from all earlier
+    sales. Either is null where the store had fewer than 14 feature rows to go by.
+    """
+    return replay_nightly_runs(data.serving_model(spark, data_dir), data.sales(spark, data_dir), run_hour)
+
+
 def deployed_holdout_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deployed model's forecast for every holdout day, beside the actual and the naive one.
 

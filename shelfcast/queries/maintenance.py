@@ -1,13 +1,19 @@
 """Bringing tables up to date. Each query starts from the tables as they stood a week before the last upload."""
 
 import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.revisions import split_by_arrival
 from shelfcast.plans.cleaning import latest_sales_table, upsert_latest_sales
-from shelfcast.plans.features import publish_features, publish_monthly_features, verify_features
+from shelfcast.plans.features import (
+    publish_features,
+    publish_for_other_tools,
+    publish_monthly_features,
+    verify_features,
+)
 from shelfcast.plans.maintenance import FeatureTables, backfill_month
 from shelfcast.queries import data
 from shelfcast.session import scratch_folder
@@ -59,3 +65,29 @@ def merge_latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     upsert_latest_sales(old, path)
     upsert_latest_sales(new, path)
     return latest_sales_table(spark, path).read()
+
+
+def publish_plain_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an outside reader finds in the published tables after this week's have replaced last week's.
+
+    One row per ``output_name`` and store, with its rows, their first and last date and their units.
+    """
+    sales, folder = data.sales(spark, data_dir), scratch_folder(spark)
+    paths = {name: f"{folder}/{name}" for name in ("clean_sales", "features", "features_csv")}
+    for rows in (split_by_arrival(sales, WEEK_HOURS)[0], sales):
+        publish_for_other_tools(rows, *paths.values())
+
+    def found_in(name: str) -> DataFrame:
+        units, date = "units_sold" if name == "clean_sales" else "total_units", F.col("date").cast("date")
+        if name == "features_csv":
+            rows = spark.read.csv(paths[name], header=True)
+        else:
+            rows = spark.read.schema(f"store_id long, date date, {units} double").parquet(paths[name])
+        return rows.groupBy(F.lit(name).alias("output_name"), F.col("store_id").cast("long").alias("store_id")).agg(
+            F.count("*").alias("n_rows"),
+            F.min(date).alias("first_date"),
+            F.max(date).alias("last_date"),
+            F.sum(F.col(units).cast("double")).alias("units"),
+        )
+
+    return reduce(DataFrame.union, map(found_in, paths))

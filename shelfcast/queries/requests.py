@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.models.hindsight import compare_with_stored_histories
 from shelfcast.operators import requests
 from shelfcast.plans.features import publish_features
 from shelfcast.plans.scoring import answer_requests, publish_payloads, sort_requests
@@ -78,6 +79,16 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.input_drift(requests.distinct_requests(_accepted(spark, data_dir)), z_scores)
 
 
+def request_feature_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the histories that callers sent differ from the feature table, and how far that moves the forecast.
+
+    One row per accepted request, set against its store's 14 feature rows up to ``stored_end``. The stored side is null
+    if the request names no store or date, or if there are fewer rows.
+    """
+    model, accepted = data.serving_model(spark, data_dir), requests.distinct_requests(_accepted(spark, data_dir))
+    return compare_with_stored_histories(model, accepted, data.features(spark, data_dir))
+
+
 def request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that callers sent again under a new id, and over what time.
 

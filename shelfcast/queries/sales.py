@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import daily, quality, sales_files, sketches
-from shelfcast.plans import cleaning
+from shelfcast.plans import cleaning, loading
 from shelfcast.queries import data
 from shelfcast.schemas import SALE
 from shelfcast.session import scratch_folder
@@ -97,6 +97,15 @@ def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.publish_spoiled_sales(data.sales(spark, data_dir), scratch_folder(spark))
 
 
+def generate_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four years of synthetic daily sales for the chain's assortment, written as raw CSV.
+
+    One row per store, SKU and day, with the bases, calendar factor, noise and promotion lift behind its units.
+    Exactly 0.2% of the rows are spoiled. The same assortment always gives the same sales.
+    """
+    return loading.generate_history(data.sales(spark, data_dir), f"{scratch_folder(spark)}/sales_csv")
+
+
 def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many stores, SKUs and series are active, per month and overall.
 

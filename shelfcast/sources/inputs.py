@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shelfcast.schemas import FEATURES, struct_of
+from shelfcast.schemas import FEATURES, SchemaError, struct_of
 from shelfcast.session import core_count
 from shelfcast.sources import files
 from shelfcast.sources.tables import as_declared
@@ -19,10 +19,6 @@ _READABLE_AS = {
 }
 
 
-class SchemaError(ValueError):
-    """An input lacks a declared column, or holds it in a type that cannot stand for the declared one."""
-
-
 def check_columns(found: StructType, declared: StructType, source: str) -> None:
     """Raise a SchemaError that names every column of ``source`` which does not meet its declaration."""
     found_types = {field.name: field.dataType.simpleString() for field in found}
@@ -71,6 +67,14 @@ def read_lines(spark: SparkSession, path: str, whole_files: bool = False) -> Dat
     return _with_file_names(lines)
 
 
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of each text file under ``path``, as ``file`` and ``header``."""
+    lines = spark.read.text(_finished(spark, path), recursiveFileLookup=True)
+    first_splits = _with_file_names(lines.where(F.col("_metadata.file_block_start") == 0))
+    numbered = first_splits.withColumn("line_no", F.monotonically_increasing_id())
+    return numbered.groupBy("file").agg(F.min_by("line_text", "line_no").alias("header"))
+
+
 def _converted(field: StructField) -> Column:
     problem = F.format_string(f"feature CSV: {field.name} is not a {field.dataType.simpleString()}: %s", field.name)
     return F.coalesce(F.col(field.name).try_cast(field.dataType), F.raise_error(problem)).alias(field.name)

@@ -66,6 +66,20 @@ def test_from_csv_files_to_answered_payloads(work):
     assert_same_rows(work.read("answers").select(*columns), work.read("nightly/forecasts").select(*columns))
 
 
+def test_csv_sales_are_read_by_their_header(work):
+    swapped = [sale | {"store_id": sale["sku_id"], "sku_id": sale["store_id"]} for sale in SALES]
+    work.put("swapped/1.csv", "\n".join(["date,sku_id,store_id,units_sold,promo_flag", *builders.csv_texts(swapped)]))
+    work.run("features --sales @swapped --sales-format csv --output @features")
+    work.run("verify --sales @sales --features @features --output @verified")
+
+
+def test_generated_sales_go_through_the_feature_job(work):
+    work.run("generate --sales @sales --output @generated")
+    work.run("csv-features --input @generated --output @built")
+    rows = 2 * 1461
+    assert work.spark.read.csv(f"{work.folder}/built/features", header=True).count() == rows - rows // 500 - 2 * 7
+
+
 def test_one_stores_payload_can_be_printed_saved_and_scored(work, capsys):
     work.run("features --sales @sales --output @features")
     capsys.readouterr()
@@ -109,6 +123,8 @@ def test_fine_tuned_release_can_answer_requests(work):
     [
         ("clean --sales @sales", "out/clean", len(SALES)),
         ("monthly-features --sales @sales", "out", FEATURE_ROWS),
+        ("publish --sales @sales", "out/features", FEATURE_ROWS),
+        ("import-sales --input @csv", "out", len(SALES)),
         ("spoil --sales @sales", "out/answer_key", len(SALES)),
         ("merge-sales --sales @sales", "out", len(SALES)),
         ("retrain --sales @sales --kind linear --run-id monday", "out/forecasts", 2),
