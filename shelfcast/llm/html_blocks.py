@@ -3,7 +3,7 @@
 import html
 import re
 from collections import Counter
-from enum import IntEnum
+from enum import Enum, auto
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -13,10 +13,12 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_LAYOUT_MODIFIER = re.compile(r"\b(?:has|with|no)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*+([0-9]{1,8})[0-9]*")
 
+# Class names that say nothing of what an element is: layout modifiers, topics, and generated ones such as "x3ad9".
+_NO_NAME = re.compile(r"(?<!\S)(?:(?:has|with|no|tag|category)[-_]|[^\s\d]*+\d++[A-Za-z])\S*")
+
 # Elements by how HTML treats them: content that is not text, no content, block breaks, and optional end tags.
 _OPAQUE = {
     tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE)
@@ -32,61 +34,79 @@ _BLOCKS = _HEADINGS | frozenset(
 _ENDED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
 
 # Elements, and words in classes, ids and roles, by which pages mark what surrounds an article, or the article.
-_BOILERPLATE_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
+_BOILERPLATE_TAGS = frozenset("aside button dialog footer form menu nav select svg".split())
 _BOILERPLATE_NAMES = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog discussion foot footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply respond share sharing side sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+    complementary consent contentinfo cookie cookies copyright dialog discussion foot footer legal masthead menu modal
+    nav navbar navigation newsletter notice pagination popup promo rail related replies reply respond responses share
+    sharing side sidebar signup social sponsor sponsored subscribe teaser toolbar topbar widget""".split()
 )
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 
-class Landmark(IntEnum):
-    """How firmly the markup says that an element holds the article."""
+class Role(Enum):
+    """What the markup says that an element is."""
 
-    NONE = 0
-    MAIN = 1
-    ARTICLE = 2
+    PLAIN = auto()
+    ARTICLE = auto()
+    MAIN = auto()
+    HEADER = auto()
+    BOILERPLATE = auto()
 
 
 class Block(NamedTuple):
-    """Text between two block breaks, with white space collapsed, and what the elements around it say of it."""
+    """Text between two block breaks, with white space collapsed, and the block element that it stands in."""
 
     text: str
     link_chars: int
     tag: str
-    is_boilerplate: bool
-    landmark: Landmark
 
     @property
     def is_heading(self) -> bool:
         return self.tag in _HEADINGS
 
 
-class _Element(NamedTuple):
+class Region(NamedTuple):
+    """An element, and the numbers of the ``blocks`` within it."""
+
+    tag: str
+    role: Role
+    blocks: range
+
+
+class _OpenElement(NamedTuple):
     tag: str
+    role: Role
     block_tag: str
-    is_boilerplate: bool
-    landmark: Landmark
     first_block: int
 
 
-def _read_attributes(source: str) -> tuple[set[str], bool]:
-    """The words in an element's names, and whether it is hidden."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-    names = _LAYOUT_MODIFIER.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")))
-    is_hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return {part.lower() for part in _NAME_PART.findall(names)}, is_hidden
+def _role_of(tag: str, attributes: str) -> Role:
+    names = set()
+    if attributes and tag != "a":
+        values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+        if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+            return Role.BOILERPLATE
+        given = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+        names = {part.lower() for part in _NAME_PART.findall(_NO_NAME.sub("", given))}
+    if tag in _BOILERPLATE_TAGS or names & _BOILERPLATE_NAMES:
+        return Role.BOILERPLATE
+    if tag not in _BLOCKS or tag in _HEADINGS or tag == "p":
+        return Role.PLAIN
+    if tag == "header" or "header" in names:
+        return Role.HEADER
+    if tag == "article":
+        return Role.ARTICLE
+    return Role.MAIN if tag == "main" or names & _CONTENT_NAMES else Role.PLAIN
 
 
 class Page:
-    """A page's ``blocks`` in order, and for each element with several of them their range, as ``containers``."""
+    """A page's ``blocks`` in order, and as ``regions`` the elements that have a role or hold several of them."""
 
     def __init__(self, source: str):
         self.blocks: list[Block] = []
-        self.containers: list[range] = []
-        self._open = [_Element("", "", False, Landmark.NONE, 0)]
+        self.regions: list[Region] = []
+        self._open = [_OpenElement("", Role.PLAIN, "", 0)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
@@ -120,10 +140,7 @@ class Page:
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                around = self._open[-1]
-                self.blocks.append(
-                    Block(text, self._link_chars, around.block_tag, around.is_boilerplate, around.landmark)
-                )
+                self.blocks.append(Block(text, self._link_chars, self._open[-1].block_tag))
             self._pieces, self._link_chars = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -137,30 +154,16 @@ class Page:
             self._pieces.append(" ")
         elif tag == "a":
             self._end("a")
-        if tag not in _VOID and not (tag == "svg" and attributes.endswith("/")):
-            element = self._element(tag, attributes)
-            if element.is_boilerplate != self._open[-1].is_boilerplate:
-                self._end_block()
-            self._open.append(element)
-            self._open_tags[tag] += 1
-
-    def _element(self, tag: str, attributes: str) -> _Element:
-        around = self._open[-1]
-        names, is_hidden = _read_attributes(attributes) if attributes and tag != "a" else (set(), False)
-        landmark = around.landmark
-        if tag == "article":
-            landmark = Landmark.ARTICLE
-        elif tag == "main" or (tag in _BLOCKS and tag not in ("html", "body") and names & _CONTENT_NAMES):
-            landmark = max(landmark, Landmark.MAIN)
-        if tag in ("html", "body", "main"):
-            is_boilerplate = False
-        elif is_hidden or around.is_boilerplate or names & _BOILERPLATE_NAMES:
-            is_boilerplate = True
-        elif tag == "header" or "header" in names:
-            is_boilerplate = landmark == Landmark.NONE
-        else:
-            is_boilerplate = tag in _BOILERPLATE_TAGS
-        return _Element(tag, tag if tag in _BLOCKS else around.block_tag, is_boilerplate, landmark, len(self.blocks))
+        is_empty = tag in _VOID or (tag == "svg" and attributes.endswith("/"))
+        if is_empty or tag in ("html", "head", "body") or (tag == "a" and "href" not in attributes.lower()):
+            return
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        role = Role.PLAIN if in_code and tag not in _BLOCKS else _role_of(tag, attributes)
+        if role is not Role.PLAIN:
+            self._end_block()
+        block_tag = tag if tag in _BLOCKS else self._open[-1].block_tag
+        self._open.append(_OpenElement(tag, role, block_tag, len(self.blocks)))
+        self._open_tags[tag] += 1
 
     def _end(self, tag: str) -> None:
         """Close the innermost such element and all within it. An inline end tag never closes a block."""
@@ -172,10 +175,11 @@ class Page:
                 return
 
     def _close_innermost(self) -> str:
-        if self._open[-1].tag in _BLOCKS or self._open[-1].is_boilerplate != self._open[-2].is_boilerplate:
+        tag, role, _, first_block = self._open[-1]
+        if tag in _BLOCKS or role is not Role.PLAIN:
             self._end_block()
-        element = self._open.pop()
-        self._open_tags[element.tag] -= 1
-        if len(self.blocks) - element.first_block > 1 and element.tag not in ("html", "body"):
-            self.containers.append(range(element.first_block, len(self.blocks)))
-        return element.tag
+            if len(self.blocks) - first_block > (role is Role.PLAIN):
+                self.regions.append(Region(tag, role, range(first_block, len(self.blocks))))
+        self._open.pop()
+        self._open_tags[tag] -= 1
+        return tag

@@ -5,6 +5,7 @@ follow their nearest decided neighbours, as in Pomikálek, "Removing Boilerplate
 Corpora" (2011). Markup helps where a page has it: it rules out menus and comments, and bounds the article.
 """
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -14,9 +15,16 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from shelfcast.llm.batches import per_row, whole_text
-from shelfcast.llm.html_blocks import Block, Landmark, Page
+from shelfcast.llm.html_blocks import Block, Page, Role
 from shelfcast.llm.words import STOP_WORDS
 
+# Headings under which an article's page goes on with what is not the article.
+_AFTERWORD = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments?|responses|replies|kommentare|commentaires|comentarios)(?: \(\d+\)|:)?"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -44,7 +52,7 @@ class Label(Enum):
 def first_pass(block: Block, rules: BlockRules) -> Label:
     """Judge one block on its own."""
     link_density = block.link_chars / len(block.text)
-    if block.is_boilerplate or (link_density > rules.mostly_links and not (block.tag == "h1" and block.landmark)):
+    if link_density > rules.mostly_links and block.tag != "h1":
         return Label.BAD
     if block.is_heading:
         return Label.LIKELY
@@ -79,40 +87,78 @@ def second_pass(labels: Sequence[Label], within_article: bool) -> list[bool]:
     return [before and after for before, after in neighbours(verdicts)]
 
 
-def _article_blocks(page: Page, labels: Sequence[Label]) -> list[int]:
-    """The blocks within the article's bounds, or none if the markup does not show them.
-
-    A landmark counts if it holds the headline or a quarter of the prose. Without one, the bounds are those of the
-    smallest element that holds both.
-    """
-    usable = [number for number, block in enumerate(page.blocks) if not block.is_boilerplate]
-    prose = [len(block.text) * (label in (Label.GOOD, Label.LIKELY)) for block, label in zip(page.blocks, labels)]
-    headlines = [block.tag == "h1" and label is not Label.BAD for block, label in zip(page.blocks, labels)]
-    enough = sum(prose) / 4
-    for landmark in (Landmark.ARTICLE, Landmark.MAIN):
-        inside = [number for number in usable if page.blocks[number].landmark >= landmark]
-        if inside and (any(headlines[n] for n in inside) or sum(prose[n] for n in inside) >= enough):
-            return inside
-    prose_before, headlines_before = (list(accumulate(counts, initial=0)) for counts in (prose, headlines))
-    holders = [
-        blocks
-        for blocks in page.containers
-        if headlines_before[blocks.stop] > headlines_before[blocks.start]
-        and prose_before[blocks.stop] - prose_before[blocks.start] >= enough
-    ]
-    smallest = min(holders, key=len, default=())
-    return [number for number in usable if number in smallest]
+class _Layout:
+    """What a page's elements say about its blocks. An element counts by its share of the text outside links."""
+
+    def __init__(self, page: Page):
+        self._page = page
+        self._weigh([False] * len(page.blocks))
+        self.is_boilerplate = self._boilerplate()
+        self._weigh(self.is_boilerplate)
+
+    def article(self) -> list[int]:
+        """The blocks within the article's bounds, or none if the markup does not show them.
+
+        Marked elements count if they hold a quarter of the text, or the headline and more. Without any, the bounds
+        are those of the smallest element that holds both.
+        """
+        regions = self._page.regions
+        for role in (Role.ARTICLE, Role.MAIN):
+            marked = [region.blocks for region in regions if region.role is role]
+            has_headline = any(len(blocks) > 1 and self._has_headline(blocks) for blocks in marked)
+            if has_headline or sum(map(self._share, marked)) >= 0.25:
+                return self._usable(marked)
+        holders = (one.blocks for one in regions if self._has_headline(one.blocks) and self._share(one.blocks) >= 0.25)
+        return self._usable([min(holders, key=len, default=range(0))])
+
+    def _boilerplate(self) -> list[bool]:
+        """Marked elements, headers but for their headline, and what follows a heading such as "Comments".
+
+        An element with the headline and most of the text is a frame around the page, whatever it is called.
+        """
+        blocks, regions = self._page.blocks, self._page.regions
+        marked = (region.blocks for region in regions if region.role is Role.BOILERPLATE)
+        fenced = [one for one in marked if not (self._has_headline(one) and self._share(one) > 0.8)]
+        headings = (n for n, block in enumerate(blocks) if block.is_heading and _AFTERWORD.fullmatch(block.text))
+        if afterword := next((n for n in headings if self._has_headline(range(n))), None):
+            ends = (one.blocks.stop for one in regions if afterword in one.blocks and len(one.blocks) > 1)
+            fenced.append(range(afterword, min(ends, default=len(blocks))))
+        in_header = self._within(region.blocks for region in regions if region.role is Role.HEADER)
+        return [out or (top and block.tag != "h1") for block, out, top in zip(blocks, self._within(fenced), in_header)]
+
+    def _weigh(self, left_out: list[bool]) -> None:
+        counted = [None if is_out else block for block, is_out in zip(self._page.blocks, left_out)]
+        self._text_before = [0, *accumulate(len(block.text) - block.link_chars if block else 0 for block in counted)]
+        self._headlines_before = [0, *accumulate(bool(block and block.tag == "h1") for block in counted)]
+
+    def _share(self, blocks: range) -> float:
+        return (self._text_before[blocks.stop] - self._text_before[blocks.start]) / max(self._text_before[-1], 1)
+
+    def _has_headline(self, blocks: range) -> bool:
+        return self._headlines_before[blocks.stop] > self._headlines_before[blocks.start]
+
+    def _within(self, ranges: Iterable[range]) -> list[bool]:
+        changes = [0] * (len(self._page.blocks) + 1)
+        for blocks in ranges:
+            changes[blocks.start] += 1
+            changes[blocks.stop] -= 1
+        return [depth > 0 for depth in accumulate(changes[:-1])]
+
+    def _usable(self, ranges: list[range]) -> list[int]:
+        return [n for n, is_within in enumerate(self._within(ranges)) if is_within and not self.is_boilerplate[n]]
 
 
 def main_text(source: str, rules: BlockRules = BlockRules()) -> str:
     """The article of one page: its blocks in order, joined by single spaces."""
     page = Page(source)
-    labels = [first_pass(block, rules) for block in page.blocks]
-    article = _article_blocks(page, labels)
-    if not article and Label.GOOD not in labels:
-        labels = [Label.GOOD if label is Label.LIKELY else label for label in labels]
-    numbers = article or range(len(labels))
-    stays = second_pass([labels[number] for number in numbers], within_article=bool(article))
+    layout = _Layout(page)
+    article = layout.article()
+    numbers = article or range(len(page.blocks))
+    labels = [Label.BAD if layout.is_boilerplate[n] else first_pass(page.blocks[n], rules) for n in numbers]
+    if Label.GOOD not in labels:
+        likely = (label is Label.LIKELY and not page.blocks[n].is_heading for n, label in zip(numbers, labels))
+        labels = [Label.GOOD if is_best else label for label, is_best in zip(labels, likely)]
+    stays = second_pass(labels, within_article=bool(article))
     return " ".join(page.blocks[number].text for number, is_kept in zip(numbers, stays) if is_kept)
 
 

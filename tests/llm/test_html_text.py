@@ -31,8 +31,11 @@ FRAGMENTS = [*"<>/='\" &", "p", "<a>", "</a>", "<p>", "</p>", "<nav>", "<!--", "
         f"<form><main>{STORY}<form><label>Your name</label></form><aside>{OTHER}</aside></main></form>",
         f"<div>{STORY}</div><article>Read on</article>",
         f"<article>{STORY}<div hidden>{OTHER}</div><p style='display: none'>{OTHER}{MENU}</article>",
+        f"<div class=side-by-side><div class='tag-ads x3ad9'>{STORY}</div><div class=ad>Buy now</div></div>",
+        f"<article>{STORY}<h2>3 Comments</h2><p>{OTHER}</article>",
+        f"<main><header><h1>The title</h1><p>By Kim</header><p>{FIRST}<p>Quite so.<p><a name=end>{SECOND}</main>",
     ],
-    ids=["tags", "comments", "classes", "bare divs", "table", "flat", "form", "teaser", "hidden"],
+    ids="tags comments classes divs table flat form teaser hidden frame afterword byline".split(),
 )
 def test_article_is_found_in_any_layout(page):
     assert main_text(page) == TEXT
@@ -51,6 +54,7 @@ def test_short_blocks_follow_their_decided_neighbours():
         ("a<script>if (1 < 2) w('</p><p>x')</SCRIPT ><style>p{}</style><!-- <p>x --> b<script>x", "a b"),
         ("<p>before<div class=ad>Buy now</div><p>after <span class=share>Share</span>", "before after"),
         ("<p>See <a href=x>this</a> for more.<ul><li>one<li>two</ul><p class='cut", "See this for more. one two"),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
         (f"&#{'9' * 5000};", "�"),
     ],
 )
