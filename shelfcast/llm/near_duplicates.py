@@ -21,9 +21,10 @@ from shelfcast.llm.hamming import BITS, pigeonhole_masks
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-SLICE_SIZE = 512
+BUCKET_SIZE = 512
 
 _HASH_SEED = 42
+_COMPARED_AT_ONCE = 1 << 18
 _BY_FINGERPRINT = SaltedKey(["fingerprint"], spread_by="key")
 _BY_BLOCK = SaltedKey(["mask_no", "block"], spread_by="fingerprint")
 
@@ -41,57 +42,66 @@ def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(ones > len(hashes) // 2).view("<i8")[0])
 
 
-def blocks_for(fingerprints: int, max_distance: int, slice_size: int = SLICE_SIZE) -> int:
-    """The fewest blocks at which chance alone fills buckets to half a slice at most.
+def blocks_for(fingerprints: int, max_distance: int, bucket_size: int = BUCKET_SIZE) -> int:
+    """The fewest blocks at which chance alone fills buckets to half of ``bucket_size`` at most.
 
     More blocks give longer keys under more masks. They change what the search costs, never what it finds.
     """
     blocks = max_distance + 1
-    while blocks < BITS and 2 * fingerprints > slice_size * 2 ** (BITS * (blocks - max_distance) / blocks):
+    while blocks < BITS and 2 * fingerprints > bucket_size * 2 ** (BITS * (blocks - max_distance) / blocks):
         blocks += 1
     return blocks
 
 
-def _tiles(nodes: DataFrame, masks: list[int], slice_size: int) -> DataFrame:
-    """Lists of about two slices at most, such that any two nodes that share a block meet in one.
+def _tiles(nodes: DataFrame, masks: list[int], bucket_size: int) -> DataFrame:
+    """Lists of one or two ``slices`` of a bucket, such that any two nodes that share a block meet in one.
 
-    Most buckets are a single list. A crowded one is cut into slices, and each pair of slices is a list.
+    Most buckets are a single slice. A crowded one is cut into slices that grow, like their number, with the root of
+    its size, and every pair of them is a tile of its own. So no task holds or compares a crowded bucket alone.
     """
     signed = np.array(masks, np.uint64).view(np.int64)
     blocks = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in signed.tolist()))
     keyed = nodes.select("node", "fingerprint", F.posexplode(blocks).alias("mask_no", "block"))
-    crowded = _BY_BLOCK.aggregate(keyed, F.ceil(F.count("*") / slice_size).alias("slices")).where("slices > 1")
-    slices = F.coalesce("slices", F.lit(1))
-    own = F.pmod(F.hash("fingerprint"), slices)
+    sized = _BY_BLOCK.aggregate(keyed, F.ceil(F.sqrt(F.count("*") / bucket_size)).alias("n_slices"))
     return (
-        _BY_BLOCK.join(keyed, crowded, "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .groupBy("mask_no", "block", F.least(own, "other"), F.greatest(own, "other"))
+        _BY_BLOCK.join(keyed, sized.where("n_slices > 1"), "left")
+        .fillna(1, "n_slices")
+        .groupBy("mask_no", "block", "n_slices", F.pmod(F.hash("fingerprint"), "n_slices").alias("own"))
         .agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
-        .where(F.size("members") > 1)
-        .select("members")
+        .where("n_slices > 1 OR size(members) > 1")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+        .groupBy("mask_no", "block", F.least("own", "other"), F.greatest("own", "other"))
+        .agg(F.collect_list("members").alias("slices"))
+        .select("slices")
     )
 
 
 def _close_pairs(tiles: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+    """The links between the first and the last slice of each tile, which may be the same."""
     for batch in tiles:
-        members = batch["members"]
-        nodes, fingerprints = (field.to_numpy() for field in members.values.flatten())
-        for start, stop in pairwise(members.offsets.to_pylist()):
-            tile, ids = fingerprints[start:stop].view(np.uint64), nodes[start:stop]
-            close = np.bitwise_count(tile[:, None] ^ tile) <= max_distance
-            if np.count_nonzero(close) > len(tile):
-                larger, smaller = np.nonzero(close & (ids[:, None] > ids))
-                yield pa.record_batch({"node": ids[larger], "parent": ids[smaller]})
-
-
-def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, slice_size: int = SLICE_SIZE) -> DataFrame:
+        slices = batch["slices"].values
+        nodes, fingerprints = (field.to_numpy() for field in slices.values.flatten())
+        fingerprints, bounds = fingerprints.view(np.uint64), slices.offsets.to_pylist()
+        for first, end in pairwise(batch["slices"].offsets.to_pylist()):
+            others = fingerprints[bounds[end - 1] : bounds[end]]
+            step = max(_COMPARED_AT_ONCE // len(others), 1)
+            for start in range(bounds[first], bounds[first + 1], step):
+                own = fingerprints[start : min(start + step, bounds[first + 1])]
+                rows, columns = np.nonzero(np.bitwise_count(own[:, None] ^ others) <= max_distance)
+                left, right = nodes[start + rows], nodes[bounds[end - 1] + columns]
+                if (left != right).any():
+                    yield pa.record_batch({"node": left, "parent": right})
+
+
+def group_fingerprints(
+    prints: DataFrame, max_distance: int = MAX_DISTANCE, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """Add ``component_id`` to rows of ``key`` and ``fingerprint``: the smallest key reached by close fingerprints."""
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}, got {max_distance}")
     nodes = stored(_BY_FINGERPRINT.aggregate(prints, F.min("key").alias("node")))
-    masks = pigeonhole_masks(blocks_for(nodes.count(), max_distance, slice_size), max_distance)
-    links = _tiles(nodes, masks, slice_size).mapInArrow(
+    masks = pigeonhole_masks(blocks_for(nodes.count(), max_distance, bucket_size), max_distance)
+    links = _tiles(nodes, masks, bucket_size).mapInArrow(
         lambda tiles: merge_links(_close_pairs(tiles, max_distance)), LINKS
     )
     groups = nodes.join(connected_components(stored(links)), "node", "left").select(

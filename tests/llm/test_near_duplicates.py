@@ -58,13 +58,13 @@ def test_query_against_all_pairs(spark, sample_dir):
     assert sorted(near_duplicates(spark, sample_dir).collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize(("max_distance", "slice_size"), [(4, 512), (4, 8), (0, 8), (7, 2)])
-def test_crowded_buckets_lose_no_link(spark, max_distance, slice_size):
+@pytest.mark.parametrize(("max_distance", "bucket_size"), [(4, 512), (4, 8), (0, 8), (7, 2)])
+def test_crowded_buckets_lose_no_link(spark, max_distance, bucket_size):
     draw = random.Random(2)
     centres = [draw.getrandbits(64) for _ in range(2)]
     prints = {n: centres[n % 2] ^ sum(1 << bit for bit in draw.sample(range(64), 2 + n % 5)) for n in range(400)}
     rows = spark.createDataFrame([(n, value - 2**63) for n, value in prints.items()], "key long, fingerprint long")
-    found = group_fingerprints(rows, max_distance, slice_size).select("key", "component_id").collect()
+    found = group_fingerprints(rows, max_distance, bucket_size).select("key", "component_id").collect()
     assert sorted(found) == sorted(plain_groups(prints, max_distance).items())
 
 
