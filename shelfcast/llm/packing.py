@@ -121,11 +121,13 @@ def place_pieces(pieces: DataFrame, max_tokens: int = SEQUENCE_TOKENS) -> DataFr
 def assemble_sequences(placed: DataFrame, max_tokens: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
     """One row per ``sequence_id``: its ``n_tokens``, its ``ids`` padded to ``max_tokens``, and its ``pieces``.
 
-    The pieces give ``offset``, ``length``, ``doc_id`` and ``start``, from which attention masks are made.
+    A sequence whose length is a power of two needs no padding and gets none. The pieces give ``offset``, ``length``,
+    ``doc_id`` and ``start``, from which attention masks are made.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, piece: F.concat(joined, piece))
-    padded = F.rpad(ids, max_tokens * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    width = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(max_tokens).cast("int")
+    padded = F.rpad(ids, width * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
     pieces = F.transform("parts", lambda part: part.dropFields("ids"))
     sequences = placed.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), parts)
     return sequences.select("sequence_id", "n_tokens", padded.alias("ids"), pieces.alias("pieces"))
