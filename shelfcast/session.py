@@ -49,6 +49,12 @@ def core_count(spark: SparkSession) -> int:
     return cores
 
 
+def _new_folder_in(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent}/shelfcast-{uuid.uuid4().hex}"
+    files.make_temporary_folder(spark, folder)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that all executors reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -56,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="shelfcast-")
+        folder = _new_folder_in(spark, tempfile.gettempdir())
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -64,9 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, uniquely named folder inside the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/shelfcast-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    return _new_folder_in(spark, shared_folder(spark))
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

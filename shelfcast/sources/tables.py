@@ -96,6 +96,8 @@ class Table:
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
         self._check_is_own()
+        if self.exists() and not set(self.read().inputFiles()).isdisjoint(rows.inputFiles()):
+            raise ValueError(f"{self.path} cannot be replaced by rows that are read from it")
         self._write(rows, "overwrite", partitionOverwriteMode="static")
         self._mark(label)
         return self.read()
@@ -140,7 +142,8 @@ class Table:
             else:
                 self._overwrite_folder(staged, f"{self.path}/version=current")
             self._mark(basename(pending).removeprefix(_PENDING))
-            self._overwrite_folder(staged.limit(0), self._staging)
+            # A divided write of no rows leaves no data file behind.
+            self.spark.sql("SELECT 0 AS part, 0 LIMIT 0").write.save(self._staging, "json", "overwrite", "part")
 
     @property
     def _staging(self) -> str:

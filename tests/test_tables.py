@@ -103,6 +103,12 @@ def test_folder_with_other_files_or_another_table_is_never_replaced(spark, plain
     assert Path(plain.path, "notes.txt").read_text() == "keep me" and rows.count() == 1
 
 
+def test_table_is_never_replaced_by_rows_that_are_read_from_it(monthly):
+    with pytest.raises(ValueError, match="read from it"):
+        monthly.replace(monthly.read(["2024-01"]))
+    assert_any_reader_finds(monthly, [DECEMBER, JANUARY])
+
+
 def test_single_file_is_never_replaced(spark, tmp_path):
     (tmp_path / "sales.parquet").write_text("keep me")
     with pytest.raises(FileExistsError):
