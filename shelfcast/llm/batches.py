@@ -17,8 +17,8 @@ _BYTES_PER_VALUE = 64
 
 
 def whole_text(column: str = "text") -> Column:
-    """A text column with nulls as empty texts."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column with nulls as empty texts, and U+FFFD in place of bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def _row_sizes(column: pa.Array) -> np.ndarray:

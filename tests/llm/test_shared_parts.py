@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfcast.llm.batches import CHUNK_BYTES, chunks_of
+from shelfcast.llm.batches import CHUNK_BYTES, chunks_of, per_row, whole_text
 from shelfcast.llm.components import LINKS, connected_components
 from shelfcast.llm.frames import SaltedKey
 from shelfcast.llm.words import WordSplitter
@@ -36,6 +36,12 @@ def test_chunks_hold_every_row_once_and_little_text():
     assert sum(chunks, []) == texts and all(len("".join(chunk[:-1])) < CHUNK_BYTES for chunk in chunks)
 
 
+def test_bytes_that_are_not_utf8_do_not_fail_a_task(spark):
+    # The damaged text is made up for the test.
+    damaged = spark.sql("SELECT CAST(X'61FF62' AS STRING) AS text")
+    assert damaged.select(per_row(lambda: str.upper, "string", whole_text())).first()[0] == "A\ufffdB"
+
+
 def test_salted_lookup_spreads_a_hot_key_and_loses_no_row(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows, by_key = spark.range(9000).withColumn("key", F.greatest(F.col("id"), F.lit(8000))), SaltedKey(["key"], "id")
