@@ -40,7 +40,7 @@ def upsert_latest_sales(sales: DataFrame, path: str) -> None:
     if table.has(_FIRST_LOAD):
         table.upsert(valid_sku_sales(sales), lambda stored, new: latest_versions(stored.unionByName(new)))
     else:
-        table.replace(latest_versions(sales), _FIRST_LOAD)
+        table.overwrite(latest_versions(sales), _FIRST_LOAD)
 
 
 def publish_spoiled_sales(sales: DataFrame, output: str) -> DataFrame:

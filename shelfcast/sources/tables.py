@@ -93,13 +93,17 @@ class Table:
         """The rows that were appended under one label."""
         return self._load([f"{self.path}/load={label}"], self.schema)
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+    def overwrite(self, rows: DataFrame, label: str = "") -> None:
+        """Make ``rows`` the whole table."""
         self._check_is_own()
         if self.exists() and not set(self.read().inputFiles()).isdisjoint(rows.inputFiles()):
             raise ValueError(f"{self.path} cannot be replaced by rows that are read from it")
         self._write(rows, "overwrite", partitionOverwriteMode="static")
         self._mark(label)
+
+    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """As ``overwrite``, and return the rows as stored, which lists all parts."""
+        self.overwrite(rows, label)
         return self.read()
 
     def add(self, rows: DataFrame) -> None:
