@@ -28,18 +28,19 @@ def with_histories(features: DataFrame, record: Column | None = None) -> DataFra
     ``start_date`` and ``end_date``. Spark computes only the forms that are selected. A ``record``, if given, is the
     array that stands for a row in ``inputs``.
     """
-    record = F.array(*FEATURE_NAMES) if record is None else record
+    # As a column of its own, the record is built once per row and not once for each history that holds it.
+    with_records = features.withColumn("record", F.array(*FEATURE_NAMES) if record is None else record)
     series = in_date_order()
     preceding = series.rowsBetween(-HISTORY_ROWS, -1)
-    with_windows = features.withColumns(
+    with_windows = with_records.withColumns(
         {
             "start_date": F.lag("date", HISTORY_ROWS).over(series),
             "end_date": F.lag("date").over(series),
             "history": F.collect_list(F.struct(*FEATURE_NAMES)).over(preceding),
-            "inputs": F.flatten(F.collect_list(record).over(preceding)),
+            "inputs": F.flatten(F.collect_list("record").over(preceding)),
         }
     )
-    return with_windows.where(F.col("start_date").isNotNull())
+    return with_windows.where(F.col("start_date").isNotNull()).drop("record")
 
 
 def stretches(features: DataFrame) -> DataFrame:
