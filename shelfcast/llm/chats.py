@@ -7,6 +7,7 @@ and the quotes can go. Everything here is built from Spark's own functions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.functions.common import let
 from shelfcast.llm.batches import whole_text
 from shelfcast.llm.forests import depth_first_order
 from shelfcast.llm.frames import SaltedKey, stored
@@ -14,66 +15,86 @@ from shelfcast.llm.frames import SaltedKey, stored
 MIN_QUOTED_CHARS = 20
 MESSAGES_PER_PART = 1024
 
-_QUOTE_MARKS = r"^[ \t>]*+"
-_QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
+# The end of a line such as "On Monday, Kim wrote:", in English, German, French or Spanish.
+_ATTRIBUTION = r"(?:wrote|writes|schrieb[^:]{0,80}|a écrit|escribió) ?: *$"
 
-# A line such as "On Monday, Kim wrote:" that stands right before a quote, in English, German, French or Spanish.
-_ATTRIBUTION = r"(?md)^(?=.*+\n\s*+>).*(?:wrote|writes|schrieb[^:\n]{0,80}|a écrit|escribió) ?:[ \t]*+$"
+# The end of a sentence, or an empty line.
+_PASSAGE_END = r"[.!?\n]\s"
 
-_PASSAGE_END = r"(?<=[.!?])\s++|\n\s*\n"
 _BY_PASSAGE = SaltedKey(["forest", "passage"], spread_by="node")
 
 
-def _letters(text: Column) -> Column:
-    """What is left of a passage whatever its case, punctuation and line wrapping."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]++", "")
+def _parsed_line(line: Column) -> Column:
+    """A ``line``, its quote ``level``, and its ``body`` after the quote marks."""
+
+    def with_body(body: Column) -> Column:
+        marks = F.left(line, F.octet_length(line) - F.octet_length(body))
+        level = F.length(marks) - F.length(F.replace(marks, F.lit(">")))
+        return F.struct(line.alias("line"), level.alias("level"), body.alias("body"))
+
+    return let(F.ltrim(line, F.lit(" \t>")), with_body)
+
+
+def _own_text(lines: Column) -> Column:
+    """The lines that neither are quotes nor announce one."""
+
+    def is_own(line: Column, number: Column) -> Column:
+        following = F.get(lines, number + F.when(F.get(lines, number + 1)["line"] == "", 2).otherwise(1))
+        announces = F.when(following["level"] > 0, line["body"].rlike(_ATTRIBUTION)).otherwise(False)
+        return (line["level"] == 0) & ~announces
+
+    return F.btrim(F.array_join(F.filter(lines, is_own)["line"], "\n"), F.lit(" \t\n"))
+
+
+def _passages(lines: Column, level: Column) -> Column:
+    """The hash and size of each distinct sentence at one quote level, whatever its case, punctuation and wrapping."""
+
+    def hashed(sentence: Column) -> Column:
+        letters = F.regexp_replace(F.replace(sentence, F.lit(" ")), r"[^\p{L}\p{N}]", "")
+        return let(letters, lambda text: F.struct(F.xxhash64(text).alias("passage"), F.length(text).alias("chars")))
+
+    bodies = F.transform(lines, lambda line: F.when(line["level"] == level, line["body"]).otherwise(""))
+    sentences = F.array_remove(F.split(F.lower(F.array_join(bodies, "\n")), _PASSAGE_END), "")
+    return F.filter(F.transform(F.array_distinct(sentences), hashed), lambda passage: passage["chars"] > 0)
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    """Each message with its conversation as ``forest``, and with a ``node`` that identifies and orders it.
+    """Each message's own ``text``, and its passages at each of its ``levels``; its own have level 0.
 
-    Both are structs, which join even where their fields are null.
+    ``forest`` is its conversation, and ``node`` identifies and orders it. Both are structs, which join even where
+    their fields are null.
     """
-    digest = F.xxhash64(F.col("role").isNull(), "role", whole_text()).alias("digest")
-    text = F.regexp_replace(F.regexp_replace(whole_text(), r"\r\n?", "\n"), _ATTRIBUTION, ">")
-    return messages.select(
+    digest, lines = F.xxhash64(F.col("role").isNull(), "role", whole_text()).alias("digest"), F.col("lines")
+    plain_lines = F.split(F.replace(whole_text(), F.lit("\r\n"), F.lit("\n")), "\n")
+
+    def at_level(level: Column) -> Column:
+        return F.struct(level.alias("level"), _passages(lines, level).alias("passages"))
+
+    return messages.withColumn("lines", F.transform(plain_lines, _parsed_line)).select(
         F.struct("conv_id").alias("forest"),
         F.struct("conv_id", "turn", digest).alias("node"),
         "role",
-        text.alias("text"),
+        _own_text(lines).alias("text"),
+        F.transform(F.array_distinct(lines["level"]), at_level).alias("levels"),
     )
 
 
-def _passages(parsed: DataFrame) -> DataFrame:
-    """The hash and size of each sentence of each message, with its quote ``level``; the message's own have level 0."""
-
-    def level_and_body(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(level.alias("level"), F.regexp_replace(line, _QUOTE_MARKS, "").alias("body"))
+def _total_chars(passages: Column) -> Column:
+    return F.aggregate(passages, F.lit(0), lambda total, passage: total + passage["chars"])
 
-    lines = parsed.select("forest", "node", F.transform(F.split("text", "\n"), level_and_body).alias("lines"))
-    levels = lines.withColumn("level", F.explode(F.array_distinct("lines.level")))
-    at_level = F.transform("lines", lambda line: F.when(line["level"] == F.col("level"), line["body"]).otherwise(""))
-    sentences = F.transform(F.split(F.array_join(at_level, "\n"), _PASSAGE_END), _letters)
-    return (
-        levels.select("forest", "node", "level", F.array_except(sentences, F.array(F.lit(""))).alias("sentences"))
-        .withColumn("level_chars", F.length(F.array_join("sentences", "")))
-        .select("forest", "node", "level", "level_chars", F.explode_outer("sentences").alias("sentence"))
-        .where("sentence IS NOT NULL")
-        .withColumns({"passage": F.xxhash64("sentence"), "chars": F.length("sentence")})
-        .drop("sentence")
-    )
 
-
-def _parents(passages: DataFrame, min_quoted_chars: int) -> DataFrame:
+def _parents(parsed: DataFrame, min_quoted_chars: int) -> DataFrame:
     """Each ``node`` whose quotes lead to an earlier message, with that ``parent``."""
+    passages = (
+        parsed.select("forest", "node", F.inline("levels"))
+        .withColumn("level_chars", _total_chars(F.col("passages")))
+        .select("forest", "node", "level", "level_chars", F.inline("passages"))
+    )
     writers = _BY_PASSAGE.aggregate(passages, F.min(F.when(F.col("level") == 0, F.col("node"))).alias("parent"))
     quotes = _BY_PASSAGE.join(passages.where("level > 0"), writers).where("parent < node")
-    quoted = F.collect_set(F.struct("passage", "chars"))
-    matched = F.aggregate(quoted, F.lit(0), lambda total, passage: total + passage["chars"]).alias("matched")
     return (
         quotes.groupBy("node", "level", "level_chars", "parent")
-        .agg(matched)
+        .agg(_total_chars(F.collect_set(F.struct("passage", "chars"))).alias("matched"))
         .where(F.col("matched") >= F.least(F.lit(min_quoted_chars), F.col("level_chars") / 2))
         .groupBy("node")
         .agg(F.max(F.struct(-F.col("level"), "matched", "parent"))["parent"].alias("parent"))
@@ -93,13 +114,10 @@ def link_replies(messages: DataFrame, min_quoted_chars: int = MIN_QUOTED_CHARS)
     rows without ``conv_id`` form one conversation. A null text, or one of quotes alone, becomes empty. Other columns
     are ignored.
     """
-    parsed = _parsed(messages)
-    parents = _parents(stored(_passages(parsed)), min_quoted_chars)
-    own_text = F.btrim(F.regexp_replace("text", _QUOTED_LINE, ""), F.lit(" \t\n"))
-    unquoted = parsed.withColumn("text", own_text).dropDuplicates(["node"])
-    linked = stored(unquoted.join(parents, "node", "left"))
-    places = depth_first_order(linked.select("forest", "node", "parent")).select("node", "position", "depth")
-    return linked.join(places, "node").select(
+    parsed = stored(_parsed(messages))
+    nodes = parsed.select("forest", "node").distinct().join(_parents(parsed, min_quoted_chars), "node", "left")
+    places, unquoted = depth_first_order(stored(nodes)), parsed.select("node", "role", "text").distinct()
+    return unquoted.join(places, "node").select(
         "node.conv_id", "position", "node.turn", F.col("parent.turn").alias("parent_turn"), "depth", "role", "text"
     )
 
