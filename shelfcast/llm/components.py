@@ -84,7 +84,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     That smallest node itself gets no row.
     """
     while True:
-        links = stored(links.repartitionByRange("parent", "node").mapInArrow(merge_links, LINKS))
+        links = stored(links.distinct().repartitionByRange("parent", "node").mapInArrow(merge_links, LINKS))
         unsettled = stored(_neighbourhoods(links))
         if unsettled.isEmpty():
             return links.distinct().withColumnRenamed("parent", "component")

@@ -104,7 +104,7 @@ def group_fingerprints(
     links = _tiles(nodes, masks, bucket_size).mapInArrow(
         lambda tiles: merge_links(_close_pairs(tiles, max_distance)), LINKS
     )
-    groups = nodes.join(connected_components(stored(links)), "node", "left").select(
+    groups = nodes.join(connected_components(links), "node", "left").select(
         "fingerprint", "salts", F.coalesce("component", "node").alias("component_id")
     )
     return _BY_FINGERPRINT.join(prints, groups)
