@@ -29,15 +29,17 @@ def _row_sizes(column: pa.Array) -> np.ndarray:
     return np.full(len(column), _BYTES_PER_VALUE)
 
 
-def chunks_of(columns: Sequence[pa.Array]) -> Iterator[list[list]]:
-    """The columns as Python lists, in runs of rows that exceed ``CHUNK_BYTES`` by at most their last row."""
+def chunks_of(columns: Sequence[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[list]]:
+    """The columns as Python lists, in runs of rows that exceed ``chunk_bytes`` by at most their last row."""
     sizes = sum(map(_row_sizes, columns))
-    _, firsts = np.unique((np.cumsum(sizes) - sizes) // CHUNK_BYTES, return_index=True)
+    _, firsts = np.unique((np.cumsum(sizes) - sizes) // chunk_bytes, return_index=True)
     for start, stop in pairwise([*firsts.tolist(), len(sizes)]):
         yield [column[start:stop].to_pylist() for column in columns]
 
 
-def per_chunk(set_up: Callable[[], Callable[..., Sequence]], returns: str, *columns: Column | str) -> Column:
+def per_chunk(
+    set_up: Callable[[], Callable[..., Sequence]], returns: str, *columns: Column | str, chunk_bytes: int = CHUNK_BYTES
+) -> Column:
     """A column of type ``returns``. Each task calls ``set_up`` once, for a function from lists to a list."""
     data_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
@@ -45,8 +47,9 @@ def per_chunk(set_up: Callable[[], Callable[..., Sequence]], returns: str, *colu
     def evaluate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         work = set_up()
         for batch in batches:
-            for chunk in chunks_of(batch if isinstance(batch, tuple) else (batch,)):
+            for chunk in chunks_of(batch if isinstance(batch, tuple) else (batch,), chunk_bytes):
                 yield pa.array(work(*chunk), arrow_type)
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(evaluate, data_type)(*columns)
 

@@ -1,12 +1,14 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
-import re
+import string
 from functools import partial
-from itertools import chain, pairwise
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,16 +23,25 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Token ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-_BEFORE_WORD = re.compile(r" (?=\S)")
-_MEMO_BYTES = 160 << 20
-_BYTES_PER_MEMO_ENTRY = 130
+_CHUNK_BYTES = 4 << 20
+_MEMO_BYTES = 48 << 20
+_WORDS_PER_CALL = 1024
+
+# First bytes of characters that are certainly not white space; the ASCII letters; and marks that often follow one.
+_IS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?\n"))
+
+
+def _byte_strings(bounds: np.ndarray, data: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
 class Encoder:
     """Gives the ids of a ``tokenizers`` tokenizer as bytes, asking it only once for each distinct word.
 
-    In byte-level BPE no token reaches across the space before a word, so a text's ids are those of its words in a
-    row. Other tokenizers, and texts that spell out a special token, are encoded whole.
+    In byte-level BPE no token reaches across the space before a word, nor from a letter to a mark, so a text's ids
+    are those of its words in a row. Other tokenizers, and texts that spell out a special token, are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -45,31 +56,46 @@ class Encoder:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._memo, self._memo_bytes = {}, 0
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        words = [_BEFORE_WORD.split(text) if self._can_split(text) else [text] for text in texts]
-        heads = self._encode([parts.pop(0) for parts in words])
-        self._learn(list(set(chain.from_iterable(words)).difference(self._memo)))
-        return [head.tobytes() + b"".join(map(self._memo.__getitem__, rest)) for head, rest in zip(heads, words)]
-
-    def _can_split(self, text: str) -> bool:
-        return self._by_word and not any(token in text for token in self._special)
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words as one text, and tell their ids apart by the bytes that they stand for."""
-        (ids,) = self._encode([" ".join(["", *words])])
-        word_ends = np.cumsum(np.fromiter(map(len, map(str.encode, words)), np.int64) + 1)
-        cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right") * ID_TYPE.itemsize
-        encoded = ids.tobytes()
-        self._memo.update(zip(words, [encoded[start:stop] for start, stop in pairwise([0, *cuts.tolist()])]))
-        self._memo_bytes += len(words) * _BYTES_PER_MEMO_ENTRY + 2 * len(encoded)
+        can_split = [self._by_word and not any(token in text for token in self._special) for text in texts]
+        by_word = iter(self._encode_by_word([text.encode() for text in compress(texts, can_split)]))
+        return [next(by_word) if is_split else self._encode(text).tobytes() for text, is_split in zip(texts, can_split)]
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+    def _encode_by_word(self, texts: list[bytes]) -> list[bytes]:
+        text_bounds, data = np.cumsum([0, *map(len, texts)]), np.frombuffer(b"".join(texts) + b" ", np.uint8)
+        is_bound = np.append((data[:-1] == ord(" ")) & _IS_VISIBLE[data[1:]], False)
+        is_bound[1:] |= _IS_LETTER[data[:-1]] & _IS_MARK[data[1:]]
+        is_bound[text_bounds] = True
+        word_bounds = np.flatnonzero(is_bound)
+        ids = self._look_up(_byte_strings(word_bounds, data))
+        per_text = pa.LargeListArray.from_arrays(np.searchsorted(word_bounds, text_bounds), ids)
+        return pc.binary_join(per_text, pa.scalar(b"", ids.type)).to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. The new ones are remembered, until the memo is full and starts afresh."""
+        n_known = len(self._known_words) if self._known_words.nbytes + self._known_ids.nbytes < _MEMO_BYTES else 0
+        numbered = pa.concat_arrays([self._known_words[:n_known], words]).dictionary_encode()
+        self._known_words = numbered.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids[:n_known], self._encode_each(self._known_words[n_known:])])
+        return self._known_ids.take(numbered.indices[n_known:])
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        """Words that begin with their space are encoded as one text, and told apart by the bytes of their tokens."""
+        texts = words.cast(pa.large_string())
+        stands_alone = ~pc.match_substring_regex(texts, r"^ [\pL\pN\pP]").to_numpy(zero_copy_only=False)
+        spaced = texts.filter(~stands_alone)
+        calls = (spaced[start : start + _WORDS_PER_CALL] for start in range(0, len(spaced) + 1, _WORDS_PER_CALL))
+        ids = np.concatenate([self._encode("".join(call.to_numpy(zero_copy_only=False))) for call in calls])
+        word_bounds = np.cumsum(np.append(0, pc.binary_length(spaced)))
+        id_bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_bounds, side="right")
+        others = pa.array([self._encode(text).tobytes() for text in texts.filter(stands_alone).to_pylist()], words.type)
+        in_order = np.argsort(np.argsort(stands_alone, kind="stable"))
+        return pa.concat_arrays([_byte_strings(id_bounds * ID_TYPE.itemsize, ids), others]).take(in_order)
 
 
 class _Cutter:
@@ -101,5 +127,5 @@ def cut_into_pieces(
         raise ValueError(f"max_tokens must be at least 1, got {max_tokens}")
     path = Path(tokenizer_file) if tokenizer_file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     cutter = partial(_Cutter, path.read_text(encoding="utf-8"), max_tokens, end_id)
-    pieces = per_chunk(cutter, "array<struct<start: long, length: long, doc_tokens: long, ids: binary>>", whole_text())
-    return docs.select("doc_id", F.inline(pieces))
+    layout = "array<struct<start: long, length: long, doc_tokens: long, ids: binary>>"
+    return docs.select("doc_id", F.inline(per_chunk(cutter, layout, whole_text(), chunk_bytes=_CHUNK_BYTES)))
