@@ -57,7 +57,8 @@ def test_shards_hold_every_sequence_once_and_about_equally_many(spark):
 
     unscaled = Scalers((0.0,) * 8, (1.0,) * 8, 0.0, 1.0)
     training = TrainingSet.of(builders.frame(spark, rows, FEATURES), unscaled)
-    shards = deal_shards(training, TrainingSettings(batch_size=32, max_steps_per_epoch=5))
+    settings = TrainingSettings(sequences_per_shard=160)
+    shards = deal_shards(training, TrainingState.starting_from(np.zeros(1), settings), settings)
     numbered, found = shards.withColumn("shard", F.spark_partition_id()).toArrow(), []
     for shard in range(5):
         stretches = numbered.filter(pc.field("shard") == shard).to_batches()
