@@ -2,18 +2,25 @@
 
 Quoted passages are hashed and joined with the messages that first wrote them. That gives each reply its parent,
 and the quotes can go. Everything here is built from Spark's own functions.
+
+A conversation of bounded length is brought to one task, so its texts and its hashes are each shuffled once. Longer
+ones are linked and ordered across many tasks, with the same result.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.common import let
 from shelfcast.llm.batches import whole_text
-from shelfcast.llm.forests import depth_first_order
+from shelfcast.llm.forests import depth_first_order, paths_from_roots
 from shelfcast.llm.frames import SaltedKey, stored
+from shelfcast.operators.joins import join_lookup
 
 MIN_QUOTED_CHARS = 20
 MESSAGES_PER_PART = 1024
+MESSAGES_IN_ONE_TASK = 1024
 
 # The end of a line such as "On Monday, Kim wrote:", in English, German, French or Spanish.
 _ATTRIBUTION = r"(?:wrote|writes|schrieb[^:]{0,80}|a écrit|escribió) ?: *$"
@@ -71,7 +78,8 @@ def _parsed(messages: DataFrame) -> DataFrame:
         return F.struct(level.alias("level"), _passages(lines, level).alias("passages"))
 
     return messages.withColumn("lines", F.transform(plain_lines, _parsed_line)).select(
-        F.struct("conv_id").alias("forest"),
+        "conv_id",
+        "forest",
         F.struct("conv_id", "turn", digest).alias("node"),
         "role",
         _own_text(lines).alias("text"),
@@ -83,25 +91,79 @@ def _total_chars(passages: Column) -> Column:
     return F.aggregate(passages, F.lit(0), lambda total, passage: total + passage["chars"])
 
 
-def _parents(parsed: DataFrame, min_quoted_chars: int) -> DataFrame:
-    """Each ``node`` whose quotes lead to an earlier message, with that ``parent``."""
-    passages = (
-        parsed.select("forest", "node", F.inline("levels"))
+def _passage_rows(parsed: DataFrame) -> DataFrame:
+    """One row per passage. A plain ``inline`` would parse each text again, only to see that it has levels."""
+    return (
+        parsed.select("conv_id", "forest", "node", F.inline_outer("levels"))
         .withColumn("level_chars", _total_chars(F.col("passages")))
-        .select("forest", "node", "level", "level_chars", F.inline("passages"))
+        .select("conv_id", "forest", "node", "level", "level_chars", F.inline("passages"))
     )
-    writers = _BY_PASSAGE.aggregate(passages, F.min(F.when(F.col("level") == 0, F.col("node"))).alias("parent"))
-    quotes = _BY_PASSAGE.join(passages.where("level > 0"), writers).where("parent < node")
+
+
+def _first_writer() -> Column:
+    return F.min(F.when(F.col("level") == 0, F.col("node")))
+
+
+def _parents(traced: DataFrame, min_quoted_chars: int) -> DataFrame:
+    """From passages with their first writer as ``parent``, each ``node`` that replies and the parent chosen for it."""
     return (
-        quotes.groupBy("node", "level", "level_chars", "parent")
+        traced.where("level > 0 AND parent < node")
+        .groupBy("conv_id", "node", "level", "level_chars", "parent")
         .agg(_total_chars(F.collect_set(F.struct("passage", "chars"))).alias("matched"))
         .where(F.col("matched") >= F.least(F.lit(min_quoted_chars), F.col("level_chars") / 2))
-        .groupBy("node")
+        .groupBy("conv_id", "node")
         .agg(F.max(F.struct(-F.col("level"), "matched", "parent"))["parent"].alias("parent"))
     )
 
 
-def link_replies(messages: DataFrame, min_quoted_chars: int = MIN_QUOTED_CHARS) -> DataFrame:
+def _link_in_one_task(messages: DataFrame, min_quoted_chars: int) -> DataFrame:
+    """For conversations of bounded length. Every step keeps the partitioning by ``conv_id``, as does the result."""
+    parsed = _parsed(messages).repartition("conv_id")
+    traced = _passage_rows(parsed).withColumn("parent", _first_writer().over(Window.partitionBy("conv_id", "passage")))
+    by_node = F.map_from_entries(F.collect_list(F.struct("node", "parent")))
+    links = _parents(traced, min_quoted_chars).groupBy("conv_id").agg(by_node.alias("parents"))
+    by_turn = F.sort_array(F.collect_set(F.struct("node", "role", "text")))
+    threads = parsed.groupBy("conv_id").agg(by_turn.alias("thread")).join(links, "conv_id", "left")
+
+    def placed(path: Column, message: Column) -> Column:
+        return F.struct(path.alias("path"), F.col("parents")[message["node"]].alias("parent"), message.alias("message"))
+
+    ordered = F.sort_array(F.zip_with(paths_from_roots(F.col("thread.node"), F.col("parents")), "thread", placed))
+    return threads.select("conv_id", F.posexplode(ordered).alias("position", "one")).selectExpr(
+        "conv_id", "bigint(position) AS position", "one.parent", "size(one.path) - 1L AS depth", "one.message.*"
+    )
+
+
+def _link_across_tasks(messages: DataFrame, min_quoted_chars: int) -> DataFrame:
+    """For conversations of any length, by salted joins and pointer doubling."""
+    parsed = stored(_parsed(messages))
+    passages = _passage_rows(parsed)
+    traced = _BY_PASSAGE.join(passages, _BY_PASSAGE.aggregate(passages, _first_writer().alias("parent")))
+    parents = _parents(traced, min_quoted_chars).drop("conv_id")
+    places = depth_first_order(stored(parsed.select("forest", "node").distinct().join(parents, "node", "left")))
+    return parsed.select("conv_id", "node", "role", "text").dropDuplicates(["node"]).join(places, "node")
+
+
+def _link_by_length(messages: DataFrame, min_quoted_chars: int, in_one_task: int) -> list[DataFrame]:
+    """The linked messages of the short conversations and, if there are any, those of the others."""
+    messages = messages.select("conv_id", F.struct("conv_id").alias("forest"), "turn", "role", "text")
+    sizes = messages.groupBy("forest").count()
+    long_ones = stored(sizes.where((F.col("count") > in_one_task) | F.col("forest.conv_id").isNull()))
+    if n_long := long_ones.count():
+        sized = join_lookup(messages, long_ones, ["forest"], "turn", "left", n_long)
+        linked = [
+            _link_in_one_task(sized.where("count IS NULL"), min_quoted_chars),
+            _link_across_tasks(sized.where("count IS NOT NULL"), min_quoted_chars),
+        ]
+    else:
+        linked = [_link_in_one_task(messages, min_quoted_chars)]
+    parent_turn = F.col("parent.turn").alias("parent_turn")
+    return [rows.select("conv_id", "position", "node.turn", parent_turn, "depth", "role", "text") for rows in linked]
+
+
+def link_replies(
+    messages: DataFrame, min_quoted_chars: int = MIN_QUOTED_CHARS, in_one_task: int = MESSAGES_IN_ONE_TASK
+) -> DataFrame:
     """One row per distinct message of ``conv_id``, ``turn``, ``role`` and ``text``, without its quotes.
 
     Lines that begin with ">" are quotes, nested as deeply as they have marks. A message replies to the earlier one
@@ -112,14 +174,9 @@ def link_replies(messages: DataFrame, min_quoted_chars: int = MIN_QUOTED_CHARS)
 
     Repeated rows count once. A null turn comes first, equal turns are ordered by a hash of their content, and the
     rows without ``conv_id`` form one conversation. A null text, or one of quotes alone, becomes empty. Other columns
-    are ignored.
+    are ignored. Conversations of more than ``in_one_task`` rows are spread over tasks, which changes only the plan.
     """
-    parsed = stored(_parsed(messages))
-    nodes = parsed.select("forest", "node").distinct().join(_parents(parsed, min_quoted_chars), "node", "left")
-    places, unquoted = depth_first_order(stored(nodes)), parsed.select("node", "role", "text").distinct()
-    return unquoted.join(places, "node").select(
-        "node.conv_id", "position", "node.turn", F.col("parent.turn").alias("parent_turn"), "depth", "role", "text"
-    )
+    return reduce(DataFrame.union, _link_by_length(messages, min_quoted_chars, in_one_task))
 
 
 def format_conversations(linked: DataFrame, messages_per_part: int = MESSAGES_PER_PART) -> DataFrame:
@@ -140,3 +197,11 @@ def format_conversations(linked: DataFrame, messages_per_part: int = MESSAGES_PE
         return F.concat(F.lit("<|"), F.coalesce(one["role"], F.lit("unknown")), F.lit("|>\n"), one["text"])
 
     return parts.withColumn("text", F.array_join(F.transform("messages", rendered), "\n"))
+
+
+def build_conversations(
+    messages: DataFrame, min_quoted_chars: int = MIN_QUOTED_CHARS, messages_per_part: int = MESSAGES_PER_PART
+) -> DataFrame:
+    """``format_conversations`` of ``link_replies``, without a second shuffle of the short conversations."""
+    linked = _link_by_length(messages, min_quoted_chars, MESSAGES_IN_ONE_TASK)
+    return reduce(DataFrame.union, (format_conversations(rows, messages_per_part) for rows in linked))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from shelfcast.llm.chats import format_conversations, link_replies
+from shelfcast.llm.chats import build_conversations
 from shelfcast.llm.decontamination import drop_contaminated
 from shelfcast.llm.fingerprints import with_fingerprints
 from shelfcast.llm.html_text import with_main_text
@@ -23,7 +23,7 @@ from shelfcast.session import build_session
 # Each command's purpose, and its result from the input rows and the parsed arguments.
 COMMANDS = {
     "extract": ("Replace each page's html by its main text.", lambda rows, _: with_main_text(rows).drop("html")),
-    "chats": ("Turn quoting messages into conversations.", lambda rows, _: format_conversations(link_replies(rows))),
+    "chats": ("Turn quoting messages into conversations.", lambda rows, _: build_conversations(rows)),
     "licenses": ("Add the license notices of each text.", lambda rows, _: with_licenses(rows)),
     "fingerprint": ("Add a fingerprint of each text.", lambda rows, _: with_fingerprints(rows)),
     "filter": ("Drop documents of low quality.", lambda rows, _: drop_low_quality(rows, train_quality_model(rows))),

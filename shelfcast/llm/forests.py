@@ -6,7 +6,7 @@ pointers counts all earlier steps in a logarithmic number of joins, none of whic
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.frames import SaltedKey, stored
@@ -15,6 +15,19 @@ from shelfcast.operators.ranking import with_running_offset
 _BY_FOREST = SaltedKey(["forest"], spread_by="node")
 
 
+def paths_from_roots(nodes: Column, parents: Column) -> Column:
+    """For a forest that fits into one row, the indices that lead to each node. They sort in depth-first order.
+
+    ``nodes`` is an array in which parents come before their children, and ``parents`` a map, or null if it is empty.
+    """
+
+    def extended(paths: Column, node: Column) -> Column:
+        above = F.get(paths, (F.array_position(nodes, parents[node]) - 1).cast("int"))
+        return F.array_append(paths, F.array_append(F.coalesce(above, F.array()), F.size(paths)))
+
+    return F.aggregate(nodes, F.array().cast("array<array<int>>"), extended)
+
+
 def _numbered(nodes: DataFrame) -> DataFrame:
     """Give the children of each parent consecutive values of ``number``, and count the ``steps`` of each forest."""
     sized = _BY_FOREST.join(nodes, _BY_FOREST.aggregate(nodes, (2 * F.count("*")).alias("steps")))

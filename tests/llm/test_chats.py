@@ -3,12 +3,13 @@
 import random
 from unittest import mock
 
+import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from shelfcast.llm.chats import format_conversations, link_replies
+from shelfcast.llm.chats import build_conversations, format_conversations, link_replies
 from shelfcast.llm.forests import depth_first_order
-from tests.llm.texts import LONG_TEXT
+from tests.llm.texts import LONG_TEXT, prose
 
 THREAD = [
     "Shall we meet on Monday? The large room is free all day.",
@@ -43,7 +44,8 @@ def test_depth_first_order_against_recursion(spark, configure):
     assert sorted(depth_first_order(nodes).collect()) == sorted(expected)
 
 
-def test_replies_follow_what_they_quote_and_no_step_runs_python(spark):
+@pytest.mark.parametrize("in_one_task", [1, 100])
+def test_replies_follow_what_they_quote_and_no_step_runs_python(spark, in_one_task):
     rows = [(1, turn, "user", text) for turn, text in enumerate(THREAD)] + [(2, 9, "user", THREAD[3])]
     plans, write = [], DataFrameWriter.parquet
 
@@ -52,7 +54,8 @@ def test_replies_follow_what_they_quote_and_no_step_runs_python(spark):
         write(writer, path)
 
     with mock.patch.object(DataFrameWriter, "parquet", note_plan):
-        linked = link_replies(messages(spark, rows)).orderBy("conv_id", "position")
+        linked = link_replies(messages(spark, rows), in_one_task=in_one_task).orderBy("conv_id", "position")
+    plans.append(linked._jdf.queryExecution().executedPlan().toString())
     assert linked.select("position", "turn", "parent_turn", "depth", "text").collect() == [
         (0, 0, None, 0, THREAD[0]),
         (1, 2, 0, 1, "The small one would do as well."),
@@ -66,6 +69,26 @@ def test_replies_follow_what_they_quote_and_no_step_runs_python(spark):
     assert plans and not any(step in plan for plan in plans for step in ("Python", "Pandas", "Arrow"))
 
 
+def test_one_task_and_many_give_the_same_conversations(spark):
+    draw, rows = random.Random(6), []
+    for conv_id in range(200):
+        texts = []
+        for turn in range(draw.randint(1, 7)):
+            quotes = ["> " + text.replace("\n", "\n> ") for text in draw.sample(texts, min(draw.randint(0, 2), turn))]
+            texts.append("\n\n".join([*quotes, prose(draw.randint(0, 30), seed=draw.randrange(30))]))
+            rows += [(conv_id, draw.choice([turn, turn, turn, 1, None]), "user", texts[-1])] * draw.randint(1, 2)
+    together, apart = (link_replies(messages(spark, rows), in_one_task=most) for most in (100, 0))
+    found = sorted(together.collect())
+    assert found == sorted(apart.collect()) and together.dtypes == apart.dtypes
+    assert max(row.depth for row in found) > 2
+
+
+def test_short_conversations_shuffle_their_texts_and_their_hashes_once(spark):
+    parts = build_conversations(messages(spark, [(1, turn, "user", text) for turn, text in enumerate(THREAD)]))
+    assert parts._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 2
+    assert [row[:4] for row in parts.collect()] == [(1, 0, 7, 4)]
+
+
 def test_odd_rows_and_a_conversation_in_several_parts(spark):
     rows = [
         *[(1, 0, "user", "Hello?")] * 3,
