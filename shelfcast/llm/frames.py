@@ -39,7 +39,8 @@ class SaltedKey:
     spread_by: str
 
     def _salted(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("salt", F.pmod(F.xxhash64(self.spread_by), F.lit(_SALTS)).cast("int"))
+        """A nullable salt would push a filter down to the scans, and keep Spark from reusing their shuffles."""
+        return rows.withColumn("salt", F.nvl(F.pmod(F.xxhash64(self.spread_by), F.lit(_SALTS)).cast("int"), F.lit(0)))
 
     def aggregate(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """One row per key, with the ``aggregates`` and the column ``salts``, which ``join`` needs."""
