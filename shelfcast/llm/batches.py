@@ -29,12 +29,29 @@ def _row_sizes(column: pa.Array) -> np.ndarray:
     return np.full(len(column), _BYTES_PER_VALUE)
 
 
+def _listed(column: pa.Array) -> list:
+    """As ``to_pylist``, but field by field rather than value by value, which is several times faster."""
+    if pa.types.is_list(column.type):
+        items, lengths = _listed(column.flatten()), pc.list_value_length(column).fill_null(0).to_numpy()
+        values = [items[first:end] for first, end in pairwise([0, *np.cumsum(lengths).tolist()])]
+    elif pa.types.is_struct(column.type):
+        names = [field.name for field in column.type]
+        values = [dict(zip(names, fields)) for fields in zip(*map(_listed, column.flatten()))]
+    elif pa.types.is_integer(column.type):
+        values = column.fill_null(0).to_numpy().tolist()
+    else:
+        return column.to_pylist()
+    for position in np.flatnonzero(column.is_null().to_numpy(zero_copy_only=False)).tolist():
+        values[position] = None
+    return values
+
+
 def chunks_of(columns: Sequence[pa.Array], chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[list]]:
     """The columns as Python lists, in runs of rows that exceed ``chunk_bytes`` by at most their last row."""
     sizes = sum(map(_row_sizes, columns))
     _, firsts = np.unique((np.cumsum(sizes) - sizes) // chunk_bytes, return_index=True)
     for start, stop in pairwise([*firsts.tolist(), len(sizes)]):
-        yield [column[start:stop].to_pylist() for column in columns]
+        yield [_listed(column[start:stop]) for column in columns]
 
 
 def per_chunk(

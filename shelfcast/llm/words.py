@@ -2,6 +2,9 @@
 
 import sys
 import unicodedata
+from collections.abc import Iterator, Sequence
+from functools import cache
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -38,13 +41,13 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def shingle_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """One hash for each run of ``length`` consecutive word hashes."""
-    count = max(len(words) - length + 1, 0)
-    hashes = np.zeros(count, np.uint64)
-    for offset in range(length):
+def shingle_hashes(words: np.ndarray, length: int, starts: np.ndarray | None = None) -> np.ndarray:
+    """One hash for each run of ``length`` consecutive word hashes, or for those that begin at ``starts``."""
+    wanted = slice(max(len(words) - length + 1, 0)) if starts is None else starts
+    hashes = words[wanted].copy()
+    for offset in range(1, length):
         hashes *= np.uint64(_MULTIPLIER)
-        hashes += words[offset : offset + count]
+        hashes += words[offset:][wanted]
     return scrambled(hashes)
 
 
@@ -56,10 +59,41 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
+class JoinedWords(NamedTuple):
+    """The word ``hashes`` of several texts in one array. Those of text n lie from ``bounds[n]`` to the next bound."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+    def texts_at(self, positions: np.ndarray) -> np.ndarray:
+        """The number of the text that holds the word at each position."""
+        return np.searchsorted(self.bounds, positions, "right") - 1
+
+    def whole_runs(self, length: int) -> np.ndarray:
+        """For each run of ``length`` consecutive words, whether it lies within one text."""
+        texts = np.repeat(np.arange(len(self.bounds) - 1, dtype=np.int32), np.diff(self.bounds))
+        last_words = texts[length - 1 :]
+        return texts[: len(last_words)] == last_words
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 
 
+def _offsets(texts: Sequence[str]) -> list[int]:
+    """Where each text begins when they are joined by spaces, and where a further one would."""
+    return list(accumulate((len(text) + 1 for text in texts), initial=0))
+
+
+@cache
+def _folding(ascii_only: bool) -> np.ndarray:
+    """Each code point in lower case, or 0 if it separates words. The tasks of a process share the table."""
+    folded = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    known = list(map(chr, range(128 if ascii_only else _BASIC_PLANE)))
+    folded[: len(known)] = [ord(c.lower()[0]) if unicodedata.category(c)[0] in "LMN" else 0 for c in known]
+    return folded
+
+
 class WordSplitter:
     """Splits texts into lower-cased runs of letters and digits; a character of an unspaced script is a word.
 
@@ -67,10 +101,7 @@ class WordSplitter:
     """
 
     def __init__(self, ascii_only: bool = False):
-        self._ascii_only = ascii_only
-        self._folded = np.arange(sys.maxunicode + 1, dtype=np.uint32)
-        known = list(map(chr, range(128 if ascii_only else _BASIC_PLANE)))
-        self._folded[: len(known)] = [ord(c.lower()[0]) if unicodedata.category(c)[0] in "LMN" else 0 for c in known]
+        self._ascii_only, self._folded = ascii_only, _folding(ascii_only)
         self._rising = self._falling = np.zeros(0, np.uint64)
 
     def __call__(self, text: str) -> Words:
@@ -82,6 +113,17 @@ class WordSplitter:
         sums = np.cumsum(folded * self._rising[: len(folded)])
         return Words(scrambled((sums[ends] - sums[starts]) * self._falling[starts]), starts, ends)
 
+    def each(self, texts: Sequence[str]) -> Iterator[Words]:
+        """The words of each text. For short texts this is much faster than a call for each."""
+        words, offsets = self(" ".join(texts)), _offsets(texts)
+        for offset, (first, end) in zip(offsets, pairwise(np.searchsorted(words.starts, offsets).tolist())):
+            yield Words(words.hashes[first:end], words.starts[first:end] - offset, words.ends[first:end] - offset)
+
+    def joined(self, texts: Sequence[str]) -> JoinedWords:
+        """The word hashes of all texts, to work on them together."""
+        words = self(" ".join(texts))
+        return JoinedWords(words.hashes, np.searchsorted(words.starts, _offsets(texts)))
+
     def _bounds(self, folded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         in_word = folded != 0
         if self._ascii_only or folded.max() < _UNSPACED_FROM:

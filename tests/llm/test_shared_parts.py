@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -30,6 +31,21 @@ def test_words_are_those_of_the_pattern_and_equal_words_have_equal_hashes(text):
         assert len(named) == len(dict(named)) == len(set(found.hashes))
 
 
+@given(st.lists(st.text(st.sampled_from("aAb é-\n日😀")), max_size=5))
+def test_texts_split_together_have_the_words_that_each_has_alone(texts):
+    alone = [[part.tolist() for part in SPLIT(text)] for text in texts]
+    assert [[part.tolist() for part in words] for words in SPLIT.each(texts)] == alone
+    hashes, bounds = SPLIT.joined(texts)
+    assert [hashes[first:end].tolist() for first, end in pairwise(bounds)] == [words[0] for words in alone]
+
+
+def test_chunks_of_nested_values_keep_their_nulls_at_every_level():
+    page = {"source": 2**63 - 1, "places": [1, None], "words": b"\x00a"}
+    rows = [[page], None, [], [None, dict.fromkeys(page), page], [page] * 9] * 3
+    chunks = [chunk for (chunk,) in chunks_of([pa.array(rows)[1:]], chunk_bytes=300)]
+    assert len(chunks) > 2 and sum(chunks, []) == rows[1:]
+
+
 def test_chunks_hold_every_row_once_and_little_text():
     texts = ["a" * size for size in (10, CHUNK_BYTES * 3, 0, *[CHUNK_BYTES // 3] * 7)]
     chunks = [chunk for (chunk,) in chunks_of([pa.array(texts)])]
