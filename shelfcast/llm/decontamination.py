@@ -1,7 +1,8 @@
 """Keeping benchmark items out of training text, also where they were lightly edited or reformatted.
 
 Windows of about an item's size slide over every text. Those whose SimHash is within a radius of one of the item's
-own windows are candidates, and the exact weighted share of the item's shingles found there decides.
+own windows are candidates, and so is every stretch that holds enough of the item's shingles. The exact weighted
+share of the shingles found there decides.
 """
 
 from collections.abc import Callable
@@ -21,6 +22,9 @@ from shelfcast.operators.ranking import with_running_offset
 _LEAKS = "array<struct<item_id: long, first_word: long, n_words: long, similarity: double>>"
 _BY_SHINGLE = SaltedKey(["shingle"], spread_by="digest")
 
+# An indexed shingle takes the room of so many entries for fingerprints.
+_ENTRIES_PER_SHINGLE = 4
+
 
 @dataclass(frozen=True)
 class LeakRules:
@@ -49,7 +53,7 @@ def _item_reader(rules: LeakRules) -> Callable[[str], tuple]:
         words = split(text.casefold()).hashes
         windows = len(words) - window_size(len(words)) + 1
         shingles = np.unique(shingle_hashes(words, rules.shingle_words))
-        return words.view(np.int64), shingles.view(np.int64), windows * entries
+        return words.view(np.int64), shingles.view(np.int64), windows * entries + len(shingles) * _ENTRIES_PER_SHINGLE
 
     return read
 
@@ -104,9 +108,10 @@ def _rows_and_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) ->
 def with_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """Add ``leaks``: for each item in the text its ``item_id``, ``first_word``, ``n_words`` and ``similarity``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored, and a whole copy is always
-    found, with similarity 1. Items with the same words count once, under their smallest id. Null and empty texts
-    neither leak nor are looked for, and with an empty benchmark every list is empty.
+    ``benchmark`` has ``item_id`` and ``text``. Case, punctuation and spacing are ignored. An item is found whenever
+    a stretch of its length reaches ``min_similarity``, and the best stretch is given; a whole copy has similarity 1.
+    Items with the same words count once, under their smallest id. Null and empty texts neither leak nor are looked
+    for, and with an empty benchmark every list is empty.
     """
     return _rows_and_leaks(docs.drop("leaks"), benchmark, rules).select("row.*", "leaks")
 

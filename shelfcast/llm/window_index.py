@@ -1,7 +1,10 @@
-"""Finding benchmark items in texts by the SimHash of item-sized windows.
+"""Finding benchmark items in texts by the SimHash of item-sized windows, and by their shingles.
 
 The search is multi-index hashing (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012):
 a fingerprint within the radius differs by at most a third of it in one of three blocks.
+
+That settles whole copies. No radius tells half an item from other text, so for the rest every shingle of a text is
+looked up among those of the items, which finds each stretch that is similar enough.
 """
 
 from collections import defaultdict
@@ -12,13 +15,19 @@ import numpy as np
 
 from shelfcast.llm.batches import ragged_range
 from shelfcast.llm.hamming import BITS, bit_flips, block_bounds
-from shelfcast.llm.words import WordSplitter, shingle_hashes
+from shelfcast.llm.words import JoinedWords, Vocabulary, WordSplitter, shingle_hashes
 
 _BLOCKS = 3
 
 # Bit counts are added up in bytes, so a window holds fewer than 256 words.
 _LONGEST_WINDOW = 224
 
+# The low bits of a shingle that are looked up in a table of flags, which spares most binary searches.
+_SLOT_MASK = (1 << 22) - 1
+
+# Running sums of weights are off by less than this.
+_ROUNDING = 1e-6
+
 
 class Item(NamedTuple):
     """A benchmark item: its word hashes, and the weight of each distinct shingle."""
@@ -105,12 +114,51 @@ class HammingIndex:
             yield asked[close], found[close]
 
 
+class ShingleIndex:
+    """Finds every text and item for which some item-sized stretch may reach ``min_similarity``.
+
+    An item's lightest shingles, which many items share, are taken as present rather than entered, as long as they
+    make up less than a quarter of the weight that it needs.
+    """
+
+    def __init__(self, items: Sequence[Item], shingle_words: int, min_similarity: float):
+        self._shingle_words, self._needed, entries = shingle_words, np.zeros(len(items)), []
+        self._reach = np.array([len(item.words) - shingle_words for item in items], np.int64)
+        for number, item in enumerate(items):
+            needed, granted = min_similarity * sum(item.weights.values()), 0.0
+            for shingle, weight in sorted(item.weights.items(), key=lambda entry: entry[1]):
+                if weight < 1 and granted + weight < needed / 4:
+                    granted += weight
+                else:
+                    entries.append((shingle, number, weight))
+            self._needed[number] = needed - granted - _ROUNDING
+        self._entries = np.array(sorted(entries), [("shingle", np.int64), ("number", np.int64), ("weight", float)])
+        self._known = Vocabulary(self._entries["shingle"])
+        self._bounds = np.append(np.searchsorted(self._entries["shingle"], self._known.hashes), len(entries))
+        self._is_slot = np.zeros(_SLOT_MASK + 1, bool)
+        self._is_slot[self._known.hashes & _SLOT_MASK] = True
+
+    def search(self, words: JoinedWords) -> set[tuple[int, int]]:
+        """The numbers of those texts and items. A shingle counts here as often as it recurs, so some are no leak."""
+        shingles = shingle_hashes(words.hashes, self._shingle_words).view(np.int64)
+        asked = np.flatnonzero(self._is_slot[shingles & _SLOT_MASK])
+        known, buckets = self._known.find(shingles[asked])
+        hit, nth = ragged_range(self._bounds[buckets + 1] - self._bounds[buckets])
+        entries = self._entries[self._bounds[buckets][hit] + nth]
+        order = np.argsort(entries["number"], kind="stable")
+        numbers, places = entries["number"][order], asked[known][hit][order]
+        keys, running = numbers << 32 | places, np.append(0, np.cumsum(entries["weight"][order]))
+        ends = np.searchsorted(keys, keys + self._reach[numbers], "right")
+        enough = running[ends] - running[:-1] >= self._needed[numbers]
+        return set(zip(words.texts_at(places[enough]).tolist(), numbers[enough].tolist()))
+
+
 class LeakFinder:
     """Gives the leaks of each text in a list, in the order of the items."""
 
     def __init__(self, items: Sequence[Item], radius: int, shingle_words: int, min_similarity: float):
         self._items, self._shingle_words, self._min_similarity = items, shingle_words, min_similarity
-        self._split = WordSplitter()
+        self._split, self._shingles = WordSplitter(), ShingleIndex(items, shingle_words, min_similarity)
         by_size = defaultdict(list)
         for number, item in enumerate(items):
             size = window_size(len(item.words))
@@ -125,12 +173,20 @@ class LeakFinder:
     def __call__(self, texts: list[str]) -> list[list[Leak]]:
         words = [self._split(text.casefold()).hashes for text in texts]
         best = [{} for _ in texts]
-        for row, number, start in sorted(self._candidates(words)):
+
+        def keep_if_best(row: int, number: int, start: int) -> None:
             leak = self._measure(self._items[number], words[row], start)
             known = best[row].get(number)
             if leak.similarity >= self._min_similarity and (known is None or leak.similarity > known.similarity):
                 best[row][number] = leak
-        return [list(leaks.values()) for leaks in best]
+
+        for candidate in sorted(self._candidates(words)):
+            keep_if_best(*candidate)
+        for row, number in self._shingles.search(JoinedWords(np.concatenate(words), np.cumsum([0, *map(len, words)]))):
+            if number not in best[row] or best[row][number].similarity < 1:
+                for start in self._best_starts(self._items[number], words[row]):
+                    keep_if_best(row, number, start)
+        return [[leaks[number] for number in sorted(leaks)] for leaks in best]
 
     def _candidates(self, words: list[np.ndarray]) -> set[tuple[int, int, int]]:
         """Each text and item with close windows, and the word at which the item would then begin."""
@@ -146,6 +202,18 @@ class LeakFinder:
                 candidates.update(zip(rows[asked].tolist(), numbers[found].tolist(), starts.tolist()))
         return candidates
 
+    def _best_starts(self, item: Item, words: np.ndarray) -> list[int]:
+        """The shingles of an item in a text at which the stretches with the most of its weight begin."""
+        shingles = shingle_hashes(words, self._shingle_words).view(np.int64)
+        places = np.flatnonzero(np.isin(shingles, list(item.weights)))
+        reach, changes, last_seen = len(item.words) - self._shingle_words, np.zeros(len(shingles) + 1), {}
+        for place, shingle in zip(places.tolist(), shingles[places].tolist()):
+            changes[max(place - reach, last_seen.get(shingle, -1) + 1)] += item.weights[shingle]
+            changes[place + 1] -= item.weights[shingle]
+            last_seen[shingle] = place
+        shared = np.cumsum(changes)[places]
+        return places[shared >= shared.max(initial=0) - _ROUNDING].tolist()
+
     def _measure(self, item: Item, words: np.ndarray, start: int) -> Leak:
         start = max(min(start, len(words) - len(item.words)), 0)
         stretch = words[start : start + len(item.words)]

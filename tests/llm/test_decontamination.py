@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -60,6 +61,34 @@ def test_edited_copies_are_found_and_clean_texts_are_not(spark):
     assert not any(found[-1 - n] for n in range(200))
 
 
+def test_shortened_and_much_edited_copies_against_a_scan_of_every_stretch(spark):
+    def shingles(text: list[str]) -> set[tuple]:
+        return set(zip(text, text[1:], text[2:]))
+
+    # The items and their damaged copies are made up for the test. Every third item begins with the same wording.
+    draw, texts = random.Random(4), []
+    items = [words(7 * (n % 3 == 0), seed=99) + words(15 + n, seed=n) for n in range(45)]
+    for n, item in enumerate(items * 4):
+        kept = draw.randint(len(item) // 2, len(item)) if n % 2 else len(item)
+        copy = item[draw.randint(0, len(item) - kept) :][:kept]
+        for _ in range(draw.randint(0, len(copy) // 5)):
+            place = draw.randrange(len(copy))
+            copy[place : place + draw.randint(0, 1)] = draw.choice([[], ["changed"], copy[:4]])
+        texts.append(words(n % 5 * 9, seed=500 + n) + copy + words(n % 3 * 9, seed=800 + n))
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+    expected = {}
+    for number, item in enumerate(items):
+        weights = {shingle: 1 / holders[shingle] for shingle in shingles(item)}
+        for n, text in enumerate(texts):
+            stretches = (shingles(text[start : start + len(item)]) & weights.keys() for start in range(len(text)))
+            if (best := max(sum(map(weights.get, shared)) for shared in stretches) / sum(weights.values())) >= 0.5:
+                expected[n, number] = best
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    found = leaks_by_document(docs, benchmark_of(spark, *map(" ".join, items)))
+    assert 100 < len(expected) < len(texts)
+    assert {(n, leak.item_id): leak.similarity for n in found for leak in found[n]} == pytest.approx(expected)
+
+
 def test_the_same_words_in_another_order_or_a_shared_wording_are_no_leak(spark):
     wording, questions = " ".join(words(30, seed=1)), [" ".join(words(8, seed=10 + n)) for n in range(20)]
     docs = documents(spark, [(1, " ".join(sorted(f"{wording} {questions[0]}".split()))), (2, f"{wording} " * 2)])
