@@ -42,9 +42,9 @@ GENERATORS = tuple(
         ("device", (":", "-"), _ALONE(r"[0-9A-Fa-f]{1,4}(?:(?:::?|-)[0-9A-Fa-f]{1,4}){2,7}")),
         ("identity", _DIGITS, _ALONE(r"\d{3}[ -]\d\d[ -]\d{4}|[A-Z]{1,2}\d{6,8}")),
         ("identity", _DIGITS, _ALONE(r"\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4}")),
-        ("secret", ("=", ":"), r"""[=:] ?["']?([^\s"']{5,400}[^\s"'.,;])"""),
-        ("secret", _DIGITS, r"(?<![\w+/-])(?=[A-Za-z_+/-]{0,400}+\d)([\w+/-]{16,400}+={0,2})"),
-        ("secret", ("AKIA", "ASIA", "AIza", "_", "-"), rf"\b((?:{_KEY_PREFIX})[\w-]{{16,400}})"),
+        ("secret", ("=", ":"), r"""[=:] ?["']?([^\s"']{5,}[^\s"'.,;])"""),
+        ("secret", _DIGITS, r"(?<![\w+/-])(?=[A-Za-z_+/-]*+\d)([\w+/-]{16,}+={0,2})"),
+        ("secret", ("AKIA", "ASIA", "AIza", "_", "-"), rf"\b((?:{_KEY_PREFIX})[\w-]{{16,}}+)"),
     )
 )
 
@@ -105,7 +105,10 @@ def _passes_mod_97(value: str) -> bool:
     compact = value.replace(" ", "")
     if not (compact.isascii() and compact.isalnum()):
         return False
-    return int("".join(str(int(character, 36)) for character in compact[4:] + compact[:4])) % 97 == 1
+    remainder = 0
+    for character in compact[4:] + compact[:4]:
+        remainder = (remainder * (10 if character.isdigit() else 100) + int(character, 36)) % 97
+    return remainder == 1
 
 
 def _character_class(character: str) -> int:

@@ -1,6 +1,6 @@
 """Deciding which candidates are personal data: boosted trees, calibrated and thresholded on held-out examples."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -38,7 +38,8 @@ class SpanModel:
     def find(self, text: str) -> list[Span]:
         """The spans of the fixed formats, then those of the model, by kind and start.
 
-        Of overlapping candidates the likeliest stays. One that lies within the fixed formats' spans adds nothing.
+        Of overlapping candidates the likeliest stays. One that lies within the fixed formats' spans adds nothing,
+        and a piece of a secret never takes the place of the whole.
         """
         fixed = format_spans(text)
         covered = np.zeros(len(text), bool)
@@ -51,13 +52,23 @@ class SpanModel:
                 if probability >= self.thresholds[candidate.kind]:
                     accepted.append(Span(candidate.kind, candidate.start, candidate.end, probability))
         taken, added = np.zeros(len(text), bool), []
-        for span in sorted(accepted, key=lambda span: (-span.probability, span.start - span.end, span)):
+        for span in sorted(_without_pieces(accepted), key=lambda span: (-span.probability, span.start - span.end, span)):
             if not taken[span.start : span.end].any():
                 taken[span.start : span.end] = True
                 added.append(span)
         return fixed + sorted(added)
 
 
+def _without_pieces(spans: list[Span]) -> Iterator[Span]:
+    """Leaves out the spans that lie in a secret and stop short of its end."""
+    secret_end = 0
+    for span in sorted(spans, key=lambda span: (span.start, -span.end)):
+        if span.end >= secret_end:
+            yield span
+            if span.kind == "secret":
+                secret_end = span.end
+
+
 def _cheapest_threshold(probabilities: np.ndarray, labels: np.ndarray) -> float:
     """The threshold at which mistakes cost least, and of several the one nearest to what calibration implies."""
 

@@ -1,7 +1,9 @@
 """Finding and redacting personal data. Every address, number and credential here is made up for the tests."""
 
 import hashlib
+import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -88,6 +90,19 @@ def test_format_and_context_decide(model, text, expected):
     assert redacted(text, model.find(text)) == expected
 
 
+@pytest.mark.parametrize("length", [1000, 6000])
+@pytest.mark.parametrize(
+    ("form", "prefix", "signs"),
+    [('token = "{}" then', "", ""), ("Bearer {}", "", "-_"), ("Use {} then", "sk-", ""), ("password: {}", "", "!$%")],
+)
+def test_a_long_secret_is_redacted_to_its_end(model, form, prefix, signs, length):
+    for seed in range(5):
+        # Random characters, made up for the test.
+        secret = "".join(random.Random(seed).choices(string.ascii_letters + string.digits + signs, k=length))
+        text = form.format(prefix + secret)
+        assert redacted(text, model.find(text)) == form.format("[SECRET]")
+
+
 @pytest.mark.parametrize("piece", ["a", "1", "1.", "@", "a@", "+1 ", "a:", "a-1"])
 def test_hostile_texts_take_linear_time(model, piece):
     assert model.find(f"{piece * 30_000} kim@example.org")[0].kind == "email"
