@@ -11,7 +11,7 @@ from shelfcast.operators.generation import FIRST_DAY, LAST_DAY, synthetic_sales
 from shelfcast.schemas import SALE, STORE_SKU
 from shelfcast.session import checkpointed, core_count
 from shelfcast.sources.inputs import read_headers, read_lines
-from shelfcast.sources.tables import publish
+from shelfcast.sources.tables import publish, publish_csv
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,6 @@ def generate_history(sales: DataFrame, path: str) -> DataFrame:
     n_days = (LAST_DAY - FIRST_DAY).days + 1
     tasks = max(core_count(sales.sparkSession), math.ceil(n_pairs * n_days / _ROWS_PER_FILE))
     generated = synthetic_sales(pairs.repartition(tasks, *STORE_SKU))
-    publish(generated.select(*SALE.names), path, file_format="csv")
+    publish_csv(generated.select(*SALE.names), path, n_pairs * n_days)
     log.info("generated %d rows for %d stores, %d SKUs and %d days", n_pairs * n_days, n_stores, n_skus, n_days)
     return generated

@@ -1,6 +1,7 @@
 """Importing CSV files by their headers, and generating a synthetic history."""
 
 import csv
+import gzip
 import datetime as dt
 import math
 from collections import Counter
@@ -10,6 +11,7 @@ import pytest
 
 from shelfcast.plans.loading import generate_history, import_sales
 from shelfcast.schemas import SALE, SchemaError
+from shelfcast.sources import tables
 from tests import brute_force as brute
 from tests import builders
 from tests.comparing import assert_same_rows, data_files, rows_of
@@ -85,3 +87,15 @@ def test_generated_history_follows_its_model_whatever_the_order_of_the_assortmen
     lines = [line for path in data_files(tmp_path) for line in csv.DictReader(path.read_text().splitlines())]
     assert (list(lines[0]), len(lines)) == (SALE.names, len(rows))
     assert sum(line["units_sold"] == "" for line in lines) == 44
+
+
+def test_large_history_is_gzipped_with_the_same_lines_and_replaced_by_a_rerun(spark, tmp_path, monkeypatch):
+    sales = builders.frame(spark, [builders.sale(0, store) for store in range(3)])
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "PLAIN_CSV_ROWS", 1000)
+        generate_history(sales, str(tmp_path))
+    packed = [path.read_bytes() for path in sorted(tmp_path.glob("part-*"))]
+    generate_history(sales, str(tmp_path))
+    plain = [path.read_bytes() for path in sorted(tmp_path.glob("part-*"))]
+    assert list(map(gzip.decompress, packed)) == plain
+    assert 3 * sum(map(len, packed)) < sum(map(len, plain))
