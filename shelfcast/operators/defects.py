@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.operators.cleaning import valid_sales
+from shelfcast.operators.grouping import by_store_day
 from shelfcast.operators.ranking import values_at_ranks
 from shelfcast.schemas import SALE
 from shelfcast.session import checkpointed, core_count
@@ -12,25 +13,24 @@ from shelfcast.session import checkpointed, core_count
 ROWS_PER_DEFECT = 500
 NEGATIVE_UNITS = -1.0
 
-# More copies of one row than this are numbered in blocks, spread over the cluster.
+# On a crowded store-day the copies of one row are numbered in blocks of this many, spread over the cluster.
 COPIES_PER_BLOCK = 100_000
 
 
-def _with_tickets(distinct_rows: DataFrame, seed: int, copies_per_block: int) -> DataFrame:
-    """Expand distinct rows to their ``count``, giving each copy a pseudo-random ticket of its own."""
+def _with_tickets(valid: DataFrame, seed: int, copies_per_block: int) -> DataFrame:
+    """Count equal sales and expand them again, giving each copy a pseudo-random ticket of its own."""
+    usual, crowded = (part.groupBy(*SALE.names).count() for part in by_store_day(valid))
     last_copy = F.col("count") - 1
-    few = distinct_rows.where(last_copy < copies_per_block).withColumn("block_start", F.lit(0).cast("long"))
-    many = (
-        distinct_rows.where(last_copy >= copies_per_block)
-        .withColumn("block_start", F.explode(F.sequence(F.lit(0), last_copy, F.lit(copies_per_block))))
-        .repartition(core_count(distinct_rows.sparkSession), *SALE.names, "block_start")
-    )
+    block_starts = F.explode(F.sequence(F.lit(0), last_copy, F.lit(copies_per_block)))
+    few = usual.withColumn("copy_no", F.explode(F.sequence(F.lit(0), last_copy)))
     block_end = F.least(F.col("block_start") + (copies_per_block - 1), last_copy)
-    return (
-        few.unionByName(many)
+    many = (
+        crowded.withColumn("block_start", block_starts)
+        .repartition(core_count(valid.sparkSession), *SALE.names, "block_start")
         .withColumn("copy_no", F.explode(F.sequence("block_start", block_end)))
-        .select(*SALE.names, F.xxhash64(F.lit(seed), *SALE.names, "copy_no").alias("ticket"))
+        .drop("block_start")
     )
+    return few.unionByName(many).select(*SALE.names, F.xxhash64(F.lit(seed), *SALE.names, "copy_no").alias("ticket"))
 
 
 def _last_tickets(rows: DataFrame, rows_per_defect: int) -> dict[str, int]:
@@ -76,7 +76,7 @@ def spoiled_sales(
     A ticket depends only on the seed, the row's values and its number among equal rows, so the draw is the same for
     any row order, partitioning or task retry.
     """
-    rows = _with_tickets(valid_sales(sales).groupBy(*SALE.names).count(), seed, copies_per_block)
+    rows = _with_tickets(valid_sales(sales), seed, copies_per_block)
     return spoil_lowest_tickets(rows, rows_per_defect).select(
         "date", "store_id", "sku_id", "promo_flag", "original_units", "units_sold", "defect"
     )

@@ -6,7 +6,7 @@ from shelfcast.operators.cleaning import invalid_sales, valid_sales, valid_sku_s
 from shelfcast.operators.defects import spoiled_sales
 from shelfcast.operators.revisions import latest_versions
 from shelfcast.schemas import RAW_SALES, SALE, STORE_SKU
-from shelfcast.sources.tables import Table, by_day, by_month, publish
+from shelfcast.sources.tables import Table, by_day, by_month, publish, publish_csv
 
 _FIRST_LOAD = "first-load"
 
@@ -46,5 +46,5 @@ def upsert_latest_sales(sales: DataFrame, path: str) -> None:
 def publish_spoiled_sales(sales: DataFrame, output: str) -> DataFrame:
     """Write sales with known defects to ``sales_csv``, and return the ``answer_key`` that names them."""
     answer_key = publish(spoiled_sales(sales), f"{output}/answer_key")
-    publish(answer_key.select(*SALE.names), f"{output}/sales_csv", file_format="csv")
+    publish_csv(answer_key.select(*SALE.names), f"{output}/sales_csv", answer_key.count())
     return answer_key

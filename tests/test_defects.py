@@ -9,11 +9,13 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators import grouping
 from shelfcast.operators.defects import spoiled_sales
 from shelfcast.operators.ranking import values_at_ranks, with_running_offset
 from shelfcast.plans.cleaning import publish_spoiled_sales
 from shelfcast.plans.features import run_csv_feature_job
 from shelfcast.queries.sales import inject_defects
+from shelfcast.sources import tables
 from tests import brute_force as brute
 from tests import builders
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -66,6 +68,22 @@ def test_cleaning_the_spoiled_files_drops_just_the_defects(spark, tmp_path):
     assert (summary.raw_rows, summary.dropped_rows, summary.feature_rows) == (1500, 3, 1500 - 3 - 5 * 7)
 
 
+def test_sales_are_shuffled_once_and_crowded_days_get_the_same_draw(spark, monkeypatch):
+    sales = builders.frame(spark, builders.chain_sales(2, 300) + [builders.sale(0, store=9, sku=None)] * 300)
+    assert spoiled_sales(sales)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    drawn = spoil(sales, rows_per_defect=10)
+    monkeypatch.setattr(grouping, "CROWDED_ROWS", 100)
+    assert_same_rows(spoil(sales, rows_per_defect=10, copies_per_block=70), drawn)
+
+
+def test_many_spoiled_sales_are_gzipped_and_still_go_through_cleaning(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "PLAIN_CSV_ROWS", 1000)
+    publish_spoiled_sales(builders.frame(spark, builders.chain_sales(5, 300)), str(tmp_path))
+    assert {path.suffix for path in tmp_path.glob("sales_csv/part-*")} == {".gz"}
+    summary = run_csv_feature_job(spark, f"{tmp_path}/sales_csv", f"{tmp_path}/out").summary.first()
+    assert (summary.raw_rows, summary.dropped_rows) == (1500, 3)
+
+
 def test_values_at_ranks_with_ties_clusters_and_extremes(spark):
     rng = random.Random(3)
     values = [-(2**63), 2**63 - 1, *[5] * 17_000, *range(-300, 300), *(rng.getrandbits(64) - 2**63 for _ in range(900))]
