@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.histories import finite_features, model_inputs
 from shelfcast.models.lstm import LstmForecaster
-from shelfcast.models.tasks import as_lists, spread
+from shelfcast.models.tasks import spread
 from shelfcast.operators.cleaning import valid_sales
 from shelfcast.operators.daily import daily_totals, in_date_order
 from shelfcast.operators.features import CONTEXT_ROWS, LAGS, MEAN_LENGTHS
@@ -18,7 +18,7 @@ from shelfcast.session import checkpointed
 
 RUN_HOUR = 6
 
-_RUNS = "store_id long, day int, actual double, last_day int, inputs array<double>, hindsight_inputs array<double>"
+_RUNS = "store_id long, day int, actual double, last_day int, prediction double, hindsight_prediction double"
 
 
 class _KnownSeries:
@@ -34,12 +34,10 @@ class _KnownSeries:
         np.add.at(self.totals, rows, units)
         np.fmax.at(self._promos, rows, promos)
 
-    def history_before(self, row: int) -> tuple[int, np.ndarray]:
-        """The last of the latest 14 feature rows and their 112 inputs, or -1 and blanks if there are fewer."""
-        known = np.flatnonzero(self._is_known[:row])
-        places = (np.flatnonzero(~np.isnan(self._promos[known[max(LAGS) :]])) + max(LAGS))[-HISTORY_ROWS:]
-        if len(places) < HISTORY_ROWS:
-            return -1, np.zeros(INPUT_WIDTH)
+    def feature_rows(self, before: int, latest: int) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and the features of up to so many ``latest`` feature rows ``before`` a row."""
+        known = np.flatnonzero(self._is_known[:before])
+        places = (np.flatnonzero(~np.isnan(self._promos[known[max(LAGS) :]])) + max(LAGS))[-latest:]
         rows, earlier = known[places], places[:, None] - np.arange(1, CONTEXT_ROWS + 1)
         past = np.where(earlier >= 0, self.totals[known[np.maximum(earlier, 0)]], 0.0)
         features = {
@@ -50,10 +48,21 @@ class _KnownSeries:
             **{f"lag_{n}": past[:, n - 1] for n in LAGS},
             **{f"roll_mean_{n}": past[:, :n].sum(axis=1) / np.minimum(places, n) for n in MEAN_LENGTHS},
         }
-        return rows[-1], np.column_stack([features[name] for name in FEATURE_NAMES]).ravel()
+        return rows, np.column_stack([features[name] for name in FEATURE_NAMES])
 
 
-def _runs_of_store(arrivals: pa.Table) -> pa.Table:
+def _scores(model: LstmForecaster, histories: list[np.ndarray]) -> pa.Array:
+    """The forecast from each history, or null if it is too short. Equal histories are scored once."""
+    distinct: dict[bytes, int] = {}
+    numbers = [
+        distinct.setdefault(history.tobytes(), len(distinct)) if len(history) == HISTORY_ROWS else None
+        for history in histories
+    ]
+    forecasts = model.forecast(np.frombuffer(b"".join(distinct)).reshape(-1, INPUT_WIDTH))
+    return pa.array(forecasts).take(pa.array(numbers, pa.int32()))
+
+
+def _runs_of_store(model: LstmForecaster, arrivals: pa.Table) -> pa.Table:
     """Go through one store's days, letting its sales become known as they did."""
     arrivals = arrivals.sort_by([("known_on", "ascending"), ("day", "ascending")])
     column = {name: arrivals[name].to_numpy() for name in arrivals.column_names}
@@ -61,24 +70,29 @@ def _runs_of_store(arrivals: pa.Table) -> pa.Table:
     then, now = (_KnownSeries(column["dow"][firsts], column["month"][firsts]) for _ in range(2))
     sales = rows, column["total_units"], column["any_promo"].astype(float)
     now.receive(*sales)
-    bounds = [0, *np.searchsorted(column["known_on"], days, side="right")]
-    histories = []
-    for row in range(len(days)):
-        then.receive(*(values[bounds[row] : bounds[row + 1]] for values in sales))
-        histories.append((*then.history_before(row), *now.history_before(row)))
-    last, inputs, hindsight_last, hindsight_inputs = map(np.array, zip(*histories))
-
-    def where_complete(values: pa.Array, last_rows: np.ndarray) -> pa.Array:
-        return values.take(pa.array(np.arange(len(days)), mask=last_rows < 0))
-
+    featured, features = now.feature_rows(len(days), len(days))
+    ends = np.searchsorted(featured, np.arange(len(days)))
+    in_hindsight = [features[max(end - HISTORY_ROWS, 0) : end] for end in ends.tolist()]
+
+    # Only a run that still waits for an earlier sale has a history of its own.
+    complete_on = np.full(len(days) + 1, days[0])
+    np.maximum.at(complete_on, rows + 1, column["known_on"])
+    histories, last, received = list(in_hindsight), np.append(0, featured)[ends], 0
+    for row in np.flatnonzero(np.maximum.accumulate(complete_on[:-1]) > days):
+        arrived = slice(received, received := np.searchsorted(column["known_on"], days[row], side="right"))
+        then.receive(*(values[arrived] for values in sales))
+        latest, histories[row] = then.feature_rows(row, HISTORY_ROWS)
+        last[row] = latest.max(initial=0)
+
+    scores = _scores(model, histories + in_hindsight)
     return pa.table(
         {
             "store_id": column["store_id"][firsts],
             "day": days,
             "actual": now.totals,
-            "last_day": where_complete(pa.array(days[last]), last),
-            "inputs": where_complete(as_lists(inputs), last),
-            "hindsight_inputs": where_complete(as_lists(hindsight_inputs), hindsight_last),
+            "last_day": pa.array(days[last], mask=np.array([len(history) < HISTORY_ROWS for history in histories])),
+            "prediction": scores[: len(days)],
+            "hindsight_prediction": scores[len(days) :],
         }
     )
 
@@ -94,17 +108,15 @@ def replay_nightly_runs(model: LstmForecaster, sales: DataFrame, run_hour: int =
     arrivals = daily_totals(known, ["store_id", "known_on"]).withColumns(
         {"day": F.unix_date("date"), "dow": F.dayofweek("date"), "month": F.month("date")}
     )
-    runs = spread(arrivals.drop("date", "n_rows"), "store_id").groupBy("store_id").applyInArrow(_runs_of_store, _RUNS)
-    # Where nothing was missing the two histories are the same, and are scored once.
-    revised = F.when(~F.col("inputs").eqNullSafe(F.col("hindsight_inputs")), F.col("hindsight_inputs"))
-    prediction = model.prediction(F.col("inputs"))
+    stores = spread(arrivals.drop("date", "n_rows"), "store_id").groupBy("store_id")
+    runs = stores.applyInArrow(lambda of_store: _runs_of_store(model, of_store), _RUNS)
     return runs.select(
         "store_id",
         F.date_from_unix_date("day").alias("date"),
         "actual",
         F.date_from_unix_date("last_day").alias("last_date"),
-        prediction.alias("prediction"),
-        F.coalesce(model.prediction(revised), prediction).alias("hindsight_prediction"),
+        "prediction",
+        "hindsight_prediction",
     )
 
 

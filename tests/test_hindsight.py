@@ -44,6 +44,11 @@ def test_each_run_knows_only_the_sales_received_before_it(spark, tmp_path):
     assert_same_rows(replay_nightly_forecasts(spark, folder), expected)
 
 
+def test_histories_are_scored_in_the_step_that_builds_them(spark, awkward_dir):
+    plan = replay_nightly_forecasts(spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FlatMapGroupsInArrow"), plan.count("ArrowEvalPython")) == (1, 0)
+
+
 def expected_skew(data_dir: str) -> list[dict]:
     release, expected = brute.deployed(data_dir), []
     for request in brute.accepted_requests(data_dir):
