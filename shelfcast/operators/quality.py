@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions import validity
 from shelfcast.operators.cleaning import valid_sales, valid_sku_sales
 from shelfcast.operators.daily import tally_store_days
+from shelfcast.operators.grouping import by_store_day
 
 
 def quality_by_store(sales: DataFrame) -> DataFrame:
@@ -38,18 +39,19 @@ def understated_days(sales: DataFrame) -> DataFrame:
 def repeated_keys(sales: DataFrame) -> DataFrame:
     """Each date, store and SKU with several valid rows, and how many different versions those are.
 
-    Copies are folded first and versions second, both within tasks before a shuffle, so neither a row that
-    was sent very often nor a key with very many versions is gathered in one place.
+    Copies are folded first and versions second, after one shuffle. Neither a row that was sent very often nor a
+    key with very many versions is gathered in one place.
     """
+    usual, crowded = map(_repeats_among, by_store_day(valid_sku_sales(sales)))
+    return usual.unionByName(crowded)
+
+
+def _repeats_among(valid: DataFrame) -> DataFrame:
     key = ("date", "store_id", "sku_id")
-    versions = (
-        valid_sku_sales(sales)
-        .groupBy(*key, "units_sold", "promo_flag")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
-        )
+    versions = valid.groupBy(*key, "units_sold", "promo_flag").agg(
+        F.count("*").alias("copies"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
     )
     per_key = versions.groupBy(*key).agg(
         F.sum("copies").alias("n_rows"),
