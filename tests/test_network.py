@@ -1,5 +1,7 @@
 """The network's arithmetic, its optimiser, and how sequences reach the tasks that train it."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow.compute as pc
 import pytest
@@ -46,6 +48,21 @@ def test_reused_buffers_carry_nothing_from_one_batch_to_the_next():
         assert np.array_equal(*gradients)
 
 
+def peak_megabytes(work) -> float:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_learning_keeps_the_derivatives_of_only_one_step():
+    rng = np.random.default_rng(0)
+    weights, inputs, targets = network.initial_weights(rng), rng.normal(size=(2048, 112)), rng.normal(size=2048)
+    assert peak_megabytes(lambda: network.Network().loss_and_gradient(weights, inputs, targets, 0.2, rng)) < 125
+
+
 def test_shards_hold_every_sequence_once_and_about_equally_many(spark):
     rows = [
         {"store_id": length, "date": builders.day(2 * number), **record}
