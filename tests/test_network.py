@@ -63,6 +63,12 @@ def test_learning_keeps_the_derivatives_of_only_one_step():
     assert peak_megabytes(lambda: network.Network().loss_and_gradient(weights, inputs, targets, 0.2, rng)) < 125
 
 
+def test_scoring_keeps_the_activations_of_only_one_step():
+    rng = np.random.default_rng(0)
+    weights, inputs = network.initial_weights(rng), rng.normal(size=(256, 112))
+    assert peak_megabytes(lambda: network.Network().outputs(weights, inputs)) < 2
+
+
 def test_shards_hold_every_sequence_once_and_about_equally_many(spark):
     rows = [
         {"store_id": length, "date": builders.day(2 * number), **record}
