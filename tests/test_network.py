@@ -69,6 +69,14 @@ def test_scoring_keeps_the_activations_of_only_one_step():
     assert peak_megabytes(lambda: network.Network().outputs(weights, inputs)) < 2
 
 
+def test_no_masks_are_drawn_without_dropout():
+    rng = np.random.default_rng(0)
+    weights, inputs, targets = network.initial_weights(rng), rng.normal(size=(5, 112)), rng.normal(size=5)
+    before = rng.bit_generator.state
+    network.Network().loss_and_gradient(weights, inputs, targets, 0.0, rng)
+    assert rng.bit_generator.state == before
+
+
 def test_shards_hold_every_sequence_once_and_about_equally_many(spark):
     rows = [
         {"store_id": length, "date": builders.day(2 * number), **record}
