Shuffle sales once in store_sku_features

Symptom: store_sku_features shuffled 438 MB for 0.05 GB of sales (16 million rows).
Evidence: Daily totals shuffled 199 MB while folding almost nothing (16.05 million rows in, 15.90 million out), and the windows shuffled those rows again, 238 MB.
Fix: Partition the sales once by store and SKU for both totals and windows. A counting pass sizes the tasks by rows and leaves series full of repeats on the sum-first plan, so a hot key never fills one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1005 -> 1033 s, shuffle 5.48 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 2.29 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 772 -> 537 MB; at 6 GB of input CPU 5853 -> 4659 s, shuffle 33.95 -> 11.03 GB, spill 0.00 -> 0.00 GB, read 10.92 -> 13.59 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 941 -> 887 s, shuffle 4.23 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 2.89 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -5,6 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.cleaning import valid_sku_sales
+from shelfcast.schemas import STORE_SKU
 from shelfcast.session import checkpointed, core_count
 
 # A store-day with more rows is not sent to one task.
@@ -14,6 +16,12 @@ CROWDED_ROWS = 100_000
 _ROWS_PER_TASK = 500_000
 _STORE_DAY = ["date", "store_id"]
 
+# Fewer for a task of series, which also sorts its groups.
+_SERIES_ROWS_PER_TASK = 200_000
+
+# Series are counted in so many hash buckets, which keeps the counts small however many series there are.
+_SERIES_BUCKETS = 1024
+
 
 def by_store_day(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Valid sales in two parts: those of the usual store-days, partitioned by those, and those of the crowded ones.
@@ -31,3 +39,23 @@ def by_store_day(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     crowded = F.broadcast(tally.select(*_STORE_DAY).dropna())
     usual = valid.join(crowded, _STORE_DAY, "left_anti").repartition(tasks, *_STORE_DAY)
     return usual, valid.join(crowded, _STORE_DAY, "left_semi")
+
+
+def by_store_sku(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid SKU sales in two parts of whole series: the usual ones, partitioned by store and SKU, and the crowded ones.
+
+    A usual series has about one row a day, so summing before the shuffle saves nothing, and one shuffle of its rows
+    serves both its daily totals and the windows over them. Beyond two rows a day, two shuffles of totals are less.
+    Such series, every hot key among them, are left to a grouping's own shuffle, which folds their repeats first.
+
+    One counting pass tells the two apart and sizes the tasks. Its estimates choose the plan, never a result.
+    """
+    valid = valid_sku_sales(sales)
+    bucket = F.pmod(F.xxhash64(*STORE_SKU), F.lit(_SERIES_BUCKETS))
+    n_days = F.approx_count_distinct(F.xxhash64(*STORE_SKU, "date"), rsd=0.1)
+    sizes = valid.groupBy(bucket.alias("bucket")).agg(F.count("*").alias("n_rows"), n_days.alias("n_days")).collect()
+    crowded = [size.bucket for size in sizes if size.n_rows > 2 * size.n_days]
+    usual_rows = sum(size.n_rows for size in sizes if size.bucket not in crowded)
+    tasks = max(core_count(sales.sparkSession), math.ceil(usual_rows / _SERIES_ROWS_PER_TASK))
+    is_crowded = bucket.isin(crowded)
+    return valid.where(~is_crowded).repartition(tasks, *STORE_SKU), valid.where(is_crowded)

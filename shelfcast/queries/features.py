@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.daily import fill_gaps, gap_runs, store_sku_day_totals
 from shelfcast.operators.features import calendar_features, coverage, feature_rows, features_as_known
+from shelfcast.operators.grouping import by_store_sku
 from shelfcast.operators.repairs import repaired_totals
 from shelfcast.plans.features import publish_features, read_store_features, run_csv_feature_job, run_feature_job
 from shelfcast.queries import data
@@ -74,8 +75,9 @@ def store_sku_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per store, SKU and date, under the rules of ``store_day_features``. Sales without a SKU are left out.
     """
-    features = feature_rows(store_sku_day_totals(data.sales(spark, data_dir)), STORE_SKU)
-    return publish(features, f"{scratch_folder(spark)}/store_sku_features")
+    parts = by_store_sku(data.sales(spark, data_dir))
+    usual, crowded = (feature_rows(store_sku_day_totals(part), STORE_SKU) for part in parts)
+    return publish(usual.unionByName(crowded), f"{scratch_folder(spark)}/store_sku_features")
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
