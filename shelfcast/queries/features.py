Shuffle sales once in sku_calendar_spine

Symptom: sku_calendar_spine shuffled 414 MB for 0.05 GB of sales (16 million rows).
Evidence: Daily totals shuffled 199 MB by store, SKU and date, and filling the gaps shuffled the same 15.9 million rows again by store and SKU, 214 MB.
Fix: Total the days and fill the gaps on one partitioning by store and SKU, as the store-SKU features do. Series full of repeats are still summed before they move.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 768 -> 619 s, shuffle 4.59 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.97 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 772 -> 537 MB; at 6 GB of input CPU 3640 -> 2275 s, shuffle 29.02 -> 11.03 GB, spill 0.00 -> 0.00 GB, read 2.93 -> 5.80 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 772 -> 537 MB; with hot keys, at 1 GB of input CPU 625 -> 597 s, shuffle 3.53 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 1.69 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 638 -> 470 MB.

@@ -134,6 +134,7 @@ def sku_calendar_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per store, SKU and day from the pair's first sale to its last; added days are marked ``filled``.
     """
-    dense = fill_gaps(store_sku_day_totals(data.sales(spark, data_dir)), STORE_SKU)
-    as_sales = dense.withColumnsRenamed({"total_units": "units_sold", "any_promo": "promo_flag"})
+    parts = by_store_sku(data.sales(spark, data_dir))
+    usual, crowded = (fill_gaps(store_sku_day_totals(part), STORE_SKU) for part in parts)
+    as_sales = usual.unionByName(crowded).withColumnsRenamed({"total_units": "units_sold", "any_promo": "promo_flag"})
     return as_sales.select(*SALE.names, "filled")
