Stop at the first line when finding CSV headers

Symptom: import_sales_by_header read 96.3 million rows to import 16.0 million, going through every CSV file twice.
Evidence: The header pass read all 16.0 million lines and sorted those of each file's first split to keep 48, at 8 CPU seconds and 117 MB in a task.
Fix: Give each file a task that stops after one line, and store those lines for the header check and the join. The files found must add up to the bytes listed; any that a session packed behind another is read through as before.
Effect: at 1 GB of input CPU 1382 -> 1209 s, shuffle 0.00 -> 0.00 GB, spill 0.13 -> 0.00 GB, read 17.08 -> 9.59 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 906 -> 34 MB; at 6 GB of input CPU 6410 -> 5861 s, shuffle 0.00 -> 0.00 GB, spill 0.20 -> 0.00 GB, read 104.22 -> 58.43 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 906 -> 34 MB; with hot keys, at 1 GB of input CPU 1217 -> 994 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 17.36 -> 9.91 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 906 -> 34 MB.

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shelfcast.operators.joins import join_lookup
 from shelfcast.operators.sales_files import with_sale
 from shelfcast.schemas import SALE, SchemaError
-from shelfcast.session import checkpointed
 
 # A file's path and header take as much room in a broadcast as so many rows of a few numbers.
 _LOOKUP_ROWS_PER_FILE = 10
@@ -20,31 +19,33 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def _layouts(headers: DataFrame) -> DataFrame:
-    """Per ``file``, its number of fields and the ``places`` of the sales columns, counted from 1."""
+def _layouts(headers: DataFrame) -> tuple[DataFrame, int]:
+    """Per ``file``, its number of fields and the ``places`` of the sales columns, from 1; and the number of files."""
     names = F.transform(_fields(F.col("header")), lambda name: F.btrim(name, F.lit(' "')))
     wanted = F.lit(list(SALE.names))
-    layouts = checkpointed(
-        headers.select(
-            "file",
-            "header",
-            F.size(names).alias("n_fields"),
-            F.transform(wanted, lambda name: F.array_position(names, name).cast("int")).alias("places"),
-            F.filter(wanted, lambda name: F.size(names) - F.size(F.array_remove(names, name)) != 1).alias("unclear"),
-        )
+    layouts = headers.select(
+        "file",
+        "header",
+        F.size(names).alias("n_fields"),
+        F.transform(wanted, lambda name: F.array_position(names, name).cast("int")).alias("places"),
+        F.filter(wanted, lambda name: F.size(names) - F.size(F.array_remove(names, name)) != 1).alias("unclear"),
     )
-    if faulty := layouts.where(F.size("unclear") > 0).orderBy("file").first():
+    fault = F.when(F.size("unclear") > 0, F.struct("file", "unclear"))
+    n_files, faulty = layouts.agg(F.count("*"), F.min(fault)).first()
+    if faulty:
         raise SchemaError(f"{faulty.file}: the header lacks or repeats {', '.join(faulty.unclear)}")
-    return layouts.drop("unclear")
+    return layouts.drop("unclear"), n_files
 
 
 def parse_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """As ``parse_lines``, with each ``file``'s columns in the order of its ``header``; other columns are ignored.
 
     A header that does not name each sales column exactly once raises a SchemaError before any line is parsed.
+    ``headers`` is read twice and should be stored.
     """
-    layouts, line = _layouts(headers), F.col("line_text")
-    known = join_lookup(lines, layouts, ["file"], "line_text", lookup_rows=_LOOKUP_ROWS_PER_FILE * layouts.count())
+    layouts, n_files = _layouts(headers)
+    line = F.col("line_text")
+    known = join_lookup(lines, layouts, ["file"], "line_text", lookup_rows=_LOOKUP_ROWS_PER_FILE * n_files)
     in_order = F.concat_ws(",", *(F.get("fields", F.col("places")[index] - 1) for index in range(len(SALE))))
     # The line format has no word for infinite units, but reads a number that is too large as such.
     standard = F.replace(in_order, F.lit("Infinity"), F.lit("1e999"))

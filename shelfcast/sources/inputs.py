@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfcast.schemas import FEATURES, SchemaError, struct_of
-from shelfcast.session import core_count
+from shelfcast.session import checkpointed, core_count, with_settings
 from shelfcast.sources import files
 from shelfcast.sources.tables import as_declared
 
@@ -18,6 +18,9 @@ _READABLE_AS = {
     "timestamp_ntz": {"timestamp"},
 }
 
+# No file is large enough to be split, and opening one counts as a whole task's work.
+_ONE_TASK_PER_FILE = {"spark.sql.files.maxPartitionBytes": "1t", "spark.sql.files.openCostInBytes": "1t"}
+
 
 def check_columns(found: StructType, declared: StructType, source: str) -> None:
     """Raise a SchemaError that names every column of ``source`` which does not meet its declaration."""
@@ -67,14 +70,42 @@ def read_lines(spark: SparkSession, path: str, whole_files: bool = False) -> Dat
     return _with_file_names(lines)
 
 
-def read_headers(spark: SparkSession, path: str) -> DataFrame:
-    """The first line of each text file under ``path``, as ``file`` and ``header``."""
-    lines = spark.read.text(_finished(spark, path), recursiveFileLookup=True)
+def _first_row_of_each_task(rows: DataFrame) -> DataFrame:
+    """Spark plans a limit as one per task below one over all tasks. DataFrames have no method for the former alone."""
+    spark = rows.sparkSession
+    local_limit = rows.limit(1)._jdf.queryExecution().analyzed().child()
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, local_limit), spark)
+
+
+def _listed_bytes(scan: DataFrame) -> int:
+    return scan._jdf.queryExecution().analyzed().relation().location().sizeInBytes()
+
+
+def _headers_among(lines: DataFrame) -> DataFrame:
     first_splits = _with_file_names(lines.where(F.col("_metadata.file_block_start") == 0))
     numbered = first_splits.withColumn("line_no", F.monotonically_increasing_id())
     return numbered.groupBy("file").agg(F.min_by("line_text", "line_no").alias("header"))
 
 
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The first line of each text file under ``path``, as ``file`` and ``header``, read now and stored.
+
+    Each file gets a task of its own, which stops after that line. A session that caps its tasks packs files together
+    all the same, so the files found must add up to the bytes listed. Any that could be among the rest are read through.
+    """
+    lines = spark.read.text(_finished(spark, path), recursiveFileLookup=True)
+    with with_settings(spark, _ONE_TASK_PER_FILE):
+        leading = _first_row_of_each_task(lines.select("value", "_metadata"))
+        found = checkpointed(leading.where(F.col("_metadata.file_block_start") == 0).repartition("_metadata.file_path"))
+    size = F.col("_metadata.file_size")
+    missed_bytes = _listed_bytes(lines) - found.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0]
+    headers = _with_file_names(found.where(size > missed_bytes)).withColumnRenamed("line_text", "header")
+    if not missed_bytes:
+        return headers
+    return checkpointed(headers.unionByName(_headers_among(lines.where(size <= missed_bytes))))
+
+
 def _converted(field: StructField) -> Column:
     problem = F.format_string(f"feature CSV: {field.name} is not a {field.dataType.simpleString()}: %s", field.name)
     return F.coalesce(F.col(field.name).try_cast(field.dataType), F.raise_error(problem)).alias(field.name)

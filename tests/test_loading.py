@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shelfcast.plans.loading import generate_history, import_sales
+from shelfcast.plans.loading import generate_history, import_sales, read_sales_by_header
 from shelfcast.schemas import SALE, SchemaError
 from shelfcast.sources import tables
 from tests import brute_force as brute
@@ -55,6 +55,59 @@ def test_header_holds_for_all_splits_of_a_large_file(spark, configure, tmp_path)
     assert sorted((row["store_id"], row["sku_id"]) for row in rows) == [(7, sku) for sku in range(1000)]
 
 
+@pytest.mark.parametrize("empty_files", [{}, {"empty.csv": b"", "empty.csv.gz": gzip.compress(b"")}])
+def test_finding_the_header_does_not_read_the_file_a_second_time(spark, tmp_path, empty_files):
+    def bytes_read() -> int:
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    for name, content in empty_files.items():
+        (tmp_path / name).write_bytes(content)
+    size = (tmp_path / "large.csv").write_text(f"{builders.HEADER}\n" + "2024-01-01,1,2,3,0\n" * 100_000)
+    before = bytes_read()
+    assert read_sales_by_header(spark, str(tmp_path)).count() == 100_000
+    assert size <= bytes_read() - before < 1.25 * size
+
+
+def test_odd_files_keep_their_headers_nulls_and_repeats_when_all_are_read_by_one_task(spark, request, tmp_path):
+    most_tasks, split_size = "spark.sql.files.maxPartitionNum", "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(most_tasks, "1")
+    request.addfinalizer(lambda: spark.conf.unset(most_tasks))
+    settings = {name: spark.conf.get(name) for name in (most_tasks, split_size)}
+
+    # The files and their faults are made up for the test.
+    swapped, source = "date,sku_id,store_id,units_sold,promo_flag", tmp_path / "in"
+    (source / "late").mkdir(parents=True)
+    (source / "100% north.csv").write_bytes(f"{builders.HEADER}\r2024-01-01,,2,3,0\r,1,,,".encode())
+    (source / "late" / "south.csv.gz").write_bytes(gzip.compress(f"{swapped}\n2024-01-01,2,1,3,0\n".encode() * 2))
+    (source / "late" / "nothing.csv.gz").write_bytes(gzip.compress(b""))
+
+    blank = dict.fromkeys([*SALE.names, "unreadable_line"]) | {"header": builders.HEADER}
+    no_store = blank | {"date": NEW_YEAR, "sku_id": 2, "units_sold": 3.0, "promo_flag": 0}
+    expected = [no_store, blank | {"store_id": 1}, *[no_store | {"store_id": 1, "header": swapped}] * 2]
+    assert_same_rows(import_sales(spark, str(source), f"{tmp_path}/sales"), expected)
+    assert {name: spark.conf.get(name) for name in settings} == settings
+
+
+def test_headers_are_right_however_files_are_split_and_packed(spark, monkeypatch, tmp_path):
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"}
+    monkeypatch.setattr("shelfcast.sources.inputs._ONE_TASK_PER_FILE", small_tasks)
+    header, n_lines = "sku_id,store_id,date,units_sold,promo_flag", {1: 1000, 2: 5, 3: 5, 4: 1}
+    texts = {
+        f"store_{store}": "\n".join([header, *(f"{sku},{store},2024-01-01,1,0" for sku in range(count))])
+        for store, count in n_lines.items()
+    }
+    assert Counter(row["store_id"] for row in imported(spark, tmp_path, **texts)) == n_lines
+
+
+def test_folder_without_files_gives_no_rows(spark, tmp_path):
+    assert imported(spark, tmp_path) == []
+
+
+def test_empty_first_line_is_refused_and_the_first_faulty_file_is_named(spark, tmp_path):
+    with pytest.raises(SchemaError, match=rf"blank\.csv: .* {', '.join(SALE.names)}$"):
+        imported(spark, tmp_path, all_sound=builders.HEADER, blank=f"\n{builders.HEADER}", short="date")
+
+
 @pytest.mark.parametrize("header", ["date,store_id,units_sold,promo_flag", f"{builders.HEADER},sku_id"])
 def test_unclear_header_is_refused_by_file_and_column(spark, tmp_path, header):
     with pytest.raises(SchemaError, match=r"faulty\.csv: .* sku_id$"):
